@@ -26,7 +26,7 @@ def parse_timestamp(text: Column, strict: bool = False) -> Column:
 
 def weekday_name(number: Column, names: Sequence[str] = policy.WEEKDAYS) -> Column:
     """The name of weekday 1 (Sunday) to 7 (Saturday)."""
-    return F.element_at(F.lit(list(names)), number)
+    return F.elt(number, *map(F.lit, names))
 
 
 def weekday_columns(day: Column) -> dict[str, Column]:

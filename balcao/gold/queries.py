@@ -48,4 +48,5 @@ def price_competitiveness(spark: SparkSession, location: str) -> DataFrame:
 
 def _publish(spark: SparkSession, table: GoldTable, *inputs: DataFrame) -> DataFrame:
     with Warehouse.scratch(spark).begin() as release:
-        return table.write(release, table.build(*inputs))
+        table.write(release, table.build(*inputs))
+    return release.read(table.table)

@@ -47,13 +47,13 @@ class GoldTable:
         """The table's name in the warehouse."""
         return f"gold.{self.name}"
 
-    def write(self, release: Release, rows: DataFrame) -> DataFrame:
-        """Replace the table by these rows, and return them as stored."""
+    def write(self, release: Release, rows: DataFrame) -> None:
+        """Replace the table by these rows."""
         declared = apply_schema(rows, self.columns)
         if self.clustered_by:
             declared = cluster_by(declared, self.clustered_by)
-        return release.write(self.table, declared)
+        release.write(self.table, declared)
 
-    def rebuild(self, release: Release) -> DataFrame:
+    def rebuild(self, release: Release) -> None:
         """Replace the table by one computed from the release's own tables."""
-        return self.write(release, self.build(*map(release.read, self.inputs)))
+        self.write(release, self.build(*map(release.read, self.inputs)))

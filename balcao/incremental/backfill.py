@@ -32,8 +32,8 @@ def flag_corrections(sales: DataFrame, products: DataFrame) -> DataFrame:
 def backfill_sale_flags(release: Release) -> DataFrame:
     """Reflag the months that hold a wrongly flagged sale, and return the corrections made."""
     products = release.read(PRODUCTS.table)
-    found = flag_corrections(release.read(SALES.table), products)
-    corrections = release.write(FLAG_CORRECTIONS, found)
+    release.write(FLAG_CORRECTIONS, flag_corrections(release.read(SALES.table), products))
+    corrections = release.read(FLAG_CORRECTIONS)
     if not corrections.isEmpty():
         months = release.partitions_for(SALES.table, corrections, SALES_BY_MONTH)
         sales = release.read(SALES.table, months)
@@ -42,7 +42,7 @@ def backfill_sale_flags(release: Release) -> DataFrame:
     return corrections
 
 
-def backfill_quote_flags(release: Release) -> DataFrame:
-    """Judge every stored quote against our present price, and return the quote table."""
+def backfill_quote_flags(release: Release) -> None:
+    """Judge every stored quote against our present price."""
     reflagged = flag_quotes(release.read(QUOTES.table), release.read(PRODUCTS.table))
-    return release.write(QUOTES.table, reflagged.select(*QUOTES.columns))
+    release.write(QUOTES.table, reflagged.select(*QUOTES.columns))

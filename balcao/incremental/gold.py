@@ -16,7 +16,7 @@ from balcao.sources.scratch import pin
 from balcao.sources.warehouse import Partitioning, Release
 
 # A date holds one row per hour and channel, whatever the number of sales.
-TIME_TABLE_BY_DATE = Partitioning("sale_date", tiny=True)
+TIME_TABLE_BY_DATE = Partitioning.by_day("sale_date", tiny=True)
 
 
 def write_sales_by_time(release: Release, sales: DataFrame, dates: list[str] | None = None) -> None:
@@ -52,8 +52,8 @@ def update_customer_segments(release: Release, *merges: Merged) -> DataFrame:
     )
     before = release.read(CUSTOMER_SEGMENTS.table)
     untouched = not_matching(before, affected, key).drop("revenue_rank")
-    after = CUSTOMER_SEGMENTS.write(release, rank_customers(untouched.unionByName(recomputed)))
-    return segment_movements(before, after)
+    CUSTOMER_SEGMENTS.write(release, rank_customers(untouched.unionByName(recomputed)))
+    return segment_movements(before, release.read(CUSTOMER_SEGMENTS.table))
 
 
 def segment_movements(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.operators.dedupe import dedupe_by_key
 from balcao.operators.joins import matching, union_all
-from balcao.sources.scratch import pin
 from balcao.sources.warehouse import Partitioning, Release
 
 
@@ -50,25 +49,22 @@ def merge(
     keys: Sequence[str],
     precedence: Sequence[str] = (),
     partitioning: Partitioning | None = None,
-    keep: Column | None = None,
 ) -> Merged:
     """Merge rows into a table, rewriting only the partitions that their keys leave or enter.
 
-    To find those, only the key and partition columns of the table are scanned. A key whose
-    winning row does not meet `keep` is deleted. A missing table is created.
+    To find those, at most the key and partition columns of the table are scanned. A missing table
+    is created.
     """
-    incoming = pin(incoming)
-    incoming_keys = incoming.select(*keys)
-    partitions, replaced = None, incoming.limit(0)
-    if table in release.tables:
-        stored = release.read(table)
-        # A new column has to reach every partition.
-        if set(incoming.columns) <= set(stored.columns):
-            moving = union_all([matching(stored, incoming_keys, keys), incoming])
-            partitions = release.partitions_for(table, moving, partitioning)
-        replaced = stored if partitions is None else release.read(table, partitions)
+    partitions = None
+    stored = release.read_or_empty(table, incoming)
+    # A new column has to reach every partition.
+    if partitioning and table in release.tables and set(incoming.columns) <= set(stored.columns):
+        touching = incoming = release.stash(table, incoming)
+        if partitioning.column not in keys:
+            touching = union_all([matching(stored, incoming, keys), incoming])
+        partitions = release.partitions_for(table, touching, partitioning)
 
+    replaced = stored if partitions is None else release.read(table, partitions)
     winners = merge_rows(replaced, incoming, keys, precedence)
-    kept = winners if keep is None else winners.where(keep)
-    written = release.replace_partitions(table, kept, partitioning, partitions)
-    return Merged(incoming_keys, partitions, replaced, written)
+    release.replace_partitions(table, winners, partitioning, partitions)
+    return Merged(incoming.select(*keys), partitions, replaced, release.written(table))

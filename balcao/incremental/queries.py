@@ -8,7 +8,11 @@ from balcao.gold.sales_by_time import SALES_BY_TIME
 from balcao.incremental import gold
 from balcao.incremental.backfill import backfill_sale_flags
 from balcao.incremental.merge import Merged
-from balcao.incremental.price_history import extend_price_history, start_price_history
+from balcao.incremental.price_history import (
+    PRICE_HISTORY,
+    extend_price_history,
+    start_price_history,
+)
 from balcao.incremental.upsert import store_for_upserts, updated_view, upsert
 from balcao.session import map_concurrently
 from balcao.silver.competitor_prices import QUOTES
@@ -47,7 +51,8 @@ def product_price_history(spark: SparkSession, location: str) -> DataFrame:
     with warehouse.begin() as release:
         start_price_history(release, SilverViews(feeds.export).products)
     with warehouse.begin() as release:
-        return extend_price_history(release, feeds.updates(PRODUCTS.name))
+        extend_price_history(release, feeds.updates(PRODUCTS.name))
+    return warehouse.read(PRICE_HISTORY)
 
 
 def late_product_backfill(spark: SparkSession, location: str) -> DataFrame:

@@ -47,11 +47,11 @@ def updated_view(entity: Entity, rows: DataFrame, updates: DataFrame) -> DataFra
     return merge_rows(rows, _winners(entity, updates), entity.key, _precedence(entity))
 
 
-def store_for_upserts(release: Release, entity: Entity, rows: DataFrame) -> DataFrame:
+def store_for_upserts(release: Release, entity: Entity, rows: DataFrame) -> None:
     """Write a silver table in the shape that its first upsert would otherwise have to give it."""
     never_updated = {name: F.lit(None).cast(WALL_CLOCK) for name in _stamp(entity)}
     stamped = rows.withColumns(never_updated)
-    return release.write(entity.table, stamped, _PARTITIONING.get(entity.name))
+    release.write(entity.table, stamped, _PARTITIONING.get(entity.name))
 
 
 def upsert(release: Release, entity: Entity, updates: DataFrame) -> Merged:

@@ -1,7 +1,7 @@
 """Which buyers will come back, with the latest period held out to show how well that is known."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +30,23 @@ def repurchase_prediction(sales: DataFrame, horizon_days: int = HORIZON_DAYS) ->
         # Too short a history: let the chance simply fade with the silence.
         probability = horizon_days / (2 * horizon_days + F.col("recency_days"))
     else:
-        labelled = training.withColumn("label", F.col("bought_again").cast("double"))
-        learner = LogisticRegression(regParam=0.01, tol=1e-4, probabilityCol="chances")
-        held_out = learner.fit(labelled).transform(held_out)
-        probability = vector_to_array(F.col("chances"))[1]
+        probability = _learn(training)
     return held_out.select(
         "customer_id", "recency_days", "bought_again", probability.alias("probability")
     )
 
 
+def _learn(training: DataFrame) -> Column:
+    """Fit the model, and return its probability as a plain expression over `features`."""
+    examples = training.select(
+        array_to_vector(F.col("features")).alias("features"),
+        F.col("bought_again").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
+    terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def _as_of(buyers: DataFrame, days_back: int, horizon_days: int) -> DataFrame:
     """What was known of each buyer some days before the latest sale, and what they did next."""
     cutoff = F.date_add(F.element_at("visits", -1), F.col("recency_days") - days_back)
@@ -69,5 +77,5 @@ def _as_of(buyers: DataFrame, days_back: int, horizon_days: int) -> DataFrame:
         "customer_id",
         recency.alias("recency_days"),
         "bought_again",
-        array_to_vector(features).alias("features"),
+        features.alias("features"),
     )

@@ -24,13 +24,13 @@ class Candidate:
 def stage(release: Release, table: str, rows: DataFrame, rules: Sequence[Rule] = ()) -> Candidate:
     """Write every row into a release, counting rule violations in the same pass."""
     counts = Observation()
-    stored = release.write(table, rows.observe(counts, *rule_counts(rules)))
+    release.write(table, rows.observe(counts, *rule_counts(rules)))
     verdict = Verdict.from_counts(rules, counts.get)
     if verdict.failed_rows:
         log.error("%s breaks fail rules: %s", table, verdict.broken())
     if verdict.warned_rows:
         log.warning("%s breaks warn rules: %s", table, verdict.broken(WARN))
-    return Candidate(table, stored, verdict)
+    return Candidate(table, release.read(table), verdict)
 
 
 def objections(candidates: Iterable[Candidate]) -> list[str]:

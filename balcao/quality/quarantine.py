@@ -28,12 +28,12 @@ def rejected_rows(entity: Entity, raw: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(release: Release, entity: Entity, raw: DataFrame) -> DataFrame:
-    """Add a load's rejected rows to the side table, and return those that were added.
+def quarantine(release: Release, entity: Entity, raw: DataFrame) -> None:
+    """Add a load's rejected rows to the side table.
 
     Copies within the load are all kept, but handing in the same load again adds nothing.
     """
     table, rejected = quarantine_table(entity), rejected_rows(entity, raw)
     if table in release.tables:
         rejected = not_matching(rejected, release.read(table).distinct(), raw.columns)
-    return release.append(table, rejected)
+    release.append(table, rejected)

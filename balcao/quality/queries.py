@@ -13,7 +13,7 @@ from balcao.operators.joins import union_all
 from balcao.quality import catalog, diagnostics
 from balcao.quality.audits import FULL_AUDIT, SILVER_AUDIT, run_audit
 from balcao.quality.checks import Check
-from balcao.quality.quarantine import quarantine
+from balcao.quality.quarantine import quarantine, quarantine_table
 from balcao.silver.layer import SilverViews, stage_silver
 from balcao.silver.sales import SALES
 from balcao.sources.feeds import FeedFolder
@@ -72,7 +72,8 @@ def uncommented_columns(spark: SparkSession, location: str) -> DataFrame:
 def rejected_sale_updates(spark: SparkSession, location: str) -> DataFrame:
     """The incoming sales that would stop a refresh, quarantined with the rules they break."""
     with Warehouse.scratch(spark).begin() as release:
-        rejected = quarantine(release, SALES, FeedFolder(spark, location).updates(SALES.name))
+        quarantine(release, SALES, FeedFolder(spark, location).updates(SALES.name))
+    rejected = release.read(quarantine_table(SALES))
     return rejected.select("sale_id", "arrived_at", "broken_rules", "broken_count")
 
 

@@ -12,7 +12,7 @@ Nothing is ever deleted, since readers may still be scanning an earlier version.
 import json
 import threading
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
@@ -39,23 +39,32 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Splits a table into folders by a SQL expression, so that each can be replaced by itself.
+    """Splits a table into folders, so that each can be replaced by itself.
 
-    `tiny` states that no partition grows with the data, as in a table of daily totals.
+    Attributes:
+        column: The column that decides a row's partition.
+        expression: SQL that computes the partition from that column.
+        tiny: Whether partitions stay small at any scale, as in a table of daily totals.
     """
 
+    column: str
     expression: str
     tiny: bool = False
 
+    @classmethod
+    def by_day(cls, column: str, tiny: bool = False) -> "Partitioning":
+        """One partition per calendar day of a date or time."""
+        return cls(column, f"date({column})", tiny)
+
     @classmethod
     def by_month(cls, column: str) -> "Partitioning":
         """One partition per calendar month of a date or time."""
-        return cls(f"trunc({column}, 'month')")
+        return cls(column, f"trunc(date({column}), 'month')")
 
     @classmethod
     def by_bucket(cls, column: str, buckets: int) -> "Partitioning":
         """A fixed number of partitions, by a hash of a key."""
-        return cls(f"pmod(xxhash64({column}), {buckets})")
+        return cls(column, f"pmod(xxhash64({column}), {buckets})")
 
     def label(self) -> Column:
         """The name of the partition that a row belongs to."""
@@ -80,6 +89,15 @@ class StoredTable:
     folders: dict[str, list[str]]
     notes: dict
 
+    def folders_of(self, partitions: Collection[str] | None = None) -> set[str]:
+        """The folders that hold some partitions, or the whole table."""
+        return {
+            folder
+            for partition, folders in self.folders.items()
+            if partitions is None or partition in partitions
+            for folder in folders
+        }
+
 
 class Snapshot:
     """The tables as they were at one moment. Later publications do not affect it."""
@@ -97,14 +115,13 @@ class Snapshot:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """Scan a table such as `silver.sales`, or only some of its partitions."""
-        reader = self.spark.read.schema(self.schema(name)).format(self.warehouse.file_format)
-        uris = [
-            self.warehouse.root.uri_of(folder)
-            for partition, folders in self.tables[name].folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        return reader.load(uris)
+        return self._scan(self.schema(name), self.tables[name].folders_of(partitions))
+
+    def read_or_empty(
+        self, name: str, like: DataFrame, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """As `read`, but a table that does not exist yet has no rows and the columns of `like`."""
+        return self.read(name, partitions) if name in self.tables else like.limit(0)
 
     def partitions_for(
         self, name: str, rows: DataFrame, partitioning: Partitioning | None
@@ -119,13 +136,16 @@ class Snapshot:
             return None
         return [label for (label,) in rows.select(partitioning.label()).distinct().collect()]
 
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        uris = [self.warehouse.root.uri_of(folder) for folder in sorted(folders)]
+        return self.spark.read.load(uris, self.warehouse.file_format, schema)
+
 
 class Release(Snapshot):
     """Changes to any number of tables that become visible together, on `publish`, or never.
 
     As a context manager, a release is published if its block ends without an error. Reading
     through it shows its own changes. Different tables may be written from different threads.
-    Each write returns the rows that it stored, read back from their files.
     """
 
     def __init__(self, base: Snapshot, notes: Mapping):
@@ -140,21 +160,16 @@ class Release(Snapshot):
         if error is None:
             self.publish()
 
-    def write(
-        self, name: str, rows: DataFrame, partitioning: Partitioning | None = None
-    ) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
         """Create a table or replace all of it."""
         folders = self._write_files(name, rows, partitioning)
         expression = partitioning.expression if partitioning else None
         schema = rows.schema.toNullable().jsonValue()
         self.tables[name] = StoredTable(schema, expression, folders, self._notes)
-        return self.read(name)
 
-    def append(
-        self, name: str, rows: DataFrame, partitioning: Partitioning | None = None
-    ) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
         """Add rows to a table, creating it if need be."""
-        return self.replace_partitions(name, rows, partitioning, ())
+        self.replace_partitions(name, rows, partitioning, ())
 
     def replace_partitions(
         self,
@@ -162,10 +177,11 @@ class Release(Snapshot):
         rows: DataFrame,
         partitioning: Partitioning | None,
         partitions: Collection[str] | None,
-    ) -> DataFrame:
+    ) -> None:
         """Drop the named partitions, or all for None, and add the rows. Others keep their files."""
         if partitions is None or name not in self.tables:
-            return self.write(name, rows, partitioning)
+            self.write(name, rows, partitioning)
+            return
         table = self.tables[name]
         if table.partitioned_by != (partitioning.expression if partitioning else None):
             raise ValueError(f"{name} is partitioned by {table.partitioned_by}")
@@ -174,7 +190,19 @@ class Release(Snapshot):
         for label, new in added.items():
             folders[label] = folders.get(label, []) + new
         self.tables[name] = replace(table, folders=folders, notes=table.notes | self._notes)
-        return Snapshot(self.warehouse, {name: replace(table, folders=added)}).read(name)
+
+    def written(self, name: str) -> DataFrame:
+        """Scan just those rows of a table that this release has written."""
+        earlier = self._base.tables[name].folders_of() if name in self._base.tables else set()
+        return self._scan(self.schema(name), self.tables[name].folders_of() - earlier)
+
+    def stash(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write working rows beside a table, not into it, and scan them from there.
+
+        Their size is then known before a join is planned, so a small batch is broadcast and
+        the large table that it is joined to is not shuffled.
+        """
+        return self._scan(rows.schema, self._write_files(name, rows, None)[_WHOLE_TABLE])
 
     def publish(self) -> None:
         """Make every change visible at once."""
@@ -254,7 +282,7 @@ class Warehouse:
         """
         unused = []
         for name, table in self.snapshot().tables.items():
-            live = {folder for folders in table.folders.values() for folder in folders}
+            live = table.folders_of()
             partly_live = {folder.rpartition("/")[0] for folder in live}
             for version in self._children(_table_folder(name)):
                 candidates = self._children(version) if version in partly_live else [version]

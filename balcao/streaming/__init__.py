@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current as sales and quotes arrive.
 
 No row is ever too late here, so nothing can be forgotten behind a watermark. What a job must
-remember is kept in warehouse tables, where it survives executors and can be queried and repaired.
+remember is kept on disk, in RocksDB or in warehouse tables, and a batch touches only the part of
+it that concerns the batch's own keys or dates.
 """

@@ -6,22 +6,43 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from balcao.session import default_settings
 from balcao.sources.warehouse import Release, Warehouse
 
+# Tables that are keyed by customer or product are split into this many buckets unless a job is
+# told otherwise. The more there are, the smaller the share of a table that a small batch rewrites.
+DEFAULT_BUCKETS = 8
+
+# State is never evicted, so it must not live on the executors' heaps.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # Spark sets this on a stream's thread. The id stays the same for as long as the checkpoint does.
 _QUERY_ID = "sql.streaming.queryId"
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A function that applies one micro-batch to a release, and the table that it keeps current.
+    """A streaming query whose sink is the warehouse.
+
+    A batch's number is published together with all of its changes. After a stop, Spark offers the
+    last batch again, and the job discards it if that number is already in the warehouse.
 
-    The batch's number is published together with all of its changes. After a stop, Spark offers
-    the last batch again, and the job skips it if that number is already in the warehouse.
+    Attributes:
+        table: The table that the job keeps current. It also names the job's checkpoint.
+        apply: Writes one micro-batch into a release.
+        prepare: The streaming transformations in front of the sink, if there are any.
     """
 
     table: str
     apply: Callable[[Release, DataFrame], object]
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def start(
         self, stream: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -33,14 +54,20 @@ class StreamJob:
             with warehouse.begin({query: number}) as release:
                 if all(table.notes.get(query, -1) < number for table in release.tables.values()):
                     self.apply(release, batch)
+                else:
+                    # Spark's own state moves on only if the batch is computed.
+                    batch.write.format("noop").mode("append").save()
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            stream.writeStream.foreachBatch(commit)
+        writer = (
+            (self.prepare(stream) if self.prepare else stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(commit)
             .option("checkpointLocation", warehouse.root.uri_of(f"_streams/{self.table}"))
             .trigger(**trigger)
-            .start()
         )
+        with default_settings(stream.sparkSession, _STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Apply everything that has arrived since the last run, and return the table."""

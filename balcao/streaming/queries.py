@@ -27,19 +27,19 @@ def ingest_new_files(spark: SparkSession, location: str) -> DataFrame:
 def stream_silver_sales(spark: SparkSession, location: str) -> DataFrame:
     """The current version of every valid sale, kept as sales arrive."""
     feeds = FeedFolder(spark, location)
-    return _catch_up(sales.SALES_JOB, feeds, feeds.export(SALES.name))
+    return _catch_up(sales.current_sales_job(), feeds, feeds.export(SALES.name))
 
 
 def stream_sales_by_time(spark: SparkSession, location: str) -> DataFrame:
     """Hourly sales, revenue and distinct buyers per channel, kept as sales arrive."""
     feeds = FeedFolder(spark, location)
-    return _catch_up(sales.HOURLY_SALES_JOB, feeds, feeds.export(SALES.name))
+    return _catch_up(sales.hourly_sales_job(), feeds, feeds.export(SALES.name))
 
 
 def stream_customer_segments(spark: SparkSession, location: str) -> DataFrame:
     """Each buyer's running revenue and segment, kept as sales arrive."""
     feeds = FeedFolder(spark, location)
-    return _catch_up(sales.BUYER_TOTALS_JOB, feeds, feeds.export(SALES.name))
+    return _catch_up(sales.buyer_totals_job(), feeds, feeds.export(SALES.name))
 
 
 def stream_price_positions(spark: SparkSession, location: str) -> DataFrame:

@@ -9,14 +9,14 @@ from balcao.quality.rules import meets
 from balcao.silver.competitor_prices import QUOTES, attach_own_price
 from balcao.silver.products import PRODUCTS
 from balcao.sources.warehouse import Partitioning, Release
-from balcao.streaming.job import StreamJob
+from balcao.streaming.job import DEFAULT_BUCKETS, StreamJob
 
 CURRENT_QUOTES = "live.competitor_prices"
 PRICE_POSITIONS = "live.price_positions"
 SUSPECT_QUOTES = "live.suspect_quotes"
 
 
-def price_positions_job(buckets: int = 8) -> StreamJob:
+def price_positions_job(buckets: int = DEFAULT_BUCKETS) -> StreamJob:
     """A job that keeps each known product's market prices and position current.
 
     Quotes and positions are split into the same buckets of products, and a batch recomputes only

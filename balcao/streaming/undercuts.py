@@ -77,7 +77,8 @@ def undercut_sales_job() -> StreamJob:
 def _match(release: Release, batch: DataFrame) -> None:
     earlier = _stored_events_around(release, batch)
     unseen = not_matching(batch.distinct(), earlier, batch.columns)
-    new = release.append(PRICE_EVENTS, unseen, _BY_MONTH)
+    release.append(PRICE_EVENTS, unseen, _BY_MONTH)
+    new = release.written(PRICE_EVENTS)
     matches = undercuts(new, new.union(earlier)).union(undercuts(earlier, new))
     release.append(UNDERCUT_SALES, matches)
 
