@@ -118,6 +118,32 @@ def competitor_scorecard(quotes: DataFrame, products: DataFrame) -> DataFrame:
     return counts.join(medians, F.expr("competitor <=> shop")).drop("shop")
 
 
+def positions_without_suspects(quotes: DataFrame, products: DataFrame) -> DataFrame:
+    """The products whose position rests on suspect quotes, with the position that the rest give.
+
+    The pricing table counts every quote, so a single mistyped one can make us look dear. If all of
+    a product's quotes are suspect, it has no plausible position.
+    """
+    judged = attach_own_price(quotes, products).dropna(subset="suspect_price")
+    readings = judged.selectExpr("*", "explode(array(false, true)) AS screened").where(
+        "NOT (screened AND suspect_price)"
+    )
+    markets = market_stats(readings, "product_id", "our_price", "screened").withColumn(
+        "position", position_in_market(F.col("our_price"))
+    )
+    return (
+        markets.groupBy("product_id", "our_price")
+        .agg(
+            F.expr("sum(if(screened, -competitor_count, competitor_count)) AS suspect_quotes"),
+            F.expr("max(market_avg) FILTER (WHERE NOT screened) AS market_avg"),
+            F.expr("max(position) FILTER (WHERE NOT screened) AS price_position"),
+            F.expr("max(market_avg) FILTER (WHERE screened) AS plausible_avg"),
+            F.expr("max(position) FILTER (WHERE screened) AS plausible_position"),
+        )
+        .where("plausible_position IS DISTINCT FROM price_position")
+    )
+
+
 def revenue_by_price_position(pricing: DataFrame) -> DataFrame:
     """Per category and position, the revenue, and the same units at our and the market's price."""
     return (

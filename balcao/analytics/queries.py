@@ -23,6 +23,18 @@ def revenue_trend(spark: SparkSession, location: str) -> DataFrame:
     return sales.revenue_trend(silver.valid_sales, silver.products)
 
 
+def revenue_bridge(spark: SparkSession, location: str) -> DataFrame:
+    """Each category's monthly change in revenue, split into volume, price and range effects."""
+    silver = SilverViews.of_export(spark, location)
+    return sales.revenue_bridge(silver.valid_sales, silver.products)
+
+
+def dormant_products(spark: SparkSession, location: str) -> DataFrame:
+    """The listed products that have not sold for ninety days."""
+    silver = SilverViews.of_export(spark, location)
+    return sales.dormant_products(silver.valid_sales, silver.products)
+
+
 def product_abc_classes(spark: SparkSession, location: str) -> DataFrame:
     """Products in classes A, B and C by their running share of revenue."""
     return sales.product_abc_classes(_valid_sales(spark, location))
@@ -77,6 +89,12 @@ def competitor_scorecard(spark: SparkSession, location: str) -> DataFrame:
     return prices.competitor_scorecard(silver.quotes, silver.products)
 
 
+def positions_without_suspects(spark: SparkSession, location: str) -> DataFrame:
+    """The products whose price position would differ if suspect quotes were left out."""
+    silver = SilverViews.of_export(spark, location)
+    return prices.positions_without_suspects(silver.quotes, silver.products)
+
+
 def revenue_by_price_position(spark: SparkSession, location: str) -> DataFrame:
     """The revenue that rests on each price position, and its worth at market prices."""
     silver = SilverViews.of_export(spark, location)

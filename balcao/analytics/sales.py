@@ -1,10 +1,10 @@
 """Sales cut by several dimensions, followed through time, and ranked by product."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balcao.functions.labels import first_label
-from balcao.functions.money import AMOUNT, or_zero, percent_gap, total
+from balcao.functions.money import AMOUNT, divide_to_cents, or_zero, percent_gap, total
 from balcao.gold.measures import combined_totals, sales_totals
 from balcao.gold.sales_by_product import attach_product
 from balcao.operators.joins import lookup, union_all
@@ -16,6 +16,8 @@ from balcao.sources.scratch import pin
 # A product is in the first class whose percentage of revenue is not used up by better products.
 ABC_LIMITS_PCT = {"A": 80, "B": 95}
 
+DORMANT_DAYS = 90
+
 
 def sales_cube(sales: DataFrame, products: DataFrame, segments: DataFrame) -> DataFrame:
     """Totals and exact distinct buyers for every subset of region, segment, category and channel.
@@ -97,6 +99,71 @@ def revenue_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Why each category's revenue differs from the month before, in four parts that add up to it.
+
+    For products sold in both months, `volume_effect` values the change in units at the earlier
+    month's mean price, to the cent per product, and `price_effect` is the rest of their change.
+    `entered_revenue` comes from products that did not sell the month before, and `left_revenue`,
+    which is negative, from those that did but no longer do.
+    """
+    monthly = pin(
+        sales.dropna(subset="revenue")
+        .groupBy("product_id", F.trunc("sale_date", "month").alias("sale_month"))
+        .agg(*sales_totals())
+    )
+    first, last = (monthly.agg(edge("sale_month")).scalar() for edge in (F.min, F.max))
+    earlier = monthly.selectExpr(
+        "product_id", "add_months(sale_month, 1) sale_month", "units_sold had", "revenue earned"
+    )
+    paired = monthly.join(earlier, ["product_id", "sale_month"], "full").where(
+        (F.col("sale_month") > first) & (F.col("sale_month") <= last)
+    )
+    more_units = F.expr("units_sold - had").cast("decimal(18,0)")
+    volume = divide_to_cents(more_units * F.col("earned"), F.col("had")).cast(AMOUNT)
+    parts = {
+        "previous_revenue": F.col("earned"),
+        "volume_effect": volume,
+        "price_effect": F.col("revenue") - F.col("earned") - volume,
+        "entered_revenue": F.when(F.isnull("earned"), F.col("revenue")),
+        "left_revenue": F.when(F.isnull("revenue"), -F.col("earned")),
+        "revenue": F.col("revenue"),
+    }
+    return (
+        attach_product(paired, products, "category")
+        .groupBy("category", "sale_month")
+        .agg(*(or_zero(total(part)).alias(name) for name, part in parts.items()))
+    )
+
+
+def dormant_products(sales: DataFrame, products: DataFrame, days: int = DORMANT_DAYS) -> DataFrame:
+    """The listed products that have gone so many days without a sale, up to the latest sale of all.
+
+    `idle_days` counts from a product's last sale or, if it never sold, from its creation.
+    """
+    sold = pin(
+        sales.groupBy("product_id").agg(
+            F.max("sale_date").alias("last_sale_date"), total("revenue").alias("revenue")
+        )
+    )
+    latest = sold.agg(F.max("last_sale_date")).scalar()
+    idle_since = F.coalesce("last_sale_date", F.to_date("created_at"))
+    return (
+        products.where("product_id IS NOT NULL")
+        .join(sold, "product_id", "left")
+        .select(
+            "product_id",
+            "product_name",
+            "category",
+            "current_price",
+            "last_sale_date",
+            F.date_diff(latest, idle_since).alias("idle_days"),
+            or_zero("revenue").alias("revenue"),
+        )
+        .where(F.col("idle_days") >= days)
+    )
+
+
 def product_abc_classes(sales: DataFrame) -> DataFrame:
     """Every product sold, ranked by revenue, with the running total and its class A, B or C."""
     ranked = running_totals(
@@ -106,7 +173,7 @@ def product_abc_classes(sales: DataFrame) -> DataFrame:
         grand_totals={"all_revenue": "running_revenue"},
     )
     ranked_before = or_zero("running_revenue") - or_zero("revenue")
-    classes: dict[str, Column] = {
+    classes = {
         name: ranked_before * 100 < or_zero("all_revenue") * limit
         for name, limit in ABC_LIMITS_PCT.items()
     }

@@ -4,11 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balcao.gold.customer_segments import CUSTOMER_SEGMENTS
 from balcao.gold.layer import stage_gold
+from balcao.gold.sales_by_time import SALES_BY_TIME
 from balcao.plans import bronze
 from balcao.plans.refresh import full_refresh, silver_refresh
 from balcao.plans.result import table_totals
 from balcao.plans.resume import RefreshAttempt
+from balcao.plans.update import daily_update
 from balcao.reports import snapshots
 from balcao.session import literal_table
 from balcao.silver.layer import refresh_silver, stage_silver
@@ -36,6 +39,16 @@ def full_refresh_job(spark: SparkSession, location: str) -> DataFrame:
     return full_refresh(Warehouse.scratch(spark), FeedFolder(spark, location), TRIAL_TIME).summary
 
 
+def daily_update_job(spark: SparkSession, location: str) -> DataFrame:
+    """Build the export's tables, merge all four feeds' updates in, and give each step's status."""
+    feeds, warehouse = FeedFolder(spark, location), Warehouse.scratch(spark)
+    with warehouse.begin() as release:
+        stage_silver(release, feeds.export)
+        # The job updates these two tables, and builds the other gold tables anew.
+        stage_gold(release, (SALES_BY_TIME, CUSTOMER_SEGMENTS))
+    return daily_update(warehouse, feeds.updates, TRIAL_TIME).summary
+
+
 def refresh_reports(
     spark: SparkSession, location: str, refreshed_at: datetime = TRIAL_TIME
 ) -> DataFrame:

@@ -4,23 +4,14 @@ from datetime import datetime
 
 from balcao.gold.layer import GOLD_TABLES, stage_gold
 from balcao.plans.bronze import bronze_load, bronze_table, ingest_bronze
-from balcao.plans.result import JobResult, table_totals
-from balcao.quality.audits import FULL_AUDIT, SILVER_AUDIT, run_audit
-from balcao.reports.snapshots import REPORTS, refresh_reports
+from balcao.plans.progress import Progress
+from balcao.plans.result import JobResult
+from balcao.quality.audits import SILVER_AUDIT, run_audit
 from balcao.session import literal_table, run_concurrently
 from balcao.silver.layer import ENTITIES, refresh_silver
 from balcao.sources.feeds import FEEDS, FeedFolder, Load
 from balcao.sources.warehouse import Warehouse
 
-DONE, FAILED, SKIPPED = "DONE", "FAILED", "SKIPPED"
-
-_BRONZE_STEPS = tuple(map(bronze_table, FEEDS))
-_SILVER_STEPS = tuple(entity.table for entity in ENTITIES)
-_GOLD_STEPS = tuple(gold.table for gold in GOLD_TABLES)
-_TABLE_STEPS = (*_BRONZE_STEPS, *_SILVER_STEPS, *_GOLD_STEPS)
-_AUDIT_STEP = "audit.full_audit"
-_REPORT_STEPS = {report: f"report.{report}" for report in REPORTS}
-
 
 def silver_refresh(warehouse: Warehouse, load: Load, strict_times: bool = False) -> JobResult:
     """Refresh the four silver tables under their rules and, if they were published, audit them.
@@ -61,36 +52,20 @@ def full_refresh(
     A broken fail rule stops the job before silver is published, and a failed audit stops it before
     the reports change. The summary has one row per step, which is done, failed or skipped.
     """
-    statuses = dict.fromkeys((*_TABLE_STEPS, _AUDIT_STEP, *_REPORT_STEPS.values()), SKIPPED)
+    bronze = [bronze_table(feed) for feed in FEEDS]
+    refined = [definition.table for definition in (*ENTITIES, *GOLD_TABLES)]
+    progress = Progress(warehouse, bronze + refined)
 
     ingest_bronze(warehouse, feeds.as_delivered)
-    statuses |= dict.fromkeys(_BRONZE_STEPS, DONE)
+    progress.record(bronze)
 
     silver = refresh_silver(warehouse, bronze_load(warehouse.snapshot()), strict_times)
-    if not silver.published:
+    if silver.published:
+        with warehouse.begin() as release:
+            stage_gold(release)
+        progress.record(refined)
+        progress.audit_then_report(refreshed_at)
+    else:
         broken = [built.table for built in silver.candidates.values() if built.verdict.failed_rows]
-        return _summarize(warehouse, statuses | dict.fromkeys(broken, FAILED), silver.problems)
-
-    with warehouse.begin() as release:
-        stage_gold(release)
-    statuses |= dict.fromkeys((*_SILVER_STEPS, *_GOLD_STEPS), DONE)
-
-    if problems := run_audit(warehouse.snapshot(), FULL_AUDIT).problems:
-        return _summarize(warehouse, statuses | {_AUDIT_STEP: FAILED}, problems)
-    statuses[_AUDIT_STEP] = DONE
-
-    reports = refresh_reports(warehouse, refreshed_at)
-    for report, step in _REPORT_STEPS.items():
-        statuses[step] = FAILED if report in reports.failed else DONE
-    return _summarize(warehouse, statuses, reports.problems)
-
-
-def _summarize(warehouse: Warehouse, statuses: dict[str, str], problems: list[str]) -> JobResult:
-    built = [table for table in _TABLE_STEPS if statuses[table] == DONE]
-    totals = table_totals(warehouse.snapshot(), built)
-    rows = [
-        (*step.split("."), status, *totals.get(step, (None, None)))
-        for step, status in statuses.items()
-    ]
-    columns = "stage string, name string, status string, row_count bigint, revenue decimal(18,2)"
-    return JobResult(literal_table(warehouse.spark, rows, columns), problems)
+        progress.record(broken, silver.problems)
+    return progress.result()

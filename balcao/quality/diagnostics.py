@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balcao.functions.dates import parse_timestamp
 from balcao.functions.money import AMOUNT, or_zero, total
 from balcao.operators.dedupe import key_versions
 from balcao.operators.joins import lookup, union_all
 from balcao.quality.rules import rule_violations
 from balcao.silver.layer import ENTITIES, SilverViews
 from balcao.sources.feeds import Load
+from balcao.sources.scratch import pin
+
+# The free-text columns of each feed that reports group by.
+_LABEL_COLUMNS = {
+    "products": ("category", "brand"),
+    "customers": ("country",),
+    "sales": ("channel",),
+    "competitor_prices": ("competitor",),
+}
 
 
 def expectation_metrics(silver: SilverViews) -> DataFrame:
@@ -32,6 +42,44 @@ def duplicate_keys(load: Load) -> DataFrame:
     return repeats.select("feed", "key_id", "competitor", "row_count", "version_count")
 
 
+def unreadable_quote_times(raw_quotes: DataFrame) -> DataFrame:
+    """The collection times that cannot be read, by competitor and by the shape of the text.
+
+    Such a quote loses to every other one of its competitor, so a collector that sends them needs
+    fixing. In a shape, every digit is written as 9.
+    """
+    text = F.col("collected_at")
+    return (
+        raw_quotes.where(parse_timestamp(text).isNull())
+        .groupBy("competitor", F.regexp_replace(text, "[0-9]", "9").alias("shape"))
+        .agg(F.count("*").alias("quote_count"), F.min(text).alias("example"))
+    )
+
+
+def label_variants(load: Load) -> DataFrame:
+    """The spellings of a label that differ from its usual one only in case or outer spaces.
+
+    Labels compare exactly, so each of these is a stray line in some report. The usual spelling is
+    the one in most raw rows, or the first in sort order among equals.
+    """
+    labels = union_all(
+        load(feed).unpivot([], list(columns), "column_name", "label").withColumn("feed", F.lit(feed))
+        for feed, columns in _LABEL_COLUMNS.items()
+    )
+    spellings = pin(
+        labels.dropna()
+        .groupBy("feed", "column_name", "label")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("folded", F.lower(F.trim("label")))
+    )
+    alike = ["feed", "column_name", "folded"]
+    commonest = F.min(F.struct(-F.col("row_count"), "label", "row_count"))
+    usual = spellings.groupBy(*alike).agg(
+        commonest["label"].alias("usual_label"), commonest["row_count"].alias("usual_row_count")
+    )
+    return lookup(spellings, usual, alike).where("label != usual_label").drop("folded")
+
+
 def orphan_references(
     sales: DataFrame, quotes: DataFrame, products: DataFrame, customers: DataFrame
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from balcao.quality import catalog, diagnostics
 from balcao.quality.audits import FULL_AUDIT, SILVER_AUDIT, run_audit
 from balcao.quality.checks import Check
 from balcao.quality.quarantine import quarantine, quarantine_table
+from balcao.silver.competitor_prices import QUOTES
 from balcao.silver.layer import SilverViews, stage_silver
 from balcao.silver.sales import SALES
 from balcao.sources.feeds import FeedFolder
@@ -64,6 +65,16 @@ def duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
     return diagnostics.duplicate_keys(FeedFolder(spark, location).export)
 
 
+def unreadable_quote_times(spark: SparkSession, location: str) -> DataFrame:
+    """Which competitors' quotes come with times that cannot be read, and in what shape."""
+    return diagnostics.unreadable_quote_times(FeedFolder(spark, location).with_updates(QUOTES.name))
+
+
+def label_variants(spark: SparkSession, location: str) -> DataFrame:
+    """Stray spellings of categories, brands, countries, channels and competitors."""
+    return diagnostics.label_variants(FeedFolder(spark, location).with_updates)
+
+
 def uncommented_columns(spark: SparkSession, location: str) -> DataFrame:
     """The gold columns in the company's column catalogue that lack a comment."""
     return catalog.uncommented_columns(FeedFolder(spark, location).column_catalog())
