@@ -19,16 +19,19 @@ def customer_clusters(sales: DataFrame, clusters: int = 5, seed: int = 1) -> Dat
     """
     buyers = buyer_activity(sales).select("customer_id", "recency_days", "purchase_days", "revenue")
     measures = [F.log1p("recency_days"), F.log("purchase_days"), F.log("revenue")]
-    buyer_count, means, deviations = buyers.agg(
-        F.count("*"), F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures))
+    means, deviations = buyers.agg(
+        F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures))
     ).first()
-    if not buyer_count:
+    point = F.array(
+        *(
+            F.coalesce(F.try_divide(measure - F.lit(mean), F.lit(deviation)), F.lit(0.0))
+            for measure, mean, deviation in zip(measures, means, deviations, strict=True)
+        )
+    )
+    # There cannot be more clusters than different points.
+    k = buyers.select(point).distinct().limit(clusters).count()
+    if k < 2:
         return buyers.withColumn("cluster_id", F.lit(0))
-
-    standardised = [
-        F.coalesce(F.try_divide(measure - F.lit(mean), F.lit(deviation)), F.lit(0.0))
-        for measure, mean, deviation in zip(measures, means, deviations, strict=True)
-    ]
-    points = buyers.withColumn("features", array_to_vector(F.array(*standardised)))
-    learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=_TOLERANCE, predictionCol="cluster_id")
+    points = buyers.withColumn("features", array_to_vector(point))
+    learner = KMeans(k=k, seed=seed, maxIter=100, tol=_TOLERANCE, predictionCol="cluster_id")
     return learner.fit(points).transform(points).drop("features")
