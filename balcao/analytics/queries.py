@@ -12,14 +12,14 @@ from balcao.sources.feeds import FeedFolder
 
 def sales_cube(spark: SparkSession, location: str) -> DataFrame:
     """Sales by region, segment, category and channel, with all subtotals and distinct buyers."""
-    silver = SilverViews.of_export(spark, location)
+    silver = SilverViews.for_joins(spark, location)
     segments = customer_totals(silver.customers, silver.sales)
     return sales.sales_cube(silver.valid_sales, silver.products, segments)
 
 
 def revenue_trend(spark: SparkSession, location: str) -> DataFrame:
     """Each category's daily revenue without gaps, with moving totals and the weekly change."""
-    silver = SilverViews.of_export(spark, location)
+    silver = SilverViews.for_joins(spark, location)
     return sales.revenue_trend(silver.valid_sales, silver.products)
 
 
@@ -42,7 +42,7 @@ def product_abc_classes(spark: SparkSession, location: str) -> DataFrame:
 
 def top_products_by_region(spark: SparkSession, location: str) -> DataFrame:
     """The fifteen top products of each region and month, with their rank the month before."""
-    silver = SilverViews.of_export(spark, location)
+    silver = SilverViews.for_joins(spark, location)
     return sales.top_products_by_region(silver.valid_sales, silver.products, silver.customers)
 
 
@@ -68,7 +68,7 @@ def purchase_intervals(spark: SparkSession, location: str) -> DataFrame:
 
 def discount_by_price_band(spark: SparkSession, location: str) -> DataFrame:
     """Prices paid against list prices, per category, price band and channel."""
-    silver = SilverViews.of_export(spark, location)
+    silver = SilverViews.for_joins(spark, location)
     return prices.discount_by_price_band(silver.valid_sales, silver.products)
 
 
@@ -129,7 +129,7 @@ def approx_unique_customers(spark: SparkSession, location: str) -> DataFrame:
 
 def approx_ticket_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """The estimated median and high percentiles of revenue per sale, by category and channel."""
-    silver = SilverViews.of_export(spark, location)
+    silver = SilverViews.for_joins(spark, location)
     return sketches.approx_ticket_quantiles(silver.valid_sales, silver.products)
 
 
@@ -140,7 +140,7 @@ def approx_best_sellers(spark: SparkSession, location: str) -> DataFrame:
 
 def approx_category_overlap(spark: SparkSession, location: str) -> DataFrame:
     """The estimated number of buyers that each pair of categories shares."""
-    silver = SilverViews.of_export(spark, location)
+    silver = SilverViews.for_joins(spark, location)
     return sketches.approx_category_overlap(silver.valid_sales, silver.products)
 
 

@@ -155,8 +155,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         read_landing(spark, getattr(options, name), columns[name], options.files_per_batch)
         for name in inputs
     ]
-    stream = undercuts.price_events(*streams) if len(streams) > 1 else streams[0]
-    make_job().start(stream, Warehouse(spark, options.warehouse), options.every).awaitTermination()
+    warehouse = Warehouse(spark, options.warehouse)
+    make_job().start(warehouse, *streams, interval=options.every).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -34,7 +34,7 @@ def customer_segments(spark: SparkSession, location: str) -> DataFrame:
 
 def sales_detail(spark: SparkSession, location: str) -> DataFrame:
     """Every sale with its product, customer, region and segment, stored in date order."""
-    silver = SilverViews.of_export(spark, location)
+    silver = SilverViews.for_joins(spark, location)
     segments = customer_totals(silver.customers, silver.sales)
     products = pin(silver.products)
     return _publish(spark, SALES_DETAIL, flag_sales(silver.sales, products), products, segments)

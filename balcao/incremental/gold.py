@@ -16,7 +16,7 @@ from balcao.sources.scratch import pin
 from balcao.sources.warehouse import Partitioning, Release
 
 # A date holds one row per hour and channel, whatever the number of sales.
-TIME_TABLE_BY_DATE = Partitioning.by_day("sale_date", tiny=True)
+TIME_TABLE_BY_DATE = Partitioning.by_day("sale_date")
 
 
 def write_sales_by_time(release: Release, sales: DataFrame, dates: list[str] | None = None) -> None:

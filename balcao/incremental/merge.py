@@ -38,7 +38,7 @@ def merge_rows(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ()
 ) -> DataFrame:
     """One row per key from either side: the greatest by `precedence`, or else the incoming one."""
-    both = union_all([incoming.withColumn("_incoming", F.lit(True)), stored])
+    both = union_all([stored, incoming.withColumn("_incoming", F.lit(True))])
     return dedupe_by_key(both, keys, [*precedence, "_incoming"]).drop("_incoming")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions.labels import first_label
 from balcao.functions.money import to_money
-from balcao.operators.joins import lookup
+from balcao.operators.joins import lookup, note_hot_keys
 from balcao.quality.rules import meets
 from balcao.silver.competitor_prices import QUOTES, attach_own_price
 from balcao.sources.scratch import pin
@@ -38,7 +38,8 @@ def quote_anomaly_scores(
     The verdict is `TOO_LOW`, `TOO_HIGH` or `PLAUSIBLE`. `suspect_price` is the fixed rule's
     opinion, for comparison. Unknown products are judged by their other quotes alone.
     """
-    valid = QUOTES.each_row(raw_quotes).where(meets(QUOTES.rules)).distinct()
+    cleaned = QUOTES.each_row(note_hot_keys(raw_quotes, ["product_id"]))
+    valid = cleaned.where(meets(QUOTES.rules)).distinct()
     quotes = pin(attach_own_price(valid, products).withColumn("shop", F.struct("competitor")))
 
     markup = F.log("competitor_price") - F.log("our_price")

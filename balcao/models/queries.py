@@ -31,13 +31,13 @@ def repurchase_prediction(spark: SparkSession, location: str) -> DataFrame:
 
 def revenue_forecast(spark: SparkSession, location: str) -> DataFrame:
     """Each category's daily revenue four weeks ahead, tested on the last four."""
-    silver = SilverViews.of_export(spark, location)
+    silver = SilverViews.for_joins(spark, location)
     return forecast.revenue_forecast(silver.valid_sales, silver.products)
 
 
 def price_elasticity(spark: SparkSession, location: str) -> DataFrame:
     """Per category, how the quantity in a sale responds to the price paid relative to list."""
-    silver = SilverViews.of_export(spark, location)
+    silver = SilverViews.for_joins(spark, location)
     return elasticity.price_elasticity(silver.valid_sales, silver.products)
 
 
@@ -51,7 +51,7 @@ def category_prediction(
 
 def product_recommendations(spark: SparkSession, location: str) -> DataFrame:
     """For each customer, ten products they have not bought, learned from everyone's purchases."""
-    silver = SilverViews.of_export(spark, location)
+    silver = SilverViews.for_joins(spark, location)
     return recommendations.product_recommendations(
         silver.valid_sales, silver.products, silver.customers
     )

@@ -44,14 +44,14 @@ def product_recommendations(
     `reason` names the part of the score that weighs most.
     """
     sales = pin(sales.select("customer_id", "sold_at", "channel", "product_id"))
-    rules, bought = run_concurrently(
+    rules, bought, known = run_concurrently(
         sales.sparkSession,
         lambda: pin(association_rules(sales)),
         lambda: pin(sales.select("customer_id", "product_id").distinct()),
+        lambda: pin(customers.select("customer_id").dropna()),
     )
     catalogue = pin(_popularity(products, bought))
-    known = customers.select("customer_id").dropna()
-    owned = lookup(bought, known, "customer_id", "left_semi")
+    owned = pin(lookup(bought, known, "customer_id", "left_semi"))
     interests = pin(_interests(owned, known, catalogue))
 
     evidence = union_all(

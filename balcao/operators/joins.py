@@ -1,30 +1,64 @@
-"""Joins of large fact tables, in which one key may hold a large share of the rows."""
+"""Joins of large fact tables, in which one key may hold a large share of the rows.
 
+No side is assumed to be small: Spark broadcasts one only if its size allows that. When both are
+shuffled, two things keep a hot key from ending up in one task.
+
+* Keys that `note_hot_keys` has found are salted: their facts are spread over all tasks, and their
+  dimension rows are copied to each.
+* Any other oversized partition is split by adaptive execution. It does that only if both sides
+  come straight out of a shuffle and no later step relies on the join's partitioning, which a
+  deduplication before or an aggregation after on the same key would spoil. So these joins use
+  computed keys, whose partitioning no other step shares.
+"""
+
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+from balcao.session import estimated_bytes
+
+# A key is hot if it holds at least one row in this many, so there are at most this many of them.
+HOT_KEY_ONE_IN = 200
+
+# A smaller table cannot overload a task, however its keys are distributed.
+MIN_BYTES_FOR_SKEW = 16 * 2**20
+
+_SAMPLE_SHARE = 0.01
+
+_HOT_KEYS = "hot_keys"
+_SPREAD = "_spread"
+
+
+def note_hot_keys(
+    rows: DataFrame, columns: Sequence[str], min_bytes: int = MIN_BYTES_FOR_SKEW
+) -> DataFrame:
+    """The same rows, with the hot values of text or integer keys noted in the columns' metadata.
+
+    The note is a statistic, estimated from a sample. It stays with the column through later
+    steps and into stored tables, and it affects only how the work of a join is divided.
+    """
+    unknown = [name for name in columns if _HOT_KEYS not in rows.schema[name].metadata]
+    if not unknown or estimated_bytes(rows) < min_bytes:
+        return rows
+    sample = rows.select(*unknown).sample(_SAMPLE_SHARE, seed=0)
+    commonest = (f"approx_top_k(`{name}`, {HOT_KEY_ONE_IN}, 2000)" for name in unknown)
+    sampled, *counts = sample.selectExpr("count(*)", *commonest).first()
+    for name, values in zip(unknown, counts, strict=True):
+        hot = [value for value, count in values if count * HOT_KEY_ONE_IN >= sampled]
+        rows = rows.withMetadata(name, rows.schema[name].metadata | {_HOT_KEYS: json.dumps(hot)})
+    return rows
 
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Equi-join facts to a dimension of any size without giving a hot key to a single task.
-
-    Adaptive execution broadcasts the dimension if its measured size allows that, and otherwise
-    splits oversized partitions of the facts over many tasks. But it splits only if both sides
-    come straight out of a shuffle and no later step relies on the join's partitioning, and a
-    dimension that was just deduplicated or aggregated by the same key breaks that condition.
-    Joining on the key together with its hash gives the join a partitioning of its own, so the
-    condition always holds. Null keys match nothing.
-    """
+    """A left, inner or semi join of facts to a dimension of any size. Null keys match nothing."""
     names = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = F.xxhash64(*names)
-    left, right = facts.withColumn(_KEY_HASH, key_hash), dimension.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [_KEY_HASH, *names], how).drop(_KEY_HASH)
+    facts, dimension = _spread(facts, dimension, names)
+    return facts.join(dimension, [_SPREAD, *names], how).drop(_SPREAD)
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,7 +77,28 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def _filter_by_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    # Null-safe join keys are computed ones, so this join can be split just like a lookup.
-    wanted = others.selectExpr(*(f"`{key}` AS `_other_{key}`" for key in keys))
-    same_key = " AND ".join(f"`{key}` <=> `_other_{key}`" for key in keys)
-    return rows.join(wanted, F.expr(same_key), how)
+    rows, others = _spread(rows, others.select(*keys), keys)
+    same_key = " AND ".join(f"`{name}` <=> `_other_{name}`" for name in (_SPREAD, *keys))
+    wanted = others.toDF(*(f"_other_{name}" for name in others.columns))
+    return rows.join(wanted, F.expr(same_key), how).drop(_SPREAD)
+
+
+def _spread(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides one more column to join on: a hash of the key, salted if the key is hot."""
+    hot = json.loads(facts.schema[keys[0]].metadata.get(_HOT_KEYS, "[]"))
+    if not hot or len(keys) > 1:
+        unsalted = F.xxhash64(*keys)
+        return facts.withColumn(_SPREAD, unsalted), dimension.withColumn(_SPREAD, unsalted)
+
+    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.col(keys[0])
+    is_hot = F.coalesce(key.isin(hot), key.isNull())
+    # The task's number needs no further column, and is the same again if the task is retried.
+    own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return (
+        facts.withColumn(_SPREAD, F.xxhash64(key, own_salt)),
+        dimension.withColumn(_SPREAD, every_salt).withColumn(_SPREAD, F.xxhash64(key, _SPREAD)),
+    )

@@ -25,7 +25,7 @@ class _Slices:
         ranged = rows.repartitionByRange(*groups, *order_by)
         self.rows = pin(ranged.withColumns({_SLICE: F.spark_partition_id(), _OWN_ROW: F.lit(True)}))
         self.count = max(self.rows.rdd.getNumPartitions(), 1)
-        self._carried_row_first = Window.partitionBy(_SLICE, *groups).orderBy(_OWN_ROW, *order_by)
+        self._carried_row_first = Window.partitionBy(*groups, _SLICE).orderBy(_OWN_ROW, *order_by)
 
     def up_to(self, offset: int) -> WindowSpec:
         """The frame from the start of a group to `offset` rows after the current one."""

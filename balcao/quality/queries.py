@@ -98,7 +98,7 @@ def orphan_references(spark: SparkSession, location: str) -> DataFrame:
 
 def sales_before_listing(spark: SparkSession, location: str) -> DataFrame:
     """Per product, the sales made before the product was created."""
-    silver = SilverViews.of_export(spark, location)
+    silver = SilverViews.for_joins(spark, location)
     return diagnostics.sales_before_listing(silver.sales, silver.products)
 
 

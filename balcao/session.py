@@ -18,6 +18,8 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions, Spark otherwise averages block sizes and sees no skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job runs the same few plans for many tables or batches, so keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -67,6 +69,11 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> lis
     return list(map_concurrently(spark, lambda action: action(), actions).values())
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for the rows. Nothing is read."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few rows as a DataFrame that lives in the plan, so no Python worker starts for it."""
     schema = StructType.fromDDL(columns)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from balcao.operators.dedupe import dedupe_by_key
+from balcao.operators.joins import note_hot_keys
 from balcao.quality.rules import Rule
 
 
@@ -26,6 +27,7 @@ class Entity:
             cover the whole row, so the result never depends on input order.
         columns: The columns of the table, in order.
         rules: The quality rules on the finished rows. Fail rules do not need the flags.
+        foreign_keys: The columns that other tables are joined on, and in which a value may be hot.
         parse: Converts raw values to their final types, before versions are compared.
         derive: Cleans values and adds columns that follow from the row alone.
         flag: Adds the columns that depend on the silver products, if there are any.
@@ -38,6 +40,7 @@ class Entity:
     precedence: tuple[str, ...]
     columns: tuple[str, ...]
     rules: tuple[Rule, ...]
+    foreign_keys: tuple[str, ...] = ()
     parse: Callable[[DataFrame], DataFrame] = _unchanged
     derive: Callable[[DataFrame], DataFrame] = _unchanged
     flag: Callable[[DataFrame, DataFrame], DataFrame] | None = None
@@ -58,7 +61,8 @@ class Entity:
 
     def build(self, raw: DataFrame, products: DataFrame | None = None) -> DataFrame:
         """The finished table. The silver `products` are needed only if the table has flags."""
-        return self.flagged(self.current(raw), products).select(*self.columns)
+        rows = self.current(note_hot_keys(raw, self.foreign_keys))
+        return self.flagged(rows, products).select(*self.columns)
 
     def flagged(self, rows: DataFrame, products: DataFrame | None) -> DataFrame:
         """Set the flags of cleaned rows, if the table has any."""

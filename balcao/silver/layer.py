@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balcao.operators.joins import note_hot_keys
 from balcao.quality.gate import Candidate, objections, stage
 from balcao.quality.rules import meets
 from balcao.session import literal_table, map_concurrently
@@ -31,6 +32,13 @@ class SilverViews:
         """The views of the full export in a feed folder."""
         return cls(FeedFolder(spark, location).export)
 
+    @classmethod
+    def for_joins(cls, spark: SparkSession, location: str) -> "SilverViews":
+        """As `of_export`, for a question that joins single sales: their hot keys are noted."""
+        export = FeedFolder(spark, location).export
+        sales = note_hot_keys(export(SALES.name), SALES.foreign_keys)
+        return cls(lambda feed: sales if feed == SALES.name else export(feed))
+
     def table(self, entity: Entity) -> DataFrame:
         """A finished table, flags included."""
         return entity.build(self.load(entity.name), self.products if entity.flag else None)

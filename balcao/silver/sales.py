@@ -76,6 +76,8 @@ SALES = Entity(
         Rule("produto_cadastrado", "product_registered", WARN),
         Rule("venda_depois_do_cadastro", "NOT sold_before_listing", WARN),
     ),
+    # A best seller and the stores' walk-in account each hold a large share of all sales.
+    foreign_keys=("product_id", "customer_id"),
     parse=_parse,
     derive=_derive,
     flag=flag_sales,

@@ -31,6 +31,10 @@ class Folder:
         matches = self._files.globStatus(self._resolve(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def set_modified(self, path: str, epoch_millis: int) -> None:
+        """Set a file's modification time, on file systems that allow it."""
+        self._files.setTimes(self._resolve(path), epoch_millis, -1)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._resolve(path))

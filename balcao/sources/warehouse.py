@@ -12,7 +12,7 @@ Nothing is ever deleted, since readers may still be scanning an earlier version.
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 from balcao.sources.folder import Folder
 from balcao.sources.scratch import new_folder
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _MANIFESTS = "_manifests"
 _PARTITION = "partition"
 _WHOLE_TABLE = ""
@@ -44,40 +46,43 @@ class Partitioning:
     Attributes:
         column: The column that decides a row's partition.
         expression: SQL that computes the partition from that column.
-        tiny: Whether partitions stay small at any scale, as in a table of daily totals.
+        gather: Brings each partition's rows together before they are written, if the partitions
+            are too many for every task to write a file to each.
     """
 
     column: str
     expression: str
-    tiny: bool = False
-
-    @classmethod
-    def by_day(cls, column: str, tiny: bool = False) -> "Partitioning":
-        """One partition per calendar day of a date or time."""
-        return cls(column, f"date({column})", tiny)
+    gather: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def by_month(cls, column: str) -> "Partitioning":
-        """One partition per calendar month of a date or time."""
+        """One partition per calendar month. Months are few and large, so nothing is shuffled."""
         return cls(column, f"trunc(date({column}), 'month')")
 
+    @classmethod
+    def by_day(cls, column: str) -> "Partitioning":
+        """One partition, of a single file, per calendar day. For tables of daily totals."""
+
+        def gather(rows: DataFrame) -> DataFrame:
+            # The cost is in opening files, so keep every core busy however few bytes there are.
+            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, _PARTITION)
+
+        return cls(column, f"date({column})", gather)
+
     @classmethod
     def by_bucket(cls, column: str, buckets: int) -> "Partitioning":
         """A fixed number of partitions, by a hash of a key."""
-        return cls(column, f"pmod(xxhash64({column}), {buckets})")
+        bucket = f"pmod(xxhash64({column}), {buckets})"
+        return cls(column, bucket, lambda rows: rows.hint("rebalance", _PARTITION))
 
     def label(self) -> Column:
-        """The name of the partition that a row belongs to."""
-        return F.expr(f"coalesce(cast({self.expression} AS string), 'none')")
+        """The name of the partition that a row belongs to, as Spark writes it in a folder name."""
+        return F.expr(f"coalesce(string({self.expression}), '{NULL_PARTITION}')")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that they are written as few, even files."""
-        labelled = rows.withColumn(_PARTITION, self.label())
-        if self.tiny:
-            # The cost is in opening files, so keep every core busy however few bytes there are.
-            cores = rows.sparkSession.sparkContext.defaultParallelism
-            return labelled.repartition(cores, _PARTITION)
-        return labelled.hint("rebalance", _PARTITION)
+        """The rows, ready to be written, with their partition as a further column."""
+        labelled = rows.withColumn(_PARTITION, F.expr(self.expression))
+        return self.gather(labelled) if self.gather else labelled
 
 
 @dataclass(frozen=True)

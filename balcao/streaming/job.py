@@ -37,15 +37,15 @@ class StreamJob:
     Attributes:
         table: The table that the job keeps current. It also names the job's checkpoint.
         apply: Writes one micro-batch into a release.
-        prepare: The streaming transformations in front of the sink, if there are any.
+        prepare: Turns the job's input streams into the one that the batches come from.
     """
 
     table: str
     apply: Callable[[Release, DataFrame], object]
-    prepare: Callable[[DataFrame], DataFrame] | None = None
+    prepare: Callable[..., DataFrame] = lambda stream: stream
 
     def start(
-        self, stream: DataFrame, warehouse: Warehouse, interval: str | None = None
+        self, warehouse: Warehouse, *streams: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Run a batch every `interval`, such as "10 minutes"; without one, stop when caught up."""
 
@@ -60,16 +60,16 @@ class StreamJob:
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
-            (self.prepare(stream) if self.prepare else stream)
+            self.prepare(*streams)
             .writeStream.outputMode("update")
             .foreachBatch(commit)
             .option("checkpointLocation", warehouse.root.uri_of(f"_streams/{self.table}"))
             .trigger(**trigger)
         )
-        with default_settings(stream.sparkSession, _STATE_ON_DISK):
+        with default_settings(warehouse.spark, _STATE_ON_DISK):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame, warehouse: Warehouse) -> DataFrame:
+    def catch_up(self, warehouse: Warehouse, *streams: DataFrame) -> DataFrame:
         """Apply everything that has arrived since the last run, and return the table."""
-        self.start(stream, warehouse).awaitTermination()
+        self.start(warehouse, *streams).awaitTermination()
         return warehouse.read(self.table)

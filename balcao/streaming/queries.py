@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balcao.session import map_concurrently, run_concurrently
 from balcao.silver.competitor_prices import QUOTES
 from balcao.silver.layer import stage_entity
 from balcao.silver.products import PRODUCTS
@@ -20,7 +21,7 @@ def ingest_new_files(spark: SparkSession, location: str) -> DataFrame:
     landing, job = new_folder(spark, "landing"), ingest.ingest_job(SALES.name)
     for delivery in (feeds.export, feeds.updates):
         delivery(SALES.name).write.mode("append").parquet(landing)
-        job.catch_up(read_landing(spark, landing, FEEDS[SALES.name].update_columns), warehouse)
+        job.catch_up(warehouse, read_landing(spark, landing, FEEDS[SALES.name].update_columns))
     return ingest.sale_arrivals(warehouse.read(job.table))
 
 
@@ -63,14 +64,14 @@ def stream_quality_monitor(spark: SparkSession, location: str) -> DataFrame:
 def stream_undercut_sales(spark: SparkSession, location: str) -> DataFrame:
     """The sales made within a day of a cheaper competitor quote, matched as both arrive."""
     feeds = FeedFolder(spark, location)
-    events = undercuts.price_events(
-        replay(feeds.export(SALES.name)), replay(feeds.export(QUOTES.name))
-    )
-    return undercuts.undercut_sales_job().catch_up(events, Warehouse.scratch(spark))
+    streams = map_concurrently(spark, lambda e: replay(feeds.export(e.name)), (SALES, QUOTES))
+    return undercuts.undercut_sales_job().catch_up(Warehouse.scratch(spark), *streams.values())
 
 
 def _catch_up(job: StreamJob, feeds: FeedFolder, rows: DataFrame) -> DataFrame:
     warehouse = Warehouse.scratch(feeds.spark)
     with warehouse.begin() as release:
-        stage_entity(release, PRODUCTS, feeds.export)
-    return job.catch_up(replay(rows), warehouse)
+        stream, _ = run_concurrently(
+            feeds.spark, lambda: replay(rows), lambda: stage_entity(release, PRODUCTS, feeds.export)
+        )
+    return job.catch_up(warehouse, stream)

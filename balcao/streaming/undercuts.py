@@ -1,8 +1,8 @@
 """Matching the sales stream with the quote stream: sales made soon after a cheaper quote.
 
 Either side of a match may arrive any time later, so both are remembered in one table of price
-events. A copy or a partner of an event lies within a day of it, so a batch reads only the days
-around its own events, however long the history has become.
+events. The partners of an event lie within a day of it, so a batch reads only the days around its
+own events, however long the history has become.
 """
 
 from pyspark.sql import DataFrame
@@ -21,72 +21,65 @@ UNDERCUT_SALES = "live.undercut_sales"
 _BY_MONTH = Partitioning.by_month("day")
 
 
+def undercut_sales_job() -> StreamJob:
+    """A job on the streams of raw sales and raw quotes that appends each match once."""
+    return StreamJob(UNDERCUT_SALES, _append_matches, price_events)
+
+
 def price_events(raw_sales: DataFrame, raw_quotes: DataFrame) -> DataFrame:
-    """Valid sales and timed quotes as one stream; `source` is the sale's id or the competitor."""
-    sales = SALES.each_row(raw_sales).where(meets(SALES.rules))
-    quotes = QUOTES.each_row(raw_quotes).where(meets(QUOTES.rules) & F.isnotnull("collected_at"))
-    return (
-        sales.select(F.lit(True), "sale_id", "product_id", "sold_at", "unit_price")
-        .union(
-            quotes.select(
-                F.lit(False), "competitor", "product_id", "collected_at", "competitor_price"
-            )
-        )
-        .toDF("is_sale", "source", "product_id", "time", "price")
-        .withColumn("day", F.col("time").cast("date"))
+    """Valid sales and timed quotes in one shape; `source` is the sale's id or the competitor."""
+    sales = (
+        SALES.each_row(raw_sales)
+        .where(meets(SALES.rules))
+        .select(F.lit(True), "sale_id", "product_id", "sold_at", "unit_price")
+    )
+    quotes = (
+        QUOTES.each_row(raw_quotes)
+        .where(meets(QUOTES.rules) & F.isnotnull("collected_at"))
+        .select(F.lit(False), "competitor", "product_id", "collected_at", "competitor_price")
     )
+    events = sales.union(quotes).toDF("is_sale", "source", "product_id", "time", "price")
+    return events.withColumn("day", F.to_date("time"))
 
 
-def undercuts(sale_events: DataFrame, quote_events: DataFrame) -> DataFrame:
-    """Each sale with every cheaper quote for its product in the 24 hours up to it.
+def undercuts(events: DataFrame) -> DataFrame:
+    """Each sale with every cheaper quote for its product in the 24 hours up to it, once.
 
     A quote is offered to its own day and the next, so the range becomes an equi-join that also
     spreads a best seller over its days.
     """
-    sales = sale_events.where("is_sale").selectExpr(
+    sales = events.where("is_sale").selectExpr(
         "source AS sale_id", "time AS sold_at", "product_id", "price AS unit_price", "day"
     )
-    quotes = quote_events.where("NOT is_sale").selectExpr(
-        "source AS competitor",
-        "time AS collected_at",
-        "price AS competitor_price",
-        "product_id",
-        "explode(array(day, day + 1)) AS day",
+    quotes = (
+        events.where("NOT is_sale")
+        .distinct()
+        .selectExpr(
+            "source AS competitor",
+            "time AS collected_at",
+            "price AS competitor_price",
+            "product_id",
+            "explode(array(day, day + 1)) AS day",
+        )
     )
     return (
         lookup(sales, quotes, ["product_id", "day"], "inner")
         .where("competitor_price < unit_price")
         .where("collected_at <= sold_at AND sold_at < collected_at + INTERVAL 24 HOURS")
-        .select(
-            "sale_id",
-            "sold_at",
-            "product_id",
-            "unit_price",
-            "competitor",
-            "collected_at",
-            "competitor_price",
-        )
+        .select(*sales.drop("day").columns, "competitor", "collected_at", "competitor_price")
+        .distinct()
     )
 
 
-def undercut_sales_job() -> StreamJob:
-    """A job on a stream of `price_events` that appends each match once."""
-    return StreamJob(UNDERCUT_SALES, _match)
-
-
-def _match(release: Release, batch: DataFrame) -> None:
-    earlier = _stored_events_around(release, batch)
-    unseen = not_matching(batch.distinct(), earlier, batch.columns)
-    release.append(PRICE_EVENTS, unseen, _BY_MONTH)
-    new = release.written(PRICE_EVENTS)
-    matches = undercuts(new, new.union(earlier)).union(undercuts(earlier, new))
-    release.append(UNDERCUT_SALES, matches)
-
+def _append_matches(release: Release, batch: DataFrame) -> None:
+    release.append(PRICE_EVENTS, batch, _BY_MONTH)
+    days = release.written(PRICE_EVENTS).selectExpr("explode(array(day - 1, day, day + 1)) AS day")
+    # At most one row per calendar day.
+    month_of_day = dict(days.distinct().select("day", _BY_MONTH.label()).collect())
 
-def _stored_events_around(release: Release, batch: DataFrame) -> DataFrame:
-    if PRICE_EVENTS not in release.tables:
-        return batch.limit(0)
-    near = batch.select("day").distinct().selectExpr("explode(sequence(day - 1, day + 1)) AS day")
-    month_of_day = dict(near.select("day", _BY_MONTH.label()).collect())
-    stored = release.read(PRICE_EVENTS, set(month_of_day.values()))
-    return stored.where(F.col("day").isin(*month_of_day))
+    nearby = release.read(PRICE_EVENTS, set(month_of_day.values()))
+    matches = undercuts(nearby.where(F.col("day").isin(*month_of_day)))
+    known = release.read_or_empty(UNDERCUT_SALES, matches)
+    if month_of_day:
+        known = known.where(f"sold_at >= TIMESTAMP_NTZ '{min(month_of_day)}'")
+    release.append(UNDERCUT_SALES, not_matching(matches, known, matches.columns))

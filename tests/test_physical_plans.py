@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from balcao.gold import queries as gold
 from balcao.operators.dedupe import dedupe_by_key
-from balcao.operators.joins import lookup, matching
+from balcao.operators.joins import lookup, matching, not_matching, note_hot_keys
 from balcao.queries import all_queries
 from balcao.reports import commercial
+from tests.compare import assert_same
 
 
 def final_plan(rows: DataFrame, capsys) -> str:
@@ -26,6 +27,7 @@ def hot_facts(spark, configure):
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "32",
+            "spark.sql.files.minPartitionNum": "8",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         }
@@ -44,6 +46,23 @@ def test_a_hot_key_is_split_even_between_steps_on_the_same_key(spark, hot_facts,
     assert "skew=true" in final_plan(totals, capsys)
 
 
+@pytest.mark.parametrize("join", [lookup, matching, not_matching])
+@pytest.mark.parametrize("hot_key", ["key", "nullif(key, 0)"])
+def test_a_noted_hot_key_is_salted_without_adaptive_execution(
+    spark, hot_facts, warehouse, configure, join, hot_key
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    facts = hot_facts.withColumn("key", F.expr(hot_key))
+    dimension = spark.range(900).selectExpr("id AS key", "-id AS label")
+    with warehouse.begin() as release:
+        release.write("demo.facts", note_hot_keys(facts, ["key"], min_bytes=0))
+
+    salted = join(warehouse.read("demo.facts"), dimension, ["key"])
+    assert_same(salted, join(facts, dimension, ["key"]))
+    busiest_task = salted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert busiest_task < 120_000 / 6
+
+
 def test_copies_are_thinned_out_before_the_shuffle(hot_facts, capsys):
     plan = final_plan(dedupe_by_key(hot_facts, ["key"], ["payload"]), capsys)
     assert "row_number(), 1, Partial" in plan

@@ -107,7 +107,7 @@ def test_a_superseded_version_leaves_no_trace(spark, warehouse, tidy_feeds, tmp_
     def after(*rows):
         land(tmp_path / "landing", "raw_sales", list(rows))
         stream = read_landing(spark, str(tmp_path / "landing"), FEEDS["sales"].columns)
-        totals = sales.buyer_totals_job().catch_up(stream, warehouse)
+        totals = sales.buyer_totals_job().catch_up(warehouse, stream)
         held_back = warehouse.read("live.buyer_totals_sales_invalid").select("sale_id")
         return rows_of(totals.drop("revenue", "segment")), rows_of(held_back)
 
@@ -117,12 +117,31 @@ def test_a_superseded_version_leaves_no_trace(spark, warehouse, tidy_feeds, tmp_
     assert after(*moved) == ([("C2", 2, july)], [])
 
 
+def test_only_a_real_correction_rewrites_stored_sales(spark, warehouse, tidy_feeds, tmp_path):
+    publish_products(warehouse, tidy_feeds)
+    april, may = at("2025-04-01"), at("2025-05-01")
+
+    def folders_after(*rows):
+        land(tmp_path / "landing", "raw_sales", list(rows))
+        stream = read_landing(spark, str(tmp_path / "landing"), FEEDS["sales"].columns)
+        sales.current_sales_job().catch_up(warehouse, stream)
+        return warehouse.snapshot().tables["live.sales"].folders_of()
+
+    first = folders_after(sale("S1", sold_at=april), sale("S2", sold_at=may))
+    copy, loser, new = sale("S1", sold_at=april), sale("S2", sold_at=None), sale("S3", sold_at=may)
+    assert first < folders_after(copy, loser, new)
+    (untouched,) = first & folders_after(sale("S2", sold_at=may, quantity=2))
+    assert untouched.endswith("2025-04-01")
+    stored = warehouse.read("live.sales").select("sale_id", "quantity")
+    assert rows_of(stored) == [("S1", 1), ("S2", 2), ("S3", 1)]
+
+
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(
     spark, warehouse, small_feeds
 ):
     publish_products(warehouse, small_feeds)
     export, settings = FeedFolder(spark, small_feeds).export("sales"), spark.conf.getAll
-    query = sales.current_sales_job().start(replay(export), warehouse)
+    query = sales.current_sales_job().start(warehouse, replay(export))
     query.awaitTermination()
 
     batches = [progress.numInputRows for progress in query.recentProgress]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from balcao.session import literal_table
 from balcao.sources import scratch
 from balcao.sources.warehouse import (
+    NULL_PARTITION,
     ConcurrentChangeError,
     MissingTableError,
     Partitioning,
@@ -68,7 +69,7 @@ def test_replacing_partitions_leaves_the_others_in_place(spark, warehouse):
 
     assert set(rows_of(warehouse.read("a.t"))) == {(MAY, 1), (None, 4), (JULY, 5)}
     assert warehouse.snapshot().tables["a.t"].folders["2025-05-01"] == before["2025-05-01"]
-    replaced = [warehouse.root.uri_of(before[label][0]) for label in ("2025-06-01", "none")]
+    replaced = [warehouse.root.uri_of(before[label][0]) for label in ("2025-06-01", NULL_PARTITION)]
     assert warehouse.unused_folders() == replaced
     assert all(Path(folder).exists() for folder in replaced)
 
