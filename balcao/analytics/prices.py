@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions.money import percent_gap, total
 from balcao.gold.price_competitiveness import market_stats, position_in_market
-from balcao.operators.joins import lookup
+from balcao.operators.joins import lookup, note_hot_keys
 from balcao.operators.ordered import as_of_join, last_seen
 from balcao.operators.ranking import exact_quantiles
 from balcao.quality.rules import meets
@@ -69,7 +69,7 @@ def market_timeline(history: DataFrame) -> DataFrame:
 
     Each competitor counts with its latest price by then, however old.
     """
-    history = pin(history)
+    history = note_hot_keys(pin(history), ["product_id"])
     instants = history.select("product_id", "collected_at").distinct()
     entrants = history.groupBy(*QUOTES.key).agg(F.min("collected_at").alias("since"))
     present = lookup(instants, entrants, "product_id", "inner").where("collected_at >= since")

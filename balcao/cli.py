@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from balcao.plans.bronze import bronze_load, ingest_bronze, profile_bronze
+from balcao.plans.maintenance import compact
 from balcao.plans.refresh import full_refresh, silver_refresh
 from balcao.plans.result import JobFailedError, JobResult
 from balcao.plans.resume import RefreshAttempt
@@ -21,6 +22,7 @@ from balcao.reports.snapshots import refresh_reports
 from balcao.session import build_session
 from balcao.silver.competitor_prices import QUOTES
 from balcao.silver.sales import SALES
+from balcao.sources.catalog import register_views
 from balcao.sources.feeds import FEEDS, FeedFolder, Load
 from balcao.sources.warehouse import MissingTableError, Warehouse
 from balcao.streaming import ingest, monitor, quotes, sales, undercuts
@@ -48,6 +50,7 @@ _OPTIONS = {
     "--at": {"type": datetime.fromisoformat, "help": "UTC time to stamp reports with; default now"},
     "--run-id": {"required": True, "help": "give the same id again to resume a stopped run"},
     "--silver-only": {"action": "store_true", "help": "leave out the checks of gold"},
+    "--prefix": {"default": "", "help": "put this in front of each database's name"},
     "--sales": {"help": "landing folder of sales files"},
     "--quotes": {"help": "landing folder of quote files"},
     "--every": {"help": "keep running, with a batch at this interval, such as '10 minutes'"},
@@ -84,6 +87,8 @@ def _parser() -> argparse.ArgumentParser:
     add("resume", _resume, "--warehouse", "--from-feeds", "--run-id")
     add("audit", _audit, "--warehouse", "--silver-only")
     add("reports", _reports, "--warehouse", "--at")
+    add("register", _register, "--warehouse", "--prefix")
+    add("compact", _compact, "--warehouse")
     add("unused-folders", _unused_folders, "--warehouse")
     landing = ("--sales", "--quotes", "--every", "--files-per-batch")
     add("stream", _stream, "--warehouse", *landing).add_argument("job", choices=_STREAMS)
@@ -139,10 +144,19 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
     _finish(JobResult(refresh.summary(spark), refresh.problems))
 
 
+def _register(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Expose the published tables as views in Spark's catalog."""
+    _print_lines(register_views(Warehouse(spark, options.warehouse).snapshot(), options.prefix))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files that many appends have left."""
+    _print_lines(compact(Warehouse(spark, options.warehouse)))
+
+
 def _unused_folders(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that no published table uses any more."""
-    for folder in Warehouse(spark, options.warehouse).unused_folders():
-        print(folder)
+    _print_lines(Warehouse(spark, options.warehouse).unused_folders())
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -179,5 +193,10 @@ def _finish(result: JobResult) -> None:
     result.raise_on_failure()
 
 
+def _print_lines(lines: Sequence[str]) -> None:
+    for line in lines:
+        print(line)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)

@@ -60,7 +60,7 @@ def merge(
     # A new column has to reach every partition.
     if partitioning and table in release.tables and set(incoming.columns) <= set(stored.columns):
         touching = incoming = release.stash(table, incoming)
-        if partitioning.column not in keys:
+        if not partitioning.fixed_per_key:
             touching = union_all([matching(stored, incoming, keys), incoming])
         partitions = release.partitions_for(table, touching, partitioning)
 

@@ -3,16 +3,13 @@
 Neighbourhoods are only ever aggregated or joined, never gathered, so a hub is no obstacle.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.operators.joins import lookup
+from balcao.operators import joins
+from balcao.operators.joins import broadcast_if_few, lookup, note_hot_keys
 from balcao.sources.scratch import pin
 
-# Scores of up to this many nodes, a few dozen bytes each, are broadcast instead of shuffling edges.
-MAX_BROADCAST_NODES = 500_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -25,30 +22,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     remaining = pin(_both_ways(edges.select("node", "neighbour")))
     merges = []
-    for seed in count():
+    # Every node has an edge, so the number of edges bounds that of the nodes.
+    while edge_count := remaining.count():
         candidates = (
-            F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+            F.struct(F.xxhash64(F.lit(len(merges)), end).alias("hash"), F.col(end).alias("node"))
             for end in ("node", "neighbour")
         )
         least = F.min(F.least(*candidates))["node"]
-        merges.append(pin(remaining.groupBy("node").agg(least.alias("component"))))
-        contracted = _relabel(_relabel(remaining, "node", merges[-1]), "neighbour", merges[-1])
-        remaining = pin(contracted.where("node != neighbour").distinct())
-        if remaining.isEmpty():
-            break
-
-    components = merges.pop()
-    while merges:
-        components = _relabel(merges.pop(), "component", components)
+        merged = pin(remaining.groupBy("node").agg(least.alias("component")))
+        merges.append((merged, edge_count))
+        for end in ("node", "neighbour"):
+            remaining = _relabel(remaining, end, broadcast_if_few(merged, edge_count))
+        remaining = pin(remaining.where("node != neighbour").distinct())
+
+    components, at_most = remaining.toDF("node", "component"), 0
+    for merged, edge_count in reversed(merges):
+        components = _relabel(merged, "component", broadcast_if_few(components, at_most))
+        at_most = edge_count
     return components
 
 
-def page_rank(
-    edges: DataFrame,
-    iterations: int,
-    damping: float,
-    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
-) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each `node` with its `degree` and its weighted PageRank `score`; the scores add up to 1.
 
     Every edge must be listed once, with a positive `weight`.
@@ -57,22 +51,22 @@ def page_rank(
     nodes = pin(
         links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
     )
-    node_count = nodes.count()
-    scores = nodes.select("node", F.try_divide(F.lit(1.0), F.lit(node_count)).alias("score"))
+    node_count = max(nodes.count(), 1)
 
     def by_node(rows: DataFrame, values: DataFrame) -> DataFrame:
-        if node_count <= max_broadcast_nodes:
-            return rows.join(F.broadcast(values), "node")
-        return lookup(rows, values, "node", "inner")
+        return lookup(rows, broadcast_if_few(values, node_count), "node", "inner")
 
     shares = pin(by_node(links, nodes).selectExpr("node", "neighbour", "weight / strength share"))
-    for iteration in range(1, iterations + 1 if node_count else 0):
-        received = F.sum(F.col("score") * F.col("share"))
-        scores = (
-            by_node(shares, scores)
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(((1 - damping) / node_count + damping * received).alias("score"))
-        )
+    if node_count <= joins.MAX_BROADCAST_ROWS:
+        # The scores come to the edges, so if those lie with their receiver, nothing else moves.
+        shares = shares.repartition("neighbour")
+    else:
+        shares = note_hot_keys(shares, ["node"])
+
+    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
+    next_score = (1 - damping) / node_count + damping * F.sum(F.col("score") * F.col("share"))
+    for iteration in range(1, iterations + 1):
+        scores = by_node(shares, scores).groupBy("neighbour").agg(next_score).toDF("node", "score")
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = pin(scores)
     return by_node(nodes, scores).select("node", "degree", "score")

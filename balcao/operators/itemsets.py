@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.operators.joins import lookup, union_all
+from balcao.operators.joins import broadcast_if_few, lookup, union_all
 from balcao.operators.ranking import top_within
 from balcao.sources.scratch import pin
 
@@ -54,11 +54,12 @@ class Baskets:
             .drop(*basket)
         )
         large_keys = gathered.where("items IS NULL").selectExpr("_large AS basket")
-        if large_keys.isEmpty():
+        large_count = large_keys.count()
+        if not large_count:
             return cls(gathered.select("items"), None)
         members = rows.select(F.struct(*basket).alias("basket"), F.col(item).alias("item"))
-        large = lookup(members, large_keys, "basket", "left_semi").distinct()
-        return cls(gathered.select("items"), pin(large))
+        large = lookup(members, broadcast_if_few(large_keys, large_count), "basket", "left_semi")
+        return cls(gathered.select("items"), pin(large.distinct()))
 
     def item_support(self) -> DataFrame:
         """For each `item`, the number of baskets that hold it, as `support`."""

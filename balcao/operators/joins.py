@@ -18,13 +18,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.session import estimated_bytes
+from balcao.session import is_small
 
 # A key is hot if it holds at least one row in this many, so there are at most this many of them.
 HOT_KEY_ONE_IN = 200
 
-# A smaller table cannot overload a task, however its keys are distributed.
-MIN_BYTES_FOR_SKEW = 16 * 2**20
+# Up to this many narrow rows, such as ids with a number, are broadcast once they are counted.
+MAX_BROADCAST_ROWS = 500_000
 
 _SAMPLE_SHARE = 0.01
 
@@ -32,16 +32,14 @@ _HOT_KEYS = "hot_keys"
 _SPREAD = "_spread"
 
 
-def note_hot_keys(
-    rows: DataFrame, columns: Sequence[str], min_bytes: int = MIN_BYTES_FOR_SKEW
-) -> DataFrame:
+def note_hot_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The same rows, with the hot values of text or integer keys noted in the columns' metadata.
 
     The note is a statistic, estimated from a sample. It stays with the column through later
     steps and into stored tables, and it affects only how the work of a join is divided.
     """
     unknown = [name for name in columns if _HOT_KEYS not in rows.schema[name].metadata]
-    if not unknown or estimated_bytes(rows) < min_bytes:
+    if not unknown or is_small(rows):
         return rows
     sample = rows.select(*unknown).sample(_SAMPLE_SHARE, seed=0)
     commonest = (f"approx_top_k(`{name}`, {HOT_KEY_ONE_IN}, 2000)" for name in unknown)
@@ -61,6 +59,14 @@ def lookup(
     return facts.join(dimension, [_SPREAD, *names], how).drop(_SPREAD)
 
 
+def broadcast_if_few(narrow_rows: DataFrame, at_most: int) -> DataFrame:
+    """Ask for a broadcast if a count has shown the rows to be few, and otherwise change nothing.
+
+    Spark cannot tell the size of a checkpoint, and would shuffle both sides before it found out.
+    """
+    return F.broadcast(narrow_rows) if at_most <= MAX_BROADCAST_ROWS else narrow_rows
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`. Here null equals null."""
     return _filter_by_key(rows, others, keys, "left_semi")

@@ -1,0 +1,25 @@
+"""Housekeeping for tables that streams and daily loads keep appending to."""
+
+from balcao.sources.warehouse import Partitioning, Warehouse
+
+MAX_FOLDERS_PER_PARTITION = 32
+
+
+def compact(warehouse: Warehouse, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> list[str]:
+    """Rewrite each partition that many appends have scattered; return the tables concerned.
+
+    No row changes. Run it while those tables' jobs are idle: whichever publishes second fails.
+    """
+    compacted = []
+    with warehouse.begin() as release:
+        for name, table in list(release.tables.items()):
+            scattered = [label for label, kept in table.folders.items() if len(kept) > max_folders]
+            if scattered:
+                rows = release.read(name, scattered)
+                if table.partitioned_by:
+                    layout = Partitioning.gathered(table.partitioned_by)
+                else:
+                    rows, layout = rows.hint("rebalance"), None
+                release.replace_partitions(name, rows, layout, scattered)
+                compacted.append(name)
+    return compacted

@@ -76,16 +76,10 @@ def rule_counts(rules: Sequence[Rule]) -> list[Column]:
 
 def rule_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule, from one scan: `rule_name`, `severity`, `checked_rows`, `violations`."""
-    per_rule = [
-        F.struct(
-            F.lit(rule.name).alias("rule_name"),
-            F.lit(rule.severity).alias("severity"),
-            F.col("row_count").alias("checked_rows"),
-            F.col(rule.name).alias("violations"),
-        )
-        for rule in rules
-    ]
-    return rows.agg(*rule_counts(rules)).select(F.inline(F.array(*per_rule)))
+    per_rule = ", ".join(f"'{r.name}', '{r.severity}', row_count, `{r.name}`" for r in rules)
+    return rows.agg(*rule_counts(rules)).selectExpr(
+        f"stack({len(rules)}, {per_rule}) AS (rule_name, severity, checked_rows, violations)"
+    )
 
 
 def _breaks(rule: Rule) -> Column:

@@ -28,6 +28,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 MAX_CONCURRENT_JOBS = 8
+SMALL_BYTES = 16 * 2**20
 
 
 def build_session(app_name: str = "balcao", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -69,9 +70,9 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> lis
     return list(map_concurrently(spark, lambda action: action(), actions).values())
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner assumes for the rows. Nothing is read."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner's estimate says that the rows would fit into one task with ease."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < SMALL_BYTES
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -44,20 +44,20 @@ class Partitioning:
     """Splits a table into folders, so that each can be replaced by itself.
 
     Attributes:
-        column: The column that decides a row's partition.
-        expression: SQL that computes the partition from that column.
+        expression: SQL that computes a row's partition.
         gather: Brings each partition's rows together before they are written, if the partitions
             are too many for every task to write a file to each.
+        fixed_per_key: Whether the partition follows from the table's key, so that no row moves.
     """
 
-    column: str
     expression: str
     gather: Callable[[DataFrame], DataFrame] | None = None
+    fixed_per_key: bool = False
 
     @classmethod
     def by_month(cls, column: str) -> "Partitioning":
         """One partition per calendar month. Months are few and large, so nothing is shuffled."""
-        return cls(column, f"trunc(date({column}), 'month')")
+        return cls(f"trunc(date({column}), 'month')")
 
     @classmethod
     def by_day(cls, column: str) -> "Partitioning":
@@ -67,13 +67,17 @@ class Partitioning:
             # The cost is in opening files, so keep every core busy however few bytes there are.
             return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, _PARTITION)
 
-        return cls(column, f"date({column})", gather)
+        return cls(f"date({column})", gather)
 
     @classmethod
-    def by_bucket(cls, column: str, buckets: int) -> "Partitioning":
-        """A fixed number of partitions, by a hash of a key."""
-        bucket = f"pmod(xxhash64({column}), {buckets})"
-        return cls(column, bucket, lambda rows: rows.hint("rebalance", _PARTITION))
+    def by_bucket(cls, key_column: str, buckets: int) -> "Partitioning":
+        """A fixed number of partitions, by a hash of a column of the table's key."""
+        return replace(cls.gathered(f"pmod(xxhash64({key_column}), {buckets})"), fixed_per_key=True)
+
+    @classmethod
+    def gathered(cls, expression: str) -> "Partitioning":
+        """Partitions by any expression, each written as few, evenly sized files."""
+        return cls(expression, lambda rows: rows.hint("rebalance", _PARTITION))
 
     def label(self) -> Column:
         """The name of the partition that a row belongs to, as Spark writes it in a folder name."""
@@ -272,14 +276,6 @@ class Warehouse:
             manifest = {name: asdict(table) for name, table in {**tables, **changed}.items()}
             self.root.create_text(f"{_MANIFESTS}/{number + 1:012}.json", json.dumps(manifest))
 
-    def create_views(self) -> list[str]:
-        """Expose the published tables to SQL as temporary views such as `gold_sales_by_time`."""
-        snapshot = self.snapshot()
-        views = {name.replace(".", "_"): name for name in snapshot.tables}
-        for view, name in views.items():
-            snapshot.read(name).createOrReplaceTempView(view)
-        return sorted(views)
-
     def unused_folders(self) -> list[str]:
         """The folders of published tables that hold only replaced or unpublished rows.
 

@@ -8,6 +8,7 @@ import pytest
 from balcao.session import build_session
 from balcao.sources.warehouse import Warehouse
 from tests import samples
+from tests.scale import nothing_is_small
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +51,12 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def as_if_large(spark):
+    with nothing_is_small(spark):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

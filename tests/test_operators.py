@@ -28,6 +28,12 @@ def many_slices(configure):
     )
 
 
+@pytest.fixture(params=["as small", "as large"])
+def either_scale(request):
+    if request.param == "as large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture
 def skewed(spark, many_slices):
     """Half of the rows are in one team. Teams and amounts may be null, and amounts often tie."""
@@ -37,7 +43,7 @@ def skewed(spark, many_slices):
     return literal_table(spark, chance.sample(rows, len(rows)), COLUMNS)
 
 
-def test_dedupe_keeps_the_greatest_version_with_nulls_lowest(spark):
+def test_dedupe_keeps_the_greatest_version_with_nulls_lowest(spark, either_scale):
     rows = [("a", 1, 9), ("a", 2, None), ("a", 2, 1), ("a", None, 99), (None, 1, 1), (None, 1, 1)]
     for order in (rows, rows[::-1]):
         kept = dedupe.dedupe_by_key(literal_table(spark, order, COLUMNS), ["team"], ["id", "amount"])
@@ -155,7 +161,7 @@ def test_enormous_baskets_count_without_being_expanded(spark):
     assert sorted(rows_of(pairs)) == [(1, 2, 2), (29_998, 29_999, 2)]
 
 
-def test_components_join_long_chains_and_stars(spark):
+def test_components_join_long_chains_and_stars(spark, either_scale):
     chain = [(node, node + 1) for node in range(150)]
     star = [(leaf, 1000) for leaf in range(1001, 1100)]
     edges = literal_table(spark, [*chain, *star, (-1, -2)], "node int, neighbour int")
@@ -165,8 +171,7 @@ def test_components_join_long_chains_and_stars(spark):
     assert sorted(members.values(), key=min) == [{-2, -1}, {*range(151)}, {*range(1000, 1100)}]
 
 
-@pytest.mark.parametrize("max_broadcast_nodes", [0, 100])
-def test_page_rank_equals_plain_iteration(spark, max_broadcast_nodes):
+def test_page_rank_equals_plain_iteration(spark, either_scale):
     edges = [(1, 2, 5), (1, 3, 1), (1, 4, 2), (3, 4, 2), (5, 6, 9)]
     links = edges + [(b, a, weight) for a, b, weight in edges]
     strength = {node: sum(w for a, _, w in links if a == node) for node in range(1, 7)}
@@ -177,5 +182,5 @@ def test_page_rank_equals_plain_iteration(spark, max_broadcast_nodes):
             for node in scores
         }
     table = literal_table(spark, edges, "node int, neighbour int, weight int")
-    ranked = graph.page_rank(table, 6, 0.85, max_broadcast_nodes)
+    ranked = graph.page_rank(table, 6, 0.85)
     assert dict(rows_of(ranked.select("node", "score"))) == pytest.approx(scores)

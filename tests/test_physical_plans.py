@@ -49,13 +49,13 @@ def test_a_hot_key_is_split_even_between_steps_on_the_same_key(spark, hot_facts,
 @pytest.mark.parametrize("join", [lookup, matching, not_matching])
 @pytest.mark.parametrize("hot_key", ["key", "nullif(key, 0)"])
 def test_a_noted_hot_key_is_salted_without_adaptive_execution(
-    spark, hot_facts, warehouse, configure, join, hot_key
+    spark, hot_facts, warehouse, configure, as_if_large, join, hot_key
 ):
     configure({"spark.sql.adaptive.enabled": "false"})
     facts = hot_facts.withColumn("key", F.expr(hot_key))
     dimension = spark.range(900).selectExpr("id AS key", "-id AS label")
     with warehouse.begin() as release:
-        release.write("demo.facts", note_hot_keys(facts, ["key"], min_bytes=0))
+        release.write("demo.facts", note_hot_keys(facts, ["key"]))
 
     salted = join(warehouse.read("demo.facts"), dimension, ["key"])
     assert_same(salted, join(facts, dimension, ["key"]))
@@ -63,7 +63,7 @@ def test_a_noted_hot_key_is_salted_without_adaptive_execution(
     assert busiest_task < 120_000 / 6
 
 
-def test_copies_are_thinned_out_before_the_shuffle(hot_facts, capsys):
+def test_copies_are_thinned_out_before_the_shuffle(hot_facts, as_if_large, capsys):
     plan = final_plan(dedupe_by_key(hot_facts, ["key"], ["payload"]), capsys)
     assert "row_number(), 1, Partial" in plan
 

@@ -9,8 +9,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from balcao.plans.maintenance import compact
 from balcao.session import literal_table
 from balcao.sources import scratch
+from balcao.sources.catalog import register_views
 from balcao.sources.warehouse import (
     NULL_PARTITION,
     ConcurrentChangeError,
@@ -92,12 +94,33 @@ def test_jobs_may_overlap_unless_they_change_the_same_table(spark, warehouse):
     assert warehouse.snapshot().tables == first.tables | second.tables
 
 
-def test_tables_of_another_format_can_be_queried_with_sql(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "with space"), file_format="orc")
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_registered_tables_can_be_queried_with_sql(spark, tmp_path, file_format):
+    warehouse = Warehouse(spark, str(tmp_path / "with space"), file_format)
+    rows = days(spark, (MAY, 1), (JUNE, 2)).withMetadata("amount", {"comment": "In reais"})
     with warehouse.begin() as release:
-        release.write("demo.numbers", spark.range(4))
-    assert warehouse.create_views() == ["demo_numbers"]
-    assert spark.sql("SELECT sum(id) FROM demo_numbers").first()[0] == 6
+        release.write("a.empty", rows.limit(0), BY_MONTH)
+        release.write("a.whole", rows)
+        release.write("a.b.split", rows, BY_MONTH)
+        release.append("a.b.split", rows, BY_MONTH)
+
+    views = register_views(warehouse.snapshot(), "demo_")
+    assert views == ["demo_a_b.split", "demo_a.empty", "demo_a.whole"]
+    assert [spark.sql(f"SELECT sum(amount) FROM {view}").first()[0] for view in views] == [6, None, 3]
+    assert spark.catalog.listColumns("demo_a_b.split")[1].description == "In reais"
+
+
+@pytest.mark.parametrize("partitioning", [None, BY_MONTH])
+def test_compaction_keeps_rows_and_notes(spark, warehouse, partitioning):
+    for amount in range(3):
+        with warehouse.begin({"batch": amount}) as release:
+            release.append("a.t", days(spark, (MAY, amount)), partitioning)
+
+    assert compact(warehouse, max_folders=3) == []
+    assert compact(warehouse, max_folders=2) == ["a.t"]
+    assert rows_of(warehouse.read("a.t")) == [(MAY, 0), (MAY, 1), (MAY, 2)]
+    assert len(warehouse.read("a.t").inputFiles()) == 1
+    assert warehouse.snapshot().tables["a.t"].notes == {"batch": 2}
 
 
 def test_scratch_data_goes_where_the_session_says():
