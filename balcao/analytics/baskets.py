@@ -21,8 +21,8 @@ def product_pairs(baskets: Baskets, min_checkouts: int = 2) -> DataFrame:
     (pairs,) = frequent_itemsets(baskets, min_checkouts, max_size=2)
     pairs = pairs.toDF("product_a", "product_b", "pair_checkouts")
     support = baskets.item_support()
-    for side in "ab":
-        pairs = lookup(pairs, support.toDF(f"product_{side}", f"{side}_checkouts"), f"product_{side}")
+    pairs = lookup(pairs, support.toDF("product_a", "a_checkouts"), "product_a")
+    pairs = lookup(pairs, support.toDF("product_b", "b_checkouts"), "product_b")
     all_checkouts = baskets.arrays.agg(F.count("*")).scalar()
     by_chance = F.expr("double(a_checkouts) * b_checkouts")
     return pairs.select(

@@ -96,7 +96,7 @@ def market_price_at_sale(sales: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def competitor_scorecard(quotes: DataFrame, products: DataFrame) -> DataFrame:
-    """Per competitor: products quoted, undercut, cheapest and suspect, and the median price ratio."""
+    """Per competitor: products quoted, undercut, cheapest and suspect, and its median ratio."""
     compared = pin(
         attach_own_price(quotes, products)
         .where("competitor_price > 0 AND our_price > 0")
@@ -113,8 +113,8 @@ def competitor_scorecard(quotes: DataFrame, products: DataFrame) -> DataFrame:
             F.count_if("suspect_price").alias("suspect_count"),
         )
     )
-    middles = exact_quantiles(compared, ["competitor"], "ratio", {"middle": Fraction(1, 2)})
-    medians = middles.selectExpr("competitor AS shop", "(middle.low + middle.high) / 2 median_ratio")
+    halves = exact_quantiles(compared, ["competitor"], "ratio", {"half": Fraction(1, 2)})
+    medians = halves.selectExpr("competitor AS shop", "(half.low + half.high) / 2 AS median_ratio")
     return counts.join(medians, F.expr("competitor <=> shop")).drop("shop")
 
 

@@ -195,7 +195,8 @@ def top_products_by_region(
     monthly = revenue_by(
         located.withColumn("sale_month", F.trunc("sale_date", "month")), *chart, "product_id"
     )
-    ranked = pin(rank_within(monthly, chart, largest_first("revenue", "product_id"), "revenue_rank"))
+    best_first = largest_first("revenue", "product_id")
+    ranked = pin(rank_within(monthly, chart, best_first, "revenue_rank"))
     top = top_by_rank(ranked, "revenue_rank", k)
     month_before = lookup(ranked, top, "product_id", "left_semi").selectExpr(
         "struct(region, add_months(sale_month, 1) AS sale_month, product_id) AS entry",

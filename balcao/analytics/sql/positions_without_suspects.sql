@@ -6,7 +6,9 @@ WITH plausible AS (
             AS mean,
         min(price) AS low,
         max(price) AS high
-    FROM (SELECT *, if(suspect_price, NULL, competitor_price) AS price FROM silver_competitor_prices)
+    FROM (
+        SELECT *, if(suspect_price, NULL, competitor_price) AS price FROM silver_competitor_prices
+    )
     GROUP BY product_id
 )
 SELECT

@@ -10,13 +10,14 @@ from balcao.sources.warehouse import Release
 
 FLAG_CORRECTIONS = "quality.sale_flag_corrections"
 
+_OLD_FLAGS = {"product_registered": "was_registered", "sold_before_listing": "was_before_listing"}
+
 
 def flag_corrections(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The sales whose flags disagree with the catalogue, with the old and the right flags."""
-    old_names = {"product_registered": "was_registered", "sold_before_listing": "was_before_listing"}
     return (
-        flag_sales(sales.withColumnsRenamed(old_names), products)
-        .where(" OR ".join(f"{new} IS DISTINCT FROM {old}" for new, old in old_names.items()))
+        flag_sales(sales.withColumnsRenamed(_OLD_FLAGS), products)
+        .where(" OR ".join(f"{new} IS DISTINCT FROM {old}" for new, old in _OLD_FLAGS.items()))
         .select(
             "sale_id",
             "product_id",
@@ -43,6 +44,6 @@ def backfill_sale_flags(release: Release) -> DataFrame:
 
 
 def backfill_quote_flags(release: Release) -> None:
-    """Judge every stored quote against our present price."""
+    """Flag every stored quote against our present price."""
     reflagged = flag_quotes(release.read(QUOTES.table), release.read(PRODUCTS.table))
     release.write(QUOTES.table, reflagged.select(*QUOTES.columns))

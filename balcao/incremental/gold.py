@@ -12,8 +12,9 @@ from balcao.incremental.merge import Merged
 from balcao.operators.joins import matching, not_matching, union_all
 from balcao.silver.customers import CUSTOMERS
 from balcao.silver.sales import SALES
+from balcao.sources.partitioning import Partitioning
 from balcao.sources.scratch import pin
-from balcao.sources.warehouse import Partitioning, Release
+from balcao.sources.warehouse import Release
 
 # A date holds one row per hour and channel, whatever the number of sales.
 TIME_TABLE_BY_DATE = Partitioning.by_day("sale_date")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from balcao.operators.dedupe import dedupe_by_key
 from balcao.operators.joins import matching, union_all
-from balcao.sources.warehouse import Partitioning, Release
+from balcao.sources.partitioning import Partitioning
+from balcao.sources.warehouse import Release
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,8 @@ from balcao.silver.entity import Entity
 from balcao.silver.products import PRODUCTS
 from balcao.silver.sales import SALES
 from balcao.sources.feeds import ARRIVED_AT
-from balcao.sources.warehouse import Partitioning, Release
+from balcao.sources.partitioning import Partitioning
+from balcao.sources.warehouse import Release
 
 UPDATED_AT = "updated_at"
 

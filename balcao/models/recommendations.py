@@ -110,7 +110,7 @@ def _popularity(products: DataFrame, bought: DataFrame) -> DataFrame:
 
 
 def _interests(owned: DataFrame, customers: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The `purchases` of each customer per category, and under a null category in the whole shop."""
+    """Each customer's `purchases` per category and, under a null category, in the whole shop."""
     purchases = lookup(owned, catalogue, "product_id", "inner").selectExpr(
         "customer_id", "explode(array(category, NULL)) AS category", "product_id"
     )
@@ -147,11 +147,11 @@ def _score(candidates: DataFrame) -> DataFrame:
         "best_seller": F.col("shop_share") * IMAGINARY_PURCHASES,
     }
     largest = F.greatest(*parts.values())
-    reason = first_label({name: (part == largest) & (part > 0) for name, part in parts.items()}, "new")
+    reasons = {name: (part == largest) & (part > 0) for name, part in parts.items()}
     return candidates.select(
         "customer_id",
         "product_id",
         "category",
         sum(parts.values()).alias("score"),
-        reason.alias("reason"),
+        first_label(reasons, "never_sold").alias("reason"),
     )

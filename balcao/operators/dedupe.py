@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from balcao.session import is_small
+from balcao.operators.sizes import is_small
 
 
 def dedupe_by_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:

@@ -6,8 +6,8 @@ Neighbourhoods are only ever aggregated or joined, never gathered, so a hub is n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.operators import joins
-from balcao.operators.joins import broadcast_if_few, lookup, note_hot_keys
+from balcao.operators.joins import lookup, note_hot_keys
+from balcao.operators.sizes import are_few, broadcast_if_few
 from balcao.sources.scratch import pin
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -57,7 +57,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         return lookup(rows, broadcast_if_few(values, node_count), "node", "inner")
 
     shares = pin(by_node(links, nodes).selectExpr("node", "neighbour", "weight / strength share"))
-    if node_count <= joins.MAX_BROADCAST_ROWS:
+    if are_few(edges.sparkSession, node_count):
         # The scores come to the edges, so if those lie with their receiver, nothing else moves.
         shares = shares.repartition("neighbour")
     else:

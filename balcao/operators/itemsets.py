@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.operators.joins import broadcast_if_few, lookup, union_all
+from balcao.operators.joins import lookup, union_all
 from balcao.operators.ranking import top_within
+from balcao.operators.sizes import broadcast_if_few
 from balcao.sources.scratch import pin
 
 MAX_ARRAY_ROWS = 64

@@ -18,14 +18,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.session import is_small
+from balcao.operators.sizes import is_small
 
 # A key is hot if it holds at least one row in this many, so there are at most this many of them.
 HOT_KEY_ONE_IN = 200
-
-# Up to this many narrow rows, such as ids with a number, are broadcast once they are counted.
-MAX_BROADCAST_ROWS = 500_000
-
 _SAMPLE_SHARE = 0.01
 
 _HOT_KEYS = "hot_keys"
@@ -59,14 +55,6 @@ def lookup(
     return facts.join(dimension, [_SPREAD, *names], how).drop(_SPREAD)
 
 
-def broadcast_if_few(narrow_rows: DataFrame, at_most: int) -> DataFrame:
-    """Ask for a broadcast if a count has shown the rows to be few, and otherwise change nothing.
-
-    Spark cannot tell the size of a checkpoint, and would shuffle both sides before it found out.
-    """
-    return F.broadcast(narrow_rows) if at_most <= MAX_BROADCAST_ROWS else narrow_rows
-
-
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`. Here null equals null."""
     return _filter_by_key(rows, others, keys, "left_semi")

@@ -1,6 +1,7 @@
 """Housekeeping for tables that streams and daily loads keep appending to."""
 
-from balcao.sources.warehouse import Partitioning, Warehouse
+from balcao.sources.partitioning import Partitioning
+from balcao.sources.warehouse import Warehouse
 
 MAX_FOLDERS_PER_PARTITION = 32
 

@@ -29,7 +29,8 @@ sizes (stage, name, row_count, revenue) AS (
     SELECT 'quarantine', 'competitor_prices', count(arrived_at), NULL
     FROM quote_versions WHERE NOT is_valid
     UNION ALL SELECT 'gold', 'sales_by_time', count(*), sum(revenue) FROM incremental_sales_by_time
-    UNION ALL SELECT 'gold', 'sales_by_product', count(DISTINCT [product_id]), sum(revenue) FROM sales
+    UNION ALL
+    SELECT 'gold', 'sales_by_product', count(DISTINCT [product_id]), sum(revenue) FROM sales
     UNION ALL SELECT 'gold', 'sales_detail', count(*), sum(revenue) FROM sales
     UNION ALL
     SELECT 'gold', 'customer_segments', count(*), sum(revenue) FROM incremental_customer_segments

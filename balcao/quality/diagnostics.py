@@ -63,7 +63,7 @@ def label_variants(load: Load) -> DataFrame:
     the one in most raw rows, or the first in sort order among equals.
     """
     labels = union_all(
-        load(feed).unpivot([], list(columns), "column_name", "label").withColumn("feed", F.lit(feed))
+        load(feed).withColumn("feed", F.lit(feed)).unpivot("feed", columns, "column_name", "label")
         for feed, columns in _LABEL_COLUMNS.items()
     )
     spellings = pin(

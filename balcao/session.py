@@ -28,10 +28,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 MAX_CONCURRENT_JOBS = 8
-SMALL_BYTES = 16 * 2**20
 
 
-def build_session(app_name: str = "balcao", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "balcao", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by `settings`."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
@@ -70,11 +71,6 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> lis
     return list(map_concurrently(spark, lambda action: action(), actions).values())
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner's estimate says that the rows would fit into one task with ease."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < SMALL_BYTES
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few rows as a DataFrame that lives in the plan, so no Python worker starts for it."""
     schema = StructType.fromDDL(columns)

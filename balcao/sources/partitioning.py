@@ -1,0 +1,61 @@
+"""The ways in which a stored table can be split into folders."""
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The column that a table is split by while it is written, and Spark's folder name for its null.
+PARTITION = "partition"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """Splits a table into folders, so that each can be replaced by itself.
+
+    Attributes:
+        expression: SQL that computes a row's partition.
+        gather: Brings each partition's rows together before they are written, if the partitions
+            are too many for every task to write a file to each.
+        fixed_per_key: Whether the partition follows from the table's key, so that no row moves.
+    """
+
+    expression: str
+    gather: Callable[[DataFrame], DataFrame] | None = None
+    fixed_per_key: bool = False
+
+    @classmethod
+    def by_month(cls, column: str) -> "Partitioning":
+        """One partition per calendar month. Months are few and large, so nothing is shuffled."""
+        return cls(f"trunc(date({column}), 'month')")
+
+    @classmethod
+    def by_day(cls, column: str) -> "Partitioning":
+        """One partition, of a single file, per calendar day. For tables of daily totals."""
+
+        def gather(rows: DataFrame) -> DataFrame:
+            # The cost is in opening files, so keep every core busy however few bytes there are.
+            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, PARTITION)
+
+        return cls(f"date({column})", gather)
+
+    @classmethod
+    def by_bucket(cls, key_column: str, buckets: int) -> "Partitioning":
+        """A fixed number of partitions, by a hash of a column of the table's key."""
+        return replace(cls.gathered(f"pmod(xxhash64({key_column}), {buckets})"), fixed_per_key=True)
+
+    @classmethod
+    def gathered(cls, expression: str) -> "Partitioning":
+        """Partitions by any expression, each written as few, evenly sized files."""
+        return cls(expression, lambda rows: rows.hint("rebalance", PARTITION))
+
+    def label(self) -> Column:
+        """The name of the partition that a row belongs to, as Spark writes it in a folder name."""
+        return F.expr(f"coalesce(string({self.expression}), '{NULL_PARTITION}')")
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows, ready to be written, with their partition as a further column."""
+        labelled = rows.withColumn(PARTITION, F.expr(self.expression))
+        return self.gather(labelled) if self.gather else labelled

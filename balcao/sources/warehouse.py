@@ -10,24 +10,23 @@ Nothing is ever deleted, since readers may still be scanning an earlier version.
 """
 
 import json
+import re
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from balcao.sources.folder import Folder
+from balcao.sources.partitioning import PARTITION, Partitioning
 from balcao.sources.scratch import new_folder
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 _MANIFESTS = "_manifests"
-_PARTITION = "partition"
 _WHOLE_TABLE = ""
+_VERSION_FOLDER = re.compile(r"/[0-9a-f]{32}$")
 _PUBLISHING = threading.Lock()
 
 
@@ -39,56 +38,6 @@ class ConcurrentChangeError(RuntimeError):
     """Another job published a table while this job was changing it."""
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """Splits a table into folders, so that each can be replaced by itself.
-
-    Attributes:
-        expression: SQL that computes a row's partition.
-        gather: Brings each partition's rows together before they are written, if the partitions
-            are too many for every task to write a file to each.
-        fixed_per_key: Whether the partition follows from the table's key, so that no row moves.
-    """
-
-    expression: str
-    gather: Callable[[DataFrame], DataFrame] | None = None
-    fixed_per_key: bool = False
-
-    @classmethod
-    def by_month(cls, column: str) -> "Partitioning":
-        """One partition per calendar month. Months are few and large, so nothing is shuffled."""
-        return cls(f"trunc(date({column}), 'month')")
-
-    @classmethod
-    def by_day(cls, column: str) -> "Partitioning":
-        """One partition, of a single file, per calendar day. For tables of daily totals."""
-
-        def gather(rows: DataFrame) -> DataFrame:
-            # The cost is in opening files, so keep every core busy however few bytes there are.
-            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, _PARTITION)
-
-        return cls(f"date({column})", gather)
-
-    @classmethod
-    def by_bucket(cls, key_column: str, buckets: int) -> "Partitioning":
-        """A fixed number of partitions, by a hash of a column of the table's key."""
-        return replace(cls.gathered(f"pmod(xxhash64({key_column}), {buckets})"), fixed_per_key=True)
-
-    @classmethod
-    def gathered(cls, expression: str) -> "Partitioning":
-        """Partitions by any expression, each written as few, evenly sized files."""
-        return cls(expression, lambda rows: rows.hint("rebalance", _PARTITION))
-
-    def label(self) -> Column:
-        """The name of the partition that a row belongs to, as Spark writes it in a folder name."""
-        return F.expr(f"coalesce(string({self.expression}), '{NULL_PARTITION}')")
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows, ready to be written, with their partition as a further column."""
-        labelled = rows.withColumn(_PARTITION, F.expr(self.expression))
-        return self.gather(labelled) if self.gather else labelled
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A manifest's entry for one table. `notes` is what the jobs that wrote it left for later."""
@@ -228,7 +177,7 @@ class Release(Snapshot):
         if partitioning is None:
             rows.write.save(root.uri_of(folder), file_format)
             return {_WHOLE_TABLE: [folder]}
-        writer = partitioning.arrange(rows).write.partitionBy(_PARTITION)
+        writer = partitioning.arrange(rows).write.partitionBy(PARTITION)
         writer.save(root.uri_of(folder), file_format)
         return {
             unquote(child.partition("=")[2]): [f"{folder}/{child}"] for child in root.names(folder)
@@ -279,13 +228,14 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The folders of published tables that hold only replaced or unpublished rows.
 
-        The folders of a job that is still running are among them, so remove only old ones.
+        A running job may be about to publish one, and an earlier reader may still be scanning
+        one. So remove only a folder that was already listed longer ago than any job runs.
         """
         unused = []
         for name, table in self.snapshot().tables.items():
             live = table.folders_of()
             partly_live = {folder.rpartition("/")[0] for folder in live}
-            for version in self._children(_table_folder(name)):
+            for version in filter(_VERSION_FOLDER.search, self._children(_table_folder(name))):
                 candidates = self._children(version) if version in partly_live else [version]
                 unused += [self.root.uri_of(path) for path in candidates if path not in live]
         return unused

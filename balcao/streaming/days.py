@@ -1,0 +1,33 @@
+"""The calendar days that a batch touches, for reading no more of a table than those."""
+
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Days:
+    """A set of dates. However many rows a batch has, the calendar keeps this small."""
+
+    dates: frozenset[date]
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "Days":
+        """The distinct values of a date column that is never null."""
+        return cls(frozenset(day for (day,) in rows.select(column).distinct().collect()))
+
+    def with_neighbours(self) -> "Days":
+        """These days, and the one before and after each."""
+        return Days(frozenset(day + timedelta(step) for day in self.dates for step in (-1, 0, 1)))
+
+    @property
+    def months(self) -> set[str]:
+        """The partitions that hold these days in a table that is split by month."""
+        return {day.replace(day=1).isoformat() for day in self.dates}
+
+    def include(self, column: str) -> Column:
+        """Whether a date or time falls on one of these days."""
+        listed = ", ".join(f"DATE '{day}'" for day in sorted(self.dates))
+        return F.expr(f"date({column}) IN ({listed})" if listed else "false")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -48,21 +49,11 @@ class StreamJob:
         self, warehouse: Warehouse, *streams: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Run a batch every `interval`, such as "10 minutes"; without one, stop when caught up."""
-
-        def commit(batch: DataFrame, number: int) -> None:
-            query = f"stream {warehouse.spark.sparkContext.getLocalProperty(_QUERY_ID)}"
-            with warehouse.begin({query: number}) as release:
-                if all(table.notes.get(query, -1) < number for table in release.tables.values()):
-                    self.apply(release, batch)
-                else:
-                    # Spark's own state moves on only if the batch is computed.
-                    batch.write.format("noop").mode("append").save()
-
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
-            .foreachBatch(commit)
+            .foreachBatch(partial(self._commit, warehouse))
             .option("checkpointLocation", warehouse.root.uri_of(f"_streams/{self.table}"))
             .trigger(**trigger)
         )
@@ -73,3 +64,18 @@ class StreamJob:
         """Apply everything that has arrived since the last run, and return the table."""
         self.start(warehouse, *streams).awaitTermination()
         return warehouse.read(self.table)
+
+    def _commit(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
+        stream = warehouse.spark.sparkContext.getLocalProperty(_QUERY_ID)
+        with warehouse.begin({"stream": stream, "batch": number}) as release:
+            stored = release.tables.get(self.table)
+            if stored and stored.notes.get("stream") != stream:
+                raise RuntimeError(
+                    f"{self.table} was not written from this checkpoint, so the stream would add "
+                    "rows to it again. Restore the checkpoint, or start in a new warehouse."
+                )
+            if stored and stored.notes["batch"] >= number:
+                # Spark's own state moves on only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                self.apply(release, batch)

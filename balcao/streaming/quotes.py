@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 
 from balcao.gold.price_competitiveness import market_positions
 from balcao.incremental.merge import merge
-from balcao.operators.joins import not_matching
+from balcao.operators.joins import not_matching, note_hot_keys
 from balcao.quality.rules import meets
 from balcao.silver.competitor_prices import QUOTES, attach_own_price
 from balcao.silver.products import PRODUCTS
-from balcao.sources.warehouse import Partitioning, Release
+from balcao.sources.partitioning import Partitioning
+from balcao.sources.warehouse import Release
 from balcao.streaming.job import DEFAULT_BUCKETS, StreamJob
 
 CURRENT_QUOTES = "live.competitor_prices"
@@ -42,8 +43,13 @@ def price_positions_job(buckets: int = DEFAULT_BUCKETS) -> StreamJob:
     return StreamJob(PRICE_POSITIONS, apply)
 
 
+def suspect_quotes_job() -> StreamJob:
+    """A job that appends one alert per implausibly low quote, however often the quote arrives."""
+    return StreamJob(SUSPECT_QUOTES, _raise_alerts)
+
+
 def _raise_alerts(release: Release, batch: DataFrame) -> None:
-    quotes = QUOTES.each_row(batch).where(meets(QUOTES.rules))
+    quotes = QUOTES.each_row(note_hot_keys(batch, ["product_id"])).where(meets(QUOTES.rules))
     identity = ["product_id", "competitor", "collected_at", "competitor_price"]
     alerts = (
         attach_own_price(quotes, release.read(PRODUCTS.table))
@@ -51,11 +57,8 @@ def _raise_alerts(release: Release, batch: DataFrame) -> None:
         .select(*identity, "our_price")
         .distinct()
     )
-    if SUSPECT_QUOTES in release.tables:
-        alerts = not_matching(alerts, release.read(SUSPECT_QUOTES), identity)
-    release.append(SUSPECT_QUOTES, alerts)
-
-
-def suspect_quotes_job() -> StreamJob:
-    """A job that appends one alert per implausibly low quote, however often the quote arrives."""
-    return StreamJob(SUSPECT_QUOTES, _raise_alerts)
+    # A copy has the same time as its original, so only the batch's own months can hold one.
+    by_month = Partitioning.by_month("collected_at")
+    months = release.partitions_for(SUSPECT_QUOTES, quotes, by_month)
+    raised = release.read_or_empty(SUSPECT_QUOTES, alerts, months)
+    release.append(SUSPECT_QUOTES, not_matching(alerts, raised, identity), by_month)

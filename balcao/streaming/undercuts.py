@@ -12,14 +12,14 @@ from balcao.operators.joins import lookup, not_matching
 from balcao.quality.rules import meets
 from balcao.silver.competitor_prices import QUOTES
 from balcao.silver.sales import SALES
-from balcao.sources.warehouse import Partitioning, Release
+from balcao.sources.partitioning import Partitioning
+from balcao.sources.warehouse import Release
+from balcao.streaming.days import Days
 from balcao.streaming.job import StreamJob
 
 PRICE_EVENTS = "live.price_events"
 UNDERCUT_SALES = "live.undercut_sales"
 
-_BY_MONTH = Partitioning.by_month("day")
-
 
 def undercut_sales_job() -> StreamJob:
     """A job on the streams of raw sales and raw quotes that appends each match once."""
@@ -72,14 +72,9 @@ def undercuts(events: DataFrame) -> DataFrame:
 
 
 def _append_matches(release: Release, batch: DataFrame) -> None:
-    release.append(PRICE_EVENTS, batch, _BY_MONTH)
-    days = release.written(PRICE_EVENTS).selectExpr("explode(array(day - 1, day, day + 1)) AS day")
-    # At most one row per calendar day.
-    month_of_day = dict(days.distinct().select("day", _BY_MONTH.label()).collect())
-
-    nearby = release.read(PRICE_EVENTS, set(month_of_day.values()))
-    matches = undercuts(nearby.where(F.col("day").isin(*month_of_day)))
-    known = release.read_or_empty(UNDERCUT_SALES, matches)
-    if month_of_day:
-        known = known.where(f"sold_at >= TIMESTAMP_NTZ '{min(month_of_day)}'")
-    release.append(UNDERCUT_SALES, not_matching(matches, known, matches.columns))
+    release.append(PRICE_EVENTS, batch, Partitioning.by_month("day"))
+    days = Days.of(release.written(PRICE_EVENTS), "day").with_neighbours()
+    matches = undercuts(release.read(PRICE_EVENTS, days.months).where(days.include("day")))
+    known = release.read_or_empty(UNDERCUT_SALES, matches, days.months)
+    unseen = not_matching(matches, known, matches.columns)
+    release.append(UNDERCUT_SALES, unseen, Partitioning.by_month("sold_at"))

@@ -34,7 +34,13 @@ _SALE = {
     "quantity": pa.int64(),
     "unit_price": _PRICE,
 }
-_QUOTE = {"product_id": _TEXT, "competitor": _TEXT, "competitor_price": _PRICE, "collected_at": _TEXT}
+_QUOTE = {
+    "product_id": _TEXT,
+    "competitor": _TEXT,
+    "competitor_price": _PRICE,
+    "collected_at": _TEXT,
+}
+_CATALOG = {"table_schema": _TEXT, "table_name": _TEXT, "column_name": _TEXT, "comment": _TEXT}
 _ARRIVAL = {"arrived_at": _TIME}
 _COLUMNS = {
     "raw_products": _PRODUCT,
@@ -45,7 +51,7 @@ _COLUMNS = {
     "customer_updates": _CUSTOMER | _ARRIVAL,
     "sale_updates": _SALE | _ARRIVAL,
     "quote_updates": _QUOTE | _ARRIVAL,
-    "column_catalog": dict.fromkeys(("table_schema", "table_name", "column_name", "comment"), _TEXT),
+    "column_catalog": _CATALOG,
 }
 
 at = datetime.fromisoformat
@@ -103,7 +109,7 @@ def tidy_rows() -> dict[str, list[dict]]:
         "raw_sales": [
             sale("S1", sold_at=at("2025-04-07 09:00")),
             sale("S2", sold_at=at("2025-05-05 10:00"), quantity=2),
-            sale("S3", customer_id="C2", product_id="P2", channel="loja_fisica", unit_price=23000.0),
+            sale("S3", customer_id="C2", product_id="P2", channel="loja_fisica", unit_price=23000),
         ],
         "raw_quotes": [quote("P1", competitor_price=90.0), quote("P2", competitor_price=24000.0)],
     }
@@ -224,4 +230,5 @@ class _AwkwardRows:
 
     def as_loads(self, rows: list[dict]) -> list[dict]:
         arrivals = [at(f"2026-02-0{day} 03:00") for day in (2, 3, 4)]
-        return self.with_copies([row | {"arrived_at": self.chance.choice(arrivals)} for row in rows])
+        stamped = [row | {"arrived_at": self.chance.choice(arrivals)} for row in rows]
+        return self.with_copies(stamped)

@@ -1,21 +1,12 @@
 """Exercising, on a few rows, the code that only large inputs would reach."""
 
-from contextlib import contextmanager
-from unittest.mock import patch
-
 from balcao.session import default_settings
 
 
-@contextmanager
 def nothing_is_small(spark):
     """Within the block, joins are salted and never broadcast, and windows run in many slices."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with (
-        default_settings(spark, settings),
-        patch("balcao.session.SMALL_BYTES", 0),
-        patch("balcao.operators.joins.MAX_BROADCAST_ROWS", -1),
-    ):
-        yield
+    return default_settings(spark, settings)

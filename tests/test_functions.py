@@ -17,7 +17,7 @@ PRICE = money.PRICE
 
 @pytest.fixture
 def check(spark):
-    """Asserts that a function of columns of some types maps each case's inputs to its last value."""
+    """Asserts that a function of typed columns maps each case's inputs to its last value."""
 
     def run(function, types, cases):
         def typed(value, kind):

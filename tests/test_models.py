@@ -40,7 +40,8 @@ def last_day(silver):
 def test_models_cope_with_awkward_tiny_and_empty_feeds(
     spark, awkward_feeds, tidy_feeds, empty_feeds, query
 ):
-    awkward, tiny, empty = (query(spark, f).toArrow() for f in (awkward_feeds, tidy_feeds, empty_feeds))
+    folders = (awkward_feeds, tidy_feeds, empty_feeds)
+    awkward, tiny, empty = (query(spark, folder).toArrow() for folder in folders)
     assert awkward.num_rows > 0
     assert empty.num_rows == 0
     assert awkward.schema.types == tiny.schema.types == empty.schema.types
@@ -50,7 +51,8 @@ def test_models_cope_with_awkward_tiny_and_empty_feeds(
 def test_clusters_are_settled_and_tighter_than_revenue_fifths(spark, medium_feeds):
     found = queries.customer_clusters(spark, medium_feeds).toArrow()
     measures = ["customer_id", "recency_days", "purchase_days", "revenue"]
-    assert_same(found.select(measures), expected(medium_feeds, "customer_rfm_scores").select(measures))
+    scored = expected(medium_feeds, "customer_rfm_scores")
+    assert_same(found.select(measures), scored.select(measures))
 
     buyers = found.to_pandas().sort_values(["revenue", "customer_id"])
     logs = np.log(buyers[measures[1:]].to_numpy(float) + [1, 0, 0])
@@ -108,12 +110,14 @@ def test_the_forecast_beats_the_mean_of_the_weeks_before(spark, large_feeds):
         WINDOW own AS (PARTITION BY category)
         QUALIFY age < 28 AND sum(revenue) FILTER (age >= 28) OVER own > 0
     """
-    assert_same(found.drop_columns("forecast_revenue"), expected(large_feeds, "revenue_trend", facts))
+    wanted = expected(large_feeds, "revenue_trend", facts)
+    assert_same(found.drop_columns("forecast_revenue"), wanted)
 
     days = found.to_pandas()
-    actual = days.actual_revenue.astype(float)
+    guesses = days[["forecast_revenue", "baseline_revenue"]]
+    errors = guesses.sub(days.actual_revenue.astype(float), axis="index").abs().sum()
     assert (days.forecast_revenue >= 0).all()
-    assert (days.forecast_revenue - actual).abs().sum() < (days.baseline_revenue - actual).abs().sum()
+    assert errors.forecast_revenue < errors.baseline_revenue
 
 
 def test_the_forecast_learns_the_weekly_rhythm_from_earlier_days_only(spark):
@@ -159,7 +163,8 @@ def test_category_suggestions_ignore_case_and_the_listed_category(spark):
         found = categories.category_prediction(products, settled_before)
         return dict(rows_of(found.drop("category")))
 
-    assert suggestions(date(2025, 1, 1)) == {"upper": "Jardim ", "long": "Jardim ", "nameless": "Casa"}
+    wanted = {"upper": "Jardim ", "long": "Jardim ", "nameless": "Casa"}
+    assert suggestions(date(2025, 1, 1)) == wanted
     assert set(suggestions(date(2000, 1, 1)).values()) == {None}
 
 

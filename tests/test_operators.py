@@ -46,7 +46,8 @@ def skewed(spark, many_slices):
 def test_dedupe_keeps_the_greatest_version_with_nulls_lowest(spark, either_scale):
     rows = [("a", 1, 9), ("a", 2, None), ("a", 2, 1), ("a", None, 99), (None, 1, 1), (None, 1, 1)]
     for order in (rows, rows[::-1]):
-        kept = dedupe.dedupe_by_key(literal_table(spark, order, COLUMNS), ["team"], ["id", "amount"])
+        versions = literal_table(spark, order, COLUMNS)
+        kept = dedupe.dedupe_by_key(versions, ["team"], ["id", "amount"])
         assert set(rows_of(kept)) == {("a", 2, 1), (None, 1, 1)}
         assert kept.count() == 2
 
@@ -177,10 +178,10 @@ def test_page_rank_equals_plain_iteration(spark, either_scale):
     strength = {node: sum(w for a, _, w in links if a == node) for node in range(1, 7)}
     scores = dict.fromkeys(strength, 1 / 6)
     for _ in range(6):
-        scores = {
-            node: 0.15 / 6 + 0.85 * sum(scores[a] * w / strength[a] for a, b, w in links if b == node)
-            for node in scores
-        }
+        received = Counter()
+        for giver, taker, weight in links:
+            received[taker] += scores[giver] * weight / strength[giver]
+        scores = {node: 0.15 / 6 + 0.85 * received[node] for node in scores}
     table = literal_table(spark, edges, "node int, neighbour int, weight int")
     ranked = graph.page_rank(table, 6, 0.85)
     assert dict(rows_of(ranked.select("node", "score"))) == pytest.approx(scores)

@@ -76,7 +76,8 @@ def test_a_broken_fail_rule_keeps_the_previous_table(spark, warehouse):
 
 
 def test_warn_rules_are_counted_and_their_rows_published(spark, warehouse):
-    products = PRODUCTS.build(frame(spark, "raw_products", [product(), product("P2", created_at=None)]))
+    listed = [product("P1"), product("P2", created_at=None)]
+    products = PRODUCTS.build(frame(spark, "raw_products", listed))
     raw = [
         sale("fine"),
         sale("unlisted", product_id="P9"),

@@ -10,9 +10,10 @@ from balcao.silver.products import PRODUCTS
 from balcao.sources.feeds import FEEDS, FeedFolder
 from balcao.sources.warehouse import Release
 from balcao.streaming import sales
+from balcao.streaming.ingest import ingest_job
 from balcao.streaming.landing import read_landing, replay
 from tests.compare import assert_same, expected, rows_of
-from tests.samples import arrow_table, at, awkward_rows, sale
+from tests.samples import arrow_table, at, awkward_rows, frame, sale
 
 # Each job's table, the statement of its result, and the files that its landing folders receive.
 JOBS = {
@@ -100,6 +101,19 @@ def test_files_are_ingested_exactly_once(warehouse, tmp_path, crashing):
     assert rows_of(landed) == [("S1", None), ("S1", None), ("S2", at("2026-02-02"))]
 
 
+def test_a_stream_refuses_a_table_that_its_checkpoint_does_not_account_for(
+    spark, warehouse, tmp_path
+):
+    job = ingest_job("sales")
+    with warehouse.begin({"stream": "one whose checkpoint is lost", "batch": 7}) as release:
+        release.write(job.table, frame(spark, "raw_sales", [sale()]))
+    land(tmp_path / "landing", "raw_sales", [sale()])
+    stream = read_landing(spark, str(tmp_path / "landing"), FEEDS["sales"].columns)
+    with pytest.raises(StreamingQueryException, match="not written from this checkpoint"):
+        job.catch_up(warehouse, stream)
+    assert warehouse.read(job.table).count() == 1
+
+
 def test_a_superseded_version_leaves_no_trace(spark, warehouse, tidy_feeds, tmp_path):
     publish_products(warehouse, tidy_feeds)
     april, may, june, july = (at(f"2025-0{month}-01") for month in (4, 5, 6, 7))

@@ -13,13 +13,8 @@ from balcao.plans.maintenance import compact
 from balcao.session import literal_table
 from balcao.sources import scratch
 from balcao.sources.catalog import register_views
-from balcao.sources.warehouse import (
-    NULL_PARTITION,
-    ConcurrentChangeError,
-    MissingTableError,
-    Partitioning,
-    Warehouse,
-)
+from balcao.sources.partitioning import NULL_PARTITION, Partitioning
+from balcao.sources.warehouse import ConcurrentChangeError, MissingTableError, Warehouse
 from tests.compare import rows_of
 
 BY_MONTH = Partitioning.by_month("day")
@@ -62,6 +57,7 @@ def test_a_write_that_dies_halfway_changes_nothing(spark, warehouse):
 def test_replacing_partitions_leaves_the_others_in_place(spark, warehouse):
     with warehouse.begin() as release:
         release.write("a.t", days(spark, (MAY, 1), (JUNE, 2), (None, 3)), BY_MONTH)
+        release.write("a.t.nested", spark.range(1))
     before = warehouse.snapshot().tables["a.t"].folders
 
     with warehouse.begin() as release:
@@ -106,7 +102,8 @@ def test_registered_tables_can_be_queried_with_sql(spark, tmp_path, file_format)
 
     views = register_views(warehouse.snapshot(), "demo_")
     assert views == ["demo_a_b.split", "demo_a.empty", "demo_a.whole"]
-    assert [spark.sql(f"SELECT sum(amount) FROM {view}").first()[0] for view in views] == [6, None, 3]
+    totals = [spark.sql(f"SELECT sum(amount) FROM {view}").first()[0] for view in views]
+    assert totals == [6, None, 3]
     assert spark.catalog.listColumns("demo_a_b.split")[1].description == "In reais"
 
 
