@@ -39,16 +39,19 @@ def build_session(
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, fill in those settings that the session has left open."""
-    left_open = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, settings[name])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block, and then leave the session as it was."""
+    original = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in left_open:
-            spark.conf.unset(name)
+        for name, value in original.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def map_concurrently(

@@ -1,5 +1,6 @@
 """Applying each micro-batch to the warehouse exactly once."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -7,14 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from balcao.session import default_settings
+from balcao.session import temporary_settings
 from balcao.sources.warehouse import Release, Warehouse
 
 # Tables that are keyed by customer or product are split into this many buckets unless a job is
 # told otherwise. The more there are, the smaller the share of a table that a small batch rewrites.
 DEFAULT_BUCKETS = 8
 
-# State is never evicted, so it must not live on the executors' heaps.
+# State is never evicted, so unless the session says otherwise it is kept off the executors' heaps.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
@@ -27,6 +28,9 @@ _STATE_ON_DISK = {
 # Spark sets this on a stream's thread. The id stays the same for as long as the checkpoint does.
 _QUERY_ID = "sql.streaming.queryId"
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -36,14 +40,18 @@ class StreamJob:
     last batch again, and the job discards it if that number is already in the warehouse.
 
     Attributes:
-        table: The table that the job keeps current. It also names the job's checkpoint.
+        table: The table that the job keeps current, and that every batch must write to. It also
+            names the job's checkpoint.
         apply: Writes one micro-batch into a release.
         prepare: Turns the job's input streams into the one that the batches come from.
+        partitions: Into how many parts the stream is shuffled, if not the session's number. State
+            keeps the number that it was first given.
     """
 
     table: str
-    apply: Callable[[Release, DataFrame], object]
+    apply: Callable[[Release, DataFrame], None]
     prepare: Callable[..., DataFrame] = lambda stream: stream
+    partitions: int | None = None
 
     def start(
         self, warehouse: Warehouse, *streams: DataFrame, interval: str | None = None
@@ -57,7 +65,11 @@ class StreamJob:
             .option("checkpointLocation", warehouse.root.uri_of(f"_streams/{self.table}"))
             .trigger(**trigger)
         )
-        with default_settings(warehouse.spark, _STATE_ON_DISK):
+        spark = warehouse.spark
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with _STARTING, temporary_settings(spark, settings):
             return writer.start()
 
     def catch_up(self, warehouse: Warehouse, *streams: DataFrame) -> DataFrame:

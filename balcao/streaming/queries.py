@@ -1,8 +1,11 @@
 """Each streaming job, caught up on a feed folder in a scratch warehouse; returns its table."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from balcao.session import map_concurrently, run_concurrently
+from balcao.session import run_concurrently
 from balcao.silver.competitor_prices import QUOTES
 from balcao.silver.layer import stage_entity
 from balcao.silver.products import PRODUCTS
@@ -28,50 +31,57 @@ def ingest_new_files(spark: SparkSession, location: str) -> DataFrame:
 def stream_silver_sales(spark: SparkSession, location: str) -> DataFrame:
     """The current version of every valid sale, kept as sales arrive."""
     feeds = FeedFolder(spark, location)
-    return _catch_up(sales.current_sales_job(), feeds, feeds.export(SALES.name))
+    return _replay(sales.current_sales_job(), _with_products(feeds), feeds.export(SALES.name))
 
 
 def stream_sales_by_time(spark: SparkSession, location: str) -> DataFrame:
     """Hourly sales, revenue and distinct buyers per channel, kept as sales arrive."""
-    feeds = FeedFolder(spark, location)
-    return _catch_up(sales.hourly_sales_job(), feeds, feeds.export(SALES.name))
+    export = FeedFolder(spark, location).export(SALES.name)
+    return _replay(sales.hourly_sales_job(), Warehouse.scratch(spark), export)
 
 
 def stream_customer_segments(spark: SparkSession, location: str) -> DataFrame:
     """Each buyer's running revenue and segment, kept as sales arrive."""
-    feeds = FeedFolder(spark, location)
-    return _catch_up(sales.buyer_totals_job(), feeds, feeds.export(SALES.name))
+    export = FeedFolder(spark, location).export(SALES.name)
+    return _replay(sales.buyer_totals_job(), Warehouse.scratch(spark), export)
 
 
 def stream_price_positions(spark: SparkSession, location: str) -> DataFrame:
     """Each product's market prices and position, kept as quotes arrive."""
     feeds = FeedFolder(spark, location)
-    return _catch_up(quotes.price_positions_job(), feeds, feeds.export(QUOTES.name))
+    return _replay(quotes.price_positions_job(), _with_products(feeds), feeds.export(QUOTES.name))
 
 
 def stream_suspect_quotes(spark: SparkSession, location: str) -> DataFrame:
     """One alert for every arriving quote that is implausibly far under our price."""
     feeds = FeedFolder(spark, location)
-    return _catch_up(quotes.suspect_quotes_job(), feeds, feeds.export(QUOTES.name))
+    return _replay(quotes.suspect_quotes_job(), _with_products(feeds), feeds.export(QUOTES.name))
 
 
 def stream_quality_monitor(spark: SparkSession, location: str) -> DataFrame:
     """Each arriving sales load against the fail rules and the limit on unregistered products."""
     feeds = FeedFolder(spark, location)
-    return _catch_up(monitor.quality_monitor_job(), feeds, feeds.updates(SALES.name))
+    return _replay(monitor.quality_monitor_job(), _with_products(feeds), feeds.updates(SALES.name))
 
 
 def stream_undercut_sales(spark: SparkSession, location: str) -> DataFrame:
     """The sales made within a day of a cheaper competitor quote, matched as both arrive."""
-    feeds = FeedFolder(spark, location)
-    streams = map_concurrently(spark, lambda e: replay(feeds.export(e.name)), (SALES, QUOTES))
-    return undercuts.undercut_sales_job().catch_up(Warehouse.scratch(spark), *streams.values())
+    exports = map(FeedFolder(spark, location).export, (SALES.name, QUOTES.name))
+    return _replay(undercuts.undercut_sales_job(), Warehouse.scratch(spark), *exports)
 
 
-def _catch_up(job: StreamJob, feeds: FeedFolder, rows: DataFrame) -> DataFrame:
+def _with_products(feeds: FeedFolder) -> Warehouse:
+    """A scratch warehouse with the export's silver products, for a job to look up."""
     warehouse = Warehouse.scratch(feeds.spark)
     with warehouse.begin() as release:
-        stream, _ = run_concurrently(
-            feeds.spark, lambda: replay(rows), lambda: stage_entity(release, PRODUCTS, feeds.export)
-        )
-    return job.catch_up(warehouse, stream)
+        stage_entity(release, PRODUCTS, feeds.export)
+    return warehouse
+
+
+def _replay(job: StreamJob, warehouse: Warehouse, *inputs: DataFrame) -> DataFrame:
+    spark = warehouse.spark
+    streams = run_concurrently(spark, *(partial(replay, rows) for rows in inputs))
+    # This state will never outgrow the inputs, so it is split as finely as they are.
+    input_tasks = sum(rows.rdd.getNumPartitions() for rows in inputs)
+    sized = replace(job, partitions=max(input_tasks, spark.sparkContext.defaultParallelism))
+    return sized.catch_up(warehouse, *streams)

@@ -1,14 +1,14 @@
 """The Spark session and the feed folders that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from balcao.session import build_session
+from balcao.session import build_session, temporary_settings
 from balcao.sources.warehouse import Warehouse
 from tests import samples
-from tests.scale import nothing_is_small
 
 
 @pytest.fixture(scope="session")
@@ -38,25 +38,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""
-    original = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            original.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in original.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture
-def as_if_large(spark):
-    with nothing_is_small(spark):
-        yield
+def as_if_large(configure):
+    configure(samples.NOTHING_IS_SMALL)
 
 
 @pytest.fixture

@@ -54,6 +54,12 @@ _COLUMNS = {
     "column_catalog": _CATALOG,
 }
 
+# With these settings, even a few rows are salted, never broadcast, and cut into many slices.
+NOTHING_IS_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 at = datetime.fromisoformat
 
 

@@ -122,7 +122,8 @@ def test_a_superseded_version_leaves_no_trace(spark, warehouse, tidy_feeds, tmp_
         land(tmp_path / "landing", "raw_sales", list(rows))
         stream = read_landing(spark, str(tmp_path / "landing"), FEEDS["sales"].columns)
         totals = sales.buyer_totals_job().catch_up(warehouse, stream)
-        held_back = warehouse.read("live.buyer_totals_sales_invalid").select("sale_id")
+        sales.current_sales_job().catch_up(warehouse, stream)
+        held_back = warehouse.read("live.invalid_sales").select("sale_id")
         return rows_of(totals.drop("revenue", "segment")), rows_of(held_back)
 
     assert after(sale("S1", sold_at=april), sale("S2", sold_at=may)) == ([("C1", 2, may)], [])
