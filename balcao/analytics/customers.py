@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from balcao import policy
 from balcao.functions.dates import months_after
-from balcao.functions.money import AMOUNT, or_zero, total
+from balcao.functions.money import AMOUNT, or_zero, to_amount, total
 from balcao.operators.ordered import running_totals
 from balcao.operators.ranking import exact_quantiles
 from balcao.reports.commercial import revenue_by
@@ -108,7 +108,7 @@ def segment_upgrade_times(sales: DataFrame) -> DataFrame:
         "sale_id",
         F.col("sold_at").alias("reached_at"),
         "purchase_number",
-        after.cast(AMOUNT),
+        to_amount(after),
     ).where("segment IS NOT NULL")
 
 

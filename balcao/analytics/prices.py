@@ -151,7 +151,7 @@ def revenue_by_price_position(pricing: DataFrame) -> DataFrame:
         .groupBy("category", "price_position")
         .agg(
             F.count("*").alias("product_count"),
-            F.sum("units_sold").alias("units_sold"),
+            F.try_sum("units_sold").alias("units_sold"),
             total("revenue").alias("revenue"),
             total(F.expr("units_sold * our_price")).alias("revenue_at_our_price"),
             total(F.expr("units_sold * market_avg")).alias("revenue_at_market"),

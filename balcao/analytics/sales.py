@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balcao.functions.labels import first_label
-from balcao.functions.money import AMOUNT, divide_to_cents, or_zero, percent_gap, total
+from balcao.functions.money import divide_to_cents, or_zero, percent_gap, to_amount, total
 from balcao.gold.measures import combined_totals, sales_totals
 from balcao.gold.sales_by_product import attach_product
 from balcao.operators.joins import lookup, union_all
@@ -93,8 +93,8 @@ def revenue_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
         "category",
         "sale_date",
         "revenue",
-        F.sum("revenue").over(by_day.rowsBetween(-6, 0)).cast(AMOUNT).alias("revenue_7d"),
-        F.sum("revenue").over(this_month).cast(AMOUNT).alias("month_to_date"),
+        to_amount(F.sum("revenue").over(by_day.rowsBetween(-6, 0))).alias("revenue_7d"),
+        to_amount(F.sum("revenue").over(this_month)).alias("month_to_date"),
         percent_gap(F.col("revenue"), F.lag("revenue", 7).over(by_day)).alias("week_change_pct"),
     )
 
@@ -119,8 +119,7 @@ def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
     paired = monthly.join(earlier, ["product_id", "sale_month"], "full").where(
         (F.col("sale_month") > first) & (F.col("sale_month") <= last)
     )
-    more_units = F.expr("units_sold - had").cast("decimal(18,0)")
-    volume = divide_to_cents(more_units * F.col("earned"), F.col("had")).cast(AMOUNT)
+    volume = to_amount(divide_to_cents(F.expr("(units_sold - had) * earned"), F.col("had")))
     parts = {
         "previous_revenue": F.col("earned"),
         "volume_effect": volume,
@@ -172,16 +171,16 @@ def product_abc_classes(sales: DataFrame) -> DataFrame:
         largest_first("revenue", "product_id"),
         grand_totals={"all_revenue": "running_revenue"},
     )
-    ranked_before = or_zero("running_revenue") - or_zero("revenue")
+    ranked_before = F.col("running_revenue") - or_zero("revenue")
     classes = {
-        name: ranked_before * 100 < or_zero("all_revenue") * limit
+        name: ranked_before * 100 < F.col("all_revenue") * limit
         for name, limit in ABC_LIMITS_PCT.items()
     }
     return ranked.select(
         "product_id",
         "revenue",
         F.col("revenue_rank").cast("int"),
-        F.col("running_revenue").cast(AMOUNT),
+        to_amount(F.col("running_revenue")),
         first_label(classes, "C").alias("abc_class"),
     )
 

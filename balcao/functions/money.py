@@ -13,14 +13,19 @@ def to_money(value: Column) -> Column:
     return value.try_cast(PRICE)
 
 
+def to_amount(value: Column) -> Column:
+    """A sum of money; null if it does not fit, so that one absurd row cannot stop a job."""
+    return value.try_cast(AMOUNT)
+
+
 def line_revenue(quantity: Column, price: Column) -> Column:
-    """Quantity times an already rounded price; null if the amount does not fit."""
-    return (quantity * price).try_cast(AMOUNT)
+    """Quantity times an already rounded price."""
+    return to_amount(quantity * price)
 
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, or null if there are none."""
-    return F.sum(amount).cast(AMOUNT)
+    return to_amount(F.sum(amount))
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -45,4 +50,4 @@ def mean_price(price: Column | str) -> Column:
 
 def percent_gap(value: Column, base: Column) -> Column:
     """By how many percent `value` lies above `base`; null if the base is 0."""
-    return divide_to_cents((value - base) * 100, base).cast(PERCENT)
+    return divide_to_cents((value - base) * 100, base).try_cast(PERCENT)

@@ -10,7 +10,7 @@ def sales_totals() -> list[Column]:
     """Aggregates over sales: `sale_count`, `units_sold` and `revenue`."""
     return [
         F.count("*").alias("sale_count"),
-        F.sum("quantity").alias("units_sold"),
+        F.try_sum("quantity").alias("units_sold"),
         total("revenue").alias("revenue"),
     ]
 
@@ -19,6 +19,6 @@ def combined_totals() -> list[Column]:
     """Aggregates that add rows of `sales_totals` up to a coarser grain."""
     return [
         F.sum("sale_count").alias("sale_count"),
-        F.sum("units_sold").alias("units_sold"),
+        F.try_sum("units_sold").alias("units_sold"),
         total("revenue").alias("revenue"),
     ]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.dates import parse_timestamp
-from balcao.functions.money import AMOUNT, or_zero, total
+from balcao.functions.money import or_zero, to_amount, total
 from balcao.operators.dedupe import key_versions
 from balcao.operators.joins import lookup, union_all
 from balcao.quality.rules import rule_violations
@@ -137,6 +137,6 @@ def reconcile_by_day(by_time: DataFrame, sales: DataFrame) -> DataFrame:
             *(F.zeroifnull(F.sum(name)).alias(name) for name in ("gold_sales", "silver_sales")),
             *(or_zero(total(name)).alias(name) for name in ("gold_revenue", "silver_revenue")),
         )
-        .withColumn("revenue_difference", F.expr("silver_revenue - gold_revenue").cast(AMOUNT))
+        .withColumn("revenue_difference", to_amount(F.expr("silver_revenue - gold_revenue")))
         .where("gold_sales != silver_sales OR revenue_difference != 0")
     )

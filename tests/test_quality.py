@@ -20,7 +20,7 @@ from balcao.silver.sales import SALES
 from balcao.sources.feeds import FEEDS, FeedFolder
 from balcao.sources.warehouse import Warehouse
 from tests.compare import rows_of
-from tests.samples import at, customer, frame, product, quote, sale
+from tests.samples import at, customer, frame, product, quote, sale, tidy_rows, write_feeds
 
 # Made-up rows, each corrupted on purpose, with the rules that it breaks.
 BROKEN_ROWS = {
@@ -126,6 +126,21 @@ def test_sound_tables_pass_all_eighteen_checks(sound_warehouse):
     assert rows_of(audit.report.select("value", "status")) == [(0.0, "PASS")] * 18
 
 
+def test_totals_that_overflow_do_not_stop_the_build_but_fail_the_audit(spark, warehouse, tmp_path):
+    absurd = [sale(f"S{n}", quantity=9 * 10**17, unit_price=0.01) for n in range(11)]
+    feeds = write_feeds(tmp_path / "feeds", **(tidy_rows() | {"raw_sales": absurd}))
+    with warehouse.begin() as release:
+        stage_silver(release, FeedFolder(spark, feeds).export)
+        stage_gold(release)
+    totals = release.read("gold.sales_by_time").select("sale_count", "units_sold", "revenue")
+    assert rows_of(totals) == [(11, None, None)]
+    assert run_audit(release).failed_checks == [
+        "sales_by_time_revenue",
+        "sales_by_product_revenue",
+        "customer_segments_revenue",
+    ]
+
+
 def test_every_check_notices_its_own_damage(sound_warehouse):
     def tripled(rows):
         return rows.union(rows).union(rows)
