@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +47,8 @@ _STREAMS = {
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the tables"},
     "--feeds": {"required": True, "help": "folder that holds the feed files"},
-    "--from-feeds": {"help": "read this feed folder instead of the bronze tables"},
+    "--from-feeds": {"dest": "feeds", "help": "read this feed folder instead of bronze"},
+    "--aliases": {"type": Path, "help": "JSON file that maps our names to those in the feeds"},
     "--strict-times": {"action": "store_true", "help": "stop on an unreadable quote time"},
     "--at": {"type": datetime.fromisoformat, "help": "UTC time to stamp reports with; default now"},
     "--run-id": {"required": True, "help": "give the same id again to resume a stopped run"},
@@ -80,11 +83,13 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    add("refresh", _refresh, "--warehouse", "--feeds", "--at", "--strict-times")
-    add("update", _update, "--warehouse", "--feeds", "--at")
-    add("ingest", _ingest, "--warehouse", "--feeds")
-    add("refresh-silver", _refresh_silver, "--warehouse", "--from-feeds", "--strict-times")
-    add("resume", _resume, "--warehouse", "--from-feeds", "--run-id")
+    from_files = ("--warehouse", "--feeds", "--aliases")
+    add("refresh", _refresh, *from_files, "--at", "--strict-times")
+    add("update", _update, *from_files, "--at")
+    add("ingest", _ingest, *from_files)
+    from_bronze = ("--warehouse", "--from-feeds", "--aliases")
+    add("refresh-silver", _refresh_silver, *from_bronze, "--strict-times")
+    add("resume", _resume, *from_bronze, "--run-id")
     add("audit", _audit, "--warehouse", "--silver-only")
     add("reports", _reports, "--warehouse", "--at")
     add("register", _register, "--warehouse", "--prefix")
@@ -101,20 +106,20 @@ def _parser() -> argparse.ArgumentParser:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild everything, from feed files to reports."""
-    warehouse, feeds = Warehouse(spark, options.warehouse), FeedFolder(spark, options.feeds)
+    warehouse, feeds = Warehouse(spark, options.warehouse), _feeds(spark, options)
     _finish(full_refresh(warehouse, feeds, options.at, options.strict_times))
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the feeds' updates into silver and gold, then audit and report."""
-    updates = FeedFolder(spark, options.feeds).updates
+    updates = _feeds(spark, options).updates
     _finish(daily_update(Warehouse(spark, options.warehouse), updates, options.at))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the four feeds as bronze tables."""
     warehouse = Warehouse(spark, options.warehouse)
-    ingest_bronze(warehouse, FeedFolder(spark, options.feeds).as_delivered)
+    ingest_bronze(warehouse, _feeds(spark, options).as_delivered)
     _show(profile_bronze(warehouse.snapshot()))
 
 
@@ -182,9 +187,14 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         _show(rows)
 
 
+def _feeds(spark: SparkSession, options: argparse.Namespace) -> FeedFolder:
+    aliases = json.loads(options.aliases.read_text(encoding="utf-8")) if options.aliases else {}
+    return FeedFolder(spark, options.feeds, aliases)
+
+
 def _raw_rows(warehouse: Warehouse, options: argparse.Namespace) -> Load:
-    if options.from_feeds:
-        return FeedFolder(warehouse.spark, options.from_feeds).export
+    if options.feeds:
+        return _feeds(warehouse.spark, options).export
     return bronze_load(warehouse.snapshot())
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from balcao.operators.joins import union_all
 from balcao.session import map_concurrently
-from balcao.sources.feeds import FEEDS, Load
+from balcao.sources.feeds import FEEDS, Load, conform
 from balcao.sources.warehouse import Snapshot, Warehouse
 
 
@@ -24,7 +24,7 @@ def ingest_bronze(warehouse: Warehouse, load: Load) -> None:
 
 def bronze_load(snapshot: Snapshot) -> Load:
     """The stored feeds, as the input of a silver refresh."""
-    return lambda feed: FEEDS[feed].conform(snapshot.read(bronze_table(feed)))
+    return lambda feed: conform(snapshot.read(bronze_table(feed)), FEEDS[feed].columns)
 
 
 def profile_bronze(snapshot: Snapshot) -> DataFrame:

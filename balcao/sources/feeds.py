@@ -1,7 +1,7 @@
 """The four Parquet feeds: a full export of each, and the daily loads that follow it."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,11 +25,6 @@ class Feed:
         """An update is a whole new version of a row, stamped with the time its load landed."""
         return f"{self.columns}, {ARRIVED_AT} timestamp_ntz"
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Give delivered rows the declared columns and types, or raise if they cannot have them."""
-        schema = StructType.fromDDL(self.columns)
-        return rows.select(*schema.names).to(schema)
-
 
 FEEDS = {
     "products": Feed(
@@ -66,12 +61,22 @@ def read_source(spark: SparkSession, uri: str, columns: str | None = None) -> Da
     return reader.parquet(uri)
 
 
+def conform(rows: DataFrame, columns: str) -> DataFrame:
+    """Give delivered rows the declared columns and types, or raise if they cannot have them."""
+    schema = StructType.fromDDL(columns)
+    return rows.select(*schema.names).to(schema)
+
+
 @dataclass(frozen=True)
 class FeedFolder:
-    """A folder or bucket that holds each feed as `<name>.parquet`, a file or a folder of files."""
+    """A folder or bucket that holds each feed as `<name>.parquet`, a file or a folder of files.
+
+    If the supplier calls files or columns something else, `aliases` maps our names to theirs.
+    """
 
     spark: SparkSession
     location: str
+    aliases: Mapping[str, str] = field(default_factory=dict)
 
     def as_delivered(self, feed: str) -> DataFrame:
         """The full export, with whatever columns and types its files have."""
@@ -94,4 +99,9 @@ class FeedFolder:
         return self._read("column_catalog", CATALOG_COLUMNS)
 
     def _read(self, name: str, columns: str | None = None) -> DataFrame:
-        return read_source(self.spark, f"{self.location}/{name}.parquet", columns)
+        uri = f"{self.location}/{self.aliases.get(name, name)}.parquet"
+        if not self.aliases:
+            return read_source(self.spark, uri, columns)
+        our_names = {theirs: ours for ours, theirs in self.aliases.items()}
+        rows = read_source(self.spark, uri).withColumnsRenamed(our_names)
+        return conform(rows, columns) if columns else rows

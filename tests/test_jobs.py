@@ -1,5 +1,6 @@
 """The jobs, driven through the command line where there is one, when things go right and wrong."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from balcao.reports.snapshots import REPORTS, refresh_reports
 from balcao.silver.layer import refresh_silver, stage_silver
 from balcao.sources.feeds import FeedFolder
 from balcao.sources.warehouse import Release
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, expected, rows_of
 from tests.samples import at, quote, sale, tidy_rows, write_feeds
 
 
@@ -40,6 +41,25 @@ def test_bronze_holds_the_last_load_unchanged(spark, warehouse, tidy_feeds, awkw
     assert_same(warehouse.read("bronze.competitor_prices"), delivered)
 
 
+@pytest.mark.parametrize("through_bronze", [True, False])
+def test_feeds_may_use_other_names_and_narrower_types(
+    spark, warehouse, tidy_feeds, tmp_path, through_bronze
+):
+    feeds = write_feeds(tmp_path / "feeds", **(tidy_rows() | {"raw_sales": []}))
+    sales = FeedFolder(spark, tidy_feeds).export("sales")
+    renamed = sales.selectExpr("int(quantity) AS unidades", "* EXCEPT (quantity)")
+    renamed.write.parquet(f"{feeds}/pedidos.parquet")
+    names = tmp_path / "names.json"
+    names.write_text(json.dumps({"raw_sales": "pedidos", "quantity": "unidades"}))
+
+    if through_bronze:
+        run("ingest", warehouse, "--feeds", feeds, f"--aliases={names}")
+        run("refresh-silver", warehouse)
+    else:
+        run("refresh-silver", warehouse, "--from-feeds", feeds, f"--aliases={names}")
+    assert_same(warehouse.read("silver.sales"), expected(tidy_feeds, "silver_sales"))
+
+
 def test_a_full_refresh_stops_at_the_first_stage_that_fails(spark, warehouse, tidy_feeds, tmp_path):
     run("refresh", warehouse, "--feeds", tidy_feeds, "--at", "2026-02-01T03:00-03:00")
     stored = warehouse.read("reports.commercial.top_products")
