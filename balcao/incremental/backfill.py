@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from balcao.incremental.merge import Merged
 from balcao.incremental.upsert import SALES_BY_MONTH
+from balcao.operators.joins import matching, not_matching
 from balcao.silver.competitor_prices import QUOTES, flag_quotes
 from balcao.silver.products import PRODUCTS
 from balcao.silver.sales import SALES, flag_sales
@@ -30,16 +32,24 @@ def flag_corrections(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def backfill_sale_flags(release: Release) -> DataFrame:
-    """Reflag the months that hold a wrongly flagged sale, and return the corrections made."""
-    products = release.read(PRODUCTS.table)
-    release.write(FLAG_CORRECTIONS, flag_corrections(release.read(SALES.table), products))
+def backfill_sale_flags(release: Release, products: Merged) -> DataFrame:
+    """Correct the sales of products that a merge listed or redated; return the corrections.
+
+    Only those products are joined to the sales, and only months with a correction are rewritten.
+    """
+    listing = ["product_id", "created_at"]
+    changed = not_matching(products.written.select(*listing), products.replaced, listing)
+    relisted = release.stash(PRODUCTS.table, changed)
+
+    concerned = matching(release.read(SALES.table), relisted, PRODUCTS.key)
+    release.write(FLAG_CORRECTIONS, flag_corrections(concerned, relisted))
     corrections = release.read(FLAG_CORRECTIONS)
     if not corrections.isEmpty():
         months = release.partitions_for(SALES.table, corrections, SALES_BY_MONTH)
         sales = release.read(SALES.table, months)
-        reflagged = flag_sales(sales, products).select(*sales.columns)
-        release.replace_partitions(SALES.table, reflagged, SALES_BY_MONTH, months)
+        reflagged = flag_sales(matching(sales, relisted, PRODUCTS.key), relisted)
+        rewritten = not_matching(sales, relisted, PRODUCTS.key).unionByName(reflagged)
+        release.replace_partitions(SALES.table, rewritten, SALES_BY_MONTH, months)
     return corrections
 
 

@@ -59,8 +59,7 @@ def late_product_backfill(spark: SparkSession, location: str) -> DataFrame:
     """The sales whose flags are corrected once the product updates are in."""
     feeds = FeedFolder(spark, location)
     with _warehouse_of(feeds, PRODUCTS, SALES).begin() as release:
-        _apply(release, feeds, PRODUCTS)
-        return backfill_sale_flags(release)
+        return backfill_sale_flags(release, _apply(release, feeds, PRODUCTS))
 
 
 def incremental_sales_by_time(spark: SparkSession, location: str) -> DataFrame:

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from balcao.operators.sizes import is_small
-
 
 def dedupe_by_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Keep one row per key: the greatest by the `precedence` columns, nulls lowest.
@@ -14,9 +12,6 @@ def dedupe_by_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str
     Null is a key like any other. Spark keeps only each task's best row per key before the
     shuffle, so a key with any number of copies reaches its reducer as one row per task.
     """
-    if is_small(rows):
-        # One or two tasks read all of a small input, so leave the sorting to the many reducers.
-        rows = rows.repartition(*keys)
     best_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, precedence))
     numbered = rows.withColumn("_version", F.row_number().over(best_first))
     return numbered.where("_version = 1").drop("_version")

@@ -58,12 +58,12 @@ def _update_silver(release: Release, updates: Load) -> dict[Entity, Merged]:
 
     if PRICE_HISTORY not in release.tables:
         start_price_history(release, release.read(PRODUCTS.table))
-    apply(PRODUCTS)
+    products = apply(PRODUCTS)
     merges = map_concurrently(release.spark, apply, (CUSTOMERS, SALES, QUOTES))
     run_concurrently(
         release.spark,
         lambda: extend_price_history(release, updates(PRODUCTS.name)),
-        lambda: backfill_sale_flags(release),
+        lambda: backfill_sale_flags(release, products),
         lambda: backfill_quote_flags(release),
     )
     return merges

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from balcao.operators.dedupe import dedupe_by_key
 from balcao.operators.joins import note_hot_keys
+from balcao.operators.sizes import is_small
 from balcao.quality.rules import Rule
 
 
@@ -57,6 +58,9 @@ class Entity:
 
     def current(self, raw: DataFrame) -> DataFrame:
         """Clean the winning version of every key. Without flags, and so without their join."""
+        if is_small(raw):
+            # One or two tasks read all of a small feed, so leave the work to the many reducers.
+            raw = raw.repartition(*self.key)
         return self.derive(dedupe_by_key(self.parse(raw), self.key, self.precedence))
 
     def build(self, raw: DataFrame, products: DataFrame | None = None) -> DataFrame:

@@ -85,10 +85,10 @@ def test_a_moved_sale_rewrites_only_where_it_was_and_is(spark, warehouse, tidy_s
 
 def test_a_backfill_changes_only_flags_and_only_once(spark, warehouse, tidy_sales):
     relisted = [product("P1", created_at=at("2025-05-01"), arrived_at=ARRIVAL)]
-    with warehouse.begin() as release:
-        upsert(release, PRODUCTS, frame(spark, "product_updates", relisted))
-        assert rows_of(backfill_sale_flags(release).select("sale_id")) == [("S1",)]
-        assert backfill_sale_flags(release).isEmpty()
+    for corrected in ([("S1",)], []):
+        with warehouse.begin() as release:
+            merged = upsert(release, PRODUCTS, frame(spark, "product_updates", relisted))
+            assert rows_of(backfill_sale_flags(release, merged).select("sale_id")) == corrected
 
     before, after = tidy_sales.read(SALES.table), warehouse.read(SALES.table)
     assert rows_of(after.where("sold_before_listing").select("sale_id")) == [("S1",)]

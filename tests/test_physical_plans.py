@@ -9,6 +9,7 @@ from balcao.operators.dedupe import dedupe_by_key
 from balcao.operators.joins import lookup, matching, not_matching, note_hot_keys
 from balcao.queries import all_queries
 from balcao.reports import commercial
+from balcao.silver.layer import SilverViews
 from tests.compare import assert_same
 
 
@@ -63,8 +64,8 @@ def test_a_noted_hot_key_is_salted_without_adaptive_execution(
     assert busiest_task < 120_000 / 6
 
 
-def test_copies_are_thinned_out_before_the_shuffle(hot_facts, as_if_large, capsys):
-    plan = final_plan(dedupe_by_key(hot_facts, ["key"], ["payload"]), capsys)
+def test_copies_are_thinned_out_before_the_shuffle(spark, small_feeds, as_if_large, capsys):
+    plan = final_plan(SilverViews.of_export(spark, small_feeds).sales, capsys)
     assert "row_number(), 1, Partial" in plan
 
 
