@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.operators.joins import lookup, note_hot_keys
-from balcao.operators.sizes import are_few, broadcast_if_few
-from balcao.sources.scratch import pin
+from balcao.operators.sizes import are_few
+from balcao.sources.scratch import pin, stash
 
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_STASH = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,25 +20,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its neighbourhood with the least hash, and each pass hashes differently. A pass removes a
     constant share of the nodes, so even a long chain takes only logarithmically many.
     """
-    remaining = pin(_both_ways(edges.select("node", "neighbour")))
+    remaining = stash(_both_ways(edges.select("node", "neighbour")))
     merges = []
-    # Every node has an edge, so the number of edges bounds that of the nodes.
-    while edge_count := remaining.count():
+    while not remaining.isEmpty():
         candidates = (
             F.struct(F.xxhash64(F.lit(len(merges)), end).alias("hash"), F.col(end).alias("node"))
             for end in ("node", "neighbour")
         )
         least = F.min(F.least(*candidates))["node"]
-        merged = pin(remaining.groupBy("node").agg(least.alias("component")))
-        merges.append((merged, edge_count))
-        for end in ("node", "neighbour"):
-            remaining = _relabel(remaining, end, broadcast_if_few(merged, edge_count))
-        remaining = pin(remaining.where("node != neighbour").distinct())
-
-    components, at_most = remaining.toDF("node", "component"), 0
-    for merged, edge_count in reversed(merges):
-        components = _relabel(merged, "component", broadcast_if_few(components, at_most))
-        at_most = edge_count
+        merged = stash(remaining.groupBy("node").agg(least.alias("component")))
+        relabelled = _relabel(_relabel(remaining, "node", merged), "neighbour", merged)
+        remaining = stash(relabelled.where("node != neighbour").distinct())
+        merges.append(merged)
+
+    components = merges.pop() if merges else remaining.toDF("node", "component")
+    while merges:
+        components = _relabel(merges.pop(), "component", components)
     return components
 
 
@@ -47,17 +44,18 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Every edge must be listed once, with a positive `weight`.
     """
-    links = pin(_both_ways(edges))
+    links = stash(_both_ways(edges))
     nodes = pin(
         links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
     )
     node_count = max(nodes.count(), 1)
+    few_nodes = are_few(edges.sparkSession, node_count)
 
     def by_node(rows: DataFrame, values: DataFrame) -> DataFrame:
-        return lookup(rows, broadcast_if_few(values, node_count), "node", "inner")
+        return lookup(rows, F.broadcast(values) if few_nodes else values, "node", "inner")
 
     shares = pin(by_node(links, nodes).selectExpr("node", "neighbour", "weight / strength share"))
-    if are_few(edges.sparkSession, node_count):
+    if few_nodes:
         # The scores come to the edges, so if those lie with their receiver, nothing else moves.
         shares = shares.repartition("neighbour")
     else:
@@ -67,8 +65,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     next_score = (1 - damping) / node_count + damping * F.sum(F.col("score") * F.col("share"))
     for iteration in range(1, iterations + 1):
         scores = by_node(shares, scores).groupBy("neighbour").agg(next_score).toDF("node", "score")
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = pin(scores)
+        if iteration % _ITERATIONS_PER_STASH == 0:
+            scores = stash(scores)
     return by_node(nodes, scores).select("node", "degree", "score")
 
 

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from balcao.operators.joins import lookup, union_all
 from balcao.operators.ranking import top_within
-from balcao.operators.sizes import broadcast_if_few
-from balcao.sources.scratch import pin
+from balcao.sources.scratch import pin, stash
 
 MAX_ARRAY_ROWS = 64
 
@@ -55,12 +54,11 @@ class Baskets:
             .drop(*basket)
         )
         large_keys = gathered.where("items IS NULL").selectExpr("_large AS basket")
-        large_count = large_keys.count()
-        if not large_count:
+        if large_keys.isEmpty():
             return cls(gathered.select("items"), None)
         members = rows.select(F.struct(*basket).alias("basket"), F.col(item).alias("item"))
-        large = lookup(members, broadcast_if_few(large_keys, large_count), "basket", "left_semi")
-        return cls(gathered.select("items"), pin(large.distinct()))
+        large = lookup(members, stash(large_keys), "basket", "left_semi")
+        return cls(gathered.select("items"), stash(large.distinct()))
 
     def item_support(self) -> DataFrame:
         """For each `item`, the number of baskets that hold it, as `support`."""
@@ -82,7 +80,7 @@ def frequent_itemsets(baskets: Baskets, min_support: int, max_size: int) -> Iter
             counted = large.add_support(pin(counted), items)
         frequent = counted.where(F.col("support") >= min_support)
         if size < max_size:
-            frequent = pin(frequent)
+            frequent = stash(frequent)
             growing = pin(lookup(grown.where("size(rest) > 0"), frequent, items, "left_semi"))
         yield frequent
 
@@ -115,7 +113,7 @@ class _LargeBaskets:
         lasts = self._members.withColumnRenamed("item", last)
         probed = self._probe(proposed.select(*items), prefixes, lasts)
         combined = self._combine(prefixes.where("common"), lasts.where("common"), items)
-        held = pin(probed.unionByName(combined))
+        held = stash(probed.unionByName(combined))
         supports = pin(
             union_all([proposed, held.select(*items, F.lit(1).alias("support"))])
             .groupBy(*items)
@@ -127,7 +125,7 @@ class _LargeBaskets:
 
     def _mark_common(self, held: DataFrame, items: list[str]) -> DataFrame:
         common = held.groupBy(*items).agg((F.count("*") >= self._min_support).alias("common"))
-        return pin(lookup(held, common, items))
+        return stash(lookup(held, common, items))
 
     @staticmethod
     def _probe(proposed: DataFrame, prefixes: DataFrame, lasts: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Size checks. What counts as small is the session's own broadcast threshold."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # About what a row of one or two ids and a number takes.
 _NARROW_ROW_BYTES = 40
@@ -18,13 +17,5 @@ def are_few(spark: SparkSession, row_count: int) -> bool:
     return row_count * _NARROW_ROW_BYTES <= _threshold(spark)
 
 
-def broadcast_if_few(narrow_rows: DataFrame, at_most: int) -> DataFrame:
-    """Ask for a broadcast if a count has shown the rows to be few, and otherwise change nothing.
-
-    Spark cannot tell the size of a checkpoint, and would shuffle both sides before it found out.
-    """
-    return F.broadcast(narrow_rows) if are_few(narrow_rows.sparkSession, at_most) else narrow_rows
-
-
 def _threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

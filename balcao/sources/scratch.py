@@ -33,3 +33,14 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute rows now, once, into a reliable checkpoint, and continue from there."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stash(rows: DataFrame) -> DataFrame:
+    """As `pin`, but through a Parquet table, which tells the planner the true size of the rows.
+
+    Loops with joins need this. A checkpoint keeps the planner's estimate, which every join
+    multiplies, until planning with a number of millions of digits takes longer than the work.
+    """
+    folder = new_folder(rows.sparkSession, "stash")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -162,7 +162,7 @@ def test_enormous_baskets_count_without_being_expanded(spark):
     assert sorted(rows_of(pairs)) == [(1, 2, 2), (29_998, 29_999, 2)]
 
 
-def test_components_join_long_chains_and_stars(spark, either_scale):
+def test_components_join_chains_and_stars(spark, either_scale):
     chain = [(node, node + 1) for node in range(150)]
     star = [(leaf, 1000) for leaf in range(1001, 1100)]
     edges = literal_table(spark, [*chain, *star, (-1, -2)], "node int, neighbour int")
@@ -172,6 +172,12 @@ def test_components_join_long_chains_and_stars(spark, either_scale):
     assert sorted(members.values(), key=min) == [{-2, -1}, {*range(151)}, {*range(1000, 1100)}]
 
 
+def test_a_very_long_chain_does_not_bog_down_the_planner(spark):
+    chain = spark.range(50_000).selectExpr("id AS node", "id + 1 AS neighbour")
+    sizes = graph.connected_components(chain).groupBy("component").count().drop("component")
+    assert rows_of(sizes) == [(50_001,)]
+
+
 def test_page_rank_equals_plain_iteration(spark, either_scale):
     edges = [(1, 2, 5), (1, 3, 1), (1, 4, 2), (3, 4, 2), (5, 6, 9)]
     links = edges + [(b, a, weight) for a, b, weight in edges]
