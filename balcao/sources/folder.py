@@ -44,12 +44,16 @@ class Folder:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """As `create`, for a UTF-8 file."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Make a new file appear with all of its content at once, or raise if it exists."""
         parent, _, name = path.rpartition("/")
         draft = self._resolve(f"{parent}/_{name}.{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         target = self._resolve(path)

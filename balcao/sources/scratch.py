@@ -35,6 +35,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """As `pin`, and free the shuffle files behind the rows now, not at some garbage collection."""
+    pinned = pin(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return pinned
+
+
 def stash(rows: DataFrame) -> DataFrame:
     """As `pin`, but through a Parquet table, which tells the planner the true size of the rows.
 
