@@ -1,7 +1,7 @@
 """Encoding texts as BPE token ids and decoding them, with the results of the tokenizers library.
 
 The library supplies only the normaliser and word splitter that the tokenizer's file describes; the
-ids come from `prefix_encoder`. Both operators work row by row, without a shuffle.
+ids come from `prefix_encoder`. All operators work row by row, without a shuffle.
 """
 
 import json
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from balcao.llm.arrays import from_lists, offsets_of, row_sums, to_lists
-from balcao.llm.columns import readable_text
+from balcao.llm.columns import readable_text, with_fields
 from balcao.llm.prefix_encoder import PrefixEncoder
 from balcao.llm.tasks import per_batch
-from balcao.llm.tokenizing import ID_LISTS, ChunkCache, read_tokenizer
+from balcao.llm.tokenizing import ID_LISTS, ChunkCache, pack_ids, read_tokenizer
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -49,6 +49,23 @@ def decode(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     return rows.withColumn("decoded", to_text(F.col("token_ids")))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """`encode` and then `decode` in one step, to show what a tokenizer keeps of each text.
+
+    This adds `decoded`, and the ids as `token_bytes`: little-endian unsigned 32-bit integers.
+    """
+    spark = docs.sparkSession
+    codec = spark.sparkContext.broadcast(Codec(read_tokenizer(tokenizer_path)))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = codec.value.encode(texts)
+        both = {"token_bytes": pack_ids(ids), "decoded": codec.value.decode(ids)}
+        return pa.record_batch(both).to_struct_array()
+
+    convert = per_batch(spark, there_and_back, "struct<token_bytes: binary, decoded: string>")
+    return with_fields(docs, convert(readable_text()))
+
+
 class Codec:
     """A byte-level BPE tokenizer. It travels as its file's text and builds its tables on first use."""
 

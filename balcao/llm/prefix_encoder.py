@@ -34,15 +34,16 @@ class PrefixEncoder:
                 spellings[token] = text
             elif word_end and text[1:] == word_end:
                 spellings[token] = _final(text[0])
-        defined = set(spellings)
+        needed_too_early = set()
         for rank, (head_text, tail_text) in enumerate(merges):
             head, tail = vocabulary[head_text], vocabulary[tail_text]
             token = vocabulary[head_text + tail_text]
-            if head not in defined or tail not in defined:
-                raise ValueError(f"Merge {rank} uses a token that no earlier merge makes.")
-            defined.add(token)
-            # A merge that an earlier one always pre-empts never applies.
-            if head in spellings and tail in spellings and self.compatible(head, tail):
+            # A merge never applies if a part of it cannot arise, or an earlier merge pre-empts it.
+            if head not in spellings or tail not in spellings:
+                needed_too_early.update(part for part in (head, tail) if part not in spellings)
+            elif self.compatible(head, tail):
+                if token in needed_too_early:
+                    raise ValueError(f"Merge {rank} makes a token that an earlier merge uses.")
                 self._pair_ranks[head * self._size + tail] = self._ranks[token] = rank
                 self._heads[token], self._tails[token] = head, tail
                 spellings[token] = spellings[head] + spellings[tail]

@@ -40,11 +40,10 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Each document's token count, with SHA-256 digests of its ids and of their decoded text."""
-    decoded = bpe.decode(bpe.encode(read_table(spark, location, "documents")))
-    return decoded.select(
+    return bpe.round_trip(read_table(spark, location, "documents")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(spark, "token_ids"), 256).alias("ids_sha256"),
+        F.expr("length(token_bytes) DIV 4").alias("n_tokens"),
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

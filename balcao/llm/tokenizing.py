@@ -40,14 +40,15 @@ def read_tokenizer(path: str | None = None) -> str:
     return file.read_text(encoding="utf-8")
 
 
-def packed_ids(spark: SparkSession, token_ids: Column | str) -> Column:
-    """An array of ids as bytes: little-endian unsigned 32-bit integers. Null gives no bytes."""
+def pack_ids(rows: pa.ListArray) -> pa.Array:
+    """Each list of ids as bytes: little-endian unsigned 32-bit integers."""
+    ids, offsets = from_lists(rows)
+    return to_binary(ids.to_numpy().astype("<u4"), offsets)
 
-    def pack(rows: pa.Array) -> pa.Array:
-        ids, offsets = from_lists(rows)
-        return to_binary(ids.to_numpy().astype("<u4"), offsets)
 
-    return per_batch(spark, pack, "binary")(token_ids)
+def packed_ids(spark: SparkSession, token_ids: Column | str) -> Column:
+    """As `pack_ids`, for a column. Null gives no bytes."""
+    return per_batch(spark, pack_ids, "binary")(token_ids)
 
 
 class ChunkCache:
