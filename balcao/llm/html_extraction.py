@@ -201,23 +201,18 @@ class _Densities:
         return regions
 
     def _declared_article(self, region: Element) -> Element | None:
-        """The article or main element around the densest region, or the only such one inside it."""
+        """The article or main element around the densest region, or else the page's only likely one."""
         for tag in ("article", "main"):
             around = [element for element in region.path() if element.tag == tag]
-            inside = [
-                element
-                for element in region.subtree()
-                if element.tag == tag and self._sizes[element].chars > self._sizes[element].link_chars
-            ]
-            if around:
-                return around[0]
-            if len(inside) == 1 and self._dominates(inside[0], region):
-                return inside[0]
+            likely = [own for own in self._sizes if own.tag == tag and self._rivals(own, region)]
+            if around or len(likely) == 1:
+                return (around or likely)[0]
         return None
 
-    def _dominates(self, inner: Element, region: Element) -> bool:
-        size = self._sizes[inner]
-        return size.has_title or size.has_main or 2 * size.chars > self._sizes[region].chars
+    def _rivals(self, element: Element, region: Element) -> bool:
+        size = self._sizes[element]
+        stands_out = size.has_title or size.has_main or 2 * size.chars > self._sizes[region].chars
+        return stands_out and size.chars > 2 * size.link_chars
 
     def _headings_before(self, region: Element) -> list[Element]:
         """The title that stands just before a region without one, and what lies between them."""
