@@ -1,81 +1,92 @@
-"""Which buyers will come back, with the latest period held out to show how well that is known."""
+"""Which buyers will come back, with the latest period held out to show how well that is known.
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+Each buyer visits at a rate of their own, and after any visit may leave for good with a chance of
+their own. Across buyers the rates follow a gamma distribution and the chances a beta distribution
+(the modified BG/NBD model of Batislam, Denizel and Filiztekin, 2007). Its four parameters are
+fitted to the whole history before the cutoff, however short, and need no examples of the outcome.
+"""
+
+from collections.abc import Callable
+from itertools import product
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.analytics.customers import buyer_activity
-from balcao.sources.scratch import pin
 
 HORIZON_DAYS = 60
 
-# With fewer examples of either outcome than this, nothing can be learned.
-_MIN_EXAMPLES = 10
+# The weak prior belief: a visit per thirty days, and odds of one to ten of leaving after each.
+_PRIOR = np.log([1.0, 30.0, 1.0, 10.0])
+# Histories are tallied with their numbers rounded to this many steps per doubling, which keeps the
+# tally small however many buyers and years there are.
+_STEPS_PER_DOUBLING = 6
 
 
 def repurchase_prediction(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """For everyone who had bought by a cutoff, the probability of buying within the horizon.
 
-    The cutoff lies one horizon before the latest sale, so `bought_again` is known. A logistic
-    regression learns from the same question asked one horizon earlier still, whose answers all
-    lie before the cutoff.
+    The cutoff lies one horizon before the latest sale, so `bought_again` is known.
     """
-    buyers = buyer_activity(sales)
-    training = pin(_as_of(buyers, 2 * horizon_days, horizon_days))
-    held_out = _as_of(buyers, horizon_days, horizon_days)
-
-    outcomes = training.agg(F.count_if("bought_again"), F.count_if(~F.col("bought_again"))).first()
-    if min(outcomes) < _MIN_EXAMPLES:
-        # Too short a history: let the chance simply fade with the silence.
-        probability = horizon_days / (2 * horizon_days + F.col("recency_days"))
-    else:
-        probability = _learn(training)
-    return held_out.select(
-        "customer_id", "recency_days", "bought_again", probability.alias("probability")
-    )
-
+    buyers = _at_cutoff(buyer_activity(sales), horizon_days)
+    visits, days, leave, stay = _fit(buyers)
 
-def _learn(training: DataFrame) -> Column:
-    """Fit the model, and return its probability as a plain expression over `features`."""
-    examples = training.select(
-        array_to_vector(F.col("features")).alias("features"),
-        F.col("bought_again").cast("double").alias("label"),
-    )
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
-    terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    shape, watched = visits + F.col("repeats"), days + F.col("age_days")
+    silence = F.pow(watched / (watched - F.col("recency_days")), shape)
+    still_there = 1 / (1 + leave / (stay + F.col("repeats")) * silence)
+    would_visit = 1 - F.pow(watched / (watched + horizon_days), shape)
+    probability = (still_there * would_visit).alias("probability")
+    return buyers.select("customer_id", "recency_days", "bought_again", probability)
 
 
-def _as_of(buyers: DataFrame, days_back: int, horizon_days: int) -> DataFrame:
-    """What was known of each buyer some days before the latest sale, and what they did next."""
-    cutoff = F.date_add(F.element_at("visits", -1), F.col("recency_days") - days_back)
-    # A visit's age is 0 on the day of the cutoff, and negative after it.
-    aged = buyers.withColumn("cutoff", cutoff).withColumn(
-        "ages", F.transform("visits", lambda visit: F.date_diff("cutoff", visit))
-    )
-    known = aged.select(
-        "customer_id",
-        F.filter("ages", lambda age: age >= 0).alias("past"),
-        F.exists("ages", lambda age: age.between(-horizon_days, -1)).alias("bought_again"),
-    ).where("size(past) > 0")
-
-    def visits_within(days: int) -> Column:
-        return F.size(F.filter("past", lambda age: age < days))
-
-    recency = F.array_min("past")
-    # Rates and windows, unlike lifetime totals, mean the same at both cutoffs.
-    visits_per_day = F.size("past") / (F.array_max("past") + horizon_days)
-    features = F.array(
-        F.sqrt(recency),
-        F.log(visits_per_day),
-        F.log1p(visits_per_day * recency),
-        F.log1p(visits_within(horizon_days)),
-        F.log1p(visits_within(3 * horizon_days)),
+def _at_cutoff(buyers: DataFrame, horizon_days: int) -> DataFrame:
+    """What was known of each buyer one horizon before the latest sale, and what they did next."""
+    cutoff = F.date_add(F.element_at("visits", -1), F.col("recency_days") - horizon_days)
+    known = buyers.withColumn("cutoff", cutoff).withColumn(
+        "past", F.filter("visits", lambda visit: visit <= F.col("cutoff"))
     )
-    return known.select(
+    return known.where("size(past) > 0").select(
         "customer_id",
-        recency.alias("recency_days"),
-        "bought_again",
-        features.alias("features"),
+        (F.size("past") - 1).alias("repeats"),
+        F.date_diff("cutoff", F.array_min("past")).alias("age_days"),
+        F.date_diff("cutoff", F.array_max("past")).alias("recency_days"),
+        (F.size("past") < F.size("visits")).alias("bought_again"),
     )
+
+
+def _fit(buyers: DataFrame) -> list[float]:
+    """The likeliest shape and rate of the gamma distribution, and both shapes of the beta."""
+
+    def rounded(count: Column) -> Column:
+        step = F.rint(F.log2(count + 1) * _STEPS_PER_DOUBLING) / _STEPS_PER_DOUBLING
+        return F.rint(F.pow(2, step) - 1).cast("int")
+
+    history = (F.col("repeats"), F.col("age_days") - F.col("recency_days"), F.col("recency_days"))
+    tally = buyers.groupBy(*map(rounded, history)).count().toArrow()
+    repeats, active_days, silent_days, weights = (column.to_numpy() for column in tally.columns)
+    steps = np.arange(repeats.max(initial=0) + 1)
+
+    def log_rising(start: float) -> np.ndarray:
+        return np.concatenate(([0.0], np.cumsum(np.log(start + steps))))
+
+    def log_posterior(logs: np.ndarray) -> float:
+        visits, days, leave, stay = np.exp(logs)
+        shape = visits + repeats
+        stayed = np.log(stay + repeats) - shape * np.log(days + active_days + silent_days)
+        left = np.log(leave) - shape * np.log(days + active_days)
+        either = log_rising(visits)[repeats] + log_rising(stay)[repeats] + visits * np.log(days)
+        likelihoods = either - log_rising(leave + stay)[repeats + 1] + np.logaddexp(stayed, left)
+        return weights @ likelihoods - np.sum((logs - _PRIOR) ** 2) / 2
+
+    return np.exp(_climb(log_posterior, _PRIOR)).tolist()
+
+
+def _climb(height: Callable[[np.ndarray], float], point: np.ndarray) -> np.ndarray:
+    """Move along one or two axes at a time for as long as that helps, in ever smaller steps."""
+    moves = [np.array(move) for move in product((0, -1, 1), repeat=len(point))]
+    moves, step = [move for move in moves if np.count_nonzero(move) <= 2], 1.0
+    while step > 1e-3:
+        best = max(moves, key=lambda move: height(point + step * move))
+        point, step = point + step * best, step if best.any() else step / 2
+    return point
