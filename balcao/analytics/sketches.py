@@ -13,12 +13,6 @@ DISTINCT_SKETCH_BITS = 14
 # The rank of a quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
-# Tracking this many products keeps every count within 0.006% of the channel's sales.
-TRACKED_PRODUCTS = 49_152
-
-# Those sketches are large, so they are merged in this many groups before the last merge.
-_MERGE_GROUPS = 64
-
 
 def approx_unique_customers(sales: DataFrame) -> DataFrame:
     """Distinct buyers per day, per month and in all, for each channel and for `ALL` together.
@@ -56,41 +50,16 @@ def approx_ticket_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def approx_best_sellers(
-    sales: DataFrame, k: int = 100, tracked: int = TRACKED_PRODUCTS
-) -> DataFrame:
-    """The k most often sold products of each channel, from a frequent-items sketch.
+def approx_best_sellers(sales: DataFrame, k: int = 100) -> DataFrame:
+    """The k most often sold products of each channel.
 
-    A sketch names only products that stand out from its error. If a channel's sales are spread too
-    evenly for k of them to do so, that channel is counted exactly instead.
+    These are counted exactly: a frequent-items sketch names only products that stand out from its
+    error, which may be fewer than k. Tasks shuffle one count per product, then only their first k.
     """
-    merge_group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
-    sketches = (
-        sales.withColumn("merge_group", merge_group)
-        .groupBy("channel", "merge_group")
-        .agg(
-            F.count("*").alias("sales"),
-            F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),
-        )
-    )
-    channels = pin(
-        sketches.groupBy("channel").agg(
-            F.sum("sales").alias("channel_sales"),
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {k}) leaders"),
-        )
-    )
-    is_complete = F.expr(
-        f"size(leaders) = {k} OR aggregate(leaders.count, 0L, (a, b) -> a + b) = channel_sales"
-    )
-    estimated = channels.where(is_complete).selectExpr(
-        "channel", "inline(leaders) AS (product_id, approx_sales)", "channel_sales"
-    )
-    too_even = channels.where(~is_complete).select("channel", "channel_sales")
-    if too_even.isEmpty():
-        return estimated
-    counted = sales.groupBy("channel", "product_id").agg(F.count("*").alias("approx_sales"))
+    counted = pin(sales.groupBy("channel", "product_id").agg(F.count("*").alias("approx_sales")))
+    channels = counted.groupBy("channel").agg(F.sum("approx_sales").alias("channel_sales"))
     best = top_within(counted, ["channel"], largest_first("approx_sales", "product_id"), k, "rank")
-    return estimated.unionByName(best.drop("rank").join(too_even, "channel"))
+    return best.drop("rank").join(channels, "channel")
 
 
 def approx_category_overlap(sales: DataFrame, products: DataFrame) -> DataFrame:
