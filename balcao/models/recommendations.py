@@ -2,38 +2,29 @@
 
 A product's score is the expected number of times that it is reached from the customer's history:
 
-* from each product bought, by the share of that product's checkouts that also held this one;
 * from each product bought in the same category, by this one's share of the category's buyers;
 * from a few imaginary purchases, by its share of all buyers, which serves newcomers too.
 
-The last two fall with popularity, so beyond the best sellers of a category or of the shop, only a
-product that a rule points to can reach the top. Scoring just those gives exactly the same list as
-scoring the whole catalogue for everybody.
+Both fall with popularity, so only the best sellers of a category or of the shop can reach the top.
+Scoring just those gives exactly the same list as scoring the whole catalogue for everybody.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao import policy
-from balcao.analytics.baskets import checkouts, product_pairs
 from balcao.functions.labels import first_label
-from balcao.operators.joins import lookup, union_all
+from balcao.operators.joins import lookup, note_hot_keys, union_all
 from balcao.operators.ranking import largest_first, rank_within, top_within
 from balcao.quality.rules import meets
-from balcao.session import run_concurrently
 from balcao.silver.products import PRODUCTS
-from balcao.sources.scratch import pin
+from balcao.sources.scratch import stash
 
 IMAGINARY_PURCHASES = 3
 
-# A rule must hold in this share of a product's checkouts, and this much more often than by chance.
-MIN_CONFIDENCE = 0.05
-MIN_LIFT = 2.0
-
-# A rule tells what goes into the same checkout, which says less about a later one.
-RULE_WEIGHT = 0.02
-
 _RANKS_PER_ROW = 1000
+# The chart of the whole shop, which no category can be mistaken for.
+_CHARTS = "explode(array(xxhash64(category), xxhash64(0))) AS chart"
 
 
 def product_recommendations(
@@ -43,115 +34,82 @@ def product_recommendations(
 
     `reason` names the part of the score that weighs most.
     """
-    sales = pin(sales.select("customer_id", "sold_at", "channel", "product_id"))
-    rules, bought, known = run_concurrently(
-        sales.sparkSession,
-        lambda: pin(association_rules(sales)),
-        lambda: pin(sales.select("customer_id", "product_id").distinct()),
-        lambda: pin(customers.select("customer_id").dropna()),
+    offered = products.where(meets(PRODUCTS.rules)).select(
+        "product_id", F.coalesce("category", F.lit(policy.UNKNOWN_PRODUCT_GROUP)).alias("category")
     )
-    catalogue = pin(_popularity(products, bought))
-    owned = pin(lookup(bought, known, "customer_id", "left_semi"))
-    interests = pin(_interests(owned, known, catalogue))
-
-    evidence = union_all(
-        [
-            lookup(owned, rules, "product_id", "inner").selectExpr(
-                "customer_id", "companion AS product_id", "confidence"
-            ),
-            _best_sellers_for(interests, catalogue, k),
-            owned.withColumn("owned", F.lit(True)),
-        ]
+    bought = sales.select("customer_id", "product_id").distinct()
+    bought = stash(lookup(bought, offered, "product_id", "inner"))
+
+    candidates = _best_sellers_for(_interests(bought, customers), _charts(offered, bought), k)
+    # A product can come from two charts, and only its category's knows the customer's purchases.
+    unowned = (
+        union_all([candidates, bought.withColumn("owned", F.lit(True))])
+        .groupBy("customer_id", "product_id", "category")
+        .agg(*(F.max(name).alias(name) for name in ("favourite_category", "best_seller", "owned")))
+        .where("owned IS NULL")
     )
-    candidates = (
-        evidence.groupBy("customer_id", "product_id")
-        .agg(F.sum("confidence").alias("confidence"), F.count("owned").alias("owned"))
-        .where("owned = 0")
+    alike, popular = F.col("favourite_category"), F.col("best_seller")
+    reasons = {"never_sold": popular == 0, "favourite_category": alike >= popular}
+    scored = unowned.withColumns(
+        {"score": alike + popular, "reason": first_label(reasons, "best_seller")}
     )
-    described = lookup(candidates, catalogue, "product_id", "inner")
-    scored = _score(lookup(described, interests, ["customer_id", "category"]))
     order = largest_first("score", "product_id")
     return top_within(scored, ["customer_id"], order, k, "recommendation_rank").select(
         "customer_id", "recommendation_rank", "product_id", "category", "score", "reason"
     )
 
 
-def association_rules(sales: DataFrame) -> DataFrame:
-    """Each `product_id` with the `companion` products that it brings along, and how often."""
-    both_ways = """stack(2, product_a, product_b, pair_checkouts / a_checkouts,
-                            product_b, product_a, pair_checkouts / b_checkouts)
-                   AS (product_id, companion, confidence)"""
-    return (
-        product_pairs(checkouts(sales))
-        .where(F.col("lift") >= MIN_LIFT)
-        .selectExpr(both_ways)
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-        # Decimals add up to the same in any order, so ties fall the same way in every run.
-        .withColumn("confidence", F.col("confidence").cast("decimal(7,6)"))
-    )
-
-
-def _popularity(products: DataFrame, bought: DataFrame) -> DataFrame:
-    """Every product on offer with its buyers, and their share in its category and in the shop."""
+def _charts(offered: DataFrame, bought: DataFrame) -> DataFrame:
+    """Every product with its `rank` in its category's `chart` and in the shop's, and its shares."""
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    offered = pin(
-        products.where(meets(PRODUCTS.rules))
-        .join(buyers, "product_id", "left")
-        .select("product_id", "category", "buyers")
-        .fillna({"category": policy.UNKNOWN_PRODUCT_GROUP, "buyers": 0})
-    )
-    categories = offered.groupBy("category").agg(F.sum("buyers").alias("category_buyers"))
-    shop_buyers = offered.agg(F.sum("buyers")).scalar()
-    return lookup(offered, categories, "category").select(
-        *offered.columns,
+    categories = bought.groupBy("category").agg(F.count("*").alias("category_buyers"))
+    counted = offered.join(buyers, "product_id", "left").fillna({"buyers": 0})
+    shares = lookup(note_hot_keys(stash(counted), ["category"]), categories, "category").select(
+        *counted.columns,
         F.zeroifnull(F.try_divide("buyers", "category_buyers")).alias("category_share"),
-        F.zeroifnull(F.try_divide("buyers", shop_buyers)).alias("shop_share"),
+        (F.col("buyers") / max(bought.count(), 1)).alias("shop_share"),
     )
+    listed = shares.selectExpr("*", _CHARTS)
+    return rank_within(listed, ["chart"], largest_first("buyers", "product_id"), "rank")
 
 
-def _interests(owned: DataFrame, customers: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each customer's `purchases` per category and, under a null category, in the whole shop."""
-    purchases = lookup(owned, catalogue, "product_id", "inner").selectExpr(
-        "customer_id", "explode(array(category, NULL)) AS category", "product_id"
-    )
-    return (
-        union_all([purchases, customers])
-        .groupBy("customer_id", "category")
+def _interests(bought: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each known customer's `purchases` in the shop's chart and in their categories' charts."""
+    known = customers.select("customer_id").dropna()
+    purchases = bought.selectExpr("customer_id", _CHARTS, "product_id")
+    counts = (
+        union_all([purchases, known.withColumn("chart", F.xxhash64(F.lit(0)))])
+        .groupBy("customer_id", "chart")
         .agg(F.count("product_id").alias("purchases"))
     )
+    return lookup(counts, known, "customer_id", "left_semi")
 
 
-def _best_sellers_for(interests: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
+def _best_sellers_for(interests: DataFrame, charts: DataFrame, k: int) -> DataFrame:
     """For each interest, so many best sellers that k remain even if the customer owns the rest."""
-    listed = catalogue.selectExpr("explode(array(category, NULL)) category", "product_id", "buyers")
-    charts = rank_within(listed, ["category"], largest_first("buyers", "product_id"), "rank")
     # A shared account may own most of the catalogue, so its ranks are spread over many rows.
     wanted = (
         interests.withColumn("depth", (F.col("purchases") + k).cast("int"))
         .withColumn("start", F.expr(f"explode(sequence(1, depth, {_RANKS_PER_ROW}))"))
         .repartition("customer_id", "start")
-        .selectExpr(
-            "customer_id",
-            "struct(category) AS chart",
-            f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS rank",
+        .withColumn(
+            "rank", F.expr(f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth)))")
         )
     )
-    entries = charts.selectExpr("struct(category) AS chart", "rank", "product_id")
-    return lookup(wanted, entries, ["chart", "rank"], "inner").select("customer_id", "product_id")
-
-
-def _score(candidates: DataFrame) -> DataFrame:
-    parts = {
-        "bought_together": F.zeroifnull("confidence").cast("double") * RULE_WEIGHT,
-        "favourite_category": F.zeroifnull("purchases") * F.col("category_share"),
-        "best_seller": F.col("shop_share") * IMAGINARY_PURCHASES,
-    }
-    largest = F.greatest(*parts.values())
-    reasons = {name: (part == largest) & (part > 0) for name, part in parts.items()}
-    return candidates.select(
+    salts = _salts_for_rank(int(charts.sparkSession.conf.get("spark.sql.shuffle.partitions")), k)
+    salted = wanted.withColumn("salt", F.pmod(F.xxhash64("customer_id"), salts))
+    entries = charts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    in_category = F.col("chart") == F.xxhash64("category")
+    alike = F.when(in_category, F.col("purchases") * F.col("category_share")).otherwise(0)
+    return salted.join(entries, ["chart", "rank", "salt"]).select(
         "customer_id",
         "product_id",
         "category",
-        sum(parts.values()).alias("score"),
-        first_label(reasons, "never_sold").alias("reason"),
+        alike.alias("favourite_category"),
+        (F.col("shop_share") * IMAGINARY_PURCHASES).alias("best_seller"),
     )
+
+
+def _salts_for_rank(tasks: int, k: int) -> Column:
+    """Everybody asks for a chart's first k places, which go to all tasks; few ask for deep ones."""
+    return F.ceil(tasks * k / F.greatest("rank", F.lit(k)))

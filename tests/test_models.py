@@ -91,6 +91,24 @@ def test_repurchase_chances_beat_recency_and_any_constant(spark, medium_feeds, l
     assert ((chance - outcome) ** 2).mean() < outcome.var(ddof=0)
 
 
+@pytest.mark.parametrize(
+    ("first", "last"),
+    [
+        ("2025-10-10", "2026-12-31"),
+        ("2025-02-01", "2025-05-25"),
+        ("2025-02-01", "2025-06-10"),
+        ("2025-01-01", "2026-12-31"),
+    ],
+)
+def test_repurchase_chances_hold_on_short_and_long_histories(spark, large_feeds, first, last):
+    sales = SilverViews.of_export(spark, large_feeds).valid_sales
+    period = sales.where(f"sale_date BETWEEN '{first}' AND '{last}'")
+    buyers = repurchase.repurchase_prediction(period).toArrow().to_pandas()
+    chance, outcome = buyers.probability, buyers.bought_again
+    assert area_under_curve(chance, outcome) > area_under_curve(-buyers.recency_days, outcome)
+    assert ((chance - outcome) ** 2).mean() < outcome.var(ddof=0)
+
+
 def test_repurchase_chances_do_not_see_the_held_out_sales(silver, last_day):
     sales, day = silver.valid_sales, F.col("sale_date")
     thinned = sales.where((day <= last_day - timedelta(60)) | (day == last_day))
@@ -195,15 +213,11 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, small_feeds):
         if item in category:
             buyers[item] += 1
             category_buyers[category[item]] += 1
-    rules = rows_of(recommendations.association_rules(silver.valid_sales))
-    confidence = {(item, companion): share for item, companion, share in rules}
 
     def score(customer, item):
-        together = sum(confidence.get((own, item), 0) for own in owned[customer])
         alike = sum(category[own] == category[item] for own in owned[customer] & category.keys())
         return (
-            float(together) * recommendations.RULE_WEIGHT
-            + alike * (buyers[item] / max(category_buyers[category[item]], 1))
+            alike * (buyers[item] / max(category_buyers[category[item]], 1))
             + buyers[item] / buyers.total() * recommendations.IMAGINARY_PURCHASES
         )
 
