@@ -138,7 +138,8 @@ def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
 def dormant_products(sales: DataFrame, products: DataFrame, days: int = DORMANT_DAYS) -> DataFrame:
     """The listed products that have gone so many days without a sale, up to the latest sale of all.
 
-    `idle_days` counts from a product's last sale or, if it never sold, from its creation.
+    `idle_days` counts from a product's last sale or, if it never sold, from its creation. A
+    product that never sold and has no creation time is listed with a null there.
     """
     sold = pin(
         sales.groupBy("product_id").agg(
@@ -159,7 +160,7 @@ def dormant_products(sales: DataFrame, products: DataFrame, days: int = DORMANT_
             F.date_diff(latest, idle_since).alias("idle_days"),
             or_zero("revenue").alias("revenue"),
         )
-        .where(F.col("idle_days") >= days)
+        .where((F.col("idle_days") >= days) | F.isnull("idle_days"))
     )
 
 

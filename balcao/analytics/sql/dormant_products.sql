@@ -11,4 +11,4 @@ FROM silver_products
 LEFT JOIN valid_sales USING (product_id)
 WHERE product_id IS NOT NULL
 GROUP BY product_id, product_name, category, current_price, created_at
-HAVING idle_days >= 90
+HAVING idle_days >= 90 OR idle_days IS NULL

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balcao import policy
 from balcao.functions.dates import parse_timestamp
 from balcao.functions.money import or_zero, to_amount, total
 from balcao.operators.dedupe import key_versions
@@ -19,6 +20,12 @@ _LABEL_COLUMNS = {
     "sales": ("channel",),
     "competitor_prices": ("competitor",),
 }
+# The columns that allow only some values, with the value that each folded spelling stands for.
+_KNOWN_LABELS = {
+    "channel": {policy.ONLINE: policy.ONLINE, policy.STORE: policy.STORE},
+    "country": {"br": "Brasil", "bra": "Brasil", "brasil": "Brasil", "brazil": "Brasil"},
+}
+_WITHOUT_ACCENTS = ("áàâãäçéèêëíìîïñóòôõöúùûü", "aaaaaceeeeiiiinooooouuuu")
 
 
 def expectation_metrics(silver: SilverViews) -> DataFrame:
@@ -57,27 +64,44 @@ def unreadable_quote_times(raw_quotes: DataFrame) -> DataFrame:
 
 
 def label_variants(load: Load) -> DataFrame:
-    """The spellings of a label that differ from its usual one only in case or outer spaces.
+    """The stray spellings of labels, each of which is a line of its own in some report.
 
-    Labels compare exactly, so each of these is a stray line in some report. The usual spelling is
-    the one in most raw rows, or the first in sort order among equals.
+    Spellings are alike if they differ only in case, accents or white space, and the usual one is
+    that of most raw rows, or the first in sort order among equals. Channels and countries must be
+    known values instead: any other is listed, with a null `usual_label` if it resembles none.
     """
     labels = union_all(
         load(feed).withColumn("feed", F.lit(feed)).unpivot("feed", columns, "column_name", "label")
         for feed, columns in _LABEL_COLUMNS.items()
     )
+    unspaced = F.regexp_replace(F.lower("label"), r"[\s\p{Z}\p{M}]", "")
+    folded = F.translate(unspaced, *_WITHOUT_ACCENTS)
+    meanings = {
+        f"{c}:{form}": known for c in _KNOWN_LABELS for form, known in _KNOWN_LABELS[c].items()
+    }
+    known = F.try_element_at(
+        F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values()))),
+        F.concat_ws(":", "column_name", folded),
+    )
     spellings = pin(
         labels.dropna()
         .groupBy("feed", "column_name", "label")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("folded", F.lower(F.trim("label")))
+        .withColumns({"known": known, "meaning": F.coalesce(known, folded)})
     )
-    alike = ["feed", "column_name", "folded"]
-    commonest = F.min(F.struct(-F.col("row_count"), "label", "row_count"))
-    usual = spellings.groupBy(*alike).agg(
-        commonest["label"].alias("usual_label"), commonest["row_count"].alias("usual_row_count")
+    alike = ["feed", "column_name", "meaning"]
+    may_be_usual = ~F.col("column_name").isin(*_KNOWN_LABELS) | (F.col("label") == F.col("known"))
+    commonest = F.min(F.struct(-F.col("row_count"), "label", "row_count")).alias("usual")
+    usual = spellings.where(may_be_usual).groupBy(*alike).agg(commonest)
+    variants = lookup(spellings, usual, alike).select(
+        "feed",
+        "column_name",
+        "label",
+        "row_count",
+        F.coalesce("known", "usual.label").alias("usual_label"),
+        F.zeroifnull("usual.row_count").alias("usual_row_count"),
     )
-    return lookup(spellings, usual, alike).where("label != usual_label").drop("folded")
+    return variants.where("label IS DISTINCT FROM usual_label")
 
 
 def orphan_references(

@@ -8,13 +8,31 @@ labels (feed, column_name, label) AS (
     UNION ALL SELECT 'sales', 'channel', channel FROM sale_updates
     UNION ALL SELECT 'competitor_prices', 'competitor', competitor FROM raw_quotes
     UNION ALL SELECT 'competitor_prices', 'competitor', competitor FROM quote_updates
+),
+spellings AS (
+    SELECT
+        *,
+        strip_accents(regexp_replace(lower(label), '[\s\pZ]', '', 'g')) AS folded,
+        column_name IN ('channel', 'country') AS is_closed,
+        CASE
+            WHEN column_name = 'channel' AND folded IN ('ecommerce', 'loja_fisica') THEN folded
+            WHEN column_name = 'country' AND folded IN ('br', 'bra', 'brasil', 'brazil')
+                THEN 'Brasil'
+        END AS known
+    FROM (SELECT *, count(*) AS row_count FROM labels WHERE label IS NOT NULL GROUP BY ALL)
+),
+judged AS (
+    SELECT *, if(is_closed, known, first_value(label) OVER alike) AS usual_label
+    FROM spellings
+    WINDOW alike AS (PARTITION BY feed, column_name, folded ORDER BY row_count DESC, label)
 )
 SELECT
-    *,
-    first_value(label) OVER alike AS usual_label,
-    first_value(row_count) OVER alike AS usual_row_count
-FROM (SELECT *, count(*) AS row_count FROM labels GROUP BY ALL)
-WINDOW alike AS (
-    PARTITION BY feed, column_name, lower(trim(label, ' ')) ORDER BY row_count DESC, label
-)
-QUALIFY label != usual_label
+    judged.feed,
+    judged.column_name,
+    judged.label,
+    judged.row_count,
+    usual_label,
+    coalesce(usual.row_count, 0) AS usual_row_count
+FROM judged
+LEFT JOIN spellings AS usual ON usual.column_name = judged.column_name AND usual.label = usual_label
+WHERE judged.label IS DISTINCT FROM usual_label
