@@ -6,25 +6,28 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balcao.plans.bronze import bronze_load, ingest_bronze, profile_bronze
-from balcao.plans.maintenance import compact
+from balcao.gold.sales_by_time import SALES_BY_TIME
+from balcao.plans.bronze import bronze_load, bronze_table, ingest_bronze, profile_bronze
+from balcao.plans.catalog import catalog_refresh
 from balcao.plans.refresh import full_refresh, silver_refresh
 from balcao.plans.result import JobFailedError, JobResult
 from balcao.plans.resume import RefreshAttempt
 from balcao.plans.update import daily_update
 from balcao.quality.audits import FULL_AUDIT, SILVER_AUDIT, run_audit
+from balcao.quality.change_log import log_changes
 from balcao.quality.rules import QualityError
 from balcao.queries import all_queries
+from balcao.reports.commercial import Selection, filtered_charts
 from balcao.reports.snapshots import refresh_reports
 from balcao.session import build_session
 from balcao.silver.competitor_prices import QUOTES
 from balcao.silver.sales import SALES
-from balcao.sources.catalog import register_views
+from balcao.sources.catalog import Namespace
 from balcao.sources.feeds import FEEDS, FeedFolder, Load
 from balcao.sources.warehouse import MissingTableError, Warehouse
 from balcao.streaming import ingest, monitor, quotes, sales, undercuts
@@ -53,7 +56,17 @@ _OPTIONS = {
     "--at": {"type": datetime.fromisoformat, "help": "UTC time to stamp reports with; default now"},
     "--run-id": {"required": True, "help": "give the same id again to resume a stopped run"},
     "--silver-only": {"action": "store_true", "help": "leave out the checks of gold"},
-    "--prefix": {"default": "", "help": "put this in front of each database's name"},
+    "--prefix": {"default": "", "help": "put this in front of each catalog database's name"},
+    "--bronze": {
+        "nargs": len(FEEDS),
+        "metavar": tuple(feed.upper() for feed in FEEDS),
+        "default": [bronze_table(feed) for feed in FEEDS],
+        "help": "the catalog tables that hold the feeds; default bronze.products and so on",
+    },
+    "--old": {"required": True, "help": "feed folder of the earlier export"},
+    "--channel": {"action": "append", "default": [], "help": "show this channel; may be repeated"},
+    "--from": {"dest": "first_date", "type": date.fromisoformat, "help": "first date to show"},
+    "--to": {"dest": "last_date", "type": date.fromisoformat, "help": "last date to show"},
     "--sales": {"help": "landing folder of sales files"},
     "--quotes": {"help": "landing folder of quote files"},
     "--every": {"help": "keep running, with a batch at this interval, such as '10 minutes'"},
@@ -83,20 +96,22 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    from_files = ("--warehouse", "--feeds", "--aliases")
+    target = ("--warehouse", "--prefix")
+    from_files = (*target, "--feeds", "--aliases")
     add("refresh", _refresh, *from_files, "--at", "--strict-times")
     add("update", _update, *from_files, "--at")
     add("ingest", _ingest, *from_files)
-    from_bronze = ("--warehouse", "--from-feeds", "--aliases")
+    from_bronze = (*target, "--from-feeds", "--aliases")
     add("refresh-silver", _refresh_silver, *from_bronze, "--strict-times")
     add("resume", _resume, *from_bronze, "--run-id")
+    add("refresh-catalog", _refresh_catalog, *target, "--bronze", "--aliases")
+    add("changes", _changes, *from_files, "--old")
     add("audit", _audit, "--warehouse", "--silver-only")
-    add("reports", _reports, "--warehouse", "--at")
-    add("register", _register, "--warehouse", "--prefix")
-    add("compact", _compact, "--warehouse")
-    add("unused-folders", _unused_folders, "--warehouse")
+    add("reports", _reports, *target, "--at")
+    add("commercial", _commercial, "--warehouse", "--channel", "--from", "--to", "--output")
+    add("register", _register, *target)
     landing = ("--sales", "--quotes", "--every", "--files-per-batch")
-    add("stream", _stream, "--warehouse", *landing).add_argument("job", choices=_STREAMS)
+    add("stream", _stream, *target, *landing).add_argument("job", choices=_STREAMS)
     query = add("query", _query, "--feeds", "--output")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -106,35 +121,48 @@ def _parser() -> argparse.ArgumentParser:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild everything, from feed files to reports."""
-    warehouse, feeds = Warehouse(spark, options.warehouse), _feeds(spark, options)
+    warehouse, feeds = _warehouse(spark, options), _feeds(spark, options)
     _finish(full_refresh(warehouse, feeds, options.at, options.strict_times))
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the feeds' updates into silver and gold, then audit and report."""
     updates = _feeds(spark, options).updates
-    _finish(daily_update(Warehouse(spark, options.warehouse), updates, options.at))
+    _finish(daily_update(_warehouse(spark, options), updates, options.at))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the four feeds as bronze tables."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     ingest_bronze(warehouse, _feeds(spark, options).as_delivered)
     _show(profile_bronze(warehouse.snapshot()))
 
 
 def _refresh_silver(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the silver tables under their rules, then audit them."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     _finish(silver_refresh(warehouse, _raw_rows(warehouse, options), options.strict_times))
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build silver and gold, skipping what an earlier attempt at the same run finished."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     _show(RefreshAttempt(warehouse, options.run_id).finish(_raw_rows(warehouse, options)))
 
 
+def _refresh_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild silver and gold from bronze tables that are already in the catalog."""
+    tables, namespace = dict(zip(FEEDS, options.bronze, strict=True)), Namespace(options.prefix)
+    _finish(catalog_refresh(spark, tables, namespace, options.warehouse, _aliases(options)))
+
+
+def _changes(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Record which silver rows a new export adds, changes or removes."""
+    old, new = FeedFolder(spark, options.old, _aliases(options)), _feeds(spark, options)
+    changes = log_changes(_warehouse(spark, options), old.export, new.export)
+    _show(changes.groupBy("table_name", "change_type").agg({"*": "count", "revenue_change": "sum"}))
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check the stored tables."""
     checks = SILVER_AUDIT if options.silver_only else FULL_AUDIT
@@ -145,23 +173,21 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recompute the report snapshots from the gold tables."""
-    refresh = refresh_reports(Warehouse(spark, options.warehouse), options.at)
+    refresh = refresh_reports(_warehouse(spark, options), options.at)
     _finish(JobResult(refresh.summary(spark), refresh.problems))
 
 
-def _register(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Expose the published tables as views in Spark's catalog."""
-    _print_lines(register_views(Warehouse(spark, options.warehouse).snapshot(), options.prefix))
-
-
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the small files that many appends have left."""
-    _print_lines(compact(Warehouse(spark, options.warehouse)))
+def _commercial(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the commercial report's charts from stored gold, for some channels and dates."""
+    by_time = Warehouse(spark, options.warehouse).read(SALES_BY_TIME.table)
+    selection = Selection(options.channel, options.first_date, options.last_date)
+    _deliver(filtered_charts(by_time, selection).orderBy("chart", "label"), options)
 
 
-def _unused_folders(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders that no published table uses any more."""
-    _print_lines(Warehouse(spark, options.warehouse).unused_folders())
+def _register(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Expose all published tables, not only silver and gold, as views that jobs keep current."""
+    views = Namespace(options.prefix).register(Warehouse(spark, options.warehouse).snapshot())
+    print(*views, sep="\n")
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -174,22 +200,26 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         read_landing(spark, getattr(options, name), columns[name], options.files_per_batch)
         for name in inputs
     ]
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     make_job().start(warehouse, *streams, interval=options.every).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer one question straight from a feed folder."""
-    rows = all_queries()[options.name](spark, options.feeds)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        _show(rows)
+    _deliver(all_queries()[options.name](spark, options.feeds), options)
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    """The warehouse, with its catalog views following every publication."""
+    return Warehouse(spark, options.warehouse, on_publish=Namespace(options.prefix).keep_current)
+
+
+def _aliases(options: argparse.Namespace) -> dict[str, str]:
+    return json.loads(options.aliases.read_text(encoding="utf-8")) if options.aliases else {}
 
 
 def _feeds(spark: SparkSession, options: argparse.Namespace) -> FeedFolder:
-    aliases = json.loads(options.aliases.read_text(encoding="utf-8")) if options.aliases else {}
-    return FeedFolder(spark, options.feeds, aliases)
+    return FeedFolder(spark, options.feeds, _aliases(options))
 
 
 def _raw_rows(warehouse: Warehouse, options: argparse.Namespace) -> Load:
@@ -203,9 +233,11 @@ def _finish(result: JobResult) -> None:
     result.raise_on_failure()
 
 
-def _print_lines(lines: Sequence[str]) -> None:
-    for line in lines:
-        print(line)
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        _show(rows)
 
 
 def _show(rows: DataFrame) -> None:

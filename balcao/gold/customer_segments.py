@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.labels import segment_label
-from balcao.functions.money import or_zero, rounded_mean, total
+from balcao.functions.money import or_zero, rounded_mean, to_amount
 from balcao.gold.table import GoldTable
 from balcao.operators.ranking import global_rank, largest_first
 from balcao.silver.customers import CUSTOMERS
@@ -12,32 +12,45 @@ from balcao.silver.sales import SALES
 
 
 def purchase_history(sales: DataFrame) -> DataFrame:
-    """One row per `customer_id` among the sales, with the totals and dates of its purchases."""
+    """One row per `customer_id` among the sales, with the totals and dates of its purchases.
+
+    `spent` is the exact sum, which may be too large for a stored amount.
+    """
     return sales.groupBy("customer_id").agg(
         F.count("*").alias("purchase_count"),
-        total("revenue").alias("revenue"),
+        F.sum("revenue").alias("spent"),
         rounded_mean("revenue").alias("avg_ticket"),
         F.min("sold_at").alias("first_purchase"),
         F.max("sold_at").alias("last_purchase"),
     )
 
 
-def customer_totals(customers: DataFrame, sales: DataFrame) -> DataFrame:
-    """One row per known customer, buyer or not, with a segment but not yet ranked."""
+def attach_purchases(customers: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per known customer, buyer or not, with a segment but not yet ranked.
+
+    A total that is too large to store is null, but still decides the segment and the rank.
+    """
     profiles = customers.select("customer_id", "customer_name", "state", "state_name", "region")
-    return profiles.join(purchase_history(sales), "customer_id", "left").withColumns(
+    spent = F.zeroifnull("spent")
+    return profiles.join(history, "customer_id", "left").withColumns(
         {
             "purchase_count": F.zeroifnull("purchase_count"),
-            "revenue": or_zero("revenue"),
+            "spent": spent,
+            "revenue": to_amount(spent),
             "avg_ticket": or_zero("avg_ticket"),
-            "segment": segment_label(or_zero("revenue")),
+            "segment": segment_label(spent),
         }
     )
 
 
+def customer_totals(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """As `attach_purchases`, from the sales themselves."""
+    return attach_purchases(customers, purchase_history(sales))
+
+
 def rank_customers(totals: DataFrame) -> DataFrame:
     """Add `revenue_rank` to customer totals."""
-    return global_rank(totals, largest_first("revenue", "customer_id"), "revenue_rank")
+    return global_rank(totals, largest_first("spent", "customer_id"), "revenue_rank")
 
 
 def customer_segments(customers: DataFrame, sales: DataFrame) -> DataFrame:

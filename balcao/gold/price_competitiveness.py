@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.labels import flag_suspect_price, price_position
-from balcao.functions.money import mean_price, or_zero, percent_gap
-from balcao.gold.measures import sales_totals
+from balcao.functions.money import mean_price, percent_gap, to_amount
 from balcao.gold.table import GoldTable
 from balcao.silver.competitor_prices import QUOTES
 from balcao.silver.products import PRODUCTS
@@ -46,12 +45,14 @@ def market_positions(products: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def price_competitiveness(products: DataFrame, quotes: DataFrame, sales: DataFrame) -> DataFrame:
     """The market positions, with the revenue and units that rest on each."""
-    sold = sales.groupBy("product_id").agg(*sales_totals())
-    return (
-        market_positions(products, quotes)
-        .join(sold, "product_id", "left")
-        .withColumns({"revenue": or_zero("revenue"), "units_sold": F.zeroifnull("units_sold")})
+    sold = sales.groupBy("product_id").agg(
+        F.sum("revenue").alias("revenue"), F.try_sum("quantity").alias("units_sold")
     )
+    # Without revenue a product has 0, while a total that is too large to store is null.
+    totals = {
+        "revenue": to_amount(F.zeroifnull("revenue")), "units_sold": F.zeroifnull("units_sold")
+    }
+    return market_positions(products, quotes).join(sold, "product_id", "left").withColumns(totals)
 
 
 PRICE_COMPETITIVENESS = GoldTable(

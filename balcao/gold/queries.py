@@ -9,8 +9,7 @@ from balcao.gold.sales_by_time import SALES_BY_TIME
 from balcao.gold.sales_detail import SALES_DETAIL
 from balcao.gold.table import GoldTable
 from balcao.silver.layer import SilverViews
-from balcao.silver.sales import flag_sales
-from balcao.sources.scratch import pin
+from balcao.sources.scratch import stash
 from balcao.sources.warehouse import Warehouse
 
 
@@ -33,11 +32,11 @@ def customer_segments(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sales_detail(spark: SparkSession, location: str) -> DataFrame:
-    """Every sale with its product, customer, region and segment, stored in date order."""
-    silver = SilverViews.for_joins(spark, location)
-    segments = customer_totals(silver.customers, silver.sales)
-    products = pin(silver.products)
-    return _publish(spark, SALES_DETAIL, flag_sales(silver.sales, products), products, segments)
+    """Every sale with its product, customer, region and segment, stored by date."""
+    silver = SilverViews.of_export(spark, location)
+    sales = stash(silver.sales)
+    segments = customer_totals(silver.customers, sales)
+    return _publish(spark, SALES_DETAIL, sales, silver.products, segments)
 
 
 def price_competitiveness(spark: SparkSession, location: str) -> DataFrame:

@@ -22,7 +22,12 @@ _PLACEHOLDERS = {
 def attach_product(rows: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     """Add any of a product's name, category and brand, with placeholders where they are missing."""
     described = lookup(rows, products.select("product_id", *columns), "product_id")
-    return described.withColumns(
+    return with_placeholders(described, *columns)
+
+
+def with_placeholders(rows: DataFrame, *columns: str) -> DataFrame:
+    """Fill the gaps in any of a product's name, category and brand."""
+    return rows.withColumns(
         {name: F.coalesce(name, F.lit(_PLACEHOLDERS[name])) for name in columns}
     )
 

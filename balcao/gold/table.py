@@ -1,12 +1,13 @@
 """What defines a gold table, and how one is written."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from balcao.sources.partitions import Dates
 from balcao.sources.warehouse import Release
 
 
@@ -19,11 +20,6 @@ def apply_schema(rows: DataFrame, columns: str) -> DataFrame:
     return rows.select(*declared)
 
 
-def cluster_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Order rows across and within files, so that a range filter skips most of them."""
-    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-
-
 @dataclass(frozen=True)
 class GoldTable:
     """A business table.
@@ -33,14 +29,14 @@ class GoldTable:
         inputs: The stored tables that `build` takes, in order.
         build: Computes the rows.
         columns: The columns as a DDL list, with types and comments.
-        clustered_by: The order in which rows are stored, if that matters to readers.
+        partitioned_by: The date column by which rows are laid out, so that readers can skip dates.
     """
 
     name: str
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
     columns: str
-    clustered_by: tuple[str, ...] = ()
+    partitioned_by: str | None = None
 
     @property
     def table(self) -> str:
@@ -49,10 +45,11 @@ class GoldTable:
 
     def write(self, release: Release, rows: DataFrame) -> None:
         """Replace the table by these rows."""
-        declared = apply_schema(rows, self.columns)
-        if self.clustered_by:
-            declared = cluster_by(declared, self.clustered_by)
-        release.write(self.table, declared)
+        release.write(self.table, apply_schema(rows, self.columns), self.partitioned_by)
+
+    def write_dates(self, release: Release, rows: DataFrame, dates: Dates) -> None:
+        """Replace some dates of the table by these rows."""
+        release.replace_dates(self.table, apply_schema(rows, self.columns), dates)
 
     def rebuild(self, release: Release) -> None:
         """Replace the table by one computed from the release's own tables."""

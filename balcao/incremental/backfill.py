@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from balcao.incremental.merge import Merged
-from balcao.incremental.upsert import SALES_BY_MONTH
-from balcao.operators.joins import matching, not_matching
+from balcao.incremental.merge import Change
+from balcao.operators.joins import matching, not_matching, note_hot_keys
 from balcao.silver.competitor_prices import QUOTES, flag_quotes
 from balcao.silver.products import PRODUCTS
 from balcao.silver.sales import SALES, flag_sales
+from balcao.sources.partitions import Dates
 from balcao.sources.warehouse import Release
 
 FLAG_CORRECTIONS = "quality.sale_flag_corrections"
@@ -32,24 +32,21 @@ def flag_corrections(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def backfill_sale_flags(release: Release, products: Merged) -> DataFrame:
+def backfill_sale_flags(release: Release, products: Change) -> DataFrame:
     """Correct the sales of products that a merge listed or redated; return the corrections.
 
-    Only those products are joined to the sales, and only months with a correction are rewritten.
+    Only those products are joined to the sales, and only dates with a correction are rewritten.
     """
-    listing = ["product_id", "created_at"]
-    changed = not_matching(products.written.select(*listing), products.replaced, listing)
-    relisted = release.stash(PRODUCTS.table, changed)
-
-    concerned = matching(release.read(SALES.table), relisted, PRODUCTS.key)
+    relisted = products.of_columns("product_id", "created_at").added
+    sales = note_hot_keys(release.read(SALES.table), PRODUCTS.key)
+    concerned = matching(sales, relisted, PRODUCTS.key)
     release.write(FLAG_CORRECTIONS, flag_corrections(concerned, relisted))
     corrections = release.read(FLAG_CORRECTIONS)
-    if not corrections.isEmpty():
-        months = release.partitions_for(SALES.table, corrections, SALES_BY_MONTH)
-        sales = release.read(SALES.table, months)
+    if dates := Dates.of(corrections, SALES.partitioned_by):
+        sales = dates.select(sales)
         reflagged = flag_sales(matching(sales, relisted, PRODUCTS.key), relisted)
         rewritten = not_matching(sales, relisted, PRODUCTS.key).unionByName(reflagged)
-        release.replace_partitions(SALES.table, rewritten, SALES_BY_MONTH, months)
+        release.replace_dates(SALES.table, rewritten, dates)
     return corrections
 
 

@@ -5,56 +5,72 @@ from pyspark.sql import functions as F
 
 from balcao import policy
 from balcao.functions.labels import first_label
-from balcao.gold.customer_segments import CUSTOMER_SEGMENTS, customer_totals, rank_customers
+from balcao.gold.customer_segments import CUSTOMER_SEGMENTS, attach_purchases, rank_customers
 from balcao.gold.sales_by_time import SALES_BY_TIME, sales_by_time
-from balcao.gold.table import apply_schema
-from balcao.incremental.merge import Merged
-from balcao.operators.joins import matching, not_matching, union_all
+from balcao.gold.sales_detail import BUYER_DETAILS, PRODUCT_DETAILS, SALES_DETAIL
+from balcao.incremental.buyers import BUYER, buyer_ledger, revised_buyers
+from balcao.incremental.merge import Change
+from balcao.operators.joins import matching, not_matching, note_hot_keys, union_all
 from balcao.silver.customers import CUSTOMERS
+from balcao.silver.products import PRODUCTS
 from balcao.silver.sales import SALES
-from balcao.sources.partitioning import Partitioning
-from balcao.sources.scratch import pin
+from balcao.sources.partitions import Dates
 from balcao.sources.warehouse import Release
 
-# A date holds one row per hour and channel, whatever the number of sales.
-TIME_TABLE_BY_DATE = Partitioning.by_day("sale_date")
+BUYER_LEDGER = "working.buyer_ledger"
 
 
-def write_sales_by_time(release: Release, sales: DataFrame, dates: list[str] | None = None) -> None:
-    """Recompute some dates of the time table, or all, from rows that hold all of their sales."""
-    if dates is not None:
-        sales = sales.where(TIME_TABLE_BY_DATE.label().isin(dates))
-    rows = apply_schema(sales_by_time(sales), SALES_BY_TIME.columns)
-    release.replace_partitions(SALES_BY_TIME.table, rows, TIME_TABLE_BY_DATE, dates)
+def update_sales_by_time(release: Release, sales: Change) -> None:
+    """Rewrite just the dates that a sale entered or left, reading only the sales of those dates.
 
-
-def update_sales_by_time(release: Release, sales: Merged) -> None:
-    """Rewrite just the dates that a sale entered or left.
-
-    Whole dates are recomputed rather than adjusted, which keeps the distinct buyers exact.
+    Whole dates are recomputed rather than adjusted, which keeps the distinct buyers exact. A
+    refresh stores this small table in one piece, so the first update splits its rows by date.
     """
-    dates = release.partitions_for(SALES_BY_TIME.table, sales.changes(), TIME_TABLE_BY_DATE)
-    if dates is None:
-        write_sales_by_time(release, release.read(SALES.table))
-    elif dates:
-        write_sales_by_time(release, sales.written, dates)
+    table, dates = SALES_BY_TIME.table, Dates.of(sales.rows(), "sale_date")
+    if not dates:
+        return
+    if not release.tables[table].partitioned_by:
+        release.write(table, release.read(table), dates.column)
+    recounted = sales_by_time(dates.select(release.read(SALES.table)))
+    SALES_BY_TIME.write_dates(release, recounted, dates)
 
 
-def update_customer_segments(release: Release, *merges: Merged) -> DataFrame:
-    """Recompute the customers whose account or sales changed; return everybody's movement.
+def update_customer_segments(release: Release, sales: Change) -> DataFrame:
+    """Bring the segments in line with changed sales and accounts; return everybody's movement.
 
-    The other customers keep their totals. Only their ranks can shift.
+    The totals come from a ledger that the change is applied to. All sales are read only to start
+    it, by the first update after the segments were rebuilt.
     """
-    key = ["customer_id"]
-    affected = pin(union_all(merged.changes().select(*key) for merged in merges).distinct())
-    recomputed = customer_totals(
-        matching(release.read(CUSTOMERS.table), affected, key),
-        matching(release.read(SALES.table), affected, key),
+    table, all_sales = CUSTOMER_SEGMENTS.table, release.read(SALES.table)
+    before = release.read(table)
+    if release.tables[table].notes.get("follows_ledger"):
+        ledger = release.read(BUYER_LEDGER)
+        untouched = not_matching(ledger, sales.rows(), BUYER)
+        release.write(BUYER_LEDGER, untouched.unionByName(revised_buyers(ledger, sales, all_sales)))
+    else:
+        release.write(BUYER_LEDGER, buyer_ledger(all_sales))
+    history = release.read(BUYER_LEDGER).drop("days")
+    totals = attach_purchases(release.read(CUSTOMERS.table), history)
+    CUSTOMER_SEGMENTS.write(release, rank_customers(totals))
+    release.note(table, follows_ledger=True)
+    return segment_movements(before, release.read(table))
+
+
+def update_sales_detail(
+    release: Release, sales: Change, products: Change, old_segments: DataFrame
+) -> None:
+    """Rewrite the dates on which a sale changed, or what is shown of its product or buyer."""
+    all_sales, catalogue, segments = map(release.read, SALES_DETAIL.inputs)
+    buyers = Change.between(old_segments.select(*BUYER_DETAILS), segments.select(*BUYER_DETAILS))
+    all_sales = note_hot_keys(all_sales, SALES.foreign_keys)
+    outdated = (
+        sales.rows(),
+        matching(all_sales, products.of_columns(*PRODUCT_DETAILS).added, PRODUCTS.key),
+        matching(all_sales, buyers.added, BUYER),
     )
-    before = release.read(CUSTOMER_SEGMENTS.table)
-    untouched = not_matching(before, affected, key).drop("revenue_rank")
-    CUSTOMER_SEGMENTS.write(release, rank_customers(untouched.unionByName(recomputed)))
-    return segment_movements(before, release.read(CUSTOMER_SEGMENTS.table))
+    if dates := Dates.of(union_all(rows.select("sale_date") for rows in outdated), "sale_date"):
+        detail = SALES_DETAIL.build(dates.select(all_sales), catalogue, segments)
+        SALES_DETAIL.write_dates(release, detail, dates)
 
 
 def segment_movements(before: DataFrame, after: DataFrame) -> DataFrame:

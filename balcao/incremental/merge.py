@@ -1,4 +1,4 @@
-"""Merging rows into a stored table by key."""
+"""Merging rows into a stored table by key, at a cost that follows the change and not the table."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,32 +7,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.operators.dedupe import dedupe_by_key
-from balcao.operators.joins import matching, union_all
-from balcao.sources.partitioning import Partitioning
+from balcao.operators.joins import matching, not_matching, union_all
+from balcao.sources.partitions import Dates
+from balcao.sources.scratch import stash
 from balcao.sources.warehouse import Release
 
 
 @dataclass(frozen=True)
-class Merged:
-    """What a merge did, for the tables that are derived from the merged one.
-
-    Attributes:
-        keys: The keys that came in.
-        partitions: The partitions that were rewritten, or None if the whole table was.
-        replaced: All rows that those partitions held before.
-        written: All rows that they hold now.
-    """
+class Change:
+    """The rows that leave a table and those that enter it. A changed row is in both."""
+
+    removed: DataFrame
+    added: DataFrame
+
+    @classmethod
+    def between(cls, old: DataFrame, new: DataFrame) -> "Change":
+        """What differs between two sets of distinct rows, computed now."""
+        sides = union_all([new.withColumn("_side", F.lit(1)), old.withColumn("_side", F.lit(-1))])
+        balance = sides.groupBy(*sides.drop("_side").columns).agg(F.sum("_side").alias("_side"))
+        differing = stash(balance.where("_side != 0"))
+        return cls(*(differing.where(f"_side = {side}").drop("_side") for side in (-1, 1)))
+
+    def rows(self) -> DataFrame:
+        """Both sides together."""
+        return self.removed.union(self.added)
+
+    def of_columns(self, *columns: str) -> "Change":
+        """The part of the change that shows in some columns, which must include the key."""
+        return Change.between(self.removed.select(*columns), self.added.select(*columns))
 
-    keys: DataFrame
-    partitions: list[str] | None
-    replaced: DataFrame
-    written: DataFrame
+    def apply(
+        self, release: Release, table: str, keys: Sequence[str], partitioned_by: str | None = None
+    ) -> None:
+        """Write the change to a table, creating it if need be.
 
-    def changes(self) -> DataFrame:
-        """The rows that left the table together with those that entered it."""
-        versions = matching(union_all([self.replaced, self.written]), self.keys, self.keys.columns)
-        counted = versions.groupBy(*versions.columns).agg(F.count("*").alias("_sides"))
-        return counted.where("_sides = 1").drop("_sides")
+        Of a partitioned table, only the dates that lose a row are rewritten; new rows are appended.
+        """
+        stored = release.read_or_empty(table, self.added)
+        dates = Dates.of(self.removed, partitioned_by) if partitioned_by else None
+        rewritten = stored if dates is None else dates.select(stored)
+        rows = union_all([not_matching(rewritten, self.removed, keys), self.added])
+        if dates is None:
+            release.write(table, rows)
+        else:
+            release.replace_dates(table, rows, dates)
 
 
 def merge_rows(
@@ -49,23 +67,16 @@ def merge(
     incoming: DataFrame,
     keys: Sequence[str],
     precedence: Sequence[str] = (),
-    partitioning: Partitioning | None = None,
-) -> Merged:
-    """Merge rows into a table, rewriting only the partitions that their keys leave or enter.
+) -> Change:
+    """Merge rows into a stored table. Only the stored rows with an incoming key are compared.
 
-    To find those, at most the key and partition columns of the table are scanned. A missing table
-    is created.
+    In a partitioned table, a scan of just the key and the date finds where those rows lie.
     """
-    partitions = None
-    stored = release.read_or_empty(table, incoming)
-    # A new column has to reach every partition.
-    if partitioning and table in release.tables and set(incoming.columns) <= set(stored.columns):
-        touching = incoming = release.stash(table, incoming)
-        if not partitioning.fixed_per_key:
-            touching = union_all([matching(stored, incoming, keys), incoming])
-        partitions = release.partitions_for(table, touching, partitioning)
-
-    replaced = stored if partitions is None else release.read(table, partitions)
-    winners = merge_rows(replaced, incoming, keys, precedence)
-    release.replace_partitions(table, winners, partitioning, partitions)
-    return Merged(incoming.select(*keys), partitions, replaced, release.written(table))
+    incoming, stored = stash(incoming), release.read(table)
+    partitioned_by = release.tables[table].partitioned_by
+    if partitioned_by:
+        stored = Dates.of(matching(stored, incoming, keys), partitioned_by).select(stored)
+    rivals = stash(matching(stored, incoming, keys))
+    change = Change.between(rivals, merge_rows(rivals, incoming, keys, precedence))
+    change.apply(release, table, keys, partitioned_by)
+    return change

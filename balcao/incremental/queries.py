@@ -7,18 +7,18 @@ from balcao.gold.price_competitiveness import market_positions
 from balcao.gold.sales_by_time import SALES_BY_TIME
 from balcao.incremental import gold
 from balcao.incremental.backfill import backfill_sale_flags
-from balcao.incremental.merge import Merged
+from balcao.incremental.merge import Change
 from balcao.incremental.price_history import (
     PRICE_HISTORY,
     extend_price_history,
     start_price_history,
 )
-from balcao.incremental.upsert import store_for_upserts, updated_view, upsert
+from balcao.incremental.upsert import updated_view, upsert
 from balcao.session import map_concurrently
 from balcao.silver.competitor_prices import QUOTES
 from balcao.silver.customers import CUSTOMERS
 from balcao.silver.entity import Entity
-from balcao.silver.layer import SilverViews
+from balcao.silver.layer import SilverViews, stage_entity
 from balcao.silver.products import PRODUCTS
 from balcao.silver.sales import SALES
 from balcao.sources.feeds import FeedFolder
@@ -67,7 +67,7 @@ def incremental_sales_by_time(spark: SparkSession, location: str) -> DataFrame:
     feeds = FeedFolder(spark, location)
     warehouse = _warehouse_of(feeds, PRODUCTS, SALES)
     with warehouse.begin() as release:
-        gold.write_sales_by_time(release, release.read(SALES.table))
+        SALES_BY_TIME.rebuild(release)
     with warehouse.begin() as release:
         gold.update_sales_by_time(release, _apply(release, feeds, SALES))
     return warehouse.read(SALES_BY_TIME.table)
@@ -80,8 +80,8 @@ def incremental_customer_segments(spark: SparkSession, location: str) -> DataFra
     with warehouse.begin() as release:
         CUSTOMER_SEGMENTS.rebuild(release)
     with warehouse.begin() as release:
-        merges = map_concurrently(spark, lambda e: _apply(release, feeds, e), (CUSTOMERS, SALES))
-        return gold.update_customer_segments(release, *merges.values())
+        changes = map_concurrently(spark, lambda e: _apply(release, feeds, e), (CUSTOMERS, SALES))
+        return gold.update_customer_segments(release, changes[SALES])
 
 
 def price_position_changes(spark: SparkSession, location: str) -> DataFrame:
@@ -96,21 +96,20 @@ def price_position_changes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _warehouse_of(feeds: FeedFolder, *entities: Entity) -> Warehouse:
-    """A scratch warehouse with every row of some silver tables of the export."""
-    silver, warehouse = SilverViews(feeds.export), Warehouse.scratch(feeds.spark)
+    """A scratch warehouse with some silver tables of the export, as a refresh stores them."""
+    warehouse = Warehouse.scratch(feeds.spark)
     with warehouse.begin() as release:
-        map_concurrently(
-            feeds.spark, lambda e: store_for_upserts(release, e, silver.table(e)), entities
-        )
+        for entity in entities:
+            stage_entity(release, entity, feeds.export)
     return warehouse
 
 
-def _apply(release: Release, feeds: FeedFolder, entity: Entity) -> Merged:
+def _apply(release: Release, feeds: FeedFolder, entity: Entity) -> Change:
     return upsert(release, entity, feeds.updates(entity.name))
 
 
 def _upserted(feeds: FeedFolder, entity: Entity, *looked_up: Entity) -> DataFrame:
-    warehouse = _warehouse_of(feeds, entity, *looked_up)
+    warehouse = _warehouse_of(feeds, *looked_up, entity)
     with warehouse.begin() as release:
         _apply(release, feeds, entity)
     return warehouse.read(entity.table)

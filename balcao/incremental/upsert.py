@@ -10,26 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.functions.dates import WALL_CLOCK
-from balcao.incremental.merge import Merged, merge, merge_rows
+from balcao.incremental.merge import Change, merge, merge_rows
 from balcao.operators.dedupe import dedupe_by_key
 from balcao.quality.quarantine import quarantine
 from balcao.quality.rules import meets
 from balcao.session import run_concurrently
 from balcao.silver.entity import Entity
 from balcao.silver.products import PRODUCTS
-from balcao.silver.sales import SALES
 from balcao.sources.feeds import ARRIVED_AT
-from balcao.sources.partitioning import Partitioning
+from balcao.sources.scratch import stash
 from balcao.sources.warehouse import Release
 
 UPDATED_AT = "updated_at"
 
-# Late and corrected sales fall in recent weeks, so most months are never rewritten. Changes to
-# the other tables are scattered over all keys, which no partitioning would help with.
-SALES_BY_MONTH = Partitioning.by_month("sale_date")
-_PARTITIONING = {SALES.name: SALES_BY_MONTH}
-
 
 def accepted_updates(entity: Entity, updates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The cleaned, winning update of each key among those that meet the fail rules.
@@ -48,25 +41,23 @@ def updated_view(entity: Entity, rows: DataFrame, updates: DataFrame) -> DataFra
     return merge_rows(rows, _winners(entity, updates), entity.key, _precedence(entity))
 
 
-def store_for_upserts(release: Release, entity: Entity, rows: DataFrame) -> None:
-    """Write a silver table in the shape that its first upsert would otherwise have to give it."""
-    never_updated = {name: F.lit(None).cast(WALL_CLOCK) for name in _stamp(entity)}
-    stamped = rows.withColumns(never_updated)
-    release.write(entity.table, stamped, _PARTITIONING.get(entity.name))
+def upsert(release: Release, entity: Entity, updates: DataFrame) -> Change:
+    """Merge a feed's updates into its silver table, and quarantine the rejected ones.
+
+    A refreshed table gains `updated_at` here without being rewritten: older files read as null.
+    """
 
+    def merge_accepted() -> Change:
+        incoming = _winners(entity, updates)
+        if entity.flag:
+            incoming = entity.flag(stash(incoming), release.read(PRODUCTS.table))
+        rows = incoming.select(*entity.columns, *_stamp(entity))
+        return merge(release, entity.table, rows, entity.key, _precedence(entity))
 
-def upsert(release: Release, entity: Entity, updates: DataFrame) -> Merged:
-    """Merge a feed's updates into its silver table, and quarantine the rejected ones."""
-    products = release.read(PRODUCTS.table) if entity.flag else None
-    flagged = entity.flagged(_winners(entity, updates), products)
-    incoming = flagged.select(*entity.columns, *_stamp(entity))
-    precedence, partitioning = _precedence(entity), _PARTITIONING.get(entity.name)
-    merged, _ = run_concurrently(
-        release.spark,
-        lambda: merge(release, entity.table, incoming, entity.key, precedence, partitioning),
-        lambda: quarantine(release, entity, updates),
+    change, _ = run_concurrently(
+        release.spark, merge_accepted, lambda: quarantine(release, entity, updates)
     )
-    return merged
+    return change
 
 
 def _stamp(entity: Entity) -> tuple[str, ...]:

@@ -25,14 +25,13 @@ HOT_KEY_ONE_IN = 200
 _SAMPLE_SHARE = 0.01
 
 _HOT_KEYS = "hot_keys"
-_SPREAD = "_spread"
 
 
 def note_hot_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The same rows, with the hot values of text or integer keys noted in the columns' metadata.
 
-    The note is a statistic, estimated from a sample. It stays with the column through later
-    steps and into stored tables, and it affects only how the work of a join is divided.
+    The note is a statistic, estimated from a sample. It stays with the column through the later
+    steps of a job, and it affects only how the work of a join is divided.
     """
     unknown = [name for name in columns if _HOT_KEYS not in rows.schema[name].metadata]
     if not unknown or is_small(rows):
@@ -46,13 +45,29 @@ def note_hot_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows
 
 
+def forget_hot_keys(rows: DataFrame) -> DataFrame:
+    """The same rows without those notes, which in a stored table would go stale and show ids."""
+    for column in rows.schema:
+        if _HOT_KEYS in column.metadata:
+            others = {name: value for name, value in column.metadata.items() if name != _HOT_KEYS}
+            rows = rows.withMetadata(column.name, others)
+    return rows
+
+
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    salt_by: str | None = None,
 ) -> DataFrame:
-    """A left, inner or semi join of facts to a dimension of any size. Null keys match nothing."""
+    """A left, inner or semi join of facts to a dimension of any size. Null keys match nothing.
+
+    Facts whose first key is hot are spread by the task that reads them, or by the column `salt_by`.
+    """
     names = [keys] if isinstance(keys, str) else list(keys)
-    facts, dimension = _spread(facts, dimension, names)
-    return facts.join(dimension, [_SPREAD, *names], how).drop(_SPREAD)
+    facts, dimension, spread = _spread(facts, dimension, names, salt_by)
+    return facts.join(dimension, [spread, *names], how).drop(spread)
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,28 +86,36 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def _filter_by_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    rows, others = _spread(rows, others.select(*keys), keys)
-    same_key = " AND ".join(f"`{name}` <=> `_other_{name}`" for name in (_SPREAD, *keys))
+    rows, others, spread = _spread(rows, others.select(*keys), keys)
+    same_key = " AND ".join(f"`{name}` <=> `_other_{name}`" for name in (spread, *keys))
     wanted = others.toDF(*(f"_other_{name}" for name in others.columns))
-    return rows.join(wanted, F.expr(same_key), how).drop(_SPREAD)
+    return rows.join(wanted, F.expr(same_key), how).drop(spread)
 
 
 def _spread(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Give both sides one more column to join on: a hash of the key, salted if the key is hot."""
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], salt_by: str | None = None
+) -> tuple[DataFrame, DataFrame, str]:
+    """Give both sides one more column to join on: a hash of the key, salted if the key is hot.
+
+    The further columns of a key usually spread it well enough, so it is salted only on request.
+    """
+    spread = "_spread"
+    while spread in map(str.lower, (*facts.columns, *dimension.columns)):
+        spread += "_"
     hot = json.loads(facts.schema[keys[0]].metadata.get(_HOT_KEYS, "[]"))
-    if not hot or len(keys) > 1:
+    if not hot or (len(keys) > 1 and not salt_by):
         unsalted = F.xxhash64(*keys)
-        return facts.withColumn(_SPREAD, unsalted), dimension.withColumn(_SPREAD, unsalted)
+        return facts.withColumn(spread, unsalted), dimension.withColumn(spread, unsalted), spread
 
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.col(keys[0])
     is_hot = F.coalesce(key.isin(hot), key.isNull())
     # The task's number needs no further column, and is the same again if the task is retried.
-    own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
+    source = F.hash(salt_by) if salt_by else F.spark_partition_id()
+    own_salt = F.when(is_hot, F.pmod(source, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
-        facts.withColumn(_SPREAD, F.xxhash64(key, own_salt)),
-        dimension.withColumn(_SPREAD, every_salt).withColumn(_SPREAD, F.xxhash64(key, _SPREAD)),
+        facts.withColumn(spread, F.xxhash64(*keys, own_salt)),
+        dimension.withColumn(spread, every_salt).withColumn(spread, F.xxhash64(*keys, spread)),
+        spread,
     )

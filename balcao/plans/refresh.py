@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from balcao.gold.layer import GOLD_TABLES, stage_gold
+from balcao.incremental.price_history import reconcile_price_history
 from balcao.plans.bronze import bronze_load, bronze_table, ingest_bronze
 from balcao.plans.progress import Progress
 from balcao.plans.result import JobResult
@@ -20,7 +21,7 @@ def silver_refresh(warehouse: Warehouse, load: Load, strict_times: bool = False)
     """
     refresh, raw_rows = run_concurrently(
         warehouse.spark,
-        lambda: refresh_silver(warehouse, load, strict_times),
+        lambda: refresh_silver(warehouse, load, strict_times, reconcile_price_history),
         lambda: {feed: load(feed).count() for feed in FEEDS},
     )
     if refresh.published:
@@ -59,7 +60,8 @@ def full_refresh(
     ingest_bronze(warehouse, feeds.as_delivered)
     progress.record(bronze)
 
-    silver = refresh_silver(warehouse, bronze_load(warehouse.snapshot()), strict_times)
+    load = bronze_load(warehouse.snapshot())
+    silver = refresh_silver(warehouse, load, strict_times, reconcile_price_history)
     if silver.published:
         with warehouse.begin() as release:
             stage_gold(release)

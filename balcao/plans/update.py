@@ -5,13 +5,19 @@ from datetime import datetime
 from balcao.gold.customer_segments import CUSTOMER_SEGMENTS
 from balcao.gold.layer import GOLD_TABLES, in_build_order
 from balcao.gold.sales_by_time import SALES_BY_TIME
+from balcao.gold.sales_detail import SALES_DETAIL
 from balcao.gold.table import GoldTable
 from balcao.incremental.backfill import backfill_quote_flags, backfill_sale_flags
-from balcao.incremental.gold import update_customer_segments, update_sales_by_time
-from balcao.incremental.merge import Merged
+from balcao.incremental.gold import (
+    update_customer_segments,
+    update_sales_by_time,
+    update_sales_detail,
+)
+from balcao.incremental.merge import Change
 from balcao.incremental.price_history import (
     PRICE_HISTORY,
     extend_price_history,
+    reconcile_price_history,
     start_price_history,
 )
 from balcao.incremental.upsert import upsert
@@ -52,31 +58,43 @@ def daily_update(
     return progress.result()
 
 
-def _update_silver(release: Release, updates: Load) -> dict[Entity, Merged]:
-    def apply(entity: Entity) -> Merged:
+def _update_silver(release: Release, updates: Load) -> dict[Entity, Change]:
+    def apply(entity: Entity) -> Change:
         return upsert(release, entity, updates(entity.name))
 
+    def record_prices() -> None:
+        extend_price_history(release, updates(PRODUCTS.name))
+        # A load that is replayed after a refresh sets a price without being the latest arrival.
+        reconcile_price_history(release)
+
     if PRICE_HISTORY not in release.tables:
         start_price_history(release, release.read(PRODUCTS.table))
-    products = apply(PRODUCTS)
-    merges = map_concurrently(release.spark, apply, (CUSTOMERS, SALES, QUOTES))
+    changes = {PRODUCTS: apply(PRODUCTS)}
+    changes |= map_concurrently(release.spark, apply, (CUSTOMERS, SALES, QUOTES))
     run_concurrently(
         release.spark,
-        lambda: extend_price_history(release, updates(PRODUCTS.name)),
-        lambda: backfill_sale_flags(release, products),
+        record_prices,
+        lambda: backfill_sale_flags(release, changes[PRODUCTS]),
         lambda: backfill_quote_flags(release),
     )
-    return merges
+    return changes
 
 
-def _update_gold(release: Release, merges: dict[Entity, Merged]) -> None:
+def _update_gold(release: Release, changes: dict[Entity, Change]) -> None:
+    before = release.warehouse.snapshot()
+
     def update(table: GoldTable) -> None:
-        if table is SALES_BY_TIME:
-            update_sales_by_time(release, merges[SALES])
+        if table.table not in before.tables:
+            table.rebuild(release)
+        elif table is SALES_BY_TIME:
+            update_sales_by_time(release, changes[SALES])
         elif table is CUSTOMER_SEGMENTS:
-            update_customer_segments(release, merges[CUSTOMERS], merges[SALES])
+            update_customer_segments(release, changes[SALES])
+        elif table is SALES_DETAIL:
+            old_segments = before.read(CUSTOMER_SEGMENTS.table)
+            update_sales_detail(release, changes[SALES], changes[PRODUCTS], old_segments)
         else:
-            # These repeat names, prices and segments, so an update can reach any of their rows.
+            # One row per product, with ranks and prices that any update can move.
             table.rebuild(release)
 
     in_build_order(release.spark, update)

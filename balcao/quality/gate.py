@@ -21,10 +21,16 @@ class Candidate:
     verdict: Verdict
 
 
-def stage(release: Release, table: str, rows: DataFrame, rules: Sequence[Rule] = ()) -> Candidate:
+def stage(
+    release: Release,
+    table: str,
+    rows: DataFrame,
+    rules: Sequence[Rule] = (),
+    partitioned_by: str | None = None,
+) -> Candidate:
     """Write every row into a release, counting rule violations in the same pass."""
     counts = Observation()
-    release.write(table, rows.observe(counts, *rule_counts(rules)))
+    release.write(table, rows, partitioned_by, (counts, *rule_counts(rules)))
     verdict = Verdict.from_counts(rules, counts.get)
     if verdict.failed_rows:
         log.error("%s breaks fail rules: %s", table, verdict.broken())

@@ -12,6 +12,7 @@ from balcao.incremental.upsert import updated_view
 from balcao.operators.joins import union_all
 from balcao.quality import catalog, diagnostics
 from balcao.quality.audits import FULL_AUDIT, SILVER_AUDIT, run_audit
+from balcao.quality.change_log import log_changes
 from balcao.quality.checks import Check
 from balcao.quality.quarantine import quarantine, quarantine_table
 from balcao.silver.competitor_prices import QUOTES
@@ -110,6 +111,12 @@ def revenue_reconciliation_by_day(spark: SparkSession, location: str) -> DataFra
     return diagnostics.reconcile_by_day(sales_by_time(sales), updated)
 
 
+def refresh_change_log(spark: SparkSession, location: str) -> DataFrame:
+    """The silver rows and columns that the next full export adds, changes or removes."""
+    feeds = FeedFolder(spark, location)
+    return log_changes(Warehouse.scratch(spark), feeds.export, feeds.with_updates)
+
+
 def _audit(release: Release, checks: Sequence[Check]) -> DataFrame:
     """Publish the tables whatever their rules say, so that the audit sees every row."""
     release.publish()

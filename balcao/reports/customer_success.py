@@ -14,6 +14,7 @@ TOP_CUSTOMERS = 10
 def customer_kpis(segments: DataFrame) -> DataFrame:
     """One row: customers, VIPs, revenue per purchase over all of them, and the largest customer."""
     # The least of these is the customer of rank 1, so the table need not be ranked.
+    # A total too large to store is null, which comes first.
     rank_order = F.struct(
         -F.col("revenue"), F.isnull("customer_id"), "customer_id", "customer_name", "revenue"
     )

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions, Spark otherwise averages block sizes and sees no skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A year of date partitions is otherwise listed with one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job runs the same few plans for many tables or batches, so keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",

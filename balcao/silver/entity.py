@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from balcao.operators.dedupe import dedupe_by_key
 from balcao.operators.joins import note_hot_keys
-from balcao.operators.sizes import is_small
 from balcao.quality.rules import Rule
 
 
@@ -34,6 +33,7 @@ class Entity:
         flag: Adds the columns that depend on the silver products, if there are any.
         corrected_by_updates: Whether a later load overrides the precedence, as a correction
             does. If not, its rows merely compete with the earlier ones.
+        partitioned_by: The date column that the stored table is split by, if changes cluster in it.
     """
 
     name: str
@@ -46,6 +46,7 @@ class Entity:
     derive: Callable[[DataFrame], DataFrame] = _unchanged
     flag: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     corrected_by_updates: bool = True
+    partitioned_by: str | None = None
 
     @property
     def table(self) -> str:
@@ -58,9 +59,6 @@ class Entity:
 
     def current(self, raw: DataFrame) -> DataFrame:
         """Clean the winning version of every key. Without flags, and so without their join."""
-        if is_small(raw):
-            # One or two tasks read all of a small feed, so leave the work to the many reducers.
-            raw = raw.repartition(*self.key)
         return self.derive(dedupe_by_key(self.parse(raw), self.key, self.precedence))
 
     def build(self, raw: DataFrame, products: DataFrame | None = None) -> DataFrame:

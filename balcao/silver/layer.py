@@ -1,5 +1,6 @@
 """The four silver tables together: as lazy views of a load, or refreshed in a warehouse."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -85,7 +86,8 @@ class SilverRefresh:
 def stage_entity(release: Release, entity: Entity, load: Load) -> Candidate:
     """Write one silver table into a release, flagged against the release's products."""
     products = release.read(PRODUCTS.table) if entity.flag else None
-    return stage(release, entity.table, entity.build(load(entity.name), products), entity.rules)
+    rows = entity.build(load(entity.name), products)
+    return stage(release, entity.table, rows, entity.rules, entity.partitioned_by)
 
 
 def stage_silver(release: Release, load: Load, strict_times: bool = False) -> dict[str, Candidate]:
@@ -99,15 +101,23 @@ def stage_silver(release: Release, load: Load, strict_times: bool = False) -> di
     return {PRODUCTS.name: products} | {entity.name: built for entity, built in others.items()}
 
 
-def refresh_silver(warehouse: Warehouse, load: Load, strict_times: bool = False) -> SilverRefresh:
+def refresh_silver(
+    warehouse: Warehouse,
+    load: Load,
+    strict_times: bool = False,
+    before_publishing: Callable[[Release], None] = lambda release: None,
+) -> SilverRefresh:
     """Rebuild silver and publish all four tables, or none if any of them breaks a fail rule.
 
     Either way, `quality.rule_violations` then holds this refresh's count for every rule.
+    `before_publishing` may add tables that must change together with silver.
     """
     release = warehouse.begin()
     candidates = stage_silver(release, load, strict_times)
     refresh = SilverRefresh(candidates, objections(candidates.values()))
-    if not refresh.published:
+    if refresh.published:
+        before_publishing(release)
+    else:
         release = warehouse.begin()
     release.write(VIOLATIONS_TABLE, _violations(warehouse.spark, candidates))
     release.publish()

@@ -7,7 +7,7 @@ from balcao import policy
 from balcao.functions.dates import weekday_columns
 from balcao.functions.labels import flag_sold_before_listing
 from balcao.functions.money import line_revenue, to_money
-from balcao.operators.joins import lookup
+from balcao.operators.joins import lookup, note_hot_keys
 from balcao.quality.rules import WARN, Rule
 from balcao.silver.entity import Entity
 
@@ -28,18 +28,20 @@ def _derive(sales: DataFrame) -> DataFrame:
     )
 
 
-def flag_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+def flag_sales(sales: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     """Set `product_registered` and `sold_before_listing` on every sale.
 
-    A product counts as registered once the catalogue knows when it was created.
+    A product counts as registered once the catalogue knows when it was created. Further `columns`
+    of the product can be fetched by the same join.
     """
     created_at = F.col("created_at")
     flags = {
         "product_registered": created_at.isNotNull(),
         "sold_before_listing": flag_sold_before_listing(F.col("sold_at"), created_at),
     }
-    listings = products.select("product_id", "created_at")
-    return lookup(sales, listings, "product_id").withColumns(flags).drop("created_at")
+    listings = products.select("product_id", "created_at", *columns)
+    listed = lookup(note_hot_keys(sales, ["product_id"]), listings, "product_id")
+    return listed.withColumns(flags).drop("created_at")
 
 
 SALES = Entity(
@@ -81,4 +83,5 @@ SALES = Entity(
     parse=_parse,
     derive=_derive,
     flag=flag_sales,
+    partitioned_by="sale_date",
 )

@@ -26,14 +26,15 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(target))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name of the last path, in sort order, that matches a glob pattern."""
-        matches = self._files.globStatus(self._resolve(pattern))
-        return matches[-1].getPath().getName() if matches else None
-
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        """Set a file's modification time, on file systems that allow it."""
-        self._files.setTimes(self._resolve(path), epoch_millis, -1)
+    def last_file(self, path: str) -> str | None:
+        """The path of the last visible file, in sort order, at any depth of a subfolder."""
+        entries = self._files.globStatus(self._resolve(f"{path}/[^_.]*")) or ()
+        for position in reversed(range(len(entries))):
+            entry = entries[position]
+            child = f"{path}/{entry.getPath().getName()}"
+            if found := self.last_file(child) if entry.isDirectory() else child:
+                return found
+        return None
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

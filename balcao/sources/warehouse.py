@@ -1,32 +1,28 @@
 """Named Parquet tables under one root folder, changed by write-audit-publish.
 
 Overwriting a Parquet folder destroys the old rows before the new ones are known to be good. So
-Spark always writes to a fresh folder here, and one small JSON manifest says which folders make
-up each table. Publishing the next manifest switches any number of tables at once; a job that
-fails or is stopped before then has changed nothing that a reader can see.
-
-Nothing is ever deleted, since readers may still be scanning an earlier version.
-`Warehouse.unused_folders` tells a retention job what it may remove.
+Spark always writes to a fresh folder here, and one small JSON pointer says which folders make up
+each table. Writing the next pointer switches any number of tables at once; a job that fails or is
+stopped before then has changed nothing that a reader can see. Nothing is ever deleted, since
+readers may still be scanning what an earlier pointer named.
 """
 
 import json
-import re
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from balcao.operators.joins import forget_hot_keys
 from balcao.sources.folder import Folder
-from balcao.sources.partitioning import PARTITION, Partitioning
+from balcao.sources.partitions import Dates
 from balcao.sources.scratch import new_folder
 
-_MANIFESTS = "_manifests"
-_WHOLE_TABLE = ""
-_VERSION_FOLDER = re.compile(r"/[0-9a-f]{32}$")
+_POINTERS = "_published"
 _PUBLISHING = threading.Lock()
 
 
@@ -34,28 +30,15 @@ class MissingTableError(LookupError):
     """A table has not been published."""
 
 
-class ConcurrentChangeError(RuntimeError):
-    """Another job published a table while this job was changing it."""
-
-
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest's entry for one table. `notes` is what the jobs that wrote it left for later."""
+    """The pointer's entry for one table. `notes` is what the jobs that wrote it left for later."""
 
     schema: dict
     partitioned_by: str | None
-    folders: dict[str, list[str]]
+    folders: list[str]
     notes: dict
 
-    def folders_of(self, partitions: Collection[str] | None = None) -> set[str]:
-        """The folders that hold some partitions, or the whole table."""
-        return {
-            folder
-            for partition, folders in self.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        }
-
 
 class Snapshot:
     """The tables as they were at one moment. Later publications do not affect it."""
@@ -64,6 +47,7 @@ class Snapshot:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.tables = dict(tables)
+        self._scans: dict[str, tuple[StoredTable, DataFrame]] = {}
 
     def schema(self, name: str) -> StructType:
         """The columns of a table, with their comments."""
@@ -71,32 +55,26 @@ class Snapshot:
             raise MissingTableError(f"No table {name} in {self.warehouse.root.uri}")
         return StructType.fromJson(self.tables[name].schema)
 
-    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """Scan a table such as `silver.sales`, or only some of its partitions."""
-        return self._scan(self.schema(name), self.tables[name].folders_of(partitions))
+    def location(self, name: str) -> str:
+        """The address of the folder that all of a table's folders lie in."""
+        return self.warehouse.root.uri_of(name.replace(".", "/"))
 
-    def read_or_empty(
-        self, name: str, like: DataFrame, partitions: Collection[str] | None = None
-    ) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
+        """Scan a table such as `silver.sales`. Spark finds and prunes its partitions."""
+        schema, table, location = self.schema(name), self.tables[name], self.location(name)
+        if name not in self._scans or self._scans[name][0] is not table:
+            folders = [f"{location}/{folder}" for folder in table.folders]
+            options = {"basePath": location} if folders and table.partitioned_by else {}
+            rows = self.spark.read.load(folders, self.warehouse.file_format, schema, **options)
+            if table.partitioned_by:
+                declared = (F.col(c.name).alias(c.name, metadata=c.metadata) for c in schema)
+                rows = rows.select(*declared)
+            self._scans[name] = table, rows
+        return self._scans[name][1]
+
+    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """As `read`, but a table that does not exist yet has no rows and the columns of `like`."""
-        return self.read(name, partitions) if name in self.tables else like.limit(0)
-
-    def partitions_for(
-        self, name: str, rows: DataFrame, partitioning: Partitioning | None
-    ) -> list[str] | None:
-        """The partitions of a table that these rows belong to.
-
-        None stands for the whole table, if it is not yet split in this way. Passing that on to
-        `read` and `replace_partitions` makes a table's first change lay it out for later ones.
-        """
-        table = self.tables.get(name)
-        if not (table and partitioning and table.partitioned_by == partitioning.expression):
-            return None
-        return [label for (label,) in rows.select(partitioning.label()).distinct().collect()]
-
-    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        uris = [self.warehouse.root.uri_of(folder) for folder in sorted(folders)]
-        return self.spark.read.load(uris, self.warehouse.file_format, schema)
+        return self.read(name) if name in self.tables else like.limit(0)
 
 
 class Release(Snapshot):
@@ -109,7 +87,7 @@ class Release(Snapshot):
     def __init__(self, base: Snapshot, notes: Mapping):
         super().__init__(base.warehouse, base.tables)
         self._base = base
-        self._notes = dict(notes)
+        self.notes = dict(notes)
 
     def __enter__(self) -> "Release":
         return self
@@ -118,83 +96,92 @@ class Release(Snapshot):
         if error is None:
             self.publish()
 
-    def write(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
-        """Create a table or replace all of it."""
-        folders = self._write_files(name, rows, partitioning)
-        expression = partitioning.expression if partitioning else None
-        schema = rows.schema.toNullable().jsonValue()
-        self.tables[name] = StoredTable(schema, expression, folders, self._notes)
-
-    def append(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
-        """Add rows to a table, creating it if need be."""
-        self.replace_partitions(name, rows, partitioning, ())
-
-    def replace_partitions(
+    def write(
         self,
         name: str,
         rows: DataFrame,
-        partitioning: Partitioning | None,
-        partitions: Collection[str] | None,
+        partitioned_by: str | None = None,
+        observe: Sequence[Observation | Column] = (),
     ) -> None:
-        """Drop the named partitions, or all for None, and add the rows. Others keep their files."""
-        if partitions is None or name not in self.tables:
-            self.write(name, rows, partitioning)
-            return
-        table = self.tables[name]
-        if table.partitioned_by != (partitioning.expression if partitioning else None):
-            raise ValueError(f"{name} is partitioned by {table.partitioned_by}")
-        added = self._write_files(name, rows.to(self.schema(name)), partitioning)
-        folders = {label: kept for label, kept in table.folders.items() if label not in partitions}
-        for label, new in added.items():
-            folders[label] = folders.get(label, []) + new
-        self.tables[name] = replace(table, folders=folders, notes=table.notes | self._notes)
+        """Create a table or replace all of it. `observe` is passed to `DataFrame.observe`."""
+        rows = forget_hot_keys(rows)
+        folders = self._write_files(name, rows, partitioned_by, observe)
+        schema = rows.schema.toNullable().jsonValue()
+        self.tables[name] = StoredTable(schema, partitioned_by, folders, self.notes)
 
-    def written(self, name: str) -> DataFrame:
-        """Scan just those rows of a table that this release has written."""
-        earlier = self._base.tables[name].folders_of() if name in self._base.tables else set()
-        return self._scan(self.schema(name), self.tables[name].folders_of() - earlier)
+    def append(self, name: str, rows: DataFrame, partitioned_by: str | None = None) -> None:
+        """Add rows to a table, creating it if need be."""
+        self._add(name, rows, partitioned_by, lambda folder: False)
 
-    def stash(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write working rows beside a table, not into it, and scan them from there.
+    def replace_dates(self, name: str, rows: DataFrame, dates: Dates) -> None:
+        """Drop some dates of a partitioned table, and add the rows. Others keep their files."""
+        self._add(name, rows, dates.column, dates.cover)
 
-        Their size is then known before a join is planned, so a small batch is broadcast and
-        the large table that it is joined to is not shuffled.
-        """
-        return self._scan(rows.schema, self._write_files(name, rows, None)[_WHOLE_TABLE])
+    def note(self, name: str, **notes: object) -> None:
+        """Store the release's notes, and further ones, with a table whether or not it changes."""
+        table = self.tables[name]
+        self.tables[name] = replace(table, notes=table.notes | self.notes | notes)
 
     def publish(self) -> None:
         """Make every change visible at once."""
         before = self._base.tables
         changed = {name: new for name, new in self.tables.items() if new != before.get(name)}
         if changed:
-            self.warehouse.swap({name: before.get(name) for name in changed}, changed)
+            self.warehouse.switch(changed)
+
+    def _add(
+        self, name: str, rows: DataFrame, partitioned_by: str | None, drops: Callable[[str], bool]
+    ) -> None:
+        if name not in self.tables:
+            self.write(name, rows, partitioned_by)
+            return
+        table, schema = self.tables[name], self.schema(name)
+        if table.partitioned_by != partitioned_by:
+            raise ValueError(f"{name} is partitioned by {table.partitioned_by}")
+        rows = forget_hot_keys(rows)
+        # Older files read as null in a column that they do not have.
+        for column in rows.drop(*schema.names).schema.toNullable():
+            schema.add(column)
+        kept = [folder for folder in table.folders if not drops(folder)]
+        folders = kept + self._write_files(name, rows.to(schema), partitioned_by)
+        notes = table.notes | self.notes
+        self.tables[name] = StoredTable(schema.jsonValue(), partitioned_by, folders, notes)
 
     def _write_files(
-        self, name: str, rows: DataFrame, partitioning: Partitioning | None
-    ) -> dict[str, list[str]]:
-        root, file_format = self.warehouse.root, self.warehouse.file_format
-        folder = f"{_table_folder(name)}/{uuid.uuid4().hex}"
-        if partitioning is None:
-            rows.write.save(root.uri_of(folder), file_format)
-            return {_WHOLE_TABLE: [folder]}
-        writer = partitioning.arrange(rows).write.partitionBy(PARTITION)
-        writer.save(root.uri_of(folder), file_format)
-        return {
-            unquote(child.partition("=")[2]): [f"{folder}/{child}"] for child in root.names(folder)
-        }
+        self, name: str, rows: DataFrame, partitioned_by: str | None, observe: Sequence = ()
+    ) -> list[str]:
+        # Named like a partition, so that Spark reads the folders of many writes as one table.
+        location, folder = Folder(self.spark, self.location(name)), f"write=w{uuid.uuid4().hex}"
+        if partitioned_by:
+            # Each date becomes few files, and one that holds many rows is shared among tasks.
+            rows = rows.hint("rebalance", partitioned_by)
+        if observe:
+            rows = rows.observe(*observe)
+        target, file_format = location.uri_of(folder), self.warehouse.file_format
+        rows.write.save(target, file_format, partitionBy=partitioned_by)
+        if not partitioned_by:
+            return [folder]
+        return [f"{folder}/{date}" for date in location.names(folder)]
 
 
 class Warehouse:
     """A namespace of tables, named `layer.table`, on any file system.
 
-    Jobs in one application may publish side by side. Separate applications should take turns,
-    because not every file system can refuse a rename onto an existing name.
+    Jobs in one application may publish different tables side by side. Separate applications should
+    take turns. `on_publish` is told of each new snapshot, and of the tables that changed in it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        file_format: str = "parquet",
+        on_publish: Callable[[Snapshot, Collection[str]], object] | None = None,
+    ):
         self.spark = spark
         self.root = Folder(spark, root)
         self.file_format = file_format
+        self._on_publish = on_publish
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -203,7 +190,7 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The published tables, for several reads that must agree with each other."""
-        return Snapshot(self, self._latest_manifest()[1])
+        return Snapshot(self, self._latest_pointer()[1])
 
     def read(self, name: str) -> DataFrame:
         """Scan the published version of a table such as `gold.sales_by_time`."""
@@ -213,44 +200,22 @@ class Warehouse:
         """Start a set of changes. The notes are stored with every table that it changes."""
         return Release(self.snapshot(), notes or {})
 
-    def swap(
-        self, expected: Mapping[str, StoredTable | None], changed: Mapping[str, StoredTable]
-    ) -> None:
-        """Publish new versions of tables, unless someone else has changed them meanwhile."""
+    def switch(self, changed: Mapping[str, StoredTable]) -> None:
+        """Point readers to new versions of some tables."""
         with _PUBLISHING:
-            number, tables = self._latest_manifest()
-            overtaken = [name for name, table in expected.items() if tables.get(name) != table]
-            if overtaken:
-                raise ConcurrentChangeError(f"Changed by another job: {', '.join(overtaken)}")
-            manifest = {name: asdict(table) for name, table in {**tables, **changed}.items()}
-            self.root.create_text(f"{_MANIFESTS}/{number + 1:012}.json", json.dumps(manifest))
-
-    def unused_folders(self) -> list[str]:
-        """The folders of published tables that hold only replaced or unpublished rows.
-
-        A running job may be about to publish one, and an earlier reader may still be scanning
-        one. So remove only a folder that was already listed longer ago than any job runs.
-        """
-        unused = []
-        for name, table in self.snapshot().tables.items():
-            live = table.folders_of()
-            partly_live = {folder.rpartition("/")[0] for folder in live}
-            for version in filter(_VERSION_FOLDER.search, self._children(_table_folder(name))):
-                candidates = self._children(version) if version in partly_live else [version]
-                unused += [self.root.uri_of(path) for path in candidates if path not in live]
-        return unused
-
-    def _children(self, folder: str) -> list[str]:
-        return [f"{folder}/{child}" for child in self.root.names(folder)]
-
-    def _latest_manifest(self) -> tuple[int, dict[str, StoredTable]]:
-        name = self.root.last_name(f"{_MANIFESTS}/[0-9]*.json")
-        if name is None:
+            number, tables = self._latest_pointer()
+            tables |= changed
+            # Pointers lie a thousand to a folder, so finding the latest never lists more.
+            path = f"{number + 1:011,}".replace(",", "/")
+            entries = {name: asdict(table) for name, table in tables.items()}
+            self.root.create_text(f"{_POINTERS}/{path}", json.dumps(entries))
+            if self._on_publish:
+                self._on_publish(Snapshot(self, tables), changed.keys())
+
+    def _latest_pointer(self) -> tuple[int, dict[str, StoredTable]]:
+        path = self.root.last_file(_POINTERS)
+        if path is None:
             return 0, {}
-        entries = json.loads(self.root.read_text(f"{_MANIFESTS}/{name}"))
-        tables = {table: StoredTable(**entry) for table, entry in entries.items()}
-        return int(name.removesuffix(".json")), tables
-
-
-def _table_folder(name: str) -> str:
-    return name.replace(".", "/")
+        entries = json.loads(self.root.read_text(path))
+        number = int(path.removeprefix(_POINTERS).replace("/", ""))
+        return number, {table: StoredTable(**entry) for table, entry in entries.items()}

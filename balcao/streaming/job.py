@@ -10,10 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from balcao.session import temporary_settings
 from balcao.sources.warehouse import Release, Warehouse
-
-# Tables that are keyed by customer or product are split into this many buckets unless a job is
-# told otherwise. The more there are, the smaller the share of a table that a small batch rewrites.
-DEFAULT_BUCKETS = 8
+from balcao.streaming.changelog import BATCH
 
 # State is never evicted, so unless the session says otherwise it is kept off the executors' heaps.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -40,10 +37,11 @@ class StreamJob:
     last batch again, and the job discards it if that number is already in the warehouse.
 
     Attributes:
-        table: The table that the job keeps current, and that every batch must write to. It also
-            names the job's checkpoint.
+        table: The table that the job keeps current, and that every batch must write or note. It
+            also names the job's checkpoint.
         apply: Writes one micro-batch into a release.
         prepare: Turns the job's input streams into the one that the batches come from.
+        result: Turns the stored table into the job's result, for example by leaving out old rows.
         partitions: Into how many parts the stream is shuffled, if not the session's number. State
             keeps the number that it was first given.
     """
@@ -51,6 +49,7 @@ class StreamJob:
     table: str
     apply: Callable[[Release, DataFrame], None]
     prepare: Callable[..., DataFrame] = lambda stream: stream
+    result: Callable[[DataFrame], DataFrame] = lambda stored: stored
     partitions: int | None = None
 
     def start(
@@ -73,20 +72,24 @@ class StreamJob:
             return writer.start()
 
     def catch_up(self, warehouse: Warehouse, *streams: DataFrame) -> DataFrame:
-        """Apply everything that has arrived since the last run, and return the table."""
+        """Apply everything that has arrived since the last run, and return the result."""
         self.start(warehouse, *streams).awaitTermination()
-        return warehouse.read(self.table)
+        return self.read(warehouse)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The job's result as of its last batch."""
+        return self.result(warehouse.read(self.table))
 
     def _commit(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         stream = warehouse.spark.sparkContext.getLocalProperty(_QUERY_ID)
-        with warehouse.begin({"stream": stream, "batch": number}) as release:
+        with warehouse.begin({"stream": stream, BATCH: number}) as release:
             stored = release.tables.get(self.table)
             if stored and stored.notes.get("stream") != stream:
                 raise RuntimeError(
                     f"{self.table} was not written from this checkpoint, so the stream would add "
                     "rows to it again. Restore the checkpoint, or start in a new warehouse."
                 )
-            if stored and stored.notes["batch"] >= number:
+            if stored and stored.notes[BATCH] >= number:
                 # Spark's own state moves on only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
             else:

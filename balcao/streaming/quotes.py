@@ -1,64 +1,68 @@
 """Jobs on the stream of raw competitor quotes: price positions, and alerts on suspect prices."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from balcao.gold.price_competitiveness import market_positions
-from balcao.incremental.merge import merge
-from balcao.operators.joins import not_matching, note_hot_keys
+from balcao.incremental.merge import Change, merge_rows
+from balcao.operators.joins import matching, not_matching, note_hot_keys
 from balcao.quality.rules import meets
+from balcao.session import run_concurrently
 from balcao.silver.competitor_prices import QUOTES, attach_own_price
 from balcao.silver.products import PRODUCTS
-from balcao.sources.partitioning import Partitioning
+from balcao.sources.partitions import Dates
+from balcao.sources.scratch import stash
 from balcao.sources.warehouse import Release
-from balcao.streaming.job import DEFAULT_BUCKETS, StreamJob
+from balcao.streaming.changelog import Changelog
+from balcao.streaming.job import StreamJob
 
-CURRENT_QUOTES = "live.competitor_prices"
-PRICE_POSITIONS = "live.price_positions"
+CURRENT_QUOTES = Changelog("live.competitor_prices", QUOTES.key)
+PRICE_POSITIONS = Changelog("live.price_positions", PRODUCTS.key)
 SUSPECT_QUOTES = "live.suspect_quotes"
 
 
-def price_positions_job(buckets: int = DEFAULT_BUCKETS) -> StreamJob:
+def price_positions_job() -> StreamJob:
     """A job that keeps each known product's market prices and position current.
 
-    Quotes and positions are split into the same buckets of products, and a batch recomputes only
-    the buckets that it has quotes for.
+    A batch writes only the quotes that it changes, and the positions of their products.
     """
-    by_product = Partitioning.by_bucket("product_id", buckets)
-
-    def apply(release: Release, batch: DataFrame) -> None:
-        quotes = QUOTES.current(batch)
-        merged = merge(release, CURRENT_QUOTES, quotes, QUOTES.key, QUOTES.precedence, by_product)
-        positions = market_positions(release.read(PRODUCTS.table), merged.written).select(
-            "product_id",
-            "competitor_count",
-            "our_price",
-            "market_avg",
-            "market_min",
-            "market_max",
-            "price_position",
-            "has_suspect_price",
-        )
-        release.replace_partitions(PRICE_POSITIONS, positions, by_product, merged.partitions)
-
-    return StreamJob(PRICE_POSITIONS, apply)
+    return StreamJob(PRICE_POSITIONS.table, _update_positions, result=PRICE_POSITIONS.current)
 
 
 def suspect_quotes_job() -> StreamJob:
     """A job that appends one alert per implausibly low quote, however often the quote arrives."""
-    return StreamJob(SUSPECT_QUOTES, _raise_alerts)
+    return StreamJob(SUSPECT_QUOTES, _raise_alerts, result=lambda alerts: alerts.drop("month"))
+
+
+def _update_positions(release: Release, batch: DataFrame) -> None:
+    arrived = stash(QUOTES.current(batch))
+    before = stash(CURRENT_QUOTES.look_up(release, arrived.select(*PRODUCTS.key), arrived))
+    after = merge_rows(before, arrived, QUOTES.key, QUOTES.precedence)
+    changed = Change.between(before, after).added
+    requoted = matching(after, changed, PRODUCTS.key)
+    positions = market_positions(release.read(PRODUCTS.table), requoted).select(
+        "product_id",
+        "competitor_count",
+        "our_price",
+        "market_avg",
+        "market_min",
+        "market_max",
+        "price_position",
+        "has_suspect_price",
+    )
+    run_concurrently(
+        release.spark,
+        lambda: CURRENT_QUOTES.put(release, changed),
+        lambda: PRICE_POSITIONS.put(release, positions),
+    )
 
 
 def _raise_alerts(release: Release, batch: DataFrame) -> None:
     quotes = QUOTES.each_row(note_hot_keys(batch, ["product_id"])).where(meets(QUOTES.rules))
     identity = ["product_id", "competitor", "collected_at", "competitor_price"]
-    alerts = (
-        attach_own_price(quotes, release.read(PRODUCTS.table))
-        .where("suspect_price")
-        .select(*identity, "our_price")
-        .distinct()
-    )
-    # A copy has the same time as its original, so only the batch's own months can hold one.
-    by_month = Partitioning.by_month("collected_at")
-    months = release.partitions_for(SUSPECT_QUOTES, quotes, by_month)
-    raised = release.read_or_empty(SUSPECT_QUOTES, alerts, months)
-    release.append(SUSPECT_QUOTES, not_matching(alerts, raised, identity), by_month)
+    month = F.trunc(F.to_date("collected_at"), "month").alias("month")
+    suspect = attach_own_price(quotes, release.read(PRODUCTS.table)).where("suspect_price")
+    alerts = stash(suspect.select(*identity, "our_price", month).distinct())
+    # A copy has the same time as its original, so only the alerts' own months can hold one.
+    raised = Dates.of(alerts, "month").select(release.read_or_empty(SUSPECT_QUOTES, alerts))
+    release.append(SUSPECT_QUOTES, not_matching(alerts, raised, identity), "month")

@@ -1,20 +1,21 @@
 """Matching the sales stream with the quote stream: sales made soon after a cheaper quote.
 
-Either side of a match may arrive any time later, so both are remembered in one table of price
-events. The partners of an event lie within a day of it, so a batch reads only the days around its
-own events, however long the history has become.
+Either side of a match may arrive any time later, so both are remembered, each once, in a table of
+price events. A match is found when its second side arrives, so no pair is ever compared twice. The
+partners of an event lie within a day of it, and a batch reads only those days of the history.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.operators.joins import lookup, not_matching
+from balcao.operators.joins import lookup, matching, not_matching, note_hot_keys
 from balcao.quality.rules import meets
+from balcao.session import run_concurrently
 from balcao.silver.competitor_prices import QUOTES
 from balcao.silver.sales import SALES
-from balcao.sources.partitioning import Partitioning
+from balcao.sources.partitions import Dates
+from balcao.sources.scratch import stash
 from balcao.sources.warehouse import Release
-from balcao.streaming.days import Days
 from balcao.streaming.job import StreamJob
 
 PRICE_EVENTS = "live.price_events"
@@ -42,39 +43,40 @@ def price_events(raw_sales: DataFrame, raw_quotes: DataFrame) -> DataFrame:
     return events.withColumn("day", F.to_date("time"))
 
 
-def undercuts(events: DataFrame) -> DataFrame:
-    """Each sale with every cheaper quote for its product in the 24 hours up to it, once.
+def undercuts(sale_events: DataFrame, quote_events: DataFrame) -> DataFrame:
+    """Each sale with every cheaper quote for its product in the 24 hours up to it.
 
-    A quote is offered to its own day and the next, so the range becomes an equi-join that also
-    spreads a best seller over its days.
+    A quote is offered to its own day and the next, so the range becomes an equi-join. A best
+    seller's sales of one day are salted over all tasks.
     """
-    sales = events.where("is_sale").selectExpr(
+    sales = sale_events.selectExpr(
         "source AS sale_id", "time AS sold_at", "product_id", "price AS unit_price", "day"
     )
-    quotes = (
-        events.where("NOT is_sale")
-        .distinct()
-        .selectExpr(
-            "source AS competitor",
-            "time AS collected_at",
-            "price AS competitor_price",
-            "product_id",
-            "explode(array(day, day + 1)) AS day",
-        )
+    quotes = quote_events.selectExpr(
+        "source AS competitor",
+        "time AS collected_at",
+        "price AS competitor_price",
+        "product_id",
+        "explode(array(day, day + 1)) AS day",
     )
+    salted = note_hot_keys(sales, ["product_id"])
     return (
-        lookup(sales, quotes, ["product_id", "day"], "inner")
+        lookup(salted, quotes, ["product_id", "day"], "inner", salt_by="sale_id")
         .where("competitor_price < unit_price")
         .where("collected_at <= sold_at AND sold_at < collected_at + INTERVAL 24 HOURS")
         .select(*sales.drop("day").columns, "competitor", "collected_at", "competitor_price")
-        .distinct()
     )
 
 
 def _append_matches(release: Release, batch: DataFrame) -> None:
-    release.append(PRICE_EVENTS, batch, Partitioning.by_month("day"))
-    days = Days.of(release.written(PRICE_EVENTS), "day").with_neighbours()
-    matches = undercuts(release.read(PRICE_EVENTS, days.months).where(days.include("day")))
-    known = release.read_or_empty(UNDERCUT_SALES, matches, days.months)
-    unseen = not_matching(matches, known, matches.columns)
-    release.append(UNDERCUT_SALES, unseen, Partitioning.by_month("sold_at"))
+    arrived = stash(batch.distinct())
+    nearby = arrived.selectExpr("explode(array(day, if(is_sale, day - 1, day + 1))) AS day")
+    old = Dates.of(nearby, "day").select(release.read_or_empty(PRICE_EVENTS, arrived))
+    new = stash(not_matching(arrived, matching(old, arrived, arrived.columns), arrived.columns))
+    of_new_sales = undercuts(new.where("is_sale"), old.unionByName(new).where("NOT is_sale"))
+    of_new_quotes = undercuts(old.where("is_sale"), new.where("NOT is_sale"))
+    run_concurrently(
+        release.spark,
+        lambda: release.append(PRICE_EVENTS, new, "day"),
+        lambda: release.append(UNDERCUT_SALES, of_new_sales.union(of_new_quotes).hint("rebalance")),
+    )

@@ -11,7 +11,8 @@ from balcao.incremental.price_history import (
     extend_price_history,
     start_price_history,
 )
-from balcao.incremental.upsert import store_for_upserts, upsert
+from balcao.incremental.upsert import upsert
+from balcao.plans.refresh import full_refresh, silver_refresh
 from balcao.plans.update import daily_update
 from balcao.silver.competitor_prices import QUOTES
 from balcao.silver.layer import ENTITIES, SilverViews, stage_entity, stage_silver
@@ -19,7 +20,7 @@ from balcao.silver.products import PRODUCTS
 from balcao.silver.sales import SALES
 from balcao.sources.feeds import FeedFolder
 from tests.compare import assert_same, expected, rows_of
-from tests.samples import at, frame, product, sale
+from tests.samples import at, frame, product, sale, tidy_rows, write_feeds
 
 ARRIVAL = at("2026-02-02 03:00")
 
@@ -28,19 +29,16 @@ def load_of(updates, day):
     return updates.where(F.day("arrived_at") == day)
 
 
-def changed_partitions(before, after):
-    labels = before.folders.keys() | after.folders.keys()
-    return {label for label in labels if before.folders.get(label) != after.folders.get(label)}
+def changed_dates(before, after):
+    return {folder.rpartition("=")[2] for folder in set(before.folders) ^ set(after.folders)}
 
 
 @pytest.fixture
 def tidy_sales(spark, warehouse, tidy_feeds):
-    """A snapshot with one sale in each of April, May and June, laid out for updates."""
-    silver = SilverViews.of_export(spark, tidy_feeds)
+    """A snapshot with one sale in each of April, May and June, as a refresh leaves it."""
     with warehouse.begin() as release:
-        for entity in (PRODUCTS, SALES):
-            store_for_upserts(release, entity, silver.table(entity))
-        gold.write_sales_by_time(release, release.read(SALES.table))
+        stage_silver(release, FeedFolder(spark, tidy_feeds).export)
+        stage_gold(release)
     return warehouse.snapshot()
 
 
@@ -66,21 +64,50 @@ def test_price_history_grows_load_by_load_and_ignores_repeats(spark, warehouse,
     assert_same(warehouse.read(PRICE_HISTORY), expected(awkward_feeds, "product_price_history"))
 
 
-def test_a_moved_sale_rewrites_only_where_it_was_and_is(spark, warehouse, tidy_sales):
+def test_a_moved_sale_rewrites_only_where_it_was_and_is(spark, warehouse, tidy_sales, tmp_path):
+    def move(day, arrival):
+        moved = [sale("S2", sold_at=at(day), arrived_at=at(arrival))]
+        feeds = FeedFolder(spark, write_feeds(tmp_path / arrival, sale_updates=moved))
+        daily_update(warehouse, feeds.updates).raise_on_failure()
+        return warehouse.snapshot().tables
+
+    refreshed, first = tidy_sales.tables, move("2025-06-10", "2026-02-02")
+    second = move("2025-06-20", "2026-02-03")
+    for table in ("silver.sales", "gold.sales_detail"):
+        assert changed_dates(refreshed[table], first[table]) == {"2025-05-05", "2025-06-10"}
+    for table in ("silver.sales", "gold.sales_detail", "gold.sales_by_time"):
+        assert changed_dates(first[table], second[table]) == {"2025-06-10", "2025-06-20"}
+    by_time = warehouse.read("gold.sales_by_time").selectExpr("string(sale_date)", "revenue")
+    assert rows_of(by_time) == [("2025-04-07", 100), ("2025-06-02", 23000), ("2025-06-20", 100)]
+    buyer = warehouse.read("gold.customer_segments").where("customer_id = 'C1'").first()
+    assert (buyer.purchase_count, buyer.revenue, buyer.last_purchase) == (2, 200, at("2025-06-20"))
+
+
+def test_the_same_load_again_rewrites_nothing(spark, warehouse, tidy_sales):
     moved = frame(spark, "sale_updates", [sale("S2", sold_at=at("2025-06-20"), arrived_at=ARRIVAL)])
 
     def apply():
         with warehouse.begin() as release:
             gold.update_sales_by_time(release, upsert(release, SALES, moved))
-        return warehouse.snapshot().tables
+        return [release.tables[name] for name in ("silver.sales", "gold.sales_by_time")]
 
-    before, after = tidy_sales.tables, apply()
-    months = changed_partitions(before["silver.sales"], after["silver.sales"])
-    dates = changed_partitions(before["gold.sales_by_time"], after["gold.sales_by_time"])
-    assert (months, dates) == ({"2025-05-01", "2025-06-01"}, {"2025-05-05", "2025-06-20"})
-    by_time = warehouse.read("gold.sales_by_time").selectExpr("string(sale_date)", "revenue")
-    assert rows_of(by_time) == [("2025-04-07", 100), ("2025-06-02", 23000), ("2025-06-20", 100)]
-    assert apply()["gold.sales_by_time"] == after["gold.sales_by_time"]
+    assert apply() == apply()
+
+
+def test_the_price_history_follows_a_later_refresh(spark, warehouse, tmp_path):
+    repriced = [product("P1", current_price=777.0, arrived_at=ARRIVAL)]
+    feeds = FeedFolder(
+        spark, write_feeds(tmp_path / "feeds", **tidy_rows(), product_updates=repriced)
+    )
+    silver_refresh(warehouse, feeds.export)
+    daily_update(warehouse, feeds.updates)
+    full_refresh(warehouse, feeds)
+
+    history = warehouse.read(PRICE_HISTORY)
+    versions = history.where("product_id = 'P1'").select("version_number", "price", "is_current")
+    assert rows_of(versions) == [(1, 100, False), (2, 777, False), (3, 100, True)]
+    stored = warehouse.read(PRODUCTS.table).select("product_id", "current_price")
+    assert rows_of(history.where("is_current").select("product_id", "price")) == rows_of(stored)
 
 
 def test_a_backfill_changes_only_flags_and_only_once(spark, warehouse, tidy_sales):
@@ -94,7 +121,7 @@ def test_a_backfill_changes_only_flags_and_only_once(spark, warehouse, tidy_sale
     assert rows_of(after.where("sold_before_listing").select("sale_id")) == [("S1",)]
     assert_same(after.drop("sold_before_listing"), before.drop("sold_before_listing"))
     stored = (snapshot.tables[SALES.table] for snapshot in (tidy_sales, warehouse.snapshot()))
-    assert changed_partitions(*stored) == {"2025-04-01"}
+    assert changed_dates(*stored) == {"2025-04-07"}
 
 
 def test_daily_updates_leave_what_a_rebuild_would_give(spark, warehouse, awkward_feeds):

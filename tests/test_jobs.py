@@ -1,11 +1,13 @@
 """The jobs, driven through the command line where there is one, when things go right and wrong."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql.types import StructType
 
 from balcao.cli import main
 from balcao.gold.layer import GOLD_TABLES, stage_gold
@@ -14,10 +16,10 @@ from balcao.plans.resume import RefreshAttempt
 from balcao.reports import queries as reports
 from balcao.reports.snapshots import REPORTS, refresh_reports
 from balcao.silver.layer import refresh_silver, stage_silver
-from balcao.sources.feeds import FeedFolder
+from balcao.sources.feeds import FEEDS, FeedFolder
 from balcao.sources.warehouse import Release
 from tests.compare import assert_same, expected, rows_of
-from tests.samples import at, quote, sale, tidy_rows, write_feeds
+from tests.samples import at, customer, frame, product, quote, sale, tidy_rows, write_feeds
 
 
 def run(command, warehouse, *arguments):
@@ -148,6 +150,81 @@ def test_a_refresh_resumes_where_it_was_stopped(spark, warehouse, tidy_feeds, mo
     assert set(rows_of(summary.select("built_in_attempt"))) == {(3,)}
 
 
+def test_an_update_ends_with_three_current_reports(spark, warehouse, tmp_path, capsys):
+    arrival = {"arrived_at": at("2026-02-02 03:00")}
+    updates = {
+        "customer_updates": [customer("C4", **arrival)],
+        "sale_updates": [
+            sale("S4", customer_id="C4", **arrival), sale("S5", quantity=0, **arrival)
+        ],
+    }
+    feeds = write_feeds(tmp_path / "feeds", **tidy_rows(), **updates)
+    run("refresh", warehouse, "--feeds", feeds)
+    capsys.readouterr()
+    run("update", warehouse, "--feeds", feeds)
+
+    assert re.findall(r"\|report *\|\w+ *\|(\w+)", capsys.readouterr().out) == ["DONE"] * 3
+    counters = warehouse.read("reports.commercial.sales_kpis").drop("refreshed_at")
+    assert rows_of(counters) == [(23400, 4, 3, 1)]
+    for view in ("silver.sales", "gold.sales_by_time"):
+        assert spark.sql(f"SELECT sum(revenue) FROM {view}").first()[0] == 23400
+
+    chosen = ("--channel=ecommerce", "--from=2025-05-05", "--to=2025-06-01")
+    run("commercial", warehouse, *chosen, f"--output={tmp_path / 'charts'}")
+    assert rows_of(spark.read.parquet(str(tmp_path / "charts"))) == [
+        ("channel", "ecommerce", 200),
+        ("date", "2025-05-05", 200),
+        ("hour", "10", 200),
+        ("weekday", "Segunda", 200),
+    ]
+
+
+def test_catalog_names_follow_each_refresh_that_passes(spark, warehouse, tidy_feeds):
+    tables = [f"landed_{feed}" for feed in FEEDS]
+    for feed, table in zip(FEEDS, tables):
+        FeedFolder(spark, tidy_feeds).export(feed).write.saveAsTable(table)
+
+    def refresh_with(*sales):
+        frame(spark, "raw_sales", list(sales)).write.insertInto("landed_sales")
+        run("refresh-catalog", warehouse, "--prefix=shop_", "--bronze", *tables)
+
+    def revenue():
+        return spark.sql("SELECT sum(revenue) FROM shop_gold.sales_by_time").first()[0]
+
+    refresh_with()
+    assert revenue() == 23300
+    refresh_with(sale("S4"))
+    assert revenue() == 23400
+    with pytest.raises(SystemExit, match="silver.sales breaks quantidade_positiva"):
+        refresh_with(sale("S5"), sale("S6", quantity=0))
+    assert (revenue(), spark.table("shop_silver.sales").count()) == (23400, 4)
+    for gold in GOLD_TABLES:
+        declared = StructType.fromDDL(gold.columns)
+        shown = spark.catalog.listColumns(f"shop_{gold.table}")
+        assert [(column.dataType, column.description) for column in shown] == [
+            (column.dataType.simpleString(), column.metadata["comment"]) for column in declared
+        ]
+
+
+def test_the_change_log_tells_what_a_new_export_does(warehouse, tidy_feeds, tmp_path):
+    rows = tidy_rows()
+    rows["raw_products"][0] = product("P1", current_price=600.0)
+    rows["raw_sales"][:2] = [sale("S2", sold_at=at("2025-05-05 10:00"), quantity=3), sale(None)]
+    rows["raw_quotes"].append(quote("P2", competitor=None))
+    rows["raw_customers"] *= 2
+    new = write_feeds(tmp_path / "new", **rows)
+    for _ in range(2):
+        run("changes", warehouse, "--old", tidy_feeds, "--feeds", new)
+    assert rows_of(warehouse.read("quality.refresh_changes")) == [
+        ("competitor_prices", "P1", "Loja A", "UPDATED", "suspect_price", None),
+        ("competitor_prices", "P2", None, "INSERTED", None, None),
+        ("products", "P1", None, "UPDATED", "current_price,price_band", None),
+        ("sales", "S1", None, "DELETED", None, -100),
+        ("sales", "S2", None, "UPDATED", "quantity,revenue", 100),
+        ("sales", None, None, "INSERTED", None, 100),
+    ]
+
+
 def test_a_query_can_be_written_out(spark, tidy_feeds, tmp_path):
     main(["query", "sales_kpis", "--feeds", tidy_feeds, "--output", str(tmp_path / "kpis")])
     assert rows_of(spark.read.parquet(str(tmp_path / "kpis"))) == [(23300, 3, 2, 1)]

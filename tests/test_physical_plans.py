@@ -1,16 +1,25 @@
 """The plans have the shape that large, skewed data needs."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.gold import queries as gold
+from balcao.gold.customer_segments import CUSTOMER_SEGMENTS
+from balcao.gold.layer import stage_gold
+from balcao.gold.sales_detail import SALES_DETAIL
 from balcao.operators.dedupe import dedupe_by_key
 from balcao.operators.joins import lookup, matching, not_matching, note_hot_keys
 from balcao.queries import all_queries
 from balcao.reports import commercial
-from balcao.silver.layer import SilverViews
-from tests.compare import assert_same
+from balcao.silver.layer import SilverViews, stage_silver
+from balcao.sources.catalog import Namespace
+from balcao.sources.feeds import FeedFolder
+from balcao.sources.partitions import Dates
+from balcao.sources.warehouse import Release
+from tests.compare import assert_same, rows_of
 
 
 def final_plan(rows: DataFrame, capsys) -> str:
@@ -50,20 +59,59 @@ def test_a_hot_key_is_split_even_between_steps_on_the_same_key(spark, hot_facts,
 @pytest.mark.parametrize("join", [lookup, matching, not_matching])
 @pytest.mark.parametrize("hot_key", ["key", "nullif(key, 0)"])
 def test_a_noted_hot_key_is_salted_without_adaptive_execution(
-    spark, hot_facts, warehouse, configure, as_if_large, join, hot_key
+    spark, hot_facts, configure, as_if_large, join, hot_key
 ):
     configure({"spark.sql.adaptive.enabled": "false"})
     facts = hot_facts.withColumn("key", F.expr(hot_key))
     dimension = spark.range(900).selectExpr("id AS key", "-id AS label")
-    with warehouse.begin() as release:
-        release.write("demo.facts", note_hot_keys(facts, ["key"]))
-
-    salted = join(warehouse.read("demo.facts"), dimension, ["key"])
+    salted = join(note_hot_keys(facts, ["key"]), dimension, ["key"])
     assert_same(salted, join(facts, dimension, ["key"]))
     busiest_task = salted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert busiest_task < 120_000 / 6
 
 
+def test_a_hot_key_of_two_columns_is_salted_on_request(spark, hot_facts, as_if_large):
+    facts = hot_facts.withColumn("day", F.lit(1)).coalesce(1)
+    dimension = spark.range(900).selectExpr("id AS key", "1 AS day")
+    salted = lookup(note_hot_keys(facts, ["key"]), dimension, ["key", "day"], salt_by="payload")
+    per_task = [count for _, count in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 120_000
+    assert max(per_task) < 120_000 / 6
+
+
+def test_hot_keys_are_not_stored_with_a_table(hot_facts, warehouse):
+    noted = note_hot_keys(hot_facts, ["key"])
+    with warehouse.begin() as release:
+        release.write("demo.facts", noted)
+    assert noted.schema["key"].metadata
+    assert not warehouse.read("demo.facts").schema["key"].metadata
+
+
+@pytest.mark.parametrize("table", ["silver.sales", "gold.sales_detail"])
+def test_a_date_filter_skips_the_other_dates(spark, warehouse, tidy_feeds, capsys, table):
+    with warehouse.begin() as release:
+        stage_silver(release, FeedFolder(spark, tidy_feeds).export)
+        stage_gold(release, (CUSTOMER_SEGMENTS, SALES_DETAIL))
+    (view,) = Namespace("pruned_").register(release, [table])
+    for rows in (warehouse.read(table), spark.table(view)):
+        one_day = Dates("sale_date", frozenset(["2025-05-05"])).select(rows)
+        assert re.search(r"PartitionFilters: \[[^]]*2025-05-05", final_plan(one_day, capsys))
+        assert rows_of(one_day.select("sale_id")) == [("S2",)]
+
+
+def test_the_detail_table_shuffles_sales_four_times(
+    spark, tidy_feeds, as_if_large, monkeypatch, capsys
+):
+    """Once to resolve repeats, once for each of two joins, and once to lay them out by date."""
+    written, write = [], Release.write
+    monkeypatch.setattr(Release, "write", lambda *given: written.append(given[2]) or write(*given))
+    gold.sales_detail(spark, tidy_feeds)
+    written[0].explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(sale_id" not in plan
+    assert len(re.findall(r"Join \[_spread#\d+L, (product|customer)_id", plan)) == 2
+
+
 def test_copies_are_thinned_out_before_the_shuffle(spark, small_feeds, as_if_large, capsys):
     plan = final_plan(SilverViews.of_export(spark, small_feeds).sales, capsys)
     assert "row_number(), 1, Partial" in plan

@@ -9,25 +9,26 @@ from balcao.silver.layer import stage_entity
 from balcao.silver.products import PRODUCTS
 from balcao.sources.feeds import FEEDS, FeedFolder
 from balcao.sources.warehouse import Release
-from balcao.streaming import sales
+from balcao.streaming import quotes, sales
+from balcao.streaming.changelog import Changelog
 from balcao.streaming.ingest import ingest_job
 from balcao.streaming.landing import read_landing, replay
+from balcao.streaming.monitor import quality_monitor_job
+from balcao.streaming.undercuts import undercut_sales_job
 from tests.compare import assert_same, expected, rows_of
-from tests.samples import arrow_table, at, awkward_rows, frame, sale
+from tests.samples import arrow_table, at, awkward_rows, frame, product, quote, sale, write_feeds
 
-# Each job's table, the statement of its result, and the files that its landing folders receive.
+SALES, QUOTES = {"sales": "raw_sales"}, {"quotes": "raw_quotes"}
+
+# Each job, the statement of its result, and the files that its landing folders receive.
 JOBS = {
-    "current-sales": ("live.sales", "stream_silver_sales", {"sales": "raw_sales"}),
-    "hourly-sales": ("live.hourly_totals", "stream_sales_by_time", {"sales": "raw_sales"}),
-    "buyer-totals": ("live.buyer_totals", "stream_customer_segments", {"sales": "raw_sales"}),
-    "quality-monitor": ("live.load_quality", "stream_quality_monitor", {"sales": "sale_updates"}),
-    "price-positions": ("live.price_positions", "stream_price_positions", {"quotes": "raw_quotes"}),
-    "suspect-quotes": ("live.suspect_quotes", "stream_suspect_quotes", {"quotes": "raw_quotes"}),
-    "undercut-sales": (
-        "live.undercut_sales",
-        "stream_undercut_sales",
-        {"sales": "raw_sales", "quotes": "raw_quotes"},
-    ),
+    "current-sales": (sales.current_sales_job(), "stream_silver_sales", SALES),
+    "hourly-sales": (sales.hourly_sales_job(), "stream_sales_by_time", SALES),
+    "buyer-totals": (sales.buyer_totals_job(), "stream_customer_segments", SALES),
+    "quality-monitor": (quality_monitor_job(), "stream_quality_monitor", {"sales": "sale_updates"}),
+    "price-positions": (quotes.price_positions_job(), "stream_price_positions", QUOTES),
+    "suspect-quotes": (quotes.suspect_quotes_job(), "stream_suspect_quotes", QUOTES),
+    "undercut-sales": (undercut_sales_job(), "stream_undercut_sales", SALES | QUOTES),
 }
 
 
@@ -63,7 +64,7 @@ def crashing(monkeypatch):
 def test_crashes_lose_nothing_and_count_nothing_twice(
     warehouse, awkward_feeds, tmp_path, crashing, job
 ):
-    table, statement, inputs = JOBS[job]
+    definition, statement, inputs = JOBS[job]
     publish_products(warehouse, awkward_feeds)
 
     def deliver(wave):
@@ -81,7 +82,7 @@ def test_crashes_lose_nothing_and_count_nothing_twice(
     crashing(run, after_publishing=True)
     deliver(1)
     run()
-    assert_same(warehouse.read(table), expected(awkward_feeds, statement))
+    assert_same(definition.read(warehouse), expected(awkward_feeds, statement))
 
 
 def test_files_are_ingested_exactly_once(warehouse, tmp_path, crashing):
@@ -140,7 +141,7 @@ def test_only_a_real_correction_rewrites_stored_sales(spark, warehouse, tidy_fee
         land(tmp_path / "landing", "raw_sales", list(rows))
         stream = read_landing(spark, str(tmp_path / "landing"), FEEDS["sales"].columns)
         sales.current_sales_job().catch_up(warehouse, stream)
-        return warehouse.snapshot().tables["live.sales"].folders_of()
+        return set(warehouse.snapshot().tables["live.sales"].folders)
 
     first = folders_after(sale("S1", sold_at=april), sale("S2", sold_at=may))
     copy, loser, new = sale("S1", sold_at=april), sale("S2", sold_at=None), sale("S3", sold_at=may)
@@ -151,6 +152,66 @@ def test_only_a_real_correction_rewrites_stored_sales(spark, warehouse, tidy_fee
     assert rows_of(stored) == [("S1", 1), ("S2", 2), ("S3", 1)]
 
 
+@pytest.mark.parametrize(
+    "job", ["current-sales", "hourly-sales", "buyer-totals", "price-positions", "undercut-sales"]
+)
+def test_a_small_batch_writes_few_rows_however_long_the_history(warehouse, tmp_path, job):
+    definition, _, inputs = JOBS[job]
+    catalogue = [product(f"P{n}") for n in range(100)]
+    publish_products(warehouse, write_feeds(tmp_path / "feeds", raw_products=catalogue))
+
+    def rows_written(numbers, hour):
+        """Each sale has its own buyer, product and cheaper quote, on one of twenty days."""
+        times = {n: at(f"2025-03-{n % 20 + 1:02} {hour}:00") for n in numbers}
+        rows = {
+            "raw_sales": [
+                sale(f"S{n}", sold_at=time, customer_id=f"C{n}", product_id=f"P{n}")
+                for n, time in times.items()
+            ],
+            "raw_quotes": [
+                quote(f"P{n}", collected_at=str(time), competitor_price=80.0 + hour)
+                for n, time in times.items()
+            ],
+        }
+        for folder, name in inputs.items():
+            land(tmp_path / folder, name, rows[name])
+        stored = tmp_path / "warehouse" / "live"
+        before = set(stored.rglob("*.parquet"))
+        folders = [f"--{folder}={tmp_path / folder}" for folder in inputs]
+        main(["stream", job, "--warehouse", warehouse.root.uri, *folders])
+        return sum(pq.read_metadata(f).num_rows for f in set(stored.rglob("*.parquet")) - before)
+
+    assert rows_written(range(100), hour=10) >= 100
+    # At most the five sales of the corrected date, and two changed totals.
+    assert rows_written([7], hour=11) <= 7
+    rows = definition.read(warehouse).count()
+    assert rows == {"hourly-sales": 21, "undercut-sales": 102}.get(job, 100)
+
+
+def test_quotes_at_the_ends_of_the_calendar_do_no_harm(spark, warehouse, tmp_path):
+    times = ("0001-01-01", "2025-06-02 08:00:00", "9999-12-31 23:00:00")
+    land(tmp_path / "q", "raw_quotes", [quote(collected_at=t, competitor_price=1.0) for t in times])
+    land(tmp_path / "s", "raw_sales", [sale("S1"), sale("S2", sold_at=at("0001-01-01 09:00"))])
+    streams = (
+        read_landing(spark, str(tmp_path / folder), FEEDS[feed].columns)
+        for folder, feed in (("s", "sales"), ("q", "competitor_prices"))
+    )
+    found = undercut_sales_job().catch_up(warehouse, *streams)
+    assert rows_of(found.selectExpr("sale_id", "year(collected_at)")) == [("S1", 2025), ("S2", 1)]
+
+
+def test_a_changelog_stays_in_proportion_to_its_keys(spark, warehouse):
+    totals = Changelog("live.totals", ("id",))
+    for batch in range(6):
+        with warehouse.begin({"batch": batch}) as release:
+            totals.put(
+                release, spark.range(4, numPartitions=1).selectExpr("id", f"{batch} AS total")
+            )
+    stored = warehouse.read(totals.table)
+    assert stored.count() <= 3 * 4
+    assert rows_of(totals.current(stored)) == [(key, 5) for key in range(4)]
+
+
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(
     spark, warehouse, small_feeds
 ):

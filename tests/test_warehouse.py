@@ -9,15 +9,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from balcao.plans.maintenance import compact
 from balcao.session import literal_table
 from balcao.sources import scratch
-from balcao.sources.catalog import register_views
-from balcao.sources.partitioning import NULL_PARTITION, Partitioning
-from balcao.sources.warehouse import ConcurrentChangeError, MissingTableError, Warehouse
+from balcao.sources.catalog import Namespace
+from balcao.sources.partitions import Dates
+from balcao.sources.warehouse import MissingTableError, Warehouse
 from tests.compare import rows_of
 
-BY_MONTH = Partitioning.by_month("day")
 MAY, JUNE, JULY = (date(2025, month, 15) for month in (5, 6, 7))
 
 
@@ -54,70 +52,69 @@ def test_a_write_that_dies_halfway_changes_nothing(spark, warehouse):
     assert warehouse.read("a.one").count() == 1
 
 
-def test_replacing_partitions_leaves_the_others_in_place(spark, warehouse):
+def test_replacing_dates_leaves_the_others_in_place(spark, warehouse):
     with warehouse.begin() as release:
-        release.write("a.t", days(spark, (MAY, 1), (JUNE, 2), (None, 3)), BY_MONTH)
+        release.write("a.t", days(spark, (MAY, 1), (JUNE, 2), (None, 3)), "day")
         release.write("a.t.nested", spark.range(1))
-    before = warehouse.snapshot().tables["a.t"].folders
+    before = warehouse.read("a.t")
 
     with warehouse.begin() as release:
-        touched = release.partitions_for("a.t", days(spark, (JUNE, 0), (None, 0)), BY_MONTH)
-        release.replace_partitions("a.t", days(spark, (None, 4), (JULY, 5)), BY_MONTH, touched)
-        assert set(rows_of(release.written("a.t"))) == {(None, 4), (JULY, 5)}
+        touched = Dates.of(days(spark, (JUNE, 0), (None, 0)), "day")
+        release.replace_dates("a.t", days(spark, (None, 4), (JULY, 5)), touched)
 
-    assert set(rows_of(warehouse.read("a.t"))) == {(MAY, 1), (None, 4), (JULY, 5)}
-    assert warehouse.snapshot().tables["a.t"].folders["2025-05-01"] == before["2025-05-01"]
-    replaced = [warehouse.root.uri_of(before[label][0]) for label in ("2025-06-01", NULL_PARTITION)]
-    assert warehouse.unused_folders() == replaced
-    assert all(Path(folder).exists() for folder in replaced)
+    after = warehouse.read("a.t")
+    assert set(rows_of(after)) == {(MAY, 1), (None, 4), (JULY, 5)}
+    assert rows_of(touched.select(after)) == [(None, 4)]
+    (untouched,) = set(before.inputFiles()) & set(after.inputFiles())
+    assert f"day={MAY}" in untouched
+    assert set(rows_of(before)) == {(MAY, 1), (JUNE, 2), (None, 3)}
 
 
 def test_a_table_refuses_rows_that_are_split_differently(spark, warehouse):
     with warehouse.begin() as release:
-        release.write("a.t", days(spark, (MAY, 1)), BY_MONTH)
+        release.write("a.t", days(spark, (MAY, 1)), "day")
         with pytest.raises(ValueError, match="partitioned by"):
             release.append("a.t", days(spark, (MAY, 2)))
 
 
-def test_jobs_may_overlap_unless_they_change_the_same_table(spark, warehouse):
-    first, second, third = (warehouse.begin() for _ in range(3))
-    for release, name in ((first, "a.one"), (second, "a.two"), (third, "a.one")):
+def test_jobs_on_different_tables_may_overlap(spark, warehouse):
+    first, second = warehouse.begin(), warehouse.begin()
+    for release, name in ((first, "a.one"), (second, "a.two")):
         release.write(name, spark.range(1))
     first.publish()
     second.publish()
-    with pytest.raises(ConcurrentChangeError, match="a.one"):
-        third.publish()
     assert warehouse.snapshot().tables == first.tables | second.tables
 
 
+def test_the_latest_pointer_is_found_across_folders(spark, warehouse):
+    warehouse.root.create_text("_published/000/000/999", "{}")
+    # A job that died while publishing has left the next folder behind, empty.
+    Path(warehouse.root.uri_of("_published/000/001")).mkdir()
+    for name in ("a.one", "a.two"):
+        with warehouse.begin() as release:
+            release.write(name, spark.range(1))
+    assert warehouse.root.last_file("_published") == "_published/000/001/001"
+    assert list(warehouse.snapshot().tables) == ["a.one", "a.two"]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_registered_tables_can_be_queried_with_sql(spark, tmp_path, file_format):
-    warehouse = Warehouse(spark, str(tmp_path / "with space"), file_format)
+    namespace = Namespace(f"{file_format}_")
+    warehouse = Warehouse(spark, str(tmp_path / "with space"), file_format, namespace.keep_current)
     rows = days(spark, (MAY, 1), (JUNE, 2)).withMetadata("amount", {"comment": "In reais"})
     with warehouse.begin() as release:
-        release.write("a.empty", rows.limit(0), BY_MONTH)
+        release.write("a.empty", rows.limit(0), "day")
         release.write("a.whole", rows)
-        release.write("a.b.split", rows, BY_MONTH)
-        release.append("a.b.split", rows, BY_MONTH)
+        release.write("a.b.split", rows, "day")
 
-    views = register_views(warehouse.snapshot(), "demo_")
-    assert views == ["demo_a_b.split", "demo_a.empty", "demo_a.whole"]
+    views = namespace.register(warehouse.snapshot())
+    assert views == [f"{file_format}_a{name}" for name in (".empty", ".whole", "_b.split")]
+    with warehouse.begin() as release:
+        release.append("a.b.split", rows.withColumn("later", F.lit(True)), "day")
     totals = [spark.sql(f"SELECT sum(amount) FROM {view}").first()[0] for view in views]
-    assert totals == [6, None, 3]
-    assert spark.catalog.listColumns("demo_a_b.split")[1].description == "In reais"
-
-
-@pytest.mark.parametrize("partitioning", [None, BY_MONTH])
-def test_compaction_keeps_rows_and_notes(spark, warehouse, partitioning):
-    for amount in range(3):
-        with warehouse.begin({"batch": amount}) as release:
-            release.append("a.t", days(spark, (MAY, amount)), partitioning)
-
-    assert compact(warehouse, max_folders=3) == []
-    assert compact(warehouse, max_folders=2) == ["a.t"]
-    assert rows_of(warehouse.read("a.t")) == [(MAY, 0), (MAY, 1), (MAY, 2)]
-    assert len(warehouse.read("a.t").inputFiles()) == 1
-    assert warehouse.snapshot().tables["a.t"].notes == {"batch": 2}
+    assert totals == [None, 3, 6]
+    assert set(rows_of(spark.table(views[2]).where("later"))) == {(MAY, 1, True), (JUNE, 2, True)}
+    assert spark.catalog.listColumns(views[2])[1].description == "In reais"
 
 
 def test_scratch_data_goes_where_the_session_says():
