@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from balcao.functions.money import total
 from balcao.operators.graph import connected_components, page_rank
 from balcao.operators.itemsets import Baskets, frequent_itemsets, item_columns
-from balcao.operators.joins import lookup, union_all
+from balcao.operators.joins import lookup, note_hot_keys, union_all
 from balcao.reports.commercial import revenue_by
-from balcao.sources.scratch import pin
+from balcao.sources.scratch import pin, stash
 
 
 def checkouts(sales: DataFrame) -> Baskets:
@@ -19,7 +19,8 @@ def checkouts(sales: DataFrame) -> Baskets:
 def product_pairs(baskets: Baskets, min_checkouts: int = 2) -> DataFrame:
     """Pairs of products that share checkouts, with `lift`: how much more often than by chance."""
     (pairs,) = frequent_itemsets(baskets, min_checkouts, max_size=2)
-    pairs = pairs.toDF("product_a", "product_b", "pair_checkouts")
+    sides = ("product_a", "product_b")
+    pairs = note_hot_keys(stash(pairs.toDF(*sides, "pair_checkouts")), sides)
     support = baskets.item_support()
     pairs = lookup(pairs, support.toDF("product_a", "a_checkouts"), "product_a")
     pairs = lookup(pairs, support.toDF("product_b", "b_checkouts"), "product_b")
@@ -71,7 +72,8 @@ def product_families(sales: DataFrame, min_share_pct: int = 5) -> DataFrame:
         F.count("*").alias("family_size"),
         total("revenue").alias("family_revenue"),
     )
-    return lookup(members.drop("revenue"), families, "component").drop("component")
+    members = note_hot_keys(members.drop("revenue"), ["component"])
+    return lookup(members, families, "component").drop("component")
 
 
 def product_centrality(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:

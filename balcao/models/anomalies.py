@@ -40,7 +40,8 @@ def quote_anomaly_scores(
     """
     cleaned = QUOTES.each_row(note_hot_keys(raw_quotes, ["product_id"]))
     valid = cleaned.where(meets(QUOTES.rules)).distinct()
-    quotes = pin(attach_own_price(valid, products).withColumn("shop", F.struct("competitor")))
+    priced = attach_own_price(valid, products).withColumn("shop", F.xxhash64("competitor"))
+    quotes = note_hot_keys(pin(priced), ["shop"])
 
     markup = F.log("competitor_price") - F.log("our_price")
     trust = F.count(markup) / (F.count(markup) + _QUOTES_FOR_HALF_TRUST)
