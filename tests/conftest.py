@@ -53,18 +53,25 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_feeds():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def sample_folders():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_feeds():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_feeds(sample_folders):
+    return str(sample_folders / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def large_feeds():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+def medium_feeds(sample_folders):
+    return str(sample_folders / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_feeds(sample_folders):
+    return str(sample_folders / "sf0.1")
 
 
 @pytest.fixture(scope="session")
