@@ -38,7 +38,8 @@ def from_binary(rows: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.
 
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary array that holds the bytes of each row. Values are not copied."""
-    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    byte_offsets = pa.array(offsets * values.itemsize, pa.int32())
+    buffers = [None, byte_offsets.buffers()[1], pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 

@@ -84,7 +84,7 @@ def _line_hash(line: Column) -> Column:
 
 
 def _is_listed(value: Column, ordered: Column) -> Column:
-    """Binary search in a sorted array, which may be null. Each step settles one bit of the place."""
+    """Binary search in a sorted array, which may be null. Each step settles one bit."""
     bits = F.sequence(F.log2(F.coalesce(F.array_size(ordered), F.lit(1))).cast("int"), F.lit(0))
 
     def search(wanted: Column) -> Column:

@@ -67,7 +67,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 
 
 class Codec:
-    """A byte-level BPE tokenizer. It travels as its file's text and builds its tables on first use."""
+    """A byte-level BPE tokenizer. It travels as text, and builds its tables on first use."""
 
     def __init__(self, definition: str):
         _check_supported(json.loads(definition))

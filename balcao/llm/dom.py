@@ -61,7 +61,7 @@ class Element:
             element = element.parent
 
     def blocks(self) -> Iterator[str]:
-        """The non-empty blocks of text, with single spaces. Two line breaks in a row end a block."""
+        """The non-empty blocks of text, with single spaces. A double line break ends a block."""
         pending: list[Element | str | None] = [None, self]
         pieces, after_break = [], False
         while pending:
@@ -83,7 +83,7 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The body of a page. Unclosed elements end with their parent, and stray end tags are ignored."""
+    """The body of a page. Unclosed elements end with their parent; stray end tags are ignored."""
     builder = _TreeBuilder()
     # Browsers read a marked section as a comment; some versions of the parser give up on it.
     builder.feed(html.replace("<![", "<!"))

@@ -141,7 +141,12 @@ def _name_words(element: Element) -> set[str]:
 def _empty_furniture(body: Element, sizes: dict[Element, Size]) -> None:
     """Empty menus, notices and the like, but no wrapper of the whole content that is named so."""
     in_article: set[Element] = set()
+    in_listing: set[Element] = set()
     for element in body.subtree():
+        # In a program listing, names such as `comment` only choose colours.
+        if element.tag in ("code", "pre") or element.parent in in_listing:
+            in_listing.add(element)
+            continue
         size, words = sizes[element], _name_words(element)
         if element.tag in ("article", "main") or element.parent in in_article:
             in_article.add(element)
@@ -201,7 +206,7 @@ class _Densities:
         return regions
 
     def _declared_article(self, region: Element) -> Element | None:
-        """The article or main element around the densest region, or else the page's only likely one."""
+        """The article or main element around the densest region, or else the only likely one."""
         for tag in ("article", "main"):
             around = [element for element in region.path() if element.tag == tag]
             likely = [own for own in self._sizes if own.tag == tag and self._rivals(own, region)]

@@ -4,7 +4,7 @@ A token's probability is a mixture of the uniform estimate and the maximum-likel
 each order (Jelinek and Mercer, 1980). The weights depend on a bucket: the longest context of the
 token that training has seen, and the power of two below that context's count. To learn them, a part
 of the training documents is deleted from the counts, and expectation-maximisation finds the weights
-that predict this part best. Scores then use these weights with the counts of all training documents.
+that predict this part best. Scores use these weights with the counts of all training documents.
 """
 
 from functools import partial
@@ -46,8 +46,8 @@ def score_documents(
     * `base_score`: the same under a unigram model with add-one smoothing, as a yardstick.
 
     All unseen words count as one unknown word. A null or empty text is the end token alone, a null
-    `train` is false, and a null id stays null. Repeated rows all count; copies of a text are deleted
-    together. Without training documents every token is the unknown word, and every score is 0.
+    `train` is false, and a null id stays null. Repeated rows all count; copies of a text are
+    deleted together. Without training documents every token is unknown, and every score is 0.
     """
     if not 1 <= order <= MAX_ORDER or deleted_one_in < 2:
         raise ValueError(f"The order must be 1 to {MAX_ORDER}, and some documents must be kept.")
@@ -60,7 +60,8 @@ def score_documents(
     corpus = CountedCorpus(parted, order)
     tallies = corpus.map_deleted(partial(_tally, corpus.kept), "cell long, tokens long")
     tally = tallies.groupBy("cell").agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("cell")
-    weights = learn_weights(*_open_cells(tally["cell"].to_numpy(), order), tally["tokens"].to_numpy())
+    buckets, estimates = _open_cells(tally["cell"].to_numpy(), order)
+    weights = learn_weights(buckets, estimates, tally["tokens"].to_numpy())
     return corpus.map_all(partial(_score, corpus.trained, weights), _SCORES).withColumns(
         {
             "train_tokens": F.lit(corpus.trained.tokens).cast("long"),

@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.llm.arrays import from_binary, offsets_of, to_binary, to_lists
@@ -82,8 +82,8 @@ class CountedCorpus:
         self._order = order
 
         sizes = np.zeros((len(Part), 2), np.int64)
-        by_part = self._blocks.groupBy("part")
-        for part, *size in by_part.agg(F.sum(F.size("doc_ids")), F.sum(F.array_max("offsets"))).collect():
+        documents, tokens = F.sum(F.size("doc_ids")), F.sum(F.array_max("offsets"))
+        for part, *size in self._blocks.groupBy("part").agg(documents, tokens).collect():
             sizes[part] = size
         needed = math.ceil(sizes[:, 1].sum() / _NGRAMS_PER_SHARD)
         shards = max(needed, spark.sparkContext.defaultParallelism)
@@ -108,7 +108,7 @@ class CountedCorpus:
         answers = questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)
         return settle(answers).withColumn("order", F.lit(order))
 
-    def _map(self, chosen, counts: str, function: Callable, columns: str) -> DataFrame:
+    def _map(self, chosen: Column, counts: str, function: Callable, columns: str) -> DataFrame:
         orders = range(1, self._order + 1)
 
         def apply(blocks: pa.Table, answers: pa.Table) -> pa.Table:
@@ -118,7 +118,8 @@ class CountedCorpus:
 
         answers = self._answers.select("block", "order", "shard", F.col(counts).alias("counts"))
         given = answers.where(F.length("counts.small") > 0).groupBy("block")
-        return self._blocks.where(chosen).groupBy("block").cogroup(given).applyInArrow(apply, columns)
+        blocks = self._blocks.where(chosen).groupBy("block")
+        return blocks.cogroup(given).applyInArrow(apply, columns)
 
 
 class _Block:

@@ -22,7 +22,7 @@ class Sketcher:
     """The shape of a sketch.
 
     Texts of similarity s agree in a band with a probability of about s to the power of `minima`
-    times `hashes_per_band`. With the defaults, a pair at 0.8 agrees in none five times in a million.
+    times `hashes_per_band`. By default, five in a million pairs at 0.8 agree in no band.
     """
 
     shingle_words: int = 5
@@ -31,7 +31,7 @@ class Sketcher:
     bands: int = 40
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes and offsets of each text's lower-cased shingles. A short text is one shingle."""
+        """The hashes and offsets of the texts' lower-cased shingles. A short text has just one."""
         words = split_words(pc.utf8_lower(texts))
         hashes = ngram_hashes(
             words.vocabulary_hashes()[words.codes], words.offsets, self.shingle_words
@@ -74,7 +74,7 @@ def _label_occurrences(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _take_minima(ranked: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
-    """The places of the lowest-ranked shingles of each text. A text with fewer repeats its first."""
+    """The places of each text's lowest-ranked shingles. A text with fewer repeats its first."""
     places = np.empty((count, len(starts)), np.int64)
     for taken in places:
         taken[:] = np.minimum.reduceat(ranked, starts) & _LOW_HALF

@@ -40,8 +40,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.3) -> DataFrame:
     """Add `score`, the probability of good quality, and `predicted`: 1 from `threshold` up, else 0.
 
-    Only the whole `text` is looked at, so copies score alike. A null text is scored as an empty one,
-    whose statistics are all 0. Nothing is shuffled.
+    Only the whole `text` is looked at, so copies score alike. A null text is scored as an empty
+    one, whose statistics are all 0. Nothing is shuffled.
     """
     statistics = spare_name(docs, "statistics")
     return (

@@ -1,4 +1,4 @@
-"""Rejecting documents that are too short, too repetitive, or unlike those of their language and source.
+"""Rejecting documents that are short, repetitive, or unlike others of their language and source.
 
 Everything here is built-in functions. The texts are read once, into a narrow table of counts.
 """
@@ -14,7 +14,7 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 
-# Each variable is a statistic, transformed to be roughly normal, with the least spread assumed of it.
+# Each variable is a statistic made roughly normal, with the least spread that is assumed of it.
 _VARIABLES = {
     "word_length": ("ln(word_chars / n_words)", 0.05),
     "symbols": ("sqrt(n_symbols / word_chars)", 0.03),
@@ -80,7 +80,8 @@ def _count(texts: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": let(F.col("words"), _repeated_words),
     }
-    return parts.select("doc_id", "group", *(n.cast("long").alias(name) for name, n in counts.items()))
+    named = (count.cast("long").alias(name) for name, count in counts.items())
+    return parts.select("doc_id", "group", *named)
 
 
 def _repeated_words(words: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Mahalanobis distances from minimum-covariance-determinant estimates, with built-in functions only.
+"""Mahalanobis distances from minimum-covariance-determinant estimates, in built-in functions.
 
 The estimate of a group is the mean and covariance of its tightest `support` share of rows, so
 outliers cannot widen it. It is found by concentration steps (Rousseeuw and Van Driessen, 1999):
@@ -13,7 +13,7 @@ import math
 from collections.abc import Mapping
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.operators.joins import lookup, note_hot_keys
@@ -72,8 +72,8 @@ def robust_distances(
 class _Space:
     """SQL for the linear algebra of a few variables `x0`, `x1` and so on.
 
-    An estimate has the means `m0`..., and the upper triangle `c0_0`, `c0_1`... of the negated inverse
-    of the covariance. Sums of rows have `n`, `s0`... and the sums of products `s0_0`...
+    An estimate has the means `m0`..., and the upper triangle `c0_0`, `c0_1`... of the negated
+    inverse of the covariance. Sums of rows have `n`, `s0`... and the sums of products `s0_0`...
     """
 
     def __init__(self, floors: list[float]):
@@ -134,7 +134,7 @@ class _Space:
         joined = lookup(points, estimates, "group", how)
         return joined.selectExpr("*", f"{' + '.join(terms)} AS squared_distance")
 
-    def _sums(self) -> list:
+    def _sums(self) -> list[Column]:
         return [F.expr(f"sum({summand}) AS {name}") for name, summand in self._summands.items()]
 
     def _consistency(self, share: float) -> float:

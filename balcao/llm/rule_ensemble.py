@@ -53,7 +53,8 @@ class RuleEnsemble:
     def probability(self, statistics: Column) -> Column:
         """The model as an expression over a struct of the statistics."""
         terms = [F.lit(self.intercept)] + [
-            _holds(rule, statistics).cast("double") * weight for rule, weight in self.weights.items()
+            _holds(rule, statistics).cast("double") * weight
+            for rule, weight in self.weights.items()
         ]
         return 1 / (1 + F.exp(-_balanced_sum(terms)))
 
@@ -120,7 +121,12 @@ def _propose_rules(
 
 
 def _grow(
-    examples: Examples, orders: Examples, errors: np.ndarray, rows: np.ndarray, depth: int, path: Rule
+    examples: Examples,
+    orders: Examples,
+    errors: np.ndarray,
+    rows: np.ndarray,
+    depth: int,
+    path: Rule,
 ) -> Iterator[tuple[Rule, bool]]:
     """The path to every node of a regression tree but its root, and whether the node is a leaf."""
     split = _best_split(examples, orders, errors, rows) if depth else None

@@ -1,6 +1,8 @@
-"""What the queries return, or the part of it that no model decides, in DuckDB's SQL for the tests."""
+"""What queries return, or the part that no model decides, in DuckDB's SQL for the tests."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 BENCHMARK_CONTAMINATION = rf"""
 WITH docs AS (

@@ -26,7 +26,7 @@ class SuffixAutomaton:
                 state = self._extend(state, symbol)
 
     def longest_matches(self, symbols: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """After each symbol, the state and length of the longest known substring that ends there."""
+        """After each symbol, the state and length of the longest known substring ending there."""
         moves, links, lengths = self._moves, self.links, self.lengths
         state, length = ROOT, 0
         for symbol in symbols:
@@ -50,7 +50,7 @@ class SuffixAutomaton:
         return added
 
     def _exact_successor(self, state: int, symbol: int) -> int:
-        """The state whose longest substring is this state's and the symbol, split off if need be."""
+        """The state whose longest substring is this one's and the symbol, split off if need be."""
         target = self._moves[state][symbol]
         length = self.lengths[state] + 1
         if self.lengths[target] == length:

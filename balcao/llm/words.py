@@ -67,7 +67,7 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def ngram_hashes(word_hashes: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
-    """For each word, a hash of the `order` words that end with it, or of all since its text began."""
+    """For each word, a hash of the `order` words up to it, or of fewer at a text's start."""
     first_words = offsets[:-1][np.diff(offsets) > 0]
     hashes = word_hashes
     for _ in range(order - 1):
