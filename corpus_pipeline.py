@@ -28,12 +28,12 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of exact and near copies. Null and empty texts are a group."""
+    """Keep the least id of each group of exact and near copies. Null equals the empty text."""
     return drop_near_duplicates(_as_documents(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which 5% or more is from `benchmark`, and cut its passages from the rest."""
+    """Drop documents that are 5% or more `benchmark`, and cut its passages out of the rest."""
     judged = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return _as_documents(judged.where("NOT contaminated").withColumn("text", F.col("clean_text")))
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, each written as Parquet to the shared folder and read back."""
+    """Apply all stages to `documents`, each written as Parquet to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stash(stage(spark, docs, sf_dir))
@@ -62,6 +62,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _as_documents(rows: DataFrame) -> DataFrame:
-    """The columns of `documents` and no others, with `n_chars` counted from the text as it now is."""
+    """The columns of `documents` and no others, with `n_chars` counted from the present text."""
     n_chars = F.length("text").cast("long").alias("n_chars")
     return rows.select("doc_id", "text", "lang", "source", n_chars)
