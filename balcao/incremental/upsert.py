@@ -15,14 +15,12 @@ from balcao.operators.dedupe import dedupe_by_key
 from balcao.quality.quarantine import quarantine
 from balcao.quality.rules import meets
 from balcao.session import run_concurrently
-from balcao.silver.entity import Entity
+from balcao.silver.entity import UPDATED_AT, Entity
 from balcao.silver.products import PRODUCTS
 from balcao.sources.feeds import ARRIVED_AT
 from balcao.sources.scratch import stash
 from balcao.sources.warehouse import Release
 
-UPDATED_AT = "updated_at"
-
 
 def accepted_updates(entity: Entity, updates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The cleaned, winning update of each key among those that meet the fail rules.
@@ -42,16 +40,13 @@ def updated_view(entity: Entity, rows: DataFrame, updates: DataFrame) -> DataFra
 
 
 def upsert(release: Release, entity: Entity, updates: DataFrame) -> Change:
-    """Merge a feed's updates into its silver table, and quarantine the rejected ones.
-
-    A refreshed table gains `updated_at` here without being rewritten: older files read as null.
-    """
+    """Merge a feed's updates into its silver table, and quarantine the rejected ones."""
 
     def merge_accepted() -> Change:
         incoming = _winners(entity, updates)
         if entity.flag:
             incoming = entity.flag(stash(incoming), release.read(PRODUCTS.table))
-        rows = incoming.select(*entity.columns, *_stamp(entity))
+        rows = incoming.select(*entity.columns, *entity.stamp)
         return merge(release, entity.table, rows, entity.key, _precedence(entity))
 
     change, _ = run_concurrently(
@@ -60,12 +55,8 @@ def upsert(release: Release, entity: Entity, updates: DataFrame) -> Change:
     return change
 
 
-def _stamp(entity: Entity) -> tuple[str, ...]:
-    return (UPDATED_AT,) if entity.corrected_by_updates else ()
-
-
 def _precedence(entity: Entity) -> tuple[str, ...]:
-    return (*_stamp(entity), *entity.precedence)
+    return (*entity.stamp, *entity.precedence)
 
 
 def _winners(entity: Entity, updates: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from balcao.operators.dedupe import dedupe_by_key
 from balcao.operators.joins import note_hot_keys
 from balcao.quality.rules import Rule
 
+UPDATED_AT = "updated_at"
+
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -53,6 +55,11 @@ class Entity:
         """The table's name in the warehouse."""
         return f"silver.{self.name}"
 
+    @property
+    def stamp(self) -> tuple[str, ...]:
+        """The stored column that tells which load last corrected a row, if loads do."""
+        return (UPDATED_AT,) if self.corrected_by_updates else ()
+
     def each_row(self, raw: DataFrame) -> DataFrame:
         """Clean every row by itself, keeping repeats. Without flags."""
         return self.derive(self.parse(raw))

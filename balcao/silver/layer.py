@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from balcao.functions.dates import WALL_CLOCK
 from balcao.operators.joins import note_hot_keys
 from balcao.quality.gate import Candidate, objections, stage
 from balcao.quality.rules import meets
@@ -84,9 +86,13 @@ class SilverRefresh:
 
 
 def stage_entity(release: Release, entity: Entity, load: Load) -> Candidate:
-    """Write one silver table into a release, flagged against the release's products."""
+    """Write one silver table into a release, flagged against the release's products.
+
+    It gets the columns and layout that later updates need, so that none of them rewrites it all.
+    """
     products = release.read(PRODUCTS.table) if entity.flag else None
-    rows = entity.build(load(entity.name), products)
+    never_updated = dict.fromkeys(entity.stamp, F.lit(None).cast(WALL_CLOCK))
+    rows = entity.build(load(entity.name), products).withColumns(never_updated)
     return stage(release, entity.table, rows, entity.rules, entity.partitioned_by)
 
 

@@ -135,17 +135,12 @@ class Release(Snapshot):
         if name not in self.tables:
             self.write(name, rows, partitioned_by)
             return
-        table, schema = self.tables[name], self.schema(name)
+        table = self.tables[name]
         if table.partitioned_by != partitioned_by:
             raise ValueError(f"{name} is partitioned by {table.partitioned_by}")
-        rows = forget_hot_keys(rows)
-        # Older files read as null in a column that they do not have.
-        for column in rows.drop(*schema.names).schema.toNullable():
-            schema.add(column)
         kept = [folder for folder in table.folders if not drops(folder)]
-        folders = kept + self._write_files(name, rows.to(schema), partitioned_by)
-        notes = table.notes | self.notes
-        self.tables[name] = StoredTable(schema.jsonValue(), partitioned_by, folders, notes)
+        added = self._write_files(name, forget_hot_keys(rows).to(self.schema(name)), partitioned_by)
+        self.tables[name] = replace(table, folders=kept + added, notes=table.notes | self.notes)
 
     def _write_files(
         self, name: str, rows: DataFrame, partitioned_by: str | None, observe: Sequence = ()

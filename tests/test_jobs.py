@@ -59,7 +59,8 @@ def test_feeds_may_use_other_names_and_narrower_types(
         run("refresh-silver", warehouse)
     else:
         run("refresh-silver", warehouse, "--from-feeds", feeds, f"--aliases={names}")
-    assert_same(warehouse.read("silver.sales"), expected(tidy_feeds, "silver_sales"))
+    never_updated = warehouse.read("silver.sales").where("updated_at IS NULL").drop("updated_at")
+    assert_same(never_updated, expected(tidy_feeds, "silver_sales"))
 
 
 def test_a_full_refresh_stops_at_the_first_stage_that_fails(spark, warehouse, tidy_feeds, tmp_path):

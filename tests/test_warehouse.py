@@ -110,10 +110,10 @@ def test_registered_tables_can_be_queried_with_sql(spark, tmp_path, file_format)
     views = namespace.register(warehouse.snapshot())
     assert views == [f"{file_format}_a{name}" for name in (".empty", ".whole", "_b.split")]
     with warehouse.begin() as release:
-        release.append("a.b.split", rows.withColumn("later", F.lit(True)), "day")
+        release.append("a.b.split", rows, "day")
     totals = [spark.sql(f"SELECT sum(amount) FROM {view}").first()[0] for view in views]
     assert totals == [None, 3, 6]
-    assert set(rows_of(spark.table(views[2]).where("later"))) == {(MAY, 1, True), (JUNE, 2, True)}
+    assert set(rows_of(spark.table(views[2]))) == {(MAY, 1), (JUNE, 2)}
     assert spark.catalog.listColumns(views[2])[1].description == "In reais"
 
 
