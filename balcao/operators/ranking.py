@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balcao.operators.joins import lookup
+from balcao.operators.joins import lookup, note_hot_keys
 from balcao.operators.ordered import running_totals
 from balcao.sources.scratch import pin
 
@@ -66,8 +66,10 @@ def exact_quantiles(
         rows.where(F.isnotnull(value))
         .groupBy(F.struct(*groups).alias("_group"), value)
         .agg(F.count("*").alias("_rows"))
+        .withColumn("_hash", F.xxhash64("_group"))
     )
-    sizes = histogram.groupBy("_group").agg(F.sum("_rows").alias("_size"))
+    histogram, key = note_hot_keys(histogram, ["_hash"]), ["_hash", "_group"]
+    sizes = histogram.groupBy(*key).agg(F.sum("_rows").alias("_size"))
     counted = running_totals(histogram, {"_through": F.col("_rows")}, [value], ["_group"])
 
     def quantile(fraction: Fraction) -> Column:
@@ -78,7 +80,7 @@ def exact_quantiles(
         )
 
     return (
-        lookup(counted, sizes, "_group")
+        lookup(counted, sizes, key, salt_by=value)
         .groupBy("_group")
         .agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
         .select("_group.*", *fractions)

@@ -1,5 +1,7 @@
 """Size checks. What counts as small is the session's own broadcast threshold."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 # About what a row of one or two ids and a number takes.
@@ -18,4 +20,6 @@ def are_few(spark: SparkSession, row_count: int) -> bool:
 
 
 def _threshold(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
