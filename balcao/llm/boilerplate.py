@@ -26,6 +26,7 @@ def boilerplate_lines(
     if not 0 < max_ratio <= 1:
         raise ValueError("The ratio must be above 0, and at most 1.")
     by_site = pages.select(F.xxhash64(site).alias("site_hash"), _lines().alias("lines"))
+    by_site = note_hot_keys(by_site, ["site_hash"])
     totals = by_site.groupBy("site_hash").agg(F.count("*").alias("site_pages"))
     distinct_lines = F.array_distinct(F.transform("lines", lambda line: _line_hash(line)))
     repeated = (

@@ -1,6 +1,7 @@
 """Running this package's Python code inside Spark tasks, one small Arrow batch at a time."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable
 from pathlib import Path
@@ -18,6 +19,7 @@ BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "balcao-tasks.zip"
 _LIBRARY = Path(__file__).resolve().parents[1]
+_SHIPPING = threading.Lock()
 
 
 def prepare(spark: SparkSession) -> None:
@@ -25,16 +27,12 @@ def prepare(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     context = spark.sparkContext
-    came_as_archive = not _LIBRARY.is_dir()
-    if came_as_archive or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(_LIBRARY.rglob("*.py")):
-            archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, new_folder(spark, "library"))
-    folder.create(_ARCHIVE, content.getvalue())
-    context.addPyFile(folder.uri_of(_ARCHIVE))
+    # A library that is not a folder came as an archive, which Spark has handed out already.
+    with _SHIPPING:
+        if _LIBRARY.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            folder = Folder(spark, new_folder(spark, "library"))
+            folder.create(_ARCHIVE, _zipped_library())
+            context.addPyFile(folder.uri_of(_ARCHIVE))
 
 
 def per_batch(
@@ -51,3 +49,11 @@ def per_batch(
         return function(*columns)
 
     return F.arrow_udf(apply, returns).asNondeterministic()
+
+
+def _zipped_library() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(_LIBRARY.rglob("*.py")):
+            archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
