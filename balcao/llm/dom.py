@@ -1,8 +1,10 @@
 """A forgiving element tree for web pages. Nothing recurses, so nesting may be of any depth."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from dataclasses import dataclass
+from html import unescape
 
 # Elements that never have content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -29,13 +31,31 @@ _FORMATTING = frozenset("b big em font i small span strong u".split())
 # The root stands for these. What a head may hold is invisible anyway, or has no content.
 _FRAME = frozenset(("html", "head", "body"))
 
+# As in a browser, whatever is left open ends with the page. No match is ever tried twice, which
+# the standard library's parser does on broken markup, at a quadratic cost.
+_MARKUP = re.compile(
+    r"""
+    <!(?=--).*?(?:-->|\Z)
+    | <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:=\s*+(?:"[^"]*"?|'[^']*'?)|[^>])*+)>?
+    | <[!?/][^>]*>?
+    """,
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+("[^"]*"?|'[^']*'?|\S*))?""")
+# Elements whose content is not markup, with what ends them.
+_RAW_TEXT = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+_IMPOSSIBLE_REFERENCE = re.compile(r"&#\d{20,};?")
+
 
 class Element:
     """A tag, with its children in page order: elements, and text with references decoded."""
 
     __slots__ = ("tag", "attributes", "parent", "children")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: "Element | None"):
+    def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None"):
         self.tag = tag
         self.attributes = attributes
         self.parent = parent
@@ -82,31 +102,75 @@ class Element:
                 pending += reversed(node.children)
 
 
-def parse(html: str) -> Element:
-    """The body of a page. Unclosed elements end with their parent; stray end tags are ignored."""
-    builder = _TreeBuilder()
-    # Browsers read a marked section as a comment; some versions of the parser give up on it.
-    builder.feed(html.replace("<![", "<!"))
-    builder.close()
-    return builder.body
+@dataclass(slots=True)
+class Size:
+    """What lies below an element. Tags without text are not counted, except line breaks."""
 
+    chars: int = 0
+    tags: int = 0
+    link_chars: int = 0
+    links: int = 0
+    has_title: bool = False
+    has_main: bool = False
 
-class _TreeBuilder(HTMLParser):
+    @property
+    def prose(self) -> int:
+        """The characters outside links."""
+        return self.chars - self.link_chars
+
+
+def parse(html: str) -> Element:
+    """The body of a page. Unclosed elements end with their parent; stray end tags are ignored."""
+    tree, position = _Tree(), 0
+    while markup := _MARKUP.search(html, position):
+        tree.add_text(html[position : markup.start()])
+        position, tag, rest = markup.end(), (markup["tag"] or "").lower(), markup["rest"]
+        if markup["end"]:
+            tree.close(tag)
+        elif tag and tag not in _FRAME:
+            tree.open(tag, {n.lower(): value.strip("\"'") for n, value in _ATTRIBUTE.findall(rest)})
+            if rest == "/" or rest.endswith((" /", '"/', "'/")):
+                tree.close(tag)
+            elif tag in _RAW_TEXT:
+                position = _RAW_TEXT[tag].search(html, position).start()
+    tree.add_text(html[position:])
+    return tree.body
+
+
+def measure(body: Element) -> dict[Element, Size]:
+    """The size of every element, in page order."""
+    sizes = {element: Size() for element in body.subtree()}
+    for element, size in reversed(sizes.items()):
+        size.chars += sum(len(text.strip()) for text in element.children if isinstance(text, str))
+        size.has_title |= element.tag == "h1"
+        size.has_main |= element.tag == "main"
+        is_link = element.tag == "a" and "href" in element.attributes
+        if is_link:
+            size.link_chars = size.chars
+        if element.parent and (size.chars or element.tag == "br"):
+            outer = sizes[element.parent]
+            outer.chars += size.chars
+            outer.tags += size.tags + 1
+            outer.link_chars += size.link_chars
+            outer.links += size.links + is_link
+            outer.has_title |= size.has_title
+            outer.has_main |= size.has_main
+    return sizes
+
+
+class _Tree:
     def __init__(self):
-        super().__init__()
         self.body = self._current = Element("body", {}, None)
         self._open: Counter[str] = Counter()
         self._open_blocks = ["body"]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _FRAME:
-            return
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCKS:
             while self._open_blocks[-1] == "p" or self._open_blocks[-1] in _ENDS.get(tag, ()):
-                self.handle_endtag(self._open_blocks[-1])
+                self.close(self._open_blocks[-1])
         elif tag == "a":
-            self.handle_endtag(tag)
-        element = Element(tag, dict(attrs), self._current)
+            self.close(tag)
+        element = Element(tag, attributes, self._current)
         self._current.children.append(element)
         if tag not in VOID:
             self._current = element
@@ -114,7 +178,7 @@ class _TreeBuilder(HTMLParser):
             if tag in BLOCKS:
                 self._open_blocks.append(tag)
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         # Formatting that was opened before a block and is closed inside it must not end the block.
         if tag in _FORMATTING and self._current.tag in BLOCKS:
             return
@@ -126,5 +190,6 @@ class _TreeBuilder(HTMLParser):
             if closed.tag == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
-        self._current.children.append(data)
+    def add_text(self, raw: str) -> None:
+        if raw:
+            self._current.children.append(unescape(_IMPOSSIBLE_REFERENCE.sub("\ufffd", raw)))

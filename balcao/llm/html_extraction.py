@@ -4,47 +4,24 @@ An element's density is its characters per tag, scaled down the more of them are
 whose children's densities have the greatest sum holds the content. The least density on the path
 from it up to the body is the threshold that any further region of content must reach.
 
-Density cannot tell an article from a long comment or notice. So elements whose markup declares them
-page furniture are removed first, and a region is widened or narrowed to a declared article.
+Density cannot tell an article from a long comment or notice, and it scorns titles and short
+sections. So declared page furniture is removed first, and the densest region is afterwards fitted
+to the bounds of the article that it lies in.
 """
 
 import math
-import re
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from balcao.llm.columns import readable_text
-from balcao.llm.dom import BLOCKS, HEADINGS, Element, parse
+from balcao.llm.dom import BLOCKS, HEADINGS, Element, Size, measure, parse
+from balcao.llm.page_furniture import empty_furniture, empty_unread
 from balcao.llm.tasks import per_batch
 
-# Elements whose text is never read as part of a page.
-_UNREAD_TAGS = frozenset(
-    """
-    audio button canvas datalist iframe noscript object script select style svg template textarea
-    title video
-    """.split()
-)
-# Tags, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """
-    ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies dialog footer gdpr masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
-    """.split()
-)
 # Elements that lie within a text, so that one alone is never the whole of it.
 _TEXT_PARTS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Class names such as `has-sidebar` and `tag-social` describe a thing without being it.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-_MENU_LINKS = 3
-_MENU_LINK_SHARE = 0.8
 # A further region must have this share of the main region's density sum.
 _FURTHER_REGION_SHARE = 0.5
 
@@ -54,7 +31,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, and white space inside a block becomes one space. Null, empty
     and textless pages give an empty text. Broken markup, and pages of any length or depth, are read
-    in linear time. Of equally dense regions the first wins. Repeated rows are each extracted.
+    whole. Of equally dense regions the first wins. Repeated rows are each extracted.
     """
 
     def extract(batch: pa.Array) -> pa.Array:
@@ -67,118 +44,39 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     body = parse(html)
-    for element in body.subtree():
-        if _is_unread(element):
-            element.children = []
-    whole_page = _measure(body)
-    _empty_furniture(body, whole_page)
-    link_share = whole_page[body].link_chars / max(whole_page[body].chars, 1)
-    regions = _Densities(body, link_share).content()
+    empty_unread(body)
+    sizes = measure(body)
+    empty_furniture(body, sizes)
+    regions = _Page(body, sizes[body].link_chars / max(sizes[body].chars, 1)).content()
     return "\n\n".join(block for region in regions for block in region.blocks())
 
 
-@dataclass(slots=True)
-class Size:
-    """What lies below an element."""
-
-    chars: int = 0
-    tags: int = 0
-    link_chars: int = 0
-    links: int = 0
-    has_title: bool = False
-    has_main: bool = False
-
-    def density(self, page_link_share: float) -> float:
-        """The composite text density. A count of 0 that would divide is taken as 1."""
-        if not self.chars:
-            return 0.0
-        tags, links, link_chars = max(self.tags, 1), max(self.links, 1), max(self.link_chars, 1)
-        own_links = self.chars * link_chars / max(self.chars - self.link_chars, 1)
-        base = math.log(own_links + page_link_share * self.chars + math.e)
-        return self.chars / tags * math.log(max(self.chars / link_chars * tags / links, 1), base)
-
-
-def _measure(body: Element) -> dict[Element, Size]:
-    """The size of every element, in page order."""
-    sizes = {element: Size() for element in body.subtree()}
-    for element, size in reversed(sizes.items()):
-        size.chars += sum(len(text.strip()) for text in element.children if isinstance(text, str))
-        size.has_title |= element.tag == "h1"
-        size.has_main |= element.tag == "main"
-        is_link = element.tag == "a" and "href" in element.attributes
-        if is_link:
-            size.link_chars = size.chars
-        if element.parent and size.chars:
-            outer = sizes[element.parent]
-            outer.chars += size.chars
-            outer.tags += size.tags + 1
-            outer.link_chars += size.link_chars
-            outer.links += size.links + is_link
-            outer.has_title |= size.has_title
-            outer.has_main |= size.has_main
-    return sizes
-
-
-def _is_unread(element: Element) -> bool:
-    attributes = element.attributes
-    return (
-        element.tag in _UNREAD_TAGS
-        or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    )
-
-
-def _name_words(element: Element) -> set[str]:
-    if not element.attributes:
-        return set()
-    # A heading's id is mostly a slug of its own words.
-    keys = ("class", "role") if element.tag in HEADINGS else ("class", "id", "role")
-    names = " ".join(element.attributes.get(key) or "" for key in keys)
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
-
-
-def _empty_furniture(body: Element, sizes: dict[Element, Size]) -> None:
-    """Empty menus, notices and the like, but no wrapper of the whole content that is named so."""
-    in_article: set[Element] = set()
-    in_listing: set[Element] = set()
-    for element in body.subtree():
-        # In a program listing, names such as `comment` only choose colours.
-        if element.tag in ("code", "pre") or element.parent in in_listing:
-            in_listing.add(element)
-            continue
-        size, words = sizes[element], _name_words(element)
-        if element.tag in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
-        is_page_header = "header" in (element.tag, *words) and element not in in_article
-        is_menu = (
-            element.tag in ("div", "ol", "section", "table", "ul")
-            and size.links >= _MENU_LINKS
-            and size.link_chars >= _MENU_LINK_SHARE * size.chars
-            and not any(child.tag in ("article", "div", "p") for child in element.elements())
-        )
-        is_named = element.tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
-        is_wrapper = size.has_main or (size.has_title and 2 * size.chars > sizes[body].chars)
-        if (is_named or is_menu or is_page_header) and not is_wrapper:
-            element.children = []
-
-
-class _Densities:
+def composite_density(size: Size, page_link_share: float) -> float:
+    """Characters per tag, weighted by a logarithm that falls with links. A zero divisor is 1."""
+    if not size.chars:
+        return 0.0
+    tags, links, link_chars = max(size.tags, 1), max(size.links, 1), max(size.link_chars, 1)
+    own_links = size.chars * link_chars / max(size.prose, 1)
+    base = math.log(own_links + page_link_share * size.chars + math.e)
+    return size.chars / tags * math.log(max(size.chars / link_chars * tags / links, 1), base)
+
+
+class _Page:
     """The density of every element, and the density sum of those that can be a region."""
 
     def __init__(self, body: Element, link_share: float):
         self._body = body
-        self._sizes = _measure(body)
-        self._density = {element: size.density(link_share) for element, size in self._sizes.items()}
+        self._sizes = measure(body)
+        self._density = {e: composite_density(size, link_share) for e, size in self._sizes.items()}
         self._sums: dict[Element, float] = {}
         self._best_below: dict[Element, Element] = {}
         for element in reversed(self._sizes):
-            children = [child for child in element.elements() if self._sizes[child].chars]
-            holds_blocks = any(child.tag in BLOCKS for child in children)
-            is_region = holds_blocks and element.tag not in _TEXT_PARTS
-            loose = (Size(len(text.strip())) for text in element.children if isinstance(text, str))
-            parts = [*map(self._density.get, children), *(run.density(link_share) for run in loose)]
-            self._sums[element] = sum(parts) if is_region else 0.0
+            children = self._with_text(element)
+            self._sums[element] = 0.0
+            if element.tag not in _TEXT_PARTS and _holds_blocks(element):
+                runs = (Size(len(run.strip())) for run in element.children if isinstance(run, str))
+                loose = sum(composite_density(run, link_share) for run in runs)
+                self._sums[element] = loose + sum(map(self._density.get, children))
             candidates = (element, *map(self._best_below.get, children))
             self._best_below[element] = max(candidates, key=self._sums.get)
 
@@ -187,16 +85,8 @@ class _Densities:
         main = self._best_below[self._body]
         if article := self._declared_article(main):
             return [article]
-        threshold = min(self._density[element] for element in main.path())
-        chosen, pending = {main, *self._headings_before(main)}, [self._body]
-        while pending:
-            element = pending.pop()
-            if self._density[element] >= threshold:
-                region = self._best_below[element]
-                if self._sums[region] > _FURTHER_REGION_SHARE * self._sums[main]:
-                    chosen.add(region)
-                    pending += element.elements()
-
+        main = self._titled_core(main)
+        chosen = {main, *self._continuations(main), *self._further_regions(main)}
         regions, covered = [], set()
         for element in self._sizes:
             if element in chosen and element.parent not in covered:
@@ -205,30 +95,80 @@ class _Densities:
                 covered.add(element)
         return regions
 
+    def _further_regions(self, main: Element) -> Iterator[Element]:
+        """The best region beside the main one in each branch that stays above the threshold."""
+        path = set(main.path())
+        threshold = min(map(self._density.get, path))
+        pending = [self._body]
+        while pending:
+            element = pending.pop()
+            region = self._best_below[element]
+            is_large = self._sums[region] > _FURTHER_REGION_SHARE * self._sums[main]
+            if is_large and self._density[element] >= threshold:
+                pending += element.elements()
+                if region not in path and self._holds_paragraphs(region):
+                    yield region
+
     def _declared_article(self, region: Element) -> Element | None:
-        """The article or main element around the densest region, or else the only likely one."""
-        for tag in ("article", "main"):
-            around = [element for element in region.path() if element.tag == tag]
-            likely = [own for own in self._sizes if own.tag == tag and self._rivals(own, region)]
-            if around or len(likely) == 1:
-                return (around or likely)[0]
-        return None
-
-    def _rivals(self, element: Element, region: Element) -> bool:
-        size = self._sizes[element]
-        stands_out = size.has_title or size.has_main or 2 * size.chars > self._sizes[region].chars
-        return stands_out and size.chars > 2 * size.link_chars
-
-    def _headings_before(self, region: Element) -> list[Element]:
-        """The title that stands just before a region without one, and what lies between them."""
-        for element in region.path():
-            if self._sizes[element].has_title or not element.parent:
-                break
-            siblings = [own for own in element.parent.elements() if self._sizes[own].chars]
-            earlier = siblings[: siblings.index(element)]
-            for place, sibling in enumerate(earlier):
-                if sibling.tag in HEADINGS or self._sizes[sibling].has_title:
-                    return earlier[place:]
-            if earlier:
+        """The article element around a region, or else the page's only one that could rival it."""
+        around = [element for element in region.path() if element.tag == "article"]
+        rivals = [
+            element
+            for element, size in self._sizes.items()
+            if element.tag == "article"
+            and size.prose > size.link_chars
+            and (size.has_title or 2 * size.chars > self._sizes[region].chars)
+        ]
+        return (around or rivals)[0] if around or len(rivals) == 1 else None
+
+    def _titled_core(self, region: Element) -> Element:
+        """Step from a mere frame of boxes into the one marked main, or titled and largest."""
+        while (boxes := self._with_text(region)) and not self._holds_paragraphs(region):
+            box = max(boxes, key=lambda own: (self._sizes[own].has_main, self._sizes[own].prose))
+            size = self._sizes[box]
+            if not (size.has_main or (size.has_title and self._holds_paragraphs(box))):
                 break
-        return []
+            region = box
+        return region
+
+    def _continuations(self, region: Element) -> Iterator[Element]:
+        """What goes with an untitled region: sections like it, and all from the title on."""
+        for part in region.path():
+            if self._sizes[part].has_title or part.tag == "main" or not part.parent:
+                return
+            siblings = self._with_text(part.parent)
+            alike = [n for n, own in enumerate(siblings) if own is part or self._alike(own, part)]
+            first, last = alike[0], alike[-1]
+            for place in reversed(range(first)):
+                if siblings[place].tag in HEADINGS or self._sizes[siblings[place]].has_title:
+                    first = place
+                elif siblings[place].tag not in _TEXT_PARTS and self._leading_heading(part):
+                    break
+            while first < last < len(siblings) - 1 and siblings[last + 1].tag in _TEXT_PARTS:
+                last += 1
+            yield from siblings[first : last + 1]
+            if last - first < len(siblings) - 1:
+                return
+
+    def _alike(self, one: Element, other: Element) -> bool:
+        def marks(element: Element) -> tuple:
+            is_section = element.tag == "section"
+            return is_section, element.attributes.get("class"), self._leading_heading(element)
+
+        is_text = self._sizes[one].prose > self._sizes[one].link_chars
+        return is_text and one.tag == other.tag and marks(one) == marks(other) and any(marks(one))
+
+    def _leading_heading(self, element: Element) -> str | None:
+        first = next((own for own in element.children if isinstance(own, Element)), None)
+        return first.tag if first and first.tag in HEADINGS else None
+
+    def _holds_paragraphs(self, element: Element) -> bool:
+        return any(child.tag == "p" for child in self._with_text(element))
+
+    def _with_text(self, element: Element) -> list[Element]:
+        return [child for child in element.elements() if self._sizes[child].chars]
+
+
+def _holds_blocks(element: Element) -> bool:
+    tags = [child.tag for child in element.elements()]
+    return not BLOCKS.isdisjoint(tags) or (element.tag in BLOCKS and tags.count("br") > 1)

@@ -15,6 +15,8 @@ TITLE, BODY = f"<h1>{BLOCKS[0]}</h1>", "".join(f"<p>{block}</p>" for block in BL
 CHATTER = " ".join(prose(9, 400))
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8))
 TEASERS = "".join(f'<div><a href="/{n}">Another story</a><p>In brief.</p></div>' for n in range(6))
+NOTICE = f"<div>{CHATTER[:500]}</div>"
+REMARKS = f'<div><a href="/reader">A reader</a><p>{CHATTER[:400]}</p></div>' * 9
 
 LAYOUTS = {
     "declared": f"""
@@ -34,6 +36,15 @@ LAYOUTS = {
     "nameless comments": f"<article>{TITLE}{BODY}</article><div>{f'<p>{CHATTER}</p>' * 3}</div>",
     "unclosed": "<div>" + TITLE + BODY.replace("<p>", "<p><b>").replace("</p>", "<br>"),
     "bare": TITLE + BODY,
+    "sections": f"""
+        <div>Notice</div><div>{TITLE}<p>{BLOCKS[1]}</p><section><p>{BLOCKS[2]}</p><p>{BLOCKS[3]}</p>
+        <p>{BLOCKS[4]}</p></section><section><p>{BLOCKS[5]}</p></section></div><p>Imprint</p>""",
+    "line breaks": f"<div>Notice</div><div>{'<br><br>'.join(BLOCKS)}</div><div>Imprint</div>",
+    "boxes of remarks": f"<main><div>{TITLE}{BODY}</div><div>{REMARKS}</div></main>",
+    "long notices": f"{NOTICE * 3}<div>{TITLE}{BODY}</div>{NOTICE * 3}",
+    "comments inside": f"""
+        <article>{TITLE}{BODY}<article><p>{CHATTER}</p></article>
+        <div><h3>2 comments</h3>{REMARKS}</div></article>""",
 }
 
 
@@ -74,6 +85,13 @@ def test_any_markup_gives_trimmed_blocks(pieces):
     assert all(block == " ".join(block.split()) for block in text.split("\n\n"))
 
 
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<!--", '<a b="', "<a b=  ", "<div><h2>", "<script>", "9"]
+)
+def test_endless_broken_markup_is_read_in_one_pass(piece):
+    assert main_text(f"<p>kept &#{piece * 20_000}").startswith("kept")
+
+
 def test_null_deep_long_and_repeated_pages(spark):
     htmls = [None, "<div>" * 20_000 + "deep", BODY * 3000, BODY, BODY]
     pages = literal_table(spark, enumerate(htmls), "page_id long, html string").coalesce(1)
