@@ -47,8 +47,8 @@ def test_gold_files_carry_a_comment_for_every_column(spark, tidy_feeds, table):
 
 def test_detail_files_cover_separate_date_ranges(spark, small_feeds, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    files = gold.sales_detail(spark, small_feeds).groupBy("_metadata.file_name")
-    ranges = sorted(rows_of(files.agg(F.min("sale_date"), F.max("sale_date")).drop("file_name")))
+    files = gold.sales_detail(spark, small_feeds).groupBy("_metadata.file_path")
+    ranges = sorted(rows_of(files.agg(F.min("sale_date"), F.max("sale_date")).drop("file_path")))
     assert len(ranges) > 4
     assert all(end <= start for (_, end), (start, _) in pairwise(ranges))
 
