@@ -3,7 +3,7 @@
 Neighbourhoods are only ever aggregated or joined, never gathered, so a hub is no obstacle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.operators.joins import lookup, note_hot_keys
@@ -18,27 +18,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of
     its neighbourhood with the least hash, and each pass hashes differently. A pass removes a
-    constant share of the nodes, so even a long chain takes only logarithmically many.
+    constant share of the nodes, so even a long chain takes only logarithmically many. The first
+    pass goes by the nodes' own order instead, which settles a star around its least node at once.
     """
     remaining = stash(_both_ways(edges.select("node", "neighbour")))
     merges = []
     while not remaining.isEmpty():
-        candidates = (
-            F.struct(F.xxhash64(F.lit(len(merges)), end).alias("hash"), F.col(end).alias("node"))
-            for end in ("node", "neighbour")
-        )
+        candidates = (_ranked(end, len(merges)) for end in ("node", "neighbour"))
         least = F.min(F.least(*candidates))["node"]
         merged = stash(remaining.groupBy("node").agg(least.alias("component")))
-        relabelled = _relabel(_relabel(remaining, "node", merged), "neighbour", merged)
+        remaining = note_hot_keys(remaining, ["node", "neighbour"])
+        relabelled = relabel(relabel(remaining, "node", merged), "neighbour", merged)
         remaining = stash(relabelled.where("node != neighbour").distinct())
         merges.append(merged)
 
     components = merges.pop() if merges else remaining.toDF("node", "component")
     while merges:
-        components = _relabel(merges.pop(), "component", components)
+        components = relabel(note_hot_keys(merges.pop(), ["component"]), "component", components)
     return components
 
 
+def relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by the components that they have merged into, if any."""
+    targets = merged.selectExpr(f"node AS {column}", "component AS _target")
+    relabelled = lookup(rows, targets, column).withColumn(column, F.coalesce("_target", column))
+    return relabelled.select(*rows.columns)
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each `node` with its `degree` and its weighted PageRank `score`; the scores add up to 1.
 
@@ -70,15 +76,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     return by_node(nodes, scores).select("node", "degree", "score")
 
 
+def _ranked(column: str, seed: int) -> Column:
+    rank = F.xxhash64(F.lit(seed), column) if seed else F.lit(0)
+    return F.struct(rank.alias("rank"), F.col(column).alias("node"))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     others = [name for name in edges.columns if name not in ("node", "neighbour")]
     return edges.selectExpr(
         "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)", *others
     )
-
-
-def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by the components that they have merged into, if any."""
-    targets = merged.selectExpr(f"node AS {column}", "component AS _target")
-    relabelled = lookup(rows, targets, column).withColumn(column, F.coalesce("_target", column))
-    return relabelled.select(*rows.columns)
