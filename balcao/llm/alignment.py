@@ -12,7 +12,7 @@ import numpy as np
 from balcao.llm.arrays import row_numbers
 
 _ROWS_PER_STRIP = 1024
-_PARITY_BITS_PER_SHINGLE = 4
+_PARITY_BITS_PER_SHINGLE = 8
 
 
 def matches_needed(total_length: int | np.ndarray, threshold: float) -> np.ndarray:
@@ -21,10 +21,10 @@ def matches_needed(total_length: int | np.ndarray, threshold: float) -> np.ndarr
 
 
 def aligns(first: np.ndarray, second: np.ndarray, threshold: float) -> bool:
-    """Whether two sequences have at least this similarity."""
+    """Whether two non-empty sequences have at least this similarity."""
     needed = int(matches_needed(len(first) + len(second), threshold))
     # Shingles that the other side lacks never match, and equal ends always do.
-    first, second = first[np.isin(first, second)], second[np.isin(second, first)]
+    first, second = first[_occur_in(first, second)], second[_occur_in(second, first)]
     if min(len(first), len(second)) < needed:
         return False
     for _ in ("start", "end"):
@@ -37,7 +37,7 @@ def aligns(first: np.ndarray, second: np.ndarray, threshold: float) -> bool:
 def merge_classes(
     shingles: np.ndarray, offsets: np.ndarray, classes: np.ndarray, threshold: float
 ) -> np.ndarray:
-    """The class of each sequence, after merging all classes that a similar pair connects.
+    """For each sequence, the least class among all that similar pairs connect with its own.
 
     Only pairs from classes that are still apart are looked at, and of those only the ones that an
     exact bound cannot rule out are aligned, closest first.
@@ -54,7 +54,8 @@ def merge_classes(
         while len(candidates):
             other, candidates = candidates[0], candidates[1:]
             if aligns(sequences[own], sequences[other], threshold):
-                classes[classes == classes[own]] = classes[other]
+                low, high = sorted((classes[own], classes[other]))
+                classes[classes == high] = low
                 candidates = candidates[classes[candidates] != classes[own]]
     return classes
 
@@ -90,7 +91,7 @@ def _matches_in_band(rows: np.ndarray, columns: np.ndarray, needed: int) -> int:
         left, right = left + dropped, right + added
 
         band, whole_band = columns[left:right], _ones(right - left)
-        places = np.flatnonzero(np.isin(band, strip))
+        places = np.flatnonzero(_occur_in(band, strip))
         masks: dict[int, int] = defaultdict(int)
         for place, shingle in zip(places.tolist(), band[places].tolist()):
             masks[shingle] |= 1 << place
@@ -100,5 +101,10 @@ def _matches_in_band(rows: np.ndarray, columns: np.ndarray, needed: int) -> int:
     return passed + right - left - level.bit_count()
 
 
+def _occur_in(shingles: np.ndarray, others: np.ndarray) -> np.ndarray:
+    ordered = np.sort(others)
+    return ordered.take(ordered.searchsorted(shingles), mode="clip") == shingles
+
+
 def _ones(count: int) -> int:
     return (1 << count) - 1

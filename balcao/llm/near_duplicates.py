@@ -7,30 +7,36 @@
 3. A circle is cut into *cells* of bounded size, each with the leader in it. A task links one cell,
    and emits at most one link per text. Connected components turn the links into classes.
 4. That settles every circle of one cell, and any huge circle of true near copies, in linear time.
-   In the others, the texts outside the circle's largest class are linked against every cell too.
+   So does dropping the texts that are too much their own to match any, as on pages that only share
+   a template. Whatever is still outside its circle's largest class is linked against every cell.
 
 So no pair that shares a bucket is lost, and every link has been verified on whole texts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.llm.alignment import merge_classes
+from balcao.llm.arrays import to_lists
 from balcao.llm.columns import readable_text
 from balcao.llm.order_minhash import Sketcher
 from balcao.llm.tasks import BATCH_BYTES, per_batch
 from balcao.operators.dedupe import dedupe_by_key
-from balcao.operators.graph import connected_components
-from balcao.operators.joins import lookup, note_hot_keys
+from balcao.operators.graph import connected_components, relabel
+from balcao.operators.joins import lookup, not_matching, note_hot_keys
 from balcao.sources.scratch import settle, stash
 
 # Even a tiny text counts this much towards the size of a cell, which bounds the texts in one.
 _ROW_BYTES = 512
+_ROUNDING = 1e-6
+
+Linker = Callable[[pa.Table], pa.Table]
 
 
 def near_duplicate_classes(
@@ -76,21 +82,11 @@ def _classify(docs: DataFrame, threshold: float, sketcher: Sketcher, cell_bytes:
     size = (F.octet_length("text").cast("long") + _ROW_BYTES).alias("size")
     rows = stash(texts.select("doc_id", "node", "row_key", size, sketch("text").alias("buckets")))
 
-    link = partial(_link_cell, sketcher, threshold)
+    labelled = rows.select("doc_id", "row_key", F.col("node").alias("label"))
     members = _with_texts(_circles(rows, cell_bytes), texts)
-    cells = members.withColumns({"cell": F.explode(_own_cells()), "known": F.col("node")})
-    components = connected_components(_links(cells, ["circle", "cell"], link))
-
-    crowded = members.where("n_cells > 1")
-    if not crowded.isEmpty():
-        components = settle(components)
-        tiles = _stray_tiles(_label(crowded, components, "known"), cell_bytes)
-        stray_links = _links(tiles, ["circle", "cell", "stray_cell"], link)
-        known_links = components.toDF("node", "neighbour")
-        components = connected_components(stray_links.unionByName(known_links))
-
-    labelled = _label(note_hot_keys(rows.drop("buckets"), ["node"]), components, "label")
-    labelled = note_hot_keys(stash(labelled.select("doc_id", "row_key", "label")), ["label"])
+    for merges in _merges(members, threshold, sketcher, cell_bytes):
+        labelled = stash(relabel(note_hot_keys(labelled, ["label"]), "label", merges))
+    labelled = note_hot_keys(labelled, ["label"])
     classes = labelled.groupBy("label").agg(
         F.min("doc_id").alias("class_id"),
         F.count("*").alias("class_size"),
@@ -123,8 +119,9 @@ def _circles(rows: DataFrame, cell_bytes: int) -> DataFrame:
         .where("n_members > 1")
     )
     joined = lookup(note_hot_keys(placed, ["bucket"]), leaders, "bucket", "inner")
-    members = note_hot_keys(settle(joined.select("circle", "member", "size").distinct()), ["circle"])
-    return lookup(members, _count_cells(members, cell_bytes, "n_cells"), "circle", "inner")
+    members = settle(joined.select("circle", "member", "size").distinct())
+    cells = _count_cells(members, cell_bytes, "n_cells")
+    return lookup(note_hot_keys(members, ["circle"]), cells, "circle", "inner")
 
 
 def _count_cells(members: DataFrame, cell_bytes: int, name: str) -> DataFrame:
@@ -137,6 +134,45 @@ def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
     return settle(members.join(dedupe_by_key(by_member, ["member"], ["node"]), "member"))
 
 
+def _merges(
+    members: DataFrame, threshold: float, sketcher: Sketcher, cell_bytes: int
+) -> Iterator[DataFrame]:
+    """The class that each text joins within cells, then that which each class joins across them."""
+    link = partial(_link_cell, sketcher, threshold)
+    members = members.withColumnRenamed("node", "known")
+    cells = members.withColumn("cell", F.explode(_own_cells()))
+    within_cells = stash(connected_components(_links(cells, ["circle", "cell"], link)))
+    yield within_cells
+
+    crowded = members.where("n_cells > 1")
+    if not crowded.isEmpty():
+        linkable = not_matching(crowded, _loners(crowded, threshold, sketcher), ["member"])
+        tiles = _stray_tiles(stash(relabel(linkable, "known", within_cells)), cell_bytes)
+        yield connected_components(_links(tiles, ["circle", "cell", "stray_cell"], link))
+
+
+def _loners(members: DataFrame, threshold: float, sketcher: Sketcher) -> DataFrame:
+    """Each `member` with so many shingles that no other has that it cannot be similar to any."""
+
+    def list_shingles(texts: pa.Array) -> pa.Array:
+        hashes, offsets = sketcher.shingles(texts)
+        return to_lists(hashes.view(np.int64), offsets)
+
+    shingles = per_batch(members.sparkSession, list_shingles, "array<long>")("text")
+    return (
+        dedupe_by_key(members, ["member"], ["circle"])
+        .select("member", shingles.alias("shingles"))
+        .selectExpr("member", "try_divide(1, size(shingles)) AS share", "shingles")
+        .selectExpr("member", "share", "explode(shingles) AS shingle")
+        .groupBy("shingle")
+        .agg(*map(F.expr, ("min(member) member", "max(member) other", "sum(share) share")))
+        .where("member = other")
+        .groupBy("member")
+        .agg(F.sum("share").alias("own_share"))
+        .where(F.col("own_share") > 1 - threshold + _ROUNDING)
+    )
+
+
 def _home(n_cells: str) -> Column:
     return F.array(F.pmod("member", F.col(n_cells)))
 
@@ -154,7 +190,7 @@ def _stray_tiles(members: DataFrame, cell_bytes: int) -> DataFrame:
     """Pair each cell of a circle with each cell of the texts outside its largest `known` class."""
     by_class = members.groupBy("circle", "known").agg(F.sum("size").alias("size"))
     largest = by_class.groupBy("circle").agg(F.max(F.struct("size", "known")).alias("largest"))
-    strays = lookup(members, largest, "circle", "inner").where("known != largest.known")
+    strays = lookup(members, stash(largest), "circle", "inner").where("known != largest.known")
     stray_cells = stash(_count_cells(strays, cell_bytes, "n_stray_cells"))
 
     def spread(rows: DataFrame, cells: Column, stray_cell: Column) -> DataFrame:
@@ -166,20 +202,15 @@ def _stray_tiles(members: DataFrame, cell_bytes: int) -> DataFrame:
     return hosts.unionByName(spread(strays, _every("n_cells"), _home("n_stray_cells")))
 
 
-def _label(rows: DataFrame, components: DataFrame, name: str) -> DataFrame:
-    labelled = lookup(rows, components, "node").withColumn(name, F.coalesce("component", "node"))
-    return labelled.drop("component")
-
-
-def _links(rows: DataFrame, place: list[str], link: Callable[[pa.Table], pa.Table]) -> DataFrame:
+def _links(rows: DataFrame, place: list[str], link: Linker) -> DataFrame:
     cells = rows.select(*place, "known", "text").groupBy(*place)
     return settle(cells.applyInArrow(lambda cell: link(cell), "node string, neighbour string"))
 
 
 def _link_cell(sketcher: Sketcher, threshold: float, cell: pa.Table) -> pa.Table:
-    """Link each `known` class that joins another to the one that stands for them all."""
-    known = cell["known"].combine_chunks().dictionary_encode()
-    before = known.indices.to_numpy()
+    """Link each `known` class that joins others to the least of them."""
+    known = pc.unique(cell["known"]).sort()
+    before = pc.index_in(cell["known"], known).to_numpy()
     after = merge_classes(*sketcher.shingles(cell["text"].combine_chunks()), before, threshold)
     moves = np.unique(np.stack((before, after))[:, before != after], axis=1)
-    return pa.table([known.dictionary.take(ends) for ends in moves], ["node", "neighbour"])
+    return pa.table([known.take(ends) for ends in moves], ["node", "neighbour"])

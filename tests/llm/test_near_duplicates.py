@@ -50,7 +50,7 @@ def texts():
         *(halves, halves[100:] + halves[:100]),
         *(["la"] * length for length in (50, 56, 100)),
         *(crowd[:length] for length in (7, 8, 9)),
-        *(prose(seed, 30) + crowd[:40] for seed in range(10, 20)),
+        *(prose(seed, seed) + halves[:60] for seed in range(2, 30, 2)),
     ]
     return [*ODD_TEXTS, "WORD ", *map(" ".join, words), "\n".join(crowd).upper()]
 
