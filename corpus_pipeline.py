@@ -4,6 +4,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 tables. All but the last return the columns of `documents`; other columns are left out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from balcao.llm.decontamination import find_contamination
 from balcao.llm.near_duplicates import drop_near_duplicates
 from balcao.llm.quality_classifier import fit_quality_model, score_quality
 from balcao.llm.queries import read_table
+from balcao.session import build_session
 from balcao.sources.scratch import stash
 
 
@@ -61,7 +64,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and tokenize a corpus.")
+    parser.add_argument("tables", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args(arguments)
+    run(build_session("corpus-pipeline"), options.tables).write.parquet(options.output)
+
+
 def _as_documents(rows: DataFrame) -> DataFrame:
     """The columns of `documents` and no others, with `n_chars` counted from the present text."""
     n_chars = F.length("text").cast("long").alias("n_chars")
     return rows.select("doc_id", "text", "lang", "source", n_chars)
+
+
+if __name__ == "__main__":
+    main()
