@@ -37,8 +37,9 @@ def test_every_decision_takes_effect(spark, tmp_path):
     labels = [(n, int(n < 104)) for n in range(len(texts)) if n % 4 < 3]
     folder = write_tables(spark, tmp_path, documents(spark, texts), labels)
 
+    corpus_pipeline.main([folder, f"{folder}/ids"])
     library = Tokenizer.from_str(read_tokenizer())
-    found = sorted(corpus_pipeline.run(spark, folder).select("doc_id", "token_ids").collect())
+    found = sorted(spark.read.parquet(f"{folder}/ids").select("doc_id", "token_ids").collect())
     assert found == [
         (n, library.encode(text, add_special_tokens=False).ids)
         for n, text in enumerate([*clean, long])
