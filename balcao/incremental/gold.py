@@ -35,21 +35,24 @@ def update_sales_by_time(release: Release, sales: Change) -> None:
     SALES_BY_TIME.write_dates(release, recounted, dates)
 
 
+def start_buyer_ledger(release: Release) -> None:
+    """Sum up the stored sales by buyer, unless that was done since the segments were rebuilt."""
+    if not release.tables[CUSTOMER_SEGMENTS.table].notes.get("follows_ledger"):
+        release.write(BUYER_LEDGER, buyer_ledger(release.read(SALES.table)))
+        release.note(CUSTOMER_SEGMENTS.table, follows_ledger=True)
+
+
 def update_customer_segments(release: Release, sales: Change) -> DataFrame:
     """Bring the segments in line with changed sales and accounts; return everybody's movement.
 
-    The totals come from a ledger that the change is applied to. All sales are read only to start
-    it, by the first update after the segments were rebuilt.
+    The change is applied to the ledger, which must have been started before it, so that only sales
+    of the dates that lost one are read.
     """
-    table, all_sales = CUSTOMER_SEGMENTS.table, release.read(SALES.table)
-    before = release.read(table)
-    if release.tables[table].notes.get("follows_ledger"):
-        ledger = release.read(BUYER_LEDGER)
-        untouched = not_matching(ledger, sales.rows(), BUYER)
-        release.write(BUYER_LEDGER, untouched.unionByName(revised_buyers(ledger, sales, all_sales)))
-    else:
-        release.write(BUYER_LEDGER, buyer_ledger(all_sales))
-    history = release.read(BUYER_LEDGER).drop("days")
+    table, ledger = CUSTOMER_SEGMENTS.table, release.read(BUYER_LEDGER)
+    revised = revised_buyers(ledger, sales, release.read(SALES.table))
+    release.write(BUYER_LEDGER, not_matching(ledger, sales.rows(), BUYER).unionByName(revised))
+
+    before, history = release.read(table), release.read(BUYER_LEDGER).drop("days")
     totals = attach_purchases(release.read(CUSTOMERS.table), history)
     CUSTOMER_SEGMENTS.write(release, rank_customers(totals))
     release.note(table, follows_ledger=True)

@@ -79,6 +79,7 @@ def incremental_customer_segments(spark: SparkSession, location: str) -> DataFra
     warehouse = _warehouse_of(feeds, PRODUCTS, CUSTOMERS, SALES)
     with warehouse.begin() as release:
         CUSTOMER_SEGMENTS.rebuild(release)
+        gold.start_buyer_ledger(release)
     with warehouse.begin() as release:
         changes = map_concurrently(spark, lambda e: _apply(release, feeds, e), (CUSTOMERS, SALES))
         return gold.update_customer_segments(release, changes[SALES])

@@ -9,6 +9,7 @@ from balcao.gold.sales_detail import SALES_DETAIL
 from balcao.gold.table import GoldTable
 from balcao.incremental.backfill import backfill_quote_flags, backfill_sale_flags
 from balcao.incremental.gold import (
+    start_buyer_ledger,
     update_customer_segments,
     update_sales_by_time,
     update_sales_detail,
@@ -51,6 +52,7 @@ def daily_update(
     running the job again with the same updates changes no row.
     """
     with warehouse.begin() as release:
+        start_buyer_ledger(release)
         _update_gold(release, _update_silver(release, updates))
     progress = Progress(warehouse, _TABLES)
     progress.record(_TABLES)
