@@ -20,8 +20,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions, Spark otherwise averages block sizes and sees no skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # A year of date partitions is otherwise listed with one task each.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job runs the same few plans for many tables or batches, so keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -56,6 +54,22 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Tune a setting for the length of a block, unless the session has a value of its own.
+
+    Blocks may overlap between threads: one may then lose the tuning early, but none is left over.
+    """
+    is_unset = spark.conf.get(name, None) is None
+    try:
+        if is_unset:
+            spark.conf.set(name, value)
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(name)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -42,12 +42,13 @@ def settle(rows: DataFrame) -> DataFrame:
     return pinned
 
 
-def stash(rows: DataFrame) -> DataFrame:
+def stash(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """As `pin`, but through a Parquet table, which tells the planner the true size of the rows.
 
     Loops with joins need this. A checkpoint keeps the planner's estimate, which every join
     multiplies, until planning with a number of millions of digits takes longer than the work.
+    The rows can be read back in another `session`: a stream's own lacks adaptive execution.
     """
     folder = new_folder(rows.sparkSession, "stash")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)

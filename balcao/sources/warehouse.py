@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from balcao.operators.joins import forget_hot_keys
+from balcao.session import default_setting
 from balcao.sources.folder import Folder
 from balcao.sources.partitions import Dates
 from balcao.sources.scratch import new_folder
@@ -25,6 +26,10 @@ from balcao.sources.scratch import new_folder
 _POINTERS = "_published"
 _PUBLISHING = threading.Lock()
 
+# Spark's defaults would list each date in a task of its own, yet write all small ones in just one.
+_LISTING_TASKS = ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "16")
+_LEAST_BYTES_PER_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
+
 
 class MissingTableError(LookupError):
     """A table has not been published."""
@@ -65,7 +70,8 @@ class Snapshot:
         if name not in self._scans or self._scans[name][0] is not table:
             folders = [f"{location}/{folder}" for folder in table.folders]
             options = {"basePath": location} if folders and table.partitioned_by else {}
-            rows = self.spark.read.load(folders, self.warehouse.file_format, schema, **options)
+            with default_setting(self.spark, *_LISTING_TASKS):
+                rows = self.spark.read.load(folders, self.warehouse.file_format, schema, **options)
             if table.partitioned_by:
                 declared = (F.col(c.name).alias(c.name, metadata=c.metadata) for c in schema)
                 rows = rows.select(*declared)
@@ -153,9 +159,11 @@ class Release(Snapshot):
         if observe:
             rows = rows.observe(*observe)
         target, file_format = location.uri_of(folder), self.warehouse.file_format
-        rows.write.save(target, file_format, partitionBy=partitioned_by)
         if not partitioned_by:
+            rows.write.save(target, file_format)
             return [folder]
+        with default_setting(self.spark, *_LEAST_BYTES_PER_TASK):
+            rows.write.save(target, file_format, partitionBy=partitioned_by)
         return [f"{folder}/{date}" for date in location.names(folder)]
 
 

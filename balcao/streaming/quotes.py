@@ -35,7 +35,7 @@ def suspect_quotes_job() -> StreamJob:
 
 
 def _update_positions(release: Release, batch: DataFrame) -> None:
-    arrived = stash(QUOTES.current(batch))
+    arrived = stash(QUOTES.current(batch), release.spark)
     before = stash(CURRENT_QUOTES.look_up(release, arrived.select(*PRODUCTS.key), arrived))
     after = merge_rows(before, arrived, QUOTES.key, QUOTES.precedence)
     changed = Change.between(before, after).added
@@ -62,7 +62,7 @@ def _raise_alerts(release: Release, batch: DataFrame) -> None:
     identity = ["product_id", "competitor", "collected_at", "competitor_price"]
     month = F.trunc(F.to_date("collected_at"), "month").alias("month")
     suspect = attach_own_price(quotes, release.read(PRODUCTS.table)).where("suspect_price")
-    alerts = stash(suspect.select(*identity, "our_price", month).distinct())
+    alerts = stash(suspect.select(*identity, "our_price", month).distinct(), release.spark)
     # A copy has the same time as its original, so only the alerts' own months can hold one.
     raised = Dates.of(alerts, "month").select(release.read_or_empty(SUSPECT_QUOTES, alerts))
     release.append(SUSPECT_QUOTES, not_matching(alerts, raised, identity), "month")

@@ -69,7 +69,7 @@ def undercuts(sale_events: DataFrame, quote_events: DataFrame) -> DataFrame:
 
 
 def _append_matches(release: Release, batch: DataFrame) -> None:
-    arrived = stash(batch.distinct())
+    arrived = stash(batch.distinct(), release.spark)
     nearby = arrived.selectExpr("explode(array(day, if(is_sale, day - 1, day + 1))) AS day")
     old = Dates.of(nearby, "day").select(release.read_or_empty(PRICE_EVENTS, arrived))
     new = stash(not_matching(arrived, matching(old, arrived, arrived.columns), arrived.columns))
