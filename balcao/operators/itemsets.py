@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.operators.joins import lookup, union_all
+from balcao.operators.joins import lookup, note_hot_keys, union_all
 from balcao.operators.ranking import top_within
 from balcao.sources.scratch import pin, stash
 
@@ -81,7 +81,8 @@ def frequent_itemsets(baskets: Baskets, min_support: int, max_size: int) -> Iter
         frequent = counted.where(F.col("support") >= min_support)
         if size < max_size:
             frequent = stash(frequent)
-            growing = pin(lookup(grown.where("size(rest) > 0"), frequent, items, "left_semi"))
+            unfinished = note_hot_keys(grown.where("size(rest) > 0"), items[:1])
+            growing = pin(lookup(unfinished, frequent, items, "left_semi", salt_by="rest"))
         yield frequent
 
 
