@@ -29,7 +29,7 @@ def update_sales_by_time(release: Release, sales: Change) -> None:
     table, dates = SALES_BY_TIME.table, Dates.of(sales.rows(), "sale_date")
     if not dates:
         return
-    if not release.tables[table].partitioned_by:
+    if not release.entry(table).partitioned_by:
         release.write(table, release.read(table), dates.column)
     recounted = sales_by_time(dates.select(release.read(SALES.table)))
     SALES_BY_TIME.write_dates(release, recounted, dates)
@@ -37,7 +37,7 @@ def update_sales_by_time(release: Release, sales: Change) -> None:
 
 def start_buyer_ledger(release: Release) -> None:
     """Sum up the stored sales by buyer, unless that was done since the segments were rebuilt."""
-    if not release.tables[CUSTOMER_SEGMENTS.table].notes.get("follows_ledger"):
+    if not release.entry(CUSTOMER_SEGMENTS.table).notes.get("follows_ledger"):
         release.write(BUYER_LEDGER, buyer_ledger(release.read(SALES.table)))
         release.note(CUSTOMER_SEGMENTS.table, follows_ledger=True)
 

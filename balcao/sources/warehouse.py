@@ -54,11 +54,15 @@ class Snapshot:
         self.tables = dict(tables)
         self._scans: dict[str, tuple[StoredTable, DataFrame]] = {}
 
-    def schema(self, name: str) -> StructType:
-        """The columns of a table, with their comments."""
+    def entry(self, name: str) -> StoredTable:
+        """What the pointer says of a table, which must exist."""
         if name not in self.tables:
             raise MissingTableError(f"No table {name} in {self.warehouse.root.uri}")
-        return StructType.fromJson(self.tables[name].schema)
+        return self.tables[name]
+
+    def schema(self, name: str) -> StructType:
+        """The columns of a table, with their comments."""
+        return StructType.fromJson(self.entry(name).schema)
 
     def location(self, name: str) -> str:
         """The address of the folder that all of a table's folders lie in."""
