@@ -18,7 +18,6 @@ from balcao.llm.near_duplicates import near_duplicate_classes
 from balcao.llm.quality_classifier import fit_quality_model, score_quality
 from balcao.llm.quality_rules import judge_documents
 from balcao.llm.token_files import read_documents, write_token_files
-from balcao.llm.tokenizing import packed_ids
 from balcao.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from balcao.sources.scratch import new_folder
 
@@ -65,11 +64,11 @@ def token_file_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
     folder = new_folder(spark, "tokens")
     write_token_files(read_table(spark, location, "documents"), folder, END_OF_DOCUMENT)
-    return read_documents(spark, folder).select(
+    return read_documents(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.crc32(packed_ids(spark, "token_ids")).alias("ids_crc32"),
+        F.expr("length(token_bytes) DIV 4").alias("n_tokens"),
+        F.crc32("token_bytes").alias("ids_crc32"),
     )
 
 
@@ -131,4 +130,4 @@ def quality_outliers(spark: SparkSession, location: str) -> DataFrame:
 def page_texts(spark: SparkSession, location: str) -> DataFrame:
     """The main text of each page."""
     extracted = extract_main_text(read_table(spark, location, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")

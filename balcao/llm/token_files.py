@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from balcao.llm.arrays import from_lists, offsets_of, row_numbers, to_lists
 from balcao.llm.columns import readable_text
 from balcao.llm.tasks import prepare
-from balcao.llm.tokenizing import ChunkCache, read_tokenizer
+from balcao.llm.tokenizing import ChunkCache, pack_ids, read_tokenizer
 
 _MANIFEST = "shard long, file string, n_documents long, n_tokens long, n_sequences long"
 _TOKENS_PER_BATCH = 1 << 20
@@ -85,17 +85,22 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return shards.withColumn("first_token", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document: `doc_id`, `start` among all ids without padding, and `token_ids`."""
+def read_documents(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Each stored document: `doc_id`, `start` among all ids without padding, and `token_ids`.
+
+    With `packed`, the ids come as `token_bytes` instead: little-endian unsigned 32-bit integers.
+    """
     prepare(spark)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _documents(_open(f"{folder}/{shard['file']}"), shard["first_token"])
+            for docs in _documents(_open(f"{folder}/{shard['file']}"), shard["first_token"]):
+                yield docs.set_column(2, "token_bytes", pack_ids(docs[2])) if packed else docs
 
     shards = read_manifest(spark, folder)
     one_task_each = shards.repartitionById(max(shards.count(), 1), F.col("shard").cast("int"))
-    return one_task_each.mapInArrow(read_shards, "doc_id long, start long, token_ids array<int>")
+    ids = "token_bytes binary" if packed else "token_ids array<int>"
+    return one_task_each.mapInArrow(read_shards, f"doc_id long, start long, {ids}")
 
 
 class TokenSequences:

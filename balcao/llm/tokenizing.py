@@ -8,10 +8,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
 
 from balcao.llm.arrays import from_binary, from_lists, to_binary, to_lists
-from balcao.llm.tasks import per_batch
 from balcao.llm.words import WHITE_SPACE
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -46,16 +44,11 @@ def pack_ids(rows: pa.ListArray) -> pa.Array:
     return to_binary(ids.to_numpy().astype("<u4"), offsets)
 
 
-def packed_ids(spark: SparkSession, token_ids: Column | str) -> Column:
-    """As `pack_ids`, for a column. Null gives no bytes."""
-    return per_batch(spark, pack_ids, "binary")(token_ids)
-
-
 class ChunkCache:
     """Encodes texts as chunks of about a word, and remembers the ids of a bounded set of chunks.
 
-    Chunks are cut where no token of a whitespace-splitting or byte-level tokenizer can cross, so the
-    ids equal those of the whole text. A tokenizer for which that fails on a probe is refused.
+    Chunks are cut where no token of a whitespace-splitting or byte-level tokenizer can cross, so
+    the ids equal those of the whole text. A tokenizer for which that fails on a probe is refused.
     """
 
     def __init__(
