@@ -52,7 +52,8 @@ def daily_update(
     running the job again with the same updates changes no row.
     """
     with warehouse.begin() as release:
-        start_buyer_ledger(release)
+        if CUSTOMER_SEGMENTS.table in release.tables:
+            start_buyer_ledger(release)
         _update_gold(release, _update_silver(release, updates))
     progress = Progress(warehouse, _TABLES)
     progress.record(_TABLES)

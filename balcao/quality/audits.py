@@ -59,7 +59,8 @@ FULL_AUDIT = (
     checks.check_implies(
         "vip_floor",
         CUSTOMER_SEGMENTS.table,
-        f"segment = '{policy.VIP}'",
+        # A total too large to store is null. The revenue checks report that.
+        f"segment = '{policy.VIP}' AND revenue IS NOT NULL",
         f"revenue >= {policy.SEGMENT_FLOORS[policy.VIP]}",
     ),
     _COLUMNS_COMMENTED,
