@@ -4,11 +4,13 @@
 2. Texts that agree in a band of their sketches share a bucket. Each bucket is led by its least
    member, and all buckets of one leader form a *circle*, so a text travels once per circle and not
    once per band. Texts that are alone in all their buckets go no further.
-3. A circle is cut into *cells* of bounded size, each with the leader in it. A task links one cell,
-   and emits at most one link per text. Connected components turn the links into classes.
+3. A circle is cut into *cells* of bounded size, each with the leader and a few other texts as
+   bridges. A task links one cell, and emits at most one link per text. Connected components turn
+   the links into classes.
 4. That settles every circle of one cell, and any huge circle of true near copies, in linear time.
-   So does dropping the texts that are too much their own to match any, as on pages that only share
-   a template. Whatever is still outside its circle's largest class is linked against every cell.
+   So does counting the shingles that a text has to itself, where pages only share a template: some
+   texts are too much their own to match any, and more are too much so to match each other. Whatever
+   is still outside its circle's largest class is linked against every cell that could match it.
 
 So no pair that shares a bucket is lost, and every link has been verified on whole texts.
 """
@@ -29,11 +31,13 @@ from balcao.llm.order_minhash import Sketcher
 from balcao.llm.tasks import BATCH_BYTES, per_batch
 from balcao.operators.dedupe import dedupe_by_key
 from balcao.operators.graph import connected_components, relabel
-from balcao.operators.joins import lookup, not_matching, note_hot_keys
+from balcao.operators.joins import lookup, note_hot_keys
 from balcao.sources.scratch import settle, stash
 
 # Even a tiny text counts this much towards the size of a cell, which bounds the texts in one.
 _ROW_BYTES = 512
+# Bridges make up one part in this many of each cell.
+_BRIDGES_ONE_IN = 32
 _ROUNDING = 1e-6
 
 Linker = Callable[[pa.Table], pa.Table]
@@ -120,13 +124,13 @@ def _circles(rows: DataFrame, cell_bytes: int) -> DataFrame:
     )
     joined = lookup(note_hot_keys(placed, ["bucket"]), leaders, "bucket", "inner")
     members = settle(joined.select("circle", "member", "size").distinct())
-    cells = _count_cells(members, cell_bytes, "n_cells")
+    cells = members.groupBy("circle").agg(_cells_for(F.col("size"), cell_bytes).alias("n_cells"))
     return lookup(note_hot_keys(members, ["circle"]), cells, "circle", "inner")
 
 
-def _count_cells(members: DataFrame, cell_bytes: int, name: str) -> DataFrame:
-    needed = F.least(F.ceil(F.sum("size") / cell_bytes), F.count("*"))
-    return members.groupBy("circle").agg(needed.alias(name))
+def _cells_for(size: Column, cell_bytes: int) -> Column:
+    """An aggregate: how many cells the texts with a non-null size take."""
+    return F.least(F.ceil(F.sum(size) / cell_bytes), F.count(size))
 
 
 def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -146,13 +150,14 @@ def _merges(
 
     crowded = members.where("n_cells > 1")
     if not crowded.isEmpty():
-        linkable = not_matching(crowded, _loners(crowded, threshold, sketcher), ["member"])
-        tiles = _stray_tiles(stash(relabel(linkable, "known", within_cells)), cell_bytes)
-        yield connected_components(_links(tiles, ["circle", "cell", "stray_cell"], link))
+        rated = lookup(crowded, _own_shares(crowded, sketcher), "member").fillna(0, ["own_share"])
+        linkable = rated.where(F.col("own_share") <= 1 - threshold + _ROUNDING)
+        tiles = _stray_tiles(stash(relabel(linkable, "known", within_cells)), threshold, cell_bytes)
+        yield connected_components(_links(tiles, ["circle", "pairing", "cell", "stray_cell"], link))
 
 
-def _loners(members: DataFrame, threshold: float, sketcher: Sketcher) -> DataFrame:
-    """Each `member` with so many shingles that no other has that it cannot be similar to any."""
+def _own_shares(members: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """Each `member` with shingles that no other has, and their `own_share` of all its shingles."""
 
     def list_shingles(texts: pa.Array) -> pa.Array:
         hashes, offsets = sketcher.shingles(texts)
@@ -169,7 +174,6 @@ def _loners(members: DataFrame, threshold: float, sketcher: Sketcher) -> DataFra
         .where("member = other")
         .groupBy("member")
         .agg(F.sum("share").alias("own_share"))
-        .where(F.col("own_share") > 1 - threshold + _ROUNDING)
     )
 
 
@@ -182,24 +186,46 @@ def _every(n_cells: str) -> Column:
 
 
 def _own_cells() -> Column:
+    """The leader may itself match nothing, so a few texts chosen by hash also join every cell."""
     is_leader = F.col("member") == F.col("circle")
-    return F.when(is_leader, _every("n_cells")).otherwise(_home("n_cells"))
+    is_bridge = F.pmod(F.xxhash64("member"), F.col("n_cells") * _BRIDGES_ONE_IN) == 0
+    return F.when(is_leader | is_bridge, _every("n_cells")).otherwise(_home("n_cells"))
 
 
-def _stray_tiles(members: DataFrame, cell_bytes: int) -> DataFrame:
-    """Pair each cell of a circle with each cell of the texts outside its largest `known` class."""
+def _stray_tiles(members: DataFrame, threshold: float, cell_bytes: int) -> DataFrame:
+    """Pair the cells of texts outside a circle's largest `known` class with those they could match.
+
+    Own shingles never match, so of two similar texts at least one is *plain*: its own share is
+    within what the pair may leave unmatched. Hence two pairings: all strays meet the plain texts,
+    and the plain strays also meet the rest of the largest class.
+    """
     by_class = members.groupBy("circle", "known").agg(F.sum("size").alias("size"))
     largest = by_class.groupBy("circle").agg(F.max(F.struct("size", "known")).alias("largest"))
-    strays = lookup(members, stash(largest), "circle", "inner").where("known != largest.known")
-    stray_cells = stash(_count_cells(strays, cell_bytes, "n_stray_cells"))
-
-    def spread(rows: DataFrame, cells: Column, stray_cell: Column) -> DataFrame:
-        rows = lookup(rows, stray_cells, "circle", "inner").withColumn("cell", F.explode(cells))
-        place = ("circle", "cell", F.explode(stray_cell).alias("stray_cell"))
-        return rows.select(*place, "known", "text")
+    is_stray = F.col("known") != F.col("largest.known")
+    is_plain = F.col("own_share") <= (1 - threshold) / (1 + threshold) + _ROUNDING
+    pairings = ((is_stray, is_plain), (is_stray & is_plain, ~is_stray & ~is_plain))
+    roles = [
+        F.when(takes_part, F.struct(F.lit(number).alias("pairing"), F.lit(visits).alias("visits")))
+        for number, sides in enumerate(pairings)
+        for visits, takes_part in zip((True, False), sides)
+    ]
+    placed = lookup(members, stash(largest), "circle", "inner").select(
+        "circle", "member", "size", "known", "text", F.inline(F.array_compact(F.array(*roles)))
+    )
 
-    hosts = spread(members, _home("n_cells"), _every("n_stray_cells"))
-    return hosts.unionByName(spread(strays, _every("n_cells"), _home("n_stray_cells")))
+    visits, size, key = F.col("visits"), F.col("size"), ["circle", "pairing"]
+    shapes = placed.groupBy(*key).agg(
+        _cells_for(F.when(~visits, size), cell_bytes).alias("n_cells"),
+        _cells_for(F.when(visits, size), cell_bytes).alias("n_stray_cells"),
+    )
+    shapes = stash(shapes.where("n_cells > 0 AND n_stray_cells > 0"))
+    cells = F.when(visits, _every("n_cells")).otherwise(_home("n_cells"))
+    stray_cells = F.when(visits, _home("n_stray_cells")).otherwise(_every("n_stray_cells"))
+    return (
+        lookup(placed, shapes, key, "inner", salt_by="member")
+        .withColumn("cell", F.explode(cells))
+        .withColumn("stray_cell", F.explode(stray_cells))
+    )
 
 
 def _links(rows: DataFrame, place: list[str], link: Linker) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from balcao.llm import alignment
+from balcao.llm import alignment, near_duplicates
 from balcao.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from balcao.llm.order_minhash import Sketcher
 from balcao.session import literal_table
@@ -90,6 +90,43 @@ def test_classes_equal_brute_force(spark, texts, as_if_large, cell_bytes):
     assert sorted(found.collect()) == [(n, own, wanted.count(own)) for n, own in enumerate(wanted)]
 
 
+@pytest.fixture
+def texts_sent(monkeypatch):
+    """How many texts are sent to cells: first within circles, and then across their cells."""
+    counts, links = [], near_duplicates._links
+
+    def count_and_link(rows, place, link):
+        counts.append(rows.count())
+        return links(rows, place, link)
+
+    monkeypatch.setattr(near_duplicates, "_links", count_and_link)
+    return counts
+
+
+def test_pages_that_share_most_of_a_template_are_not_paired_cell_by_cell(spark, texts_sent):
+    pages = [prose(1, 89) + [f"p{page}w{n}" for n in range(15)] for page in range(1000)]
+    pages.append([*pages[0], "again"])
+    docs = documents(spark, list(map(" ".join, pages)))
+    found = near_duplicate_classes(docs, cell_bytes=25_000).collect()
+    assert {row.doc_id: row.class_id for row in found} == {n: n % 1000 for n in range(1001)}
+    within_cells, across_cells = texts_sent
+    assert across_cells < 2 * within_cells
+
+
+def test_a_stray_meets_every_text_of_another_class_unless_both_are_much_their_own(spark):
+    kinds = [(known, share) for known in "aaabc" for share in (0.0, 1 / 9, 0.12, 0.2)]
+    rows = [(7, n, 100, known, "", share) for n, (known, share) in enumerate(kinds)]
+    columns = "circle long, member long, size long, known string, text string, own_share double"
+    tiles = near_duplicates._stray_tiles(literal_table(spark, rows, columns), 0.8, cell_bytes=200)
+    by_tile = tiles.groupBy("pairing", "cell", "stray_cell").agg(F.collect_set("member"))
+    met = {pair for *_, members in by_tile.collect() for pair in combinations(sorted(members), 2)}
+    assert met >= {
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(kinds), 2)
+        if one[0] != other[0] and min(one[1], other[1]) <= 1 / 9
+    }
+
+
 def test_one_row_of_each_class_stays_whatever_its_id_length_and_columns(spark):
     long = prose(1, 100_000)
     same_start = long[:60_000] + prose(2, 40_000)
