@@ -12,6 +12,7 @@ import threading
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from balcao.sources.scratch import new_folder
 
 _POINTERS = "_published"
 _PUBLISHING = threading.Lock()
+_SCANS_KEPT = 64
 
 # Spark's defaults would list each date in a task of its own, yet write all small ones in just one.
 _LISTING_TASKS = ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "16")
@@ -52,7 +54,6 @@ class Snapshot:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.tables = dict(tables)
-        self._scans: dict[str, tuple[StoredTable, DataFrame]] = {}
 
     def entry(self, name: str) -> StoredTable:
         """What the pointer says of a table, which must exist."""
@@ -70,17 +71,10 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """Scan a table such as `silver.sales`. Spark finds and prunes its partitions."""
-        schema, table, location = self.schema(name), self.tables[name], self.location(name)
-        if name not in self._scans or self._scans[name][0] is not table:
-            folders = [f"{location}/{folder}" for folder in table.folders]
-            options = {"basePath": location} if folders and table.partitioned_by else {}
-            with default_setting(self.spark, *_LISTING_TASKS):
-                rows = self.spark.read.load(folders, self.warehouse.file_format, schema, **options)
-            if table.partitioned_by:
-                declared = (F.col(c.name).alias(c.name, metadata=c.metadata) for c in schema)
-                rows = rows.select(*declared)
-            self._scans[name] = table, rows
-        return self._scans[name][1]
+        table = self.entry(name)
+        return self.warehouse.scan(
+            self.location(name), tuple(table.folders), self.schema(name), table.partitioned_by
+        )
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """As `read`, but a table that does not exist yet has no rows and the columns of `like`."""
@@ -189,6 +183,8 @@ class Warehouse:
         self.root = Folder(spark, root)
         self.file_format = file_format
         self._on_publish = on_publish
+        # A written folder never changes, so all snapshots can share one listing of its files.
+        self.scan = lru_cache(_SCANS_KEPT)(self._scan)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -219,6 +215,17 @@ class Warehouse:
             if self._on_publish:
                 self._on_publish(Snapshot(self, tables), changed.keys())
 
+    def _scan(
+        self, location: str, folders: Sequence[str], schema: StructType, partitioned_by: str | None
+    ) -> DataFrame:
+        paths = [f"{location}/{folder}" for folder in folders]
+        options = {"basePath": location} if paths and partitioned_by else {}
+        with default_setting(self.spark, *_LISTING_TASKS):
+            rows = self.spark.read.load(paths, self.file_format, schema, **options)
+        if not partitioned_by:
+            return rows
+        return rows.select(*(F.col(c.name).alias(c.name, metadata=c.metadata) for c in schema))
+
     def _latest_pointer(self) -> tuple[int, dict[str, StoredTable]]:
         path = self.root.last_file(_POINTERS)
         if path is None:

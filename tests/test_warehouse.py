@@ -129,3 +129,14 @@ def test_a_cluster_is_never_given_a_folder_on_one_machine(master):
     session.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(session)
+
+
+def test_snapshots_share_the_listing_of_a_table_until_it_changes(spark, warehouse):
+    with warehouse.begin() as release:
+        release.write("layer.numbers", spark.range(2))
+    before = warehouse.snapshot()
+    assert before.read("layer.numbers") is release.read("layer.numbers")
+
+    with warehouse.begin() as release:
+        release.append("layer.numbers", spark.range(3))
+    assert (before.read("layer.numbers").count(), warehouse.read("layer.numbers").count()) == (2, 5)
