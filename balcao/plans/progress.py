@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from itertools import chain
 
-from balcao.plans.result import JobResult, table_totals
+from balcao.plans.result import JobResult, Totals, table_totals, total_measures
 from balcao.quality.audits import FULL_AUDIT, run_audit
 from balcao.reports.snapshots import REPORTS, refresh_reports
 from balcao.session import literal_table
@@ -23,6 +24,7 @@ class Progress:
         self._tables = tables
         self._statuses = dict.fromkeys((*tables, _AUDIT_STEP, *_REPORT_STEPS.values()), SKIPPED)
         self._problems: list[str] = []
+        self._totals: dict[str, Totals] = {}
 
     def record(self, steps: Iterable[str], problems: Sequence[str] = ()) -> None:
         """Mark steps as done or, if they had problems, as failed."""
@@ -31,7 +33,10 @@ class Progress:
 
     def audit_then_report(self, refreshed_at: datetime | None) -> None:
         """Audit the published tables, and refresh the reports only if every check passes."""
-        audit = run_audit(self._warehouse.snapshot(), FULL_AUDIT)
+        snapshot = self._warehouse.snapshot()
+        wanted = {table: total_measures(snapshot, table) for table in self._finished_tables()}
+        audit = run_audit(snapshot, FULL_AUDIT, list(chain(*wanted.values())))
+        self._totals = {table: tuple(map(audit.measured.get, own)) for table, own in wanted.items()}
         self.record([_AUDIT_STEP], audit.problems)
         if not audit.problems:
             reports = refresh_reports(self._warehouse, refreshed_at)
@@ -40,11 +45,13 @@ class Progress:
 
     def result(self) -> JobResult:
         """One row per step, with the stored row count and revenue of each finished table."""
-        finished = [table for table in self._tables if self._statuses[table] == DONE]
-        totals = table_totals(self._warehouse.snapshot(), finished)
+        totals = self._totals or table_totals(self._warehouse.snapshot(), self._finished_tables())
         rows = [
             (*step.split("."), status, *totals.get(step, (None, None)))
             for step, status in self._statuses.items()
         ]
         columns = "stage string, name string, status string, row_count long, revenue decimal(18,2)"
         return JobResult(literal_table(self._warehouse.spark, rows, columns), self._problems)
+
+    def _finished_tables(self) -> list[str]:
+        return [table for table in self._tables if self._statuses[table] == DONE]

@@ -14,7 +14,7 @@ from balcao.gold.sales_by_time import SALES_BY_TIME
 from balcao.gold.sales_detail import SALES_DETAIL
 from balcao.quality import checks
 from balcao.quality.catalog import column_catalog, uncommented_columns
-from balcao.quality.checks import Check
+from balcao.quality.checks import Check, Measure
 from balcao.quality.rules import QualityError
 from balcao.session import literal_table
 from balcao.silver.layer import ENTITIES
@@ -71,11 +71,12 @@ FULL_AUDIT = (
 
 @dataclass(frozen=True)
 class Audit:
-    """A finished audit: one row per check, and what went wrong."""
+    """A finished audit: one row per check, what went wrong, and any further measures asked for."""
 
     report: DataFrame
     failed_checks: list[str]
     uncommented_columns: list[str]
+    measured: dict[Measure, object]
 
     @property
     def problems(self) -> list[str]:
@@ -92,19 +93,23 @@ class Audit:
             raise QualityError("; ".join(self.problems))
 
 
-def run_audit(snapshot: Snapshot, audit: Sequence[Check] = FULL_AUDIT) -> Audit:
-    """Run every check on the stored tables, in one Spark query."""
+def run_audit(
+    snapshot: Snapshot, audit: Sequence[Check] = FULL_AUDIT, also: Sequence[Measure] = ()
+) -> Audit:
+    """Run every check on the stored tables, and take the measures in `also`, in one Spark query."""
 
     def read(table: str) -> DataFrame:
         if table == _UNCOMMENTED:
             return uncommented_columns(column_catalog(snapshot))
         return snapshot.read(table)
 
-    results = checks.quality_report(read, audit).collect()
+    results = checks.quality_report(read, audit, also).collect()
     failed = [result.check_name for result in results if result.status == checks.FAIL]
     uncommented = read(_UNCOMMENTED).collect() if _COLUMNS_COMMENTED.name in failed else []
+    verdicts = [result[:3] for result in results]
     return Audit(
-        literal_table(snapshot.spark, results, "check_name string, value double, status string"),
+        literal_table(snapshot.spark, verdicts, "check_name string, value double, status string"),
         failed,
         [f"{table}.{column}" for table, column in uncommented],
+        dict(zip(also, results[0][3:], strict=True)),
     )

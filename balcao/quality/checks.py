@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,9 +89,14 @@ def check_row_counts(name: str, table: str, other: str) -> Check:
     return _check_equal(name, table, other, "count(*)")
 
 
-def quality_report(read: Callable[[str], DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One lazy row per check: `check_name`, `value` and `status`. No check stops another."""
-    measures = dict.fromkeys(measure for check in checks for measure in check.measures)
+def quality_report(
+    read: Callable[[str], DataFrame], checks: Sequence[Check], also: Sequence[Measure] = ()
+) -> DataFrame:
+    """One lazy row per check: `check_name`, `value` and `status`. No check stops another.
+
+    The measures in `also` are taken by the same scans, and follow as one column each.
+    """
+    measures = dict.fromkeys(chain(*(check.measures for check in checks), also))
     column_of = {measure: f"measure_{number}" for number, measure in enumerate(measures)}
     scans = defaultdict(list)
     for measure, column in column_of.items():
@@ -101,7 +107,8 @@ def quality_report(read: Callable[[str], DataFrame], checks: Sequence[Check]) ->
         for (table, key), aggregates in scans.items()
     )
     measured = one_row_per_scan.selectExpr(*(f"max({c}) AS {c}" for c in column_of.values()))
-    return measured.select(F.inline(F.array(*(_result(check, column_of) for check in checks))))
+    results = F.array(*(_result(check, column_of) for check in checks))
+    return measured.select(F.inline(results), *map(column_of.get, also))
 
 
 def _check_equal(name: str, table: str, other: str, aggregate: str) -> Check:

@@ -174,3 +174,16 @@ def test_every_check_notices_its_own_damage(sound_warehouse):
     with pytest.raises(QualityError) as failure:
         audit.assert_passed()
     assert all(check.name in str(failure.value) for check in FULL_AUDIT)
+
+
+def test_further_measures_are_taken_by_the_scan_of_the_checks(spark):
+    scanned = []
+
+    def read(table):
+        scanned.append(table)
+        return spark.range(4)
+
+    also = [checks.Measure("numbers", "sum(id)"), checks.Measure("numbers")]
+    report = checks.quality_report(read, [checks.check_empty("no_numbers", "numbers")], also)
+    assert tuple(report.first()) == ("no_numbers", 4.0, checks.FAIL, 6, 4)
+    assert scanned == ["numbers"]
