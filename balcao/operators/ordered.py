@@ -40,6 +40,18 @@ class _Slices:
         return one_task_per_slice.withColumns(dict(columns)).where(_OWN_ROW).drop(_SLICE, _OWN_ROW)
 
 
+def row_numbers(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1, with a single shuffle: each sorted slice counts its own rows."""
+    in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    places = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    slices = pin(in_order.withColumns(places))
+    ends = slices.groupBy(_SLICE).agg(F.count("*").alias("_size"), F.max(name).alias("_last"))
+    # The window and the broadcast hold one row per slice.
+    shift = F.sum("_size").over(Window.orderBy(_SLICE)) - F.col("_last")
+    shifted = slices.join(F.broadcast(ends.select(_SLICE, shift.alias("_shift"))), _SLICE)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(_SLICE, "_shift")
+
+
 def running_totals(
     rows: DataFrame,
     totals: Mapping[str, Column],

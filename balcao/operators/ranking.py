@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balcao.operators.joins import lookup, note_hot_keys
-from balcao.operators.ordered import running_totals
+from balcao.operators.ordered import row_numbers, running_totals
 from balcao.sources.scratch import pin
 
 
@@ -26,7 +26,7 @@ def rank_within(
 
 def global_rank(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps or repeats."""
-    return rank_within(rows, (), order_by, name)
+    return row_numbers(rows, order_by, name).withColumn(name, F.col(name).cast("int"))
 
 
 def top_by_rank(ranked: DataFrame, name: str, k: int | None) -> DataFrame:

@@ -67,6 +67,15 @@ def test_null_keys_match_in_filters_but_not_in_lookups(spark):
     assert rows_of(labelled) == [(1, "x"), (2, None), (3, None)]
 
 
+@pytest.mark.parametrize("row_count", [0, 5, 600])
+def test_a_global_rank_equals_the_plain_window(skewed, row_count):
+    rows, order = skewed.where(F.col("id") < row_count), ranking.largest_first("amount", "id")
+    assert_same(
+        ranking.global_rank(rows, order, "rank"),
+        rows.withColumn("rank", F.row_number().over(Window.orderBy(*order))),
+    )
+
+
 @pytest.mark.parametrize("groups", [[], ["team"]])
 def test_running_totals_and_ranks_equal_the_plain_window(skewed, groups):
     order = ranking.largest_first("amount", "id")
