@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 PRICE = "decimal(10,2)"
 AMOUNT = "decimal(18,2)"
 PERCENT = "decimal(18,2)"
+# Holds sums of amounts that are themselves too large for an amount.
+EXACT_SUM = "decimal(28,2)"
 
 
 def to_money(value: Column) -> Column:
@@ -38,6 +40,11 @@ def rounded_mean(amount: Column | str) -> Column:
     return F.round(F.avg(amount), 2).cast(AMOUNT)
 
 
+def mean_of_sum(amount: Column | str, count: Column | str) -> Column:
+    """What `rounded_mean` gives, from an exact sum and its number of values; null without any."""
+    return F.round(F.round(F.try_divide(amount, count), 6), 2).cast(AMOUNT)
+
+
 def divide_to_cents(amount: Column, divisor: Column) -> Column:
     """The quotient rounded half away from zero to two places; null if the divisor is 0."""
     return F.round(F.try_divide(amount, divisor), 2)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions.labels import flag_suspect_price, price_position
 from balcao.functions.money import mean_price, percent_gap, to_amount
+from balcao.gold.sales_by_product import product_sales
 from balcao.gold.table import GoldTable
 from balcao.silver.competitor_prices import QUOTES
 from balcao.silver.products import PRODUCTS
@@ -43,16 +44,22 @@ def market_positions(products: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def attach_product_sales(positions: DataFrame, sold: DataFrame) -> DataFrame:
+    """Add each product's `revenue` and `units_sold`, from the rows of `product_sales`.
+
+    Without revenue a product has 0, while a total that is too large to store is null.
+    """
+    return (
+        positions.join(sold.select("product_id", "earned", "units_sold"), "product_id", "left")
+        .withColumn("revenue", to_amount(F.zeroifnull("earned")))
+        .withColumn("units_sold", F.zeroifnull("units_sold"))
+        .drop("earned")
+    )
+
+
 def price_competitiveness(products: DataFrame, quotes: DataFrame, sales: DataFrame) -> DataFrame:
     """The market positions, with the revenue and units that rest on each."""
-    sold = sales.groupBy("product_id").agg(
-        F.sum("revenue").alias("revenue"), F.try_sum("quantity").alias("units_sold")
-    )
-    # Without revenue a product has 0, while a total that is too large to store is null.
-    totals = {
-        "revenue": to_amount(F.zeroifnull("revenue")), "units_sold": F.zeroifnull("units_sold")
-    }
-    return market_positions(products, quotes).join(sold, "product_id", "left").withColumns(totals)
+    return attach_product_sales(market_positions(products, quotes), product_sales(sales))
 
 
 PRICE_COMPETITIVENESS = GoldTable(

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao import policy
-from balcao.functions.money import rounded_mean
-from balcao.gold.measures import sales_totals
+from balcao.functions.money import rounded_mean, to_amount
 from balcao.gold.table import GoldTable
 from balcao.operators.joins import lookup
 from balcao.operators.ranking import global_rank, largest_first, rank_within
@@ -32,22 +31,39 @@ def with_placeholders(rows: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def product_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per product sold, not yet ranked.
+def product_sales(sales: DataFrame) -> DataFrame:
+    """One row per `product_id` among the sales, so a best seller reaches any join as a single row.
 
-    Sales are summed before the join, so a best seller reaches it as a single row.
+    `earned` is the exact sum, which may be too large for a stored amount.
     """
-    totals = sales.groupBy("product_id").agg(
-        *sales_totals(), rounded_mean("revenue").alias("avg_ticket")
+    return sales.groupBy("product_id").agg(
+        F.count("*").alias("sale_count"),
+        F.try_sum("quantity").alias("units_sold"),
+        F.sum("revenue").alias("earned"),
+        rounded_mean("revenue").alias("avg_ticket"),
     )
+
+
+def describe_products(sold: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows of `product_sales` with `revenue`, name, category and brand, not yet ranked."""
+    totals = sold.withColumn("revenue", to_amount(F.col("earned"))).drop("earned")
     return attach_product(totals, products, "product_name", "category", "brand")
 
 
+def product_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """As `describe_products`, from the sales themselves."""
+    return describe_products(product_sales(sales), products)
+
+
+def rank_products(totals: DataFrame) -> DataFrame:
+    """Add `revenue_rank` and `category_rank` to product totals."""
+    ranked = global_rank(totals, largest_first("revenue", "product_id"), "revenue_rank")
+    return rank_within(ranked, ["category"], ["revenue_rank"], "category_rank")
+
+
 def sales_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
     """One row per product sold, ranked by revenue overall and within its category."""
-    best_first = largest_first("revenue", "product_id")
-    ranked = global_rank(product_totals(sales, products), best_first, "revenue_rank")
-    return rank_within(ranked, ["category"], ["revenue_rank"], "category_rank")
+    return rank_products(product_totals(sales, products))
 
 
 SALES_BY_PRODUCT = GoldTable(

@@ -54,3 +54,4 @@ class GoldTable:
     def rebuild(self, release: Release) -> None:
         """Replace the table by one computed from the release's own tables."""
         self.write(release, self.build(*map(release.read, self.inputs)))
+        release.note_sources(self.table, self.inputs)

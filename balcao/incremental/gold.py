@@ -6,11 +6,20 @@ from pyspark.sql import functions as F
 from balcao import policy
 from balcao.functions.labels import first_label
 from balcao.gold.customer_segments import CUSTOMER_SEGMENTS, attach_purchases, rank_customers
+from balcao.gold.price_competitiveness import (
+    PRICE_COMPETITIVENESS,
+    attach_product_sales,
+    market_positions,
+)
+from balcao.gold.sales_by_product import SALES_BY_PRODUCT, describe_products, rank_products
 from balcao.gold.sales_by_time import SALES_BY_TIME, sales_by_time
 from balcao.gold.sales_detail import BUYER_DETAILS, PRODUCT_DETAILS, SALES_DETAIL
 from balcao.incremental.buyers import BUYER, buyer_ledger, revised_buyers
 from balcao.incremental.merge import Change
+from balcao.incremental.products import as_product_sales, product_ledger, revised_product_ledger
 from balcao.operators.joins import matching, not_matching, note_hot_keys, union_all
+from balcao.session import run_concurrently
+from balcao.silver.competitor_prices import QUOTES
 from balcao.silver.customers import CUSTOMERS
 from balcao.silver.products import PRODUCTS
 from balcao.silver.sales import SALES
@@ -18,6 +27,7 @@ from balcao.sources.partitions import Dates
 from balcao.sources.warehouse import Release
 
 BUYER_LEDGER = "working.buyer_ledger"
+PRODUCT_LEDGER = "working.product_ledger"
 
 
 def update_sales_by_time(release: Release, sales: Change) -> None:
@@ -36,27 +46,50 @@ def update_sales_by_time(release: Release, sales: Change) -> None:
 
 
 def start_buyer_ledger(release: Release) -> None:
-    """Sum up the stored sales by buyer, unless that was done since the segments were rebuilt."""
-    if not release.entry(CUSTOMER_SEGMENTS.table).notes.get("follows_ledger"):
-        release.write(BUYER_LEDGER, buyer_ledger(release.read(SALES.table)))
-        release.note(CUSTOMER_SEGMENTS.table, follows_ledger=True)
+    """Sum up all of the release's sales by buyer."""
+    _write_ledger(release, BUYER_LEDGER, buyer_ledger(release.read(SALES.table)))
 
 
 def update_customer_segments(release: Release, sales: Change) -> DataFrame:
     """Bring the segments in line with changed sales and accounts; return everybody's movement.
 
-    The change is applied to the ledger, which must have been started before it, so that only sales
-    of the dates that lost one are read.
+    The change is applied to the ledger, so that only sales of the dates that lost one are read.
+    The first update after a refresh starts the ledger from all sales.
     """
-    table, ledger = CUSTOMER_SEGMENTS.table, release.read(BUYER_LEDGER)
-    revised = revised_buyers(ledger, sales, release.read(SALES.table))
-    release.write(BUYER_LEDGER, not_matching(ledger, sales.rows(), BUYER).unionByName(revised))
-
-    before, history = release.read(table), release.read(BUYER_LEDGER).drop("days")
+    if release.base.is_current(BUYER_LEDGER):
+        ledger = release.read(BUYER_LEDGER)
+        revised = revised_buyers(ledger, sales, release.read(SALES.table))
+        untouched = not_matching(ledger, sales.rows(), BUYER)
+        _write_ledger(release, BUYER_LEDGER, untouched.unionByName(revised))
+    else:
+        start_buyer_ledger(release)
+
+    table, history = CUSTOMER_SEGMENTS.table, release.read(BUYER_LEDGER).drop("days")
     totals = attach_purchases(release.read(CUSTOMERS.table), history)
     CUSTOMER_SEGMENTS.write(release, rank_customers(totals))
-    release.note(table, follows_ledger=True)
-    return segment_movements(before, release.read(table))
+    after = release.read(table)
+    return segment_movements(release.base.read_or_empty(table, after), after)
+
+
+def update_product_tables(release: Release, sales: Change) -> None:
+    """Rewrite the two tables of one row per product, whose ranks and prices any update can move.
+
+    The change is applied to the ledger, so that no stored sale is read. The first update after a
+    refresh starts the ledger from all sales.
+    """
+    if release.base.is_current(PRODUCT_LEDGER):
+        ledger = revised_product_ledger(release.read(PRODUCT_LEDGER), sales)
+    else:
+        ledger = product_ledger(release.read(SALES.table))
+    _write_ledger(release, PRODUCT_LEDGER, ledger)
+
+    sold, products = as_product_sales(release.read(PRODUCT_LEDGER)), release.read(PRODUCTS.table)
+    positions = market_positions(products, release.read(QUOTES.table))
+    run_concurrently(
+        release.spark,
+        lambda: SALES_BY_PRODUCT.write(release, rank_products(describe_products(sold, products))),
+        lambda: PRICE_COMPETITIVENESS.write(release, attach_product_sales(positions, sold)),
+    )
 
 
 def update_sales_detail(
@@ -118,3 +151,8 @@ def position_changes(before: DataFrame, after: DataFrame) -> DataFrame:
             "new_position",
         )
     )
+
+
+def _write_ledger(release: Release, name: str, rows: DataFrame) -> None:
+    release.write(name, rows)
+    release.note_sources(name, [SALES.table])

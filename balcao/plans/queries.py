@@ -44,7 +44,7 @@ def daily_update_job(spark: SparkSession, location: str) -> DataFrame:
     feeds, warehouse = FeedFolder(spark, location), Warehouse.scratch(spark)
     with warehouse.begin() as release:
         stage_silver(release, feeds.export)
-        # The job updates these two tables, and builds the other gold tables anew.
+        # The job builds whichever gold tables it does not find.
         stage_gold(release, (SALES_BY_TIME, CUSTOMER_SEGMENTS))
     return daily_update(warehouse, feeds.updates, TRIAL_TIME).summary
 

@@ -3,14 +3,13 @@
 from datetime import datetime
 
 from balcao.gold.customer_segments import CUSTOMER_SEGMENTS
-from balcao.gold.layer import GOLD_TABLES, in_build_order
+from balcao.gold.layer import GOLD_TABLES
 from balcao.gold.sales_by_time import SALES_BY_TIME
 from balcao.gold.sales_detail import SALES_DETAIL
-from balcao.gold.table import GoldTable
 from balcao.incremental.backfill import backfill_quote_flags, backfill_sale_flags
 from balcao.incremental.gold import (
-    start_buyer_ledger,
     update_customer_segments,
+    update_product_tables,
     update_sales_by_time,
     update_sales_detail,
 )
@@ -49,11 +48,10 @@ def daily_update(
     """Merge updates into silver and gold of a refreshed warehouse, then audit and report.
 
     Bad rows are quarantined rather than stopping the job. All tables are published together, and
-    running the job again with the same updates changes no row.
+    running the job again with the same updates changes no row. A gold table that is missing, or
+    has fallen behind a refresh of silver alone, is built anew instead of being patched.
     """
     with warehouse.begin() as release:
-        if CUSTOMER_SEGMENTS.table in release.tables:
-            start_buyer_ledger(release)
         _update_gold(release, _update_silver(release, updates))
     progress = Progress(warehouse, _TABLES)
     progress.record(_TABLES)
@@ -84,20 +82,27 @@ def _update_silver(release: Release, updates: Load) -> dict[Entity, Change]:
 
 
 def _update_gold(release: Release, changes: dict[Entity, Change]) -> None:
-    before = release.warehouse.snapshot()
+    before, sales = release.base, changes[SALES]
 
-    def update(table: GoldTable) -> None:
-        if table.table not in before.tables:
-            table.rebuild(release)
-        elif table is SALES_BY_TIME:
-            update_sales_by_time(release, changes[SALES])
-        elif table is CUSTOMER_SEGMENTS:
-            update_customer_segments(release, changes[SALES])
-        elif table is SALES_DETAIL:
+    def update_times() -> None:
+        if before.is_current(SALES_BY_TIME.table):
+            update_sales_by_time(release, sales)
+        else:
+            SALES_BY_TIME.rebuild(release)
+
+    def update_segments_then_detail() -> None:
+        update_customer_segments(release, sales)
+        if before.is_current(SALES_DETAIL.table):
             old_segments = before.read(CUSTOMER_SEGMENTS.table)
-            update_sales_detail(release, changes[SALES], changes[PRODUCTS], old_segments)
+            update_sales_detail(release, sales, changes[PRODUCTS], old_segments)
         else:
-            # One row per product, with ranks and prices that any update can move.
-            table.rebuild(release)
+            SALES_DETAIL.rebuild(release)
 
-    in_build_order(release.spark, update)
+    run_concurrently(
+        release.spark,
+        update_times,
+        update_segments_then_detail,
+        lambda: update_product_tables(release, sales),
+    )
+    for gold in GOLD_TABLES:
+        release.note_sources(gold.table, gold.inputs)

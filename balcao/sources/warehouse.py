@@ -7,6 +7,7 @@ stopped before then has changed nothing that a reader can see. Nothing is ever d
 readers may still be scanning what an earlier pointer named.
 """
 
+import hashlib
 import json
 import threading
 import uuid
@@ -80,17 +81,27 @@ class Snapshot:
         """As `read`, but a table that does not exist yet has no rows and the columns of `like`."""
         return self.read(name) if name in self.tables else like.limit(0)
 
+    def is_current(self, name: str) -> bool:
+        """Whether a table exists and was derived from the present rows of its noted sources."""
+        noted = self.tables[name].notes.get("sources") if name in self.tables else None
+        return bool(noted) and noted == self._versions(noted)
+
+    def _versions(self, names: Collection[str]) -> dict[str, str]:
+        listings = {name: " ".join(self.entry(name).folders) for name in names}
+        return {name: hashlib.sha256(text.encode()).hexdigest() for name, text in listings.items()}
+
 
 class Release(Snapshot):
     """Changes to any number of tables that become visible together, on `publish`, or never.
 
     As a context manager, a release is published if its block ends without an error. Reading
-    through it shows its own changes. Different tables may be written from different threads.
+    through it shows its own changes, and `base` the tables before them. Different tables may be
+    written from different threads.
     """
 
     def __init__(self, base: Snapshot, notes: Mapping):
         super().__init__(base.warehouse, base.tables)
-        self._base = base
+        self.base = base
         self.notes = dict(notes)
 
     def __enter__(self) -> "Release":
@@ -126,9 +137,13 @@ class Release(Snapshot):
         table = self.tables[name]
         self.tables[name] = replace(table, notes=table.notes | self.notes | notes)
 
+    def note_sources(self, name: str, sources: Collection[str]) -> None:
+        """Record that a table agrees with other tables as they are now; see `is_current`."""
+        self.note(name, sources=self._versions(sources))
+
     def publish(self) -> None:
         """Make every change visible at once."""
-        before = self._base.tables
+        before = self.base.tables
         changed = {name: new for name, new in self.tables.items() if new != before.get(name)}
         if changed:
             self.warehouse.switch(changed)

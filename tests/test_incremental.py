@@ -4,13 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from balcao.gold.layer import GOLD_TABLES, stage_gold
+from balcao.gold.sales_by_product import product_sales
 from balcao.incremental import gold
 from balcao.incremental.backfill import backfill_sale_flags
+from balcao.incremental.merge import Change
 from balcao.incremental.price_history import (
     PRICE_HISTORY,
     extend_price_history,
     start_price_history,
 )
+from balcao.incremental.products import as_product_sales, product_ledger, revised_product_ledger
 from balcao.incremental.upsert import upsert
 from balcao.plans.refresh import full_refresh, silver_refresh
 from balcao.plans.update import daily_update
@@ -94,6 +97,63 @@ def test_the_same_load_again_rewrites_nothing(spark, warehouse, tidy_sales):
     assert apply() == apply()
 
 
+def test_the_product_ledger_takes_back_what_a_sale_added(spark):
+    def cleaned(rows):
+        return SALES.each_row(frame(spark, "raw_sales", rows))
+
+    staying = [
+        sale("S1", product_id="blank", quantity=None),
+        sale("S2", product_id="bulk", quantity=2**62, unit_price=None),
+    ]
+    leaving = [
+        sale("S3", product_id="blank"),
+        sale("S4", product_id="bulk", quantity=2**62),
+        sale("S5", product_id="gone"),
+    ]
+    entering = [sale("S5", product_id=None, quantity=3), sale("S6", product_id=None)]
+    change = Change(cleaned(leaving), cleaned(entering))
+    ledger = revised_product_ledger(product_ledger(cleaned(staying + leaving)), change)
+    assert rows_of(as_product_sales(ledger)) == [
+        ("blank", 1, None, None, None),
+        ("bulk", 1, 2**62, None, None),
+        (None, 2, 4, 400, 200),
+    ]
+    assert_same(as_product_sales(ledger), product_sales(cleaned(staying + entering)))
+
+
+def test_later_updates_of_the_product_tables_read_no_stored_sale(
+    spark, warehouse, tidy_sales, monkeypatch
+):
+    def tables_read(quantity):
+        corrected = frame(spark, "sale_updates", [sale(quantity=quantity, arrived_at=ARRIVAL)])
+        with warehouse.begin() as release:
+            change, names, read = upsert(release, SALES, corrected), [], release.read
+            monkeypatch.setattr(release, "read", lambda name: names.append(name) or read(name))
+            gold.update_product_tables(release, change)
+        return names
+
+    assert SALES.table in tables_read(quantity=4)
+    assert SALES.table not in tables_read(quantity=5)
+    for table in ("gold.sales_by_product", "gold.price_competitiveness"):
+        totals = warehouse.read(table).select("product_id", "units_sold", "revenue")
+        assert rows_of(totals) == [("P1", 7, 700), ("P2", 1, 23000)]
+
+
+def test_an_update_catches_up_with_a_refresh_of_silver_alone(
+    spark, warehouse, tidy_sales, tmp_path
+):
+    rows = tidy_rows() | {"sale_updates": [sale("S5", arrived_at=ARRIVAL)]}
+    rows["raw_sales"].append(sale("S4", sold_at=at("2025-07-01"), quantity=10))
+    feeds = FeedFolder(spark, write_feeds(tmp_path / "feeds", **rows))
+    daily_update(warehouse, feeds.updates).raise_on_failure()
+    silver_refresh(warehouse, feeds.export).raise_on_failure()
+    daily_update(warehouse, feeds.updates).raise_on_failure()
+
+    for table in GOLD_TABLES:
+        assert warehouse.snapshot().is_current(table.table)
+        assert rows_of(warehouse.read(table.table).agg(F.sum("revenue"))) == [(24400,)]
+
+
 def test_the_price_history_follows_a_later_refresh(spark, warehouse, tmp_path):
     repriced = [product("P1", current_price=777.0, arrived_at=ARRIVAL)]
     feeds = FeedFolder(
