@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from balcao.operators.joins import lookup, note_hot_keys, union_all
 from balcao.operators.ranking import top_within
+from balcao.operators.sizes import are_few
 from balcao.sources.scratch import pin, stash
 
 MAX_ARRAY_ROWS = 64
@@ -81,11 +82,25 @@ def frequent_itemsets(baskets: Baskets, min_support: int, max_size: int) -> Iter
         frequent = counted.where(F.col("support") >= min_support)
         if size < max_size:
             frequent = stash(frequent)
-            unfinished = note_hot_keys(grown.where("size(rest) > 0"), items[:1])
-            growing = pin(lookup(unfinished, frequent, items, "left_semi", salt_by="rest"))
+            growing = pin(_only_frequent(grown.where("size(rest) > 0"), frequent, items))
         yield frequent
 
 
+def _only_frequent(grown: DataFrame, frequent: DataFrame, items: list[str]) -> DataFrame:
+    """The grown itemsets that are among the stored frequent ones.
+
+    Only an itemset that is hot as a whole is salted. A best seller begins about as many itemsets as
+    there are items, so salting by the first item would copy all of those for every task.
+    """
+    itemset = F.xxhash64(*items).alias("_itemset")
+    wanted = frequent.select(itemset, *items)
+    # Itemsets compress so well that the size of their files says little about their size in memory.
+    if not are_few(frequent.sparkSession, frequent.count() * len(items)):
+        wanted = wanted.hint("merge")
+    noted = note_hot_keys(grown.select("*", itemset), ["_itemset"])
+    return lookup(noted, wanted, wanted.columns, "left_semi", salt_by="rest").drop("_itemset")
+
+
 def _extend(growing: DataFrame, items: list[str]) -> DataFrame:
     """Add each of the `rest` of a basket to an itemset in turn, leaving the items after it."""
     *prefix, last = items
