@@ -1,11 +1,21 @@
 """The jobs send no more rows between tasks than their results need."""
 
+from datetime import timedelta
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from balcao.operators.itemsets import Baskets, frequent_itemsets
-from tests.compare import rows_of
-from tests.traffic import largest_broadcast
+from balcao.silver.layer import SilverViews
+from balcao.silver.sales import SALES
+from tests.compare import assert_same, expected, rows_of
+from tests.samples import at, customer, product, quote, sale, write_feeds
+from tests.traffic import largest_broadcast, shuffled_rows
+
+SALE_COUNT = 2000
+FEW = SALE_COUNT // 10
 
 
 @pytest.fixture
@@ -37,3 +47,47 @@ def test_a_best_sellers_itemsets_are_not_broadcast_once_per_task(spark, configur
     pairs, triples = frequent_itemsets(Baskets.gather(rows, ["basket"], "item"), 5, max_size=3)
     assert set(rows_of(triples)) == {(0, 1 + n, 1000 + n, 100) for n in range(300)}
     assert largest_broadcast(computed) < 2 * pairs.count()
+
+
+@pytest.fixture(scope="module")
+def busy_feeds(tmp_path_factory):
+    """Made up for the tests: two days of sales, of which a few are repeated, early or corrected."""
+    start, arrived_at = at("2025-06-02"), at("2025-06-09")
+    sales = [
+        sale(
+            f"S{n}",
+            sold_at=start + timedelta(minutes=n),
+            customer_id=f"C{n % 50}",
+            product_id=f"P{n % 200}",
+        )
+        for n in range(SALE_COUNT)
+    ]
+    products = [product(f"P{n}", category=f"K{n % 7}") for n in range(2, 200)]
+    return write_feeds(
+        tmp_path_factory.mktemp("busy"),
+        raw_sales=[*sales, *sales[:5], sales[7] | {"sold_at": at("2025-06-03 12:00")}],
+        raw_products=[*products, product("P1", created_at=at("2025-06-03"))],
+        raw_customers=[customer(f"C{n}") for n in range(50)],
+        raw_quotes=[quote("P3", competitor_price=90.0)],
+        sale_updates=[sale("S9", quantity=4, arrived_at=arrived_at)],
+        product_updates=[product("P0", arrived_at=arrived_at)],
+    )
+
+
+def test_sales_are_cleaned_and_flagged_where_they_are_read(spark, busy_feeds, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    sales = SilverViews.of_export(spark, busy_feeds).table(SALES)
+    assert shuffled_rows([sales], "sale_id") < FEW
+    assert_same(sales, expected(busy_feeds, "silver_sales"))
+
+
+def test_a_large_load_of_awkward_sales_is_cleaned_alike(spark, awkward_feeds, as_if_large):
+    sales = SilverViews.of_export(spark, awkward_feeds).table(SALES)
+    assert_same(sales, expected(awkward_feeds, "silver_sales"))
+
+
+def test_tables_stored_by_date_are_compressed_densely(spark, warehouse):
+    with warehouse.begin() as release:
+        release.write("demo.facts", spark.sql("SELECT 1 AS id, DATE '2025-06-02' AS day"), "day")
+    (file,) = warehouse.read("demo.facts").inputFiles()
+    assert pq.read_metadata(urlparse(file).path).row_group(0).column(0).compression == "ZSTD"
