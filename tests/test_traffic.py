@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from balcao.incremental.merge import merge
 from balcao.operators.itemsets import Baskets, frequent_itemsets
 from balcao.silver.layer import SilverViews
 from balcao.silver.sales import SALES
@@ -91,3 +92,15 @@ def test_tables_stored_by_date_are_compressed_densely(spark, warehouse):
         release.write("demo.facts", spark.sql("SELECT 1 AS id, DATE '2025-06-02' AS day"), "day")
     (file,) = warehouse.read("demo.facts").inputFiles()
     assert pq.read_metadata(urlparse(file).path).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_merge_compares_only_the_rows_that_it_may_replace(
+    spark, warehouse, as_if_large, computed
+):
+    stored = spark.range(SALE_COUNT).selectExpr("id", "DATE '2025-06-02' AS day", "1 AS amount")
+    with warehouse.begin() as release:
+        release.write("demo.facts", stored, "day")
+        merge(release, "demo.facts", stored.where("id = 7").replace(1, 5, "amount"), ["id"])
+    assert shuffled_rows(computed, "amount") < FEW
+    totals = warehouse.read("demo.facts").selectExpr("count(*)", "sum(amount)")
+    assert rows_of(totals) == [(SALE_COUNT, SALE_COUNT + 4)]
