@@ -9,11 +9,12 @@ from pyspark.sql import DataFrameWriter
 
 from balcao.incremental.merge import merge
 from balcao.operators.itemsets import Baskets, frequent_itemsets
+from balcao.operators.joins import lookup
 from balcao.silver.layer import SilverViews
 from balcao.silver.sales import SALES
 from tests.compare import assert_same, expected, rows_of
 from tests.samples import at, customer, product, quote, sale, write_feeds
-from tests.traffic import largest_broadcast, shuffled_rows
+from tests.traffic import largest_broadcast, shuffled_bytes, shuffled_rows
 
 SALE_COUNT = 2000
 FEW = SALE_COUNT // 10
@@ -104,3 +105,9 @@ def test_a_merge_compares_only_the_rows_that_it_may_replace(
     assert shuffled_rows(computed, "amount") < FEW
     totals = warehouse.read("demo.facts").selectExpr("count(*)", "sum(amount)")
     assert rows_of(totals) == [(SALE_COUNT, SALE_COUNT + 4)]
+
+
+def test_a_lookup_shuffles_little_more_than_a_plain_join(spark, as_if_large):
+    facts, dimension = spark.range(50_000).selectExpr("id + 1 AS key"), spark.range(9).toDF("key")
+    plain = shuffled_bytes(facts.join(dimension, "key", "left"))
+    assert shuffled_bytes(lookup(facts, dimension, "key")) < 1.3 * plain
