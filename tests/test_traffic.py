@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from balcao.gold.sales_detail import sales_detail
 from balcao.incremental.merge import merge
 from balcao.operators.itemsets import Baskets, frequent_itemsets
 from balcao.operators.joins import lookup
 from balcao.silver.layer import SilverViews
 from balcao.silver.sales import SALES
+from balcao.sources.scratch import stash
 from tests.compare import assert_same, expected, rows_of
 from tests.samples import at, customer, product, quote, sale, write_feeds
 from tests.traffic import largest_broadcast, shuffled_bytes, shuffled_rows
@@ -111,3 +113,11 @@ def test_a_lookup_shuffles_little_more_than_a_plain_join(spark, as_if_large):
     facts, dimension = spark.range(50_000).selectExpr("id + 1 AS key"), spark.range(9).toDF("key")
     plain = shuffled_bytes(facts.join(dimension, "key", "left"))
     assert shuffled_bytes(lookup(facts, dimension, "key")) < 1.3 * plain
+
+
+def test_the_detail_joins_do_not_carry_the_calendar(spark, tidy_feeds, as_if_large):
+    silver = SilverViews.of_export(spark, tidy_feeds)
+    segments = silver.customers.selectExpr("*", "'REGULAR' AS segment")
+    detail = sales_detail(stash(silver.sales), silver.products, segments)
+    assert shuffled_rows([detail], "weekday") == 0
+    assert_same(detail.select(*silver.sales.columns), silver.sales)
