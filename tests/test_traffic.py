@@ -14,6 +14,7 @@ from balcao.operators.joins import lookup
 from balcao.silver.layer import SilverViews
 from balcao.silver.sales import SALES
 from balcao.sources.scratch import stash
+from balcao.streaming import queries as streaming
 from tests.compare import assert_same, expected, rows_of
 from tests.samples import at, customer, product, quote, sale, write_feeds
 from tests.traffic import largest_broadcast, shuffled_bytes, shuffled_rows
@@ -121,3 +122,13 @@ def test_the_detail_joins_do_not_carry_the_calendar(spark, tidy_feeds, as_if_lar
     detail = sales_detail(stash(silver.sales), silver.products, segments)
     assert shuffled_rows([detail], "weekday") == 0
     assert_same(detail.select(*silver.sales.columns), silver.sales)
+
+
+@pytest.mark.parametrize("job", ["silver_sales"])
+def test_a_stream_compares_only_the_sales_that_came_again(
+    spark, busy_feeds, configure, computed, job
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    current = getattr(streaming, f"stream_{job}")(spark, busy_feeds)
+    assert shuffled_rows(computed, "sale_id") < FEW
+    assert_same(current, expected(busy_feeds, f"stream_{job}"))
