@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from balcao.gold.sales_detail import sales_detail
-from balcao.incremental.merge import merge
+from balcao.incremental.buyers import buyer_ledger, revised_buyers
+from balcao.incremental.merge import Change, merge
 from balcao.operators.itemsets import Baskets, frequent_itemsets
 from balcao.operators.joins import lookup
 from balcao.silver.layer import SilverViews
@@ -132,3 +133,12 @@ def test_a_stream_compares_only_the_sales_that_came_again(
     current = getattr(streaming, f"stream_{job}")(spark, busy_feeds)
     assert shuffled_rows(computed, "sale_id") < FEW
     assert_same(current, expected(busy_feeds, f"stream_{job}"))
+
+
+def test_a_lost_sale_is_recounted_without_shuffling_its_whole_day(spark, busy_feeds, as_if_large):
+    sales = stash(SilverViews.of_export(spark, busy_feeds).sales)
+    change, left = Change(sales.where("sale_id = 'S9'"), sales.limit(0)), "sale_id != 'S9'"
+    own = sales.where("customer_id = 'C9'")
+    revised = revised_buyers(stash(buyer_ledger(own)), change, sales.where(left))
+    assert shuffled_rows([revised], "sold_at") < FEW
+    assert_same(revised, buyer_ledger(own.where(left)))
