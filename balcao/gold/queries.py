@@ -9,7 +9,8 @@ from balcao.gold.sales_by_time import SALES_BY_TIME
 from balcao.gold.sales_detail import SALES_DETAIL
 from balcao.gold.table import GoldTable
 from balcao.silver.layer import SilverViews
-from balcao.sources.scratch import stash
+from balcao.silver.sales import SALES
+from balcao.sources.scratch import DENSE_CODEC, stash
 from balcao.sources.warehouse import Warehouse
 
 
@@ -34,7 +35,7 @@ def customer_segments(spark: SparkSession, location: str) -> DataFrame:
 def sales_detail(spark: SparkSession, location: str) -> DataFrame:
     """Every sale with its product, customer, region and segment, stored by date."""
     silver = SilverViews.of_export(spark, location)
-    sales = stash(silver.sales)
+    sales = SALES.derive(stash(SALES.winners(silver.load(SALES.name)), codec=DENSE_CODEC))
     segments = customer_totals(silver.customers, sales)
     return _publish(spark, SALES_DETAIL, sales, silver.products, segments)
 

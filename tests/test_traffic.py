@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from balcao.gold import queries as gold
 from balcao.gold.sales_detail import sales_detail
 from balcao.incremental.buyers import buyer_ledger, revised_buyers
 from balcao.incremental.merge import Change, merge
@@ -142,3 +143,11 @@ def test_a_lost_sale_is_recounted_without_shuffling_its_whole_day(spark, busy_fe
     revised = revised_buyers(stash(buyer_ledger(own)), change, sales.where(left))
     assert shuffled_rows([revised], "sold_at") < FEW
     assert_same(revised, buyer_ledger(own.where(left)))
+
+
+def test_the_detail_query_shuffles_whole_sales_only_for_its_joins(
+    spark, busy_feeds, as_if_large, computed
+):
+    detail = gold.sales_detail(spark, busy_feeds)
+    assert shuffled_rows(computed, "sale_id") < 2 * SALE_COUNT + FEW
+    assert_same(detail, expected(busy_feeds, "sales_detail"))
