@@ -126,7 +126,7 @@ def test_the_detail_joins_do_not_carry_the_calendar(spark, tidy_feeds, as_if_lar
     assert_same(detail.select(*silver.sales.columns), silver.sales)
 
 
-@pytest.mark.parametrize("job", ["silver_sales", "customer_segments"])
+@pytest.mark.parametrize("job", ["silver_sales", "customer_segments", "sales_by_time"])
 def test_a_stream_compares_only_the_sales_that_came_again(
     spark, busy_feeds, configure, computed, job
 ):
