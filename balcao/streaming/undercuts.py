@@ -8,13 +8,14 @@ partners of an event lie within a day of it, and a batch reads only those days o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.operators.joins import lookup, matching, not_matching, note_hot_keys
+from balcao.operators.joins import lookup, note_hot_keys
+from balcao.operators.sieve import drop_keys, possibly_matching
 from balcao.quality.rules import meets
 from balcao.session import run_concurrently
 from balcao.silver.competitor_prices import QUOTES
 from balcao.silver.sales import SALES
 from balcao.sources.partitions import Dates
-from balcao.sources.scratch import stash
+from balcao.sources.scratch import DENSE_CODEC, stash
 from balcao.sources.warehouse import Release
 from balcao.streaming.job import StreamJob
 
@@ -69,10 +70,11 @@ def undercuts(sale_events: DataFrame, quote_events: DataFrame) -> DataFrame:
 
 
 def _append_matches(release: Release, batch: DataFrame) -> None:
-    arrived = stash(batch.distinct(), release.spark)
+    arrived = stash(batch.distinct(), release.spark, DENSE_CODEC)
     nearby = arrived.selectExpr("explode(array(day, if(is_sale, day - 1, day + 1))) AS day")
     old = Dates.of(nearby, "day").select(release.read_or_empty(PRICE_EVENTS, arrived))
-    new = stash(not_matching(arrived, matching(old, arrived, arrived.columns), arrived.columns))
+    alike = stash(possibly_matching(old, arrived, arrived.columns))
+    new = stash(drop_keys(arrived, alike, arrived.columns))
     of_new_sales = undercuts(new.where("is_sale"), old.unionByName(new).where("NOT is_sale"))
     of_new_quotes = undercuts(old.where("is_sale"), new.where("NOT is_sale"))
     run_concurrently(

@@ -151,3 +151,10 @@ def test_the_detail_query_shuffles_whole_sales_only_for_its_joins(
     detail = gold.sales_detail(spark, busy_feeds)
     assert shuffled_rows(computed, "sale_id") < 2 * SALE_COUNT + FEW
     assert_same(detail, expected(busy_feeds, "sales_detail"))
+
+
+def test_new_price_events_are_told_from_old_ones_in_place(spark, busy_feeds, configure, computed):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    matches = streaming.stream_undercut_sales(spark, busy_feeds)
+    assert shuffled_rows((rows for rows in computed if "is_sale" in rows.columns), "is_sale") < FEW
+    assert_same(matches, expected(busy_feeds, "stream_undercut_sales"))
