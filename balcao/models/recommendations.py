@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from balcao import policy
 from balcao.functions.labels import first_label
-from balcao.operators.joins import lookup, note_hot_keys, union_all
+from balcao.operators.joins import is_noted_hot, lookup, note_hot_keys, union_all
 from balcao.operators.ranking import largest_first, rank_within, top_within
 from balcao.quality.rules import meets
 from balcao.silver.products import PRODUCTS
@@ -22,7 +22,7 @@ from balcao.sources.scratch import stash
 
 IMAGINARY_PURCHASES = 3
 
-_RANKS_PER_ROW = 1000
+_RANKS_PER_PAGE = 32
 # The chart of the whole shop, which no category can be mistaken for.
 _CHARTS = "explode(array(xxhash64(category), xxhash64(0))) AS chart"
 
@@ -41,10 +41,15 @@ def product_recommendations(
     bought = stash(lookup(bought, offered, "product_id", "inner"))
 
     candidates = _best_sellers_for(_interests(bought, customers), _charts(offered, bought), k)
+    # A customer's candidates meet in one task, which passes on just the best k of them. Only those
+    # of a shared account are spread.
+    is_shared = is_noted_hot(note_hot_keys(bought, ["customer_id"]), "customer_id")
     # A product can come from two charts, and only its category's knows the customer's purchases.
     unowned = (
         union_all([candidates, bought.withColumn("owned", F.lit(True))])
-        .groupBy("customer_id", "product_id", "category")
+        .withColumn("part", F.when(is_shared, F.hash("product_id")).otherwise(0))
+        .repartition("customer_id", "part")
+        .groupBy("customer_id", "part", "product_id", "category")
         .agg(*(F.max(name).alias(name) for name in ("favourite_category", "best_seller", "owned")))
         .where("owned IS NULL")
     )
@@ -87,21 +92,24 @@ def _interests(bought: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _best_sellers_for(interests: DataFrame, charts: DataFrame, k: int) -> DataFrame:
     """For each interest, so many best sellers that k remain even if the customer owns the rest."""
-    # A shared account may own most of the catalogue, so its ranks are spread over many rows.
-    wanted = (
-        interests.withColumn("depth", (F.col("purchases") + k).cast("int"))
-        .withColumn("start", F.expr(f"explode(sequence(1, depth, {_RANKS_PER_ROW}))"))
-        .repartition("customer_id", "start")
-        .withColumn(
-            "rank", F.expr(f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth)))")
-        )
+    # Charts are joined a page at a time. Most interests need one page, while the many of a shared
+    # account, which may own most of the catalogue, are spread over all tasks.
+    entry = F.struct("rank", "product_id", "category", "category_share", "shop_share")
+    pages = charts.groupBy("chart", _page_of("rank").alias("page")).agg(
+        F.collect_list(entry).alias("entries")
     )
-    salts = _salts_for_rank(int(charts.sparkSession.conf.get("spark.sql.shuffle.partitions")), k)
+    wanted = interests.withColumn("depth", F.col("purchases") + k).withColumn(
+        "page", F.explode(F.sequence(F.lit(1), _page_of("depth")))
+    )
+    salts = _salts_for_page(int(charts.sparkSession.conf.get("spark.sql.shuffle.partitions")), k)
     salted = wanted.withColumn("salt", F.pmod(F.xxhash64("customer_id"), salts))
-    entries = charts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copies = pages.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # The planner counts neither the entries of a page nor its copies, so it must not broadcast.
+    paged = salted.join(copies.hint("merge"), ["chart", "page", "salt"])
+    entries = paged.select("customer_id", "chart", "purchases", "depth", F.inline("entries"))
     in_category = F.col("chart") == F.xxhash64("category")
     alike = F.when(in_category, F.col("purchases") * F.col("category_share")).otherwise(0)
-    return salted.join(entries, ["chart", "rank", "salt"]).select(
+    return entries.where("rank <= depth").select(
         "customer_id",
         "product_id",
         "category",
@@ -110,6 +118,11 @@ def _best_sellers_for(interests: DataFrame, charts: DataFrame, k: int) -> DataFr
     )
 
 
-def _salts_for_rank(tasks: int, k: int) -> Column:
+def _page_of(rank: str) -> Column:
+    return F.ceil(F.col(rank) / _RANKS_PER_PAGE)
+
+
+def _salts_for_page(tasks: int, k: int) -> Column:
     """Everybody asks for a chart's first k places, which go to all tasks; few ask for deep ones."""
-    return F.ceil(tasks * k / F.greatest("rank", F.lit(k)))
+    first_rank = (F.col("page") - 1) * _RANKS_PER_PAGE + 1
+    return F.ceil(tasks * k / F.greatest(first_rank, F.lit(k)))

@@ -11,6 +11,7 @@ from balcao.gold import queries as gold
 from balcao.gold.sales_detail import sales_detail
 from balcao.incremental.buyers import buyer_ledger, revised_buyers
 from balcao.incremental.merge import Change, merge
+from balcao.models import queries as models
 from balcao.operators.itemsets import Baskets, frequent_itemsets
 from balcao.operators.joins import lookup
 from balcao.silver.layer import SilverViews
@@ -158,3 +159,9 @@ def test_new_price_events_are_told_from_old_ones_in_place(spark, busy_feeds, con
     matches = streaming.stream_undercut_sales(spark, busy_feeds)
     assert shuffled_rows((rows for rows in computed if "is_sale" in rows.columns), "is_sale") < FEW
     assert_same(matches, expected(busy_feeds, "stream_undercut_sales"))
+
+
+def test_only_a_customers_best_candidates_are_shuffled_for_ranking(spark, busy_feeds, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    recommended = models.product_recommendations(spark, busy_feeds)
+    assert shuffled_rows([recommended], "score") == len(recommended.collect()) == 50 * 10
