@@ -14,6 +14,7 @@ from balcao.incremental.merge import Change, merge
 from balcao.models import queries as models
 from balcao.operators.itemsets import Baskets, frequent_itemsets
 from balcao.operators.joins import lookup
+from balcao.quality import queries as quality
 from balcao.silver.layer import SilverViews
 from balcao.silver.sales import SALES
 from balcao.sources.scratch import stash
@@ -165,3 +166,10 @@ def test_only_a_customers_best_candidates_are_shuffled_for_ranking(spark, busy_f
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     recommended = models.product_recommendations(spark, busy_feeds)
     assert shuffled_rows([recommended], "score") == len(recommended.collect()) == 50 * 10
+
+
+def test_rules_are_counted_without_shuffling_the_sales(spark, busy_feeds, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    metrics = quality.expectation_metrics(spark, busy_feeds)
+    assert shuffled_rows([metrics], "sale_id") < FEW
+    assert_same(metrics, expected(busy_feeds, "expectation_metrics"))
