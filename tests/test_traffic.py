@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from balcao.gold import queries as gold
 from balcao.gold.sales_detail import sales_detail
+from balcao.incremental import queries as incremental
 from balcao.incremental.buyers import buyer_ledger, revised_buyers
 from balcao.incremental.merge import Change, merge
 from balcao.models import queries as models
@@ -173,3 +174,11 @@ def test_rules_are_counted_without_shuffling_the_sales(spark, busy_feeds, config
     metrics = quality.expectation_metrics(spark, busy_feeds)
     assert shuffled_rows([metrics], "sale_id") < FEW
     assert_same(metrics, expected(busy_feeds, "expectation_metrics"))
+
+
+def test_a_backfill_joins_only_the_sales_of_relisted_products(
+    spark, busy_feeds, as_if_large, computed
+):
+    corrections = incremental.late_product_backfill(spark, busy_feeds)
+    assert shuffled_rows(computed, "product_registered") < FEW
+    assert_same(corrections, expected(busy_feeds, "late_product_backfill"))
