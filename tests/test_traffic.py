@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from balcao.gold import queries as gold
 from balcao.gold.sales_detail import sales_detail
@@ -13,16 +14,19 @@ from balcao.incremental import queries as incremental
 from balcao.incremental.buyers import buyer_ledger, revised_buyers
 from balcao.incremental.merge import Change, merge
 from balcao.models import queries as models
+from balcao.operators.dedupe import rarely_repeated_keys, repeated_keys
 from balcao.operators.itemsets import Baskets, frequent_itemsets
 from balcao.operators.joins import lookup
+from balcao.operators.slices import DateSlices
 from balcao.quality import queries as quality
+from balcao.quality.checks import check_unique, quality_report
 from balcao.silver.layer import SilverViews
 from balcao.silver.sales import SALES
 from balcao.sources.scratch import stash
 from balcao.streaming import queries as streaming
 from tests.compare import assert_same, expected, rows_of
 from tests.samples import at, customer, product, quote, sale, write_feeds
-from tests.traffic import largest_broadcast, shuffled_bytes, shuffled_rows
+from tests.traffic import largest_broadcast, shuffle_sizes, shuffled_bytes, shuffled_rows
 
 SALE_COUNT = 2000
 FEW = SALE_COUNT // 10
@@ -182,3 +186,38 @@ def test_a_backfill_joins_only_the_sales_of_relisted_products(
     corrections = incremental.late_product_backfill(spark, busy_feeds)
     assert shuffled_rows(computed, "product_registered") < FEW
     assert_same(corrections, expected(busy_feeds, "late_product_backfill"))
+
+
+def test_the_detail_table_moves_each_sale_once(spark, busy_feeds, as_if_large, computed):
+    gold.sales_detail(spark, busy_feeds)
+    assert sum(size >= FEW for size in shuffle_sizes(computed, "sale_id")) == 1
+
+
+def test_a_large_load_of_awkward_sales_is_detailed_alike(spark, awkward_feeds, as_if_large):
+    assert_same(gold.sales_detail(spark, awkward_feeds), expected(awkward_feeds, "sales_detail"))
+
+
+def test_slices_are_even_with_a_busy_date_and_a_hot_key(spark, as_if_large):
+    facts = spark.range(20_000).selectExpr(
+        "id",
+        "date_from_unix_date(int(nullif(if(id % 4 > 0, 0, id % 9), 8))) AS day",
+        "nullif(if(id % 2 > 0, 0, id % 99), 1) AS key",
+    )
+    dimension = spark.range(90).selectExpr("nullif(id, 1) AS key", "nullif(id, 2) AS label")
+    slices = DateSlices.of(facts, "day", "id")
+    joined = slices.join({"key": dimension})
+    assert_same(joined, facts.join(dimension, "key", "left").select(*joined.columns))
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 1.3 * 20_000 / slices.count
+    assert DateSlices.of(facts.limit(0), "day", "id").join({"key": dimension}).isEmpty()
+
+
+def test_unique_keys_are_audited_without_shuffling_them(spark, as_if_large):
+    rows = spark.range(50_000).selectExpr("md5(string(id)) AS key")
+    report = quality_report(lambda table: rows, [check_unique("unique", "rows", ["key"])])
+    assert shuffled_bytes(report) < 6 * 50_000
+    assert rows_of(report) == [("unique", 0.0, "PASS")]
+
+    again = spark.sql("SELECT explode(array(md5('7'), md5('7'), md5('8'), NULL, NULL)) AS key")
+    repeats = rarely_repeated_keys(rows.union(again), ["key"])
+    assert_same(repeats, repeated_keys(rows.union(again), ["key"]))

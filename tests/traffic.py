@@ -15,6 +15,13 @@ def shuffled_rows(tables: Iterable[DataFrame], column: str) -> int:
     )
 
 
+def shuffle_sizes(tables: Iterable[DataFrame], column: str) -> list[int]:
+    """The rows of each shuffle with a column, layout included, behind the tables that have it."""
+    nodes = _executed((rows for rows in tables if column in rows.columns), "Exchange")
+    with_column = (node for node in nodes if column in list(node.schema().fieldNames()))
+    return [_metric(node, "shuffleRecordsWritten") for node in with_column]
+
+
 def shuffled_bytes(rows: DataFrame) -> int:
     """How many bytes are shuffled to compute rows."""
     return sum(_metric(node, "shuffleBytesWritten") for node in _executed([rows], "Exchange"))
