@@ -18,6 +18,7 @@ from balcao.operators.dedupe import rarely_repeated_keys, repeated_keys
 from balcao.operators.itemsets import Baskets, frequent_itemsets
 from balcao.operators.joins import lookup
 from balcao.operators.slices import DateSlices
+from balcao.plans import queries as plans
 from balcao.quality import queries as quality
 from balcao.quality.checks import check_unique, quality_report
 from balcao.silver.layer import SilverViews
@@ -221,3 +222,26 @@ def test_unique_keys_are_audited_without_shuffling_them(spark, as_if_large):
     again = spark.sql("SELECT explode(array(md5('7'), md5('7'), md5('8'), NULL, NULL)) AS key")
     repeats = rarely_repeated_keys(rows.union(again), ["key"])
     assert_same(repeats, repeated_keys(rows.union(again), ["key"]))
+
+
+def test_a_refresh_leaves_sales_that_lie_by_date_in_place(spark, busy_feeds, configure, computed):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    summary = plans.refresh_resumed_after_stop(spark, busy_feeds)
+    assert sum(size >= FEW for size in shuffle_sizes(computed, "sale_id")) == 1
+    assert_same(summary, expected(busy_feeds, "refresh_resumed_after_stop"))
+
+
+def test_sales_in_no_order_are_gathered_by_date(spark, busy_feeds, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    silver = SilverViews.of_export(spark, busy_feeds)
+    scattered = stash(silver.load(SALES.name).repartition(12))
+    sales = SALES.build_laid_out(scattered, silver.products)
+    assert sales.select("sale_date", F.spark_partition_id()).distinct().count() == 2
+    assert_same(sales, expected(busy_feeds, "silver_sales"))
+
+
+def test_awkward_sales_are_laid_out_without_loss(spark, awkward_feeds, as_if_large):
+    silver = SilverViews.of_export(spark, awkward_feeds)
+    raw, wanted = silver.load(SALES.name), expected(awkward_feeds, "silver_sales")
+    for load in (raw, raw.repartition(3)):
+        assert_same(SALES.build_laid_out(load, silver.products), wanted)
