@@ -245,3 +245,11 @@ def test_awkward_sales_are_laid_out_without_loss(spark, awkward_feeds, as_if_lar
     raw, wanted = silver.load(SALES.name), expected(awkward_feeds, "silver_sales")
     for load in (raw, raw.repartition(3)):
         assert_same(SALES.build_laid_out(load, silver.products), wanted)
+
+
+def test_sales_stay_in_place_even_if_no_product_can_be_broadcast(
+    spark, busy_feeds, as_if_large, computed
+):
+    runs = plans.refresh_blocked_by_bad_load(spark, busy_feeds)
+    assert sum(shuffle_sizes(computed, "sale_id")) < FEW
+    assert_same(runs, expected(busy_feeds, "refresh_blocked_by_bad_load"))
