@@ -1,6 +1,6 @@
 """What a new full export changes in silver, which the refresh itself simply overwrites."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balcao.functions.labels import first_label
@@ -8,11 +8,15 @@ from balcao.functions.money import AMOUNT, or_zero, to_amount
 from balcao.operators.joins import union_all
 from balcao.silver.entity import Entity
 from balcao.silver.layer import ENTITIES, SilverViews
+from balcao.silver.sales import CALENDAR, SALES
 from balcao.sources.feeds import Load
 from balcao.sources.warehouse import Warehouse
 
 CHANGE_LOG = "quality.refresh_changes"
 
+# Columns that a table's `derive` sets from its other ones, so that they cannot differ alone.
+_DERIVED = {SALES.name: (*CALENDAR, "revenue")}
+
 
 def export_changes(old: Load, new: Load) -> DataFrame:
     """One row per table and key that only one export has, or whose cleaned rows differ.
@@ -32,19 +36,11 @@ def log_changes(warehouse: Warehouse, old: Load, new: Load) -> DataFrame:
 
 
 def _changes(entity: Entity, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Keys are unique on both sides, so none is hot. Inside a struct, null equals null."""
-
-    def keyed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(
-            F.struct(*entity.key).alias("key"), F.struct(*entity.columns).alias(side)
-        )
-
     old, new = F.col("old"), F.col("new")
     differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(entity.columns))
     change_type = first_label({"INSERTED": old.isNull(), "DELETED": new.isNull()}, "UPDATED")
-    key_id, *competitor = (F.col("key")[name] for name in entity.key)
-    pairs = keyed(before, "old").join(keyed(after, "new"), "key", "full")
-    return pairs.where(~old.eqNullSafe(new)).select(
+    key_id, *competitor = map(F.col, entity.key)
+    return _differing_pairs(entity, before, after).select(
         F.lit(entity.name).alias("table_name"),
         key_id.alias("key_id"),
         F.coalesce(*competitor, F.lit(None).cast("string")).alias("competitor"),
@@ -54,6 +50,31 @@ def _changes(entity: Entity, before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _differing_pairs(entity: Entity, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each key whose rows differ, with both as the structs `old` and `new`; null equals null.
+
+    Keys are unique on both sides, so none is hot. Derived columns stay out of the comparison's
+    shuffle, and are set again for the rows that differ.
+    """
+    derived = _DERIVED.get(entity.name, ())
+    sides = (before.withColumn("_is_new", F.lit(False)), after.withColumn("_is_new", F.lit(True)))
+    both = union_all(sides).drop(*derived).repartition(*entity.key)
+    values = F.struct(*both.drop(*entity.key, "_is_new").columns).alias("_values")
+    by_age = Window.partitionBy(*entity.key).orderBy("_is_new")
+    other = F.coalesce(F.lag("_values").over(by_age), F.lead("_values").over(by_age))
+    compared = both.select(*entity.key, "_is_new", values).withColumn("_other", other)
+    changed = compared.where("NOT _values <=> _other").select(*entity.key, "_is_new", "_values.*")
+    row, is_new = F.struct(*entity.columns), F.col("_is_new")
+    return (
+        (entity.derive(changed) if derived else changed)
+        .groupBy(*entity.key)
+        .agg(
+            F.first(F.when(~is_new, row), ignorenulls=True).alias("old"),
+            F.first(F.when(is_new, row), ignorenulls=True).alias("new"),
+        )
+    )
+
+
 def _revenue_change(entity: Entity, old: Column, new: Column) -> Column:
     if "revenue" not in entity.columns:
         return F.lit(None).cast(AMOUNT)

@@ -253,3 +253,10 @@ def test_sales_stay_in_place_even_if_no_product_can_be_broadcast(
     runs = plans.refresh_blocked_by_bad_load(spark, busy_feeds)
     assert sum(shuffle_sizes(computed, "sale_id")) < FEW
     assert_same(runs, expected(busy_feeds, "refresh_blocked_by_bad_load"))
+
+
+def test_exports_are_compared_without_their_derived_columns(spark, busy_feeds, configure, computed):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    changes = quality.refresh_change_log(spark, busy_feeds)
+    assert shuffled_bytes(computed[-1]) < 50 * 2 * SALE_COUNT
+    assert_same(changes, expected(busy_feeds, "refresh_change_log"))
