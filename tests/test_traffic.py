@@ -260,3 +260,12 @@ def test_exports_are_compared_without_their_derived_columns(spark, busy_feeds, c
     changes = quality.refresh_change_log(spark, busy_feeds)
     assert shuffled_bytes(computed[-1]) < 50 * 2 * SALE_COUNT
     assert_same(changes, expected(busy_feeds, "refresh_change_log"))
+
+
+def test_a_merge_keeps_its_change_densely(spark, warehouse):
+    stored = spark.range(9).selectExpr("id", "1 AS amount")
+    with warehouse.begin() as release:
+        release.write("demo.facts", stored)
+        change = merge(release, "demo.facts", stored.replace(1, 5, "amount"), ["id"])
+    files = [pq.read_metadata(urlparse(file).path) for file in change.added.inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
