@@ -9,6 +9,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from balcao.gold import queries as gold
+from balcao.gold.measures import sales_totals
+from balcao.gold.sales_by_time import sales_by_time
 from balcao.gold.sales_detail import sales_detail
 from balcao.incremental import queries as incremental
 from balcao.incremental.buyers import buyer_ledger, revised_buyers
@@ -269,3 +271,19 @@ def test_a_merge_keeps_its_change_densely(spark, warehouse):
         change = merge(release, "demo.facts", stored.replace(1, 5, "amount"), ["id"])
     files = [pq.read_metadata(urlparse(file).path) for file in change.added.inputFiles()]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_buyers_are_counted_without_carrying_their_totals(spark):
+    sales = spark.range(50_000).selectExpr(
+        "DATE '2025-06-02' AS sale_date",
+        "int(id div 5000) AS sale_hour",
+        "'ecommerce' AS channel",
+        "string(nullif(id, 7)) AS customer_id",
+        "pmod(hash(id), 99) AS quantity",
+        "cast(hash(-id) / 100 AS decimal(18,2)) AS revenue",
+    )
+    plain = sales.groupBy("sale_date", "sale_hour", "channel").agg(
+        *sales_totals(), F.count_distinct("customer_id").alias("unique_customers")
+    )
+    assert shuffled_bytes(sales_by_time(sales)) < 0.7 * shuffled_bytes(plain)
+    assert_same(sales_by_time(sales).select(*plain.columns), plain)
