@@ -24,8 +24,8 @@ def export_changes(old: Load, new: Load) -> DataFrame:
     `change_type` is INSERTED, DELETED or UPDATED. An update lists its `changed_columns` in
     alphabetical order, and for sales `revenue_change` adds up to the change in total revenue.
     """
-    before, after = SilverViews(old), SilverViews(new)
-    return union_all(_changes(e, before.table(e), after.table(e)) for e in ENTITIES)
+    before, after = SilverViews(old).tables(), SilverViews(new).tables()
+    return union_all(_changes(e, before[e], after[e]) for e in ENTITIES)
 
 
 def log_changes(warehouse: Warehouse, old: Load, new: Load) -> DataFrame:

@@ -31,10 +31,8 @@ _WITHOUT_ACCENTS = ("áàâãäçéèêëíìîïñóòôõöúùûü", "aaaaace
 def expectation_metrics(silver: SilverViews) -> DataFrame:
     """For every rule of every silver table, how many rows of a load would break it."""
     return union_all(
-        rule_violations(silver.table(entity), entity.rules).select(
-            F.lit(entity.name).alias("table_name"), "*"
-        )
-        for entity in ENTITIES
+        rule_violations(rows, entity.rules).select(F.lit(entity.name).alias("table_name"), "*")
+        for entity, rows in silver.tables().items()
     )
 
 

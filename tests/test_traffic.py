@@ -287,3 +287,9 @@ def test_buyers_are_counted_without_carrying_their_totals(spark):
     )
     assert shuffled_bytes(sales_by_time(sales)) < 0.7 * shuffled_bytes(plain)
     assert_same(sales_by_time(sales).select(*plain.columns), plain)
+
+
+def test_products_are_cleaned_once_for_each_load(spark, busy_feeds, as_if_large, computed):
+    metrics = quality.expectation_metrics(spark, busy_feeds)
+    assert shuffled_rows([*computed, metrics], "brand") <= 2 * 200
+    assert_same(metrics, expected(busy_feeds, "expectation_metrics"))
