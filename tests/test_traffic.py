@@ -293,3 +293,10 @@ def test_products_are_cleaned_once_for_each_load(spark, busy_feeds, as_if_large,
     metrics = quality.expectation_metrics(spark, busy_feeds)
     assert shuffled_rows([*computed, metrics], "brand") <= 2 * 200
     assert_same(metrics, expected(busy_feeds, "expectation_metrics"))
+
+
+def test_reports_are_refreshed_without_moving_the_sales(spark, busy_feeds, configure, computed):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    summary = plans.refresh_reports(spark, busy_feeds)
+    assert sum(shuffle_sizes(computed, "sale_id")) < FEW
+    assert_same(summary, expected(busy_feeds, "refresh_reports"))
