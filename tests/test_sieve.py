@@ -27,6 +27,12 @@ def test_rare_repeats_are_resolved_exactly(rows):
     assert_same(sieve.dedupe_rare_repeats(*given), dedupe_by_key(*given))
 
 
+def test_a_much_copied_key_is_resolved_beside_the_rare_repeats(spark, rows):
+    copies = spark.range(50_000).selectExpr("NULL AS shop", "'7' AS code", "id AS version")
+    given = (rows.unionByName(copies), KEYS, ["version"])
+    assert_same(sieve.dedupe_rare_repeats(*given), dedupe_by_key(*given))
+
+
 @pytest.mark.parametrize("wanted", ["version % 5 = 0", "false"])
 def test_keys_are_selected_and_dropped_exactly(rows, wanted):
     given = (rows, rows.where(wanted), KEYS)

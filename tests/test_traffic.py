@@ -19,12 +19,14 @@ from balcao.models import queries as models
 from balcao.operators.dedupe import rarely_repeated_keys, repeated_keys
 from balcao.operators.itemsets import Baskets, frequent_itemsets
 from balcao.operators.joins import lookup
+from balcao.operators.sieve import dedupe_rare_repeats
 from balcao.operators.slices import DateSlices
 from balcao.plans import queries as plans
 from balcao.quality import queries as quality
 from balcao.quality.checks import check_unique, quality_report
-from balcao.silver.layer import SilverViews
+from balcao.silver.layer import SilverViews, refresh_silver
 from balcao.silver.sales import SALES
+from balcao.sources.feeds import FeedFolder
 from balcao.sources.scratch import stash
 from balcao.streaming import queries as streaming
 from tests.compare import assert_same, expected, rows_of
@@ -300,3 +302,38 @@ def test_reports_are_refreshed_without_moving_the_sales(spark, busy_feeds, confi
     summary = plans.refresh_reports(spark, busy_feeds)
     assert sum(shuffle_sizes(computed, "sale_id")) < FEW
     assert_same(summary, expected(busy_feeds, "refresh_reports"))
+
+
+def test_repeats_are_found_from_four_bytes_a_key(spark, as_if_large, computed):
+    rows = spark.range(50_000).selectExpr("md5(string(id % 49900)) AS key", "id AS version")
+    latest = dedupe_rare_repeats(rows, ["key"], ["version"])
+    assert sum(map(shuffled_bytes, computed)) < 5 * 50_000
+    assert_same(latest, rows.where("version >= 100"))
+
+
+def test_tables_without_dates_are_compressed_densely(spark, warehouse):
+    with warehouse.begin() as release:
+        release.write("demo.facts", spark.sql("SELECT 1 AS id"))
+    (file,) = warehouse.read("demo.facts").inputFiles()
+    assert pq.read_metadata(urlparse(file).path).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_large_load_is_written_to_several_dates_at_once(
+    spark, warehouse, as_if_large, monkeypatch, tmp_path
+):
+    # Made up for the test: sales that alternate between more dates than a task keeps open.
+    start = at("2025-06-02")
+    sales = [sale(f"S{n}", sold_at=start + timedelta(days=n % 20)) for n in range(200)]
+    feeds = write_feeds(tmp_path, raw_sales=sales)
+    setting, save, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.save, []
+
+    def recorded(writer, *given, **options):
+        if "partitionBy" in options:
+            open_files.append(int(spark.conf.get(setting)))
+        save(writer, *given, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recorded)
+    assert refresh_silver(warehouse, FeedFolder(spark, feeds).export).published
+    assert open_files == [16]
+    assert spark.conf.get(setting, None) is None
+    assert_same(warehouse.read(SALES.table).select(*SALES.columns), expected(feeds, "silver_sales"))
